@@ -1,0 +1,126 @@
+"""Statistics over all pairs of a table's numeric columns, in one pass.
+
+A hundred columns make thousands of pairs, too many for SQL aggregates. Each task instead reduces
+its Arrow batches with matrix arithmetic, and only summaries the size of the schema are shuffled.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from touchline.functions.text import quoted
+from touchline.session import ship_with_tasks, shuffle_partitions
+
+ship_with_tasks(__name__)
+
+TOLERANCE = 1e-9
+
+# Moments of some rows: their number, each column's mean and range, and the flattened matrix of co-moments.
+_MOMENTS = ("rows", "mean", "low", "high", "comoments")
+_MOMENTS_SCHEMA = ", ".join(f"{name} array<double>" for name in _MOMENTS)
+Moments = dict[str, np.ndarray]
+
+# How many differences of cells a task looks at in one step.
+_CELLS_PER_STEP = 1 << 20
+
+
+def _as_doubles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return table.selectExpr(*[f"double({quoted(name)}) AS c{place}" for place, name in enumerate(columns)])
+
+
+def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (np.asarray(batch.to_tensor(null_to_nan=True)) for batch in batches if batch.num_rows)
+
+
+def _moments_of(values: np.ndarray) -> Moments:
+    mean = values.mean(axis=0)
+    centred = values - mean
+    figures = (np.array([float(len(values))]), mean, values.min(axis=0), values.max(axis=0), centred.T @ centred)
+    return {name: figure.ravel() for name, figure in zip(_MOMENTS, figures)}
+
+
+def _merged(left: Moments, right: Moments) -> Moments:
+    """The pairwise update of Chan, Golub and LeVeque, which avoids subtracting large sums."""
+    rows = left["rows"] + right["rows"]
+    shift = right["mean"] - left["mean"]
+    between = np.outer(shift, shift).ravel() * (left["rows"] * right["rows"] / rows)
+    return {
+        "rows": rows,
+        "mean": left["mean"] + shift * (right["rows"] / rows),
+        "low": np.minimum(left["low"], right["low"]),
+        "high": np.maximum(left["high"], right["high"]),
+        "comoments": left["comoments"] + right["comoments"] + between,
+    }
+
+
+def _packed(parts: Iterator[Moments]) -> Iterator[pa.RecordBatch]:
+    if first := next(parts, None):
+        yield pa.record_batch({name: [figure] for name, figure in reduce(_merged, parts, first).items()})
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Moments]:
+    for batch in batches:
+        for index in range(batch.num_rows):
+            yield {name: batch[name][index].values.to_numpy() for name in _MOMENTS}
+
+
+def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> pd.DataFrame:
+    """Pearson correlations between null-free columns. Those of a constant column are NaN."""
+    per_task = _as_doubles(table, columns).mapInArrow(
+        lambda batches: _packed(map(_moments_of, _matrices(batches))), _MOMENTS_SCHEMA
+    )
+    mergers = math.isqrt(shuffle_partitions(table.sparkSession))
+    merged = per_task.repartition(mergers).mapInArrow(lambda batches: _packed(_unpacked(batches)), _MOMENTS_SCHEMA)
+    parts = list(_unpacked(merged.toArrow().to_batches()))
+    if not parts:
+        return pd.DataFrame(np.nan, index=list(columns), columns=list(columns))
+
+    moments = reduce(_merged, parts)
+    comoments = moments["comoments"].reshape(len(columns), -1)
+    # The range decides what is constant, because a constant's deviations can be rounding noise and not 0.
+    spread = np.where(moments["low"] < moments["high"], np.sqrt(np.diag(comoments)), np.nan)
+    correlations = np.clip(comoments / np.outer(spread, spread), -1.0, 1.0)
+    return pd.DataFrame(correlations, index=list(columns), columns=list(columns))
+
+
+def _agreeing_pairs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of columns, each column with itself included, that agree on all of a task's rows."""
+    first, second = np.triu_indices(width)
+    low, high = np.full(width, np.inf), np.full(width, -np.inf)
+    rows = 0
+    for values in _matrices(batches):
+        rows += len(values)
+        low, high = np.minimum(low, values.min(axis=0)), np.maximum(high, values.max(axis=0))
+        # Nearly all pairs fall in the first rows, after which the steps grow long.
+        while len(values):
+            step = max(1, _CELLS_PER_STEP // len(first))
+            head, values = values[:step], values[step:]
+            agree = np.isclose(head[:, first], head[:, second], rtol=0, atol=TOLERANCE, equal_nan=True).all(axis=0)
+            first, second = first[agree], second[agree]
+    if rows:
+        counted = np.full(len(first), rows)
+        yield pa.record_batch({"first": first, "second": second, "rows": counted, "low": low[first], "high": high[first]})
+
+
+def duplicate_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The pairs of columns that hold the same numbers on every row, and whether these are constant."""
+    columns = sorted(columns)
+    width = len(columns)
+    per_task = _as_doubles(table, columns).mapInArrow(
+        lambda batches: _agreeing_pairs(batches, width), "first bigint, second bigint, rows bigint, low double, high double"
+    )
+    pairs = per_task.groupBy("first", "second").agg(
+        F.sum("rows").alias("rows"), (F.max("high") - F.min("low") <= TOLERANCE).alias("is_constant")
+    )
+    # A column agrees with itself everywhere, which gives the number of rows that a pair has to reach.
+    everywhere = pairs.withColumn("all_rows", F.max("rows").over(Window.partitionBy("first")))
+    names = F.lit(columns)
+    return everywhere.where("first < second AND rows = all_rows").select(
+        names[F.col("first")].alias("column_a"), names[F.col("second")].alias("column_b"), "is_constant"
+    )

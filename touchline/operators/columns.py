@@ -1,0 +1,69 @@
+"""Plan-time work on a table's columns: checking, adding, typing and deriving them."""
+
+from collections.abc import Iterable, Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import NumericType, StructType
+
+from touchline.errors import MissingColumnError
+from touchline.functions.dates import parse_date
+from touchline.functions.text import parse_count, parse_number, quoted
+
+
+def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:
+    """Fail with the names of those columns that the table lacks."""
+    present = set(table.columns)
+    if missing := [name for name in names if name not in present]:
+        raise MissingColumnError(f"{what} lacks the columns: {', '.join(missing)}")
+
+
+def ensure_columns(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add each absent column as nulls of its type."""
+    present = set(table.columns)
+    absent = {name: f"CAST(NULL AS {data_type})" for name, data_type in types.items() if name not in present}
+    return with_formulas(table, absent)
+
+
+def with_formulas(table: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns given as SQL expressions, all in one projection."""
+    return table.withColumns({name: F.expr(formula) for name, formula in formulas.items()}) if formulas else table
+
+
+def numeric_columns(table: DataFrame) -> list[str]:
+    """The names of the table's integer and floating-point columns."""
+    return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+
+
+def _parsed(text: Column, data_type: str) -> Column:
+    match data_type:
+        case "date":
+            return parse_date(text)
+        case "double":
+            return parse_number(text)
+        case "int":
+            return parse_count(text)
+        case "bigint":
+            # The direct cast comes first because a double cannot hold every id.
+            return F.coalesce(text.try_cast(data_type), parse_count(text, data_type))
+        case _:
+            return text.try_cast(data_type)
+
+
+def with_types(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give the columns that are present their declared types. Text that does not parse becomes null."""
+    converted = {}
+    for name, actual in table.dtypes:
+        declared = types.get(name, actual)
+        if declared != actual:
+            column = F.col(quoted(name))
+            converted[name] = _parsed(column, declared) if actual == "string" else column.try_cast(declared)
+    return table.withColumns(converted) if converted else table
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A table of a few rows. Going through Arrow makes it part of the plan, with a known size and no Python task."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))

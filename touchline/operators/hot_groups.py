@@ -1,0 +1,50 @@
+"""Finding and splitting groups that are too large for the one task that a window gives them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from touchline.session import hot_group_rows, shuffle_partitions
+from touchline.sources.storage import checkpointed
+
+SEGMENT = "_segment"
+
+# Sampled rows expected from a group of exactly the hot size, which measures it to about a tenth.
+_SAMPLED_ROWS_PER_HOT_GROUP = 100
+
+
+def find_hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> Column | None:
+    """A predicate for the rows of oversized groups, or None if there are no such groups.
+
+    Sizes are estimated from a sample of the key columns. A wrong guess costs time, never
+    correctness: the predicate always takes or leaves a group whole. At most one group per shuffle
+    partition is named, because any further group is smaller than an average partition.
+    """
+    spark = rows.sparkSession
+    max_rows = max_rows or hot_group_rows(spark)
+    rate = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / max_rows)
+    group = F.xxhash64(F.lit(0), *keys)
+    sizes = rows.select(*keys).sample(rate, seed=0).groupBy(group.alias("group")).count()
+    largest = sizes.where(F.col("count") > max_rows * rate).orderBy(F.desc("count"))
+    hot = [row.group for row in largest.limit(shuffle_partitions(spark)).collect()]
+    return group.isin(hot) if hot else None
+
+
+def cut_into_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Cut ordered groups into consecutive runs of similar size, numbered in order in ``SEGMENT``.
+
+    The cuts come from a sample, so they are fixed by a checkpoint before anything depends on them.
+    """
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    return checkpointed(ranged.withColumn(SEGMENT, F.spark_partition_id()))
+
+
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores if the scan they come from has too few partitions to keep them busy.
+
+    Large inputs already have enough partitions and are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    scan = rows if source is None else source
+    return rows.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else rows

@@ -1,0 +1,20 @@
+"""Joins on keys in which null is a value like any other."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The hint for a side with a row per match. Spark's estimate from compressed file sizes is far too low for it.
+NEVER_BROADCAST = "merge"
+
+
+def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join in which a null key matches a null key. The key columns are those of ``rows``.
+
+    No strategy is forced. Spark broadcasts ``other`` if it is small enough; otherwise both sides
+    get a shuffle of their own, which lets adaptive execution split the partitions of a hot key.
+    """
+    renamed = {key: f"_other_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in renamed.items()))
+    return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

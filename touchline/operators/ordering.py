@@ -1,0 +1,86 @@
+"""Running totals, row numbers and top-k selections that stay parallel however large a group is."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from touchline.operators.hot_groups import SEGMENT, cut_into_segments, find_hot_groups
+from touchline.operators.joins import join_null_safe
+
+Order = Sequence[Column | str]
+
+CHRONOLOGICAL = ("match_date", "competition", "season", "div_code", "match_id")
+
+
+def nulls_last(*names: str) -> list[Column]:
+    """Ascending order by these columns, with nulls at the end."""
+    return [F.asc_nulls_last(name) for name in names]
+
+
+def chronological(matches: DataFrame) -> DataFrame:
+    """The matches in export order: by date, competition, season, division code and id."""
+    return matches.orderBy(*nulls_last(*CHRONOLOGICAL))
+
+
+def _window_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    frames = {
+        "so_far": group.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return rows.withColumns(
+        {f"{name}_{suffix}": F.sum(name).over(frame) for name in measures for suffix, frame in frames.items()}
+    )
+
+
+def _segment_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str]) -> DataFrame:
+    segments = cut_into_segments(rows, keys, order)
+    segment_keys = [*keys, SEGMENT]
+    subtotals = segments.groupBy(*segment_keys).agg(*[F.sum(name).alias(name) for name in measures])
+    carried = _window_totals(subtotals, keys, [SEGMENT], measures).selectExpr(
+        *segment_keys,
+        *[f"{name}_total" for name in measures],
+        *[f"{name}_so_far - {name} AS _{name}_before" for name in measures],
+    )
+    within = _window_totals(segments, segment_keys, order, measures).drop(*[f"{name}_total" for name in measures])
+    # Hot groups and cuts each number at most one per shuffle partition, which bounds the broadcast.
+    return (
+        join_null_safe(within, F.broadcast(carried), segment_keys)
+        .withColumns({f"{name}_so_far": F.expr(f"{name}_so_far + _{name}_before") for name in measures})
+        .drop(SEGMENT, *[f"_{name}_before" for name in measures])
+    )
+
+
+def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str]) -> DataFrame:
+    """Add ``<measure>_so_far`` (this row included) and ``<measure>_total`` within each ordered group.
+
+    A hot group is summed in segments, each starting from the subtotals of those before it. With no
+    keys the whole table is one group. Measures must not be null. ``rows`` is read more than once,
+    so checkpoint it first if it is costly.
+    """
+    hot = find_hot_groups(rows, keys)
+    if hot is None:
+        return _window_totals(rows, keys, order, measures)
+    split = _segment_totals(rows.where(hot), keys, order, measures)
+    return _window_totals(rows.where(~hot), keys, order, measures).unionByName(split) if keys else split
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, data_type: str = "int") -> DataFrame:
+    """Number each group's rows from 1 in column ``name``. See :func:`with_running_totals`."""
+    counted = with_running_totals(rows.withColumn("_row", F.lit(1)), keys, order, ["_row"])
+    return counted.withColumn(name, F.col("_row_so_far").cast(data_type)).drop("_row", "_row_so_far", "_row_total")
+
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in column ``name``.
+
+    Spark applies the limit within each task before it shuffles, so a large group sends few rows.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, rank).where(F.col(name) <= count)
+
+
+def top(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
+    """The table's first ``count`` rows, numbered from 1 in column ``name``."""
+    return rows.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))

@@ -1,0 +1,124 @@
+"""Column profiles of any table: nulls, types and distinct values."""
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from touchline.errors import VerificationError
+from touchline.functions.ratios import percent
+from touchline.functions.text import quoted, sql_string
+
+# A column is sparse if strictly more than this share of it is null.
+MAX_NULL_SHARE = 0.5
+
+# 2^14 registers give a standard error of about 0.8% in distinct counts.
+SKETCH_BITS = 14
+
+_WORST_COLUMNS_NAMED = 20
+
+
+def _per_column(
+    table: DataFrame, keys: Sequence[str], columns: Sequence[str] | None, aggregates: Mapping[str, str]
+) -> DataFrame:
+    """Aggregate every column in one pass, then turn the one wide row per group into one row per column.
+
+    In each aggregate's text, ``{0}`` stands for the column.
+    """
+    entries = []
+    for column in columns or [name for name in table.columns if name not in keys]:
+        figures = ", ".join(f"{aggregate.format(quoted(column))} AS {name}" for name, aggregate in aggregates.items())
+        entries.append(f"struct({sql_string(column)} AS column_name, {figures})")
+    wide = table.groupBy(*keys).agg(F.count("*").alias("row_count"), F.expr(f"array({', '.join(entries)}) AS _columns"))
+    return wide.select(*keys, "row_count", F.inline("_columns")).withColumn("nulls", F.expr("row_count - non_null"))
+
+
+def null_counts(table: DataFrame, keys: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
+    """Per group and ``column_name``: ``row_count``, ``non_null`` and ``nulls``. Blank text is a value."""
+    return _per_column(table, keys, columns, {"non_null": "count({0})"})
+
+
+def is_sparse(max_null_share: float = MAX_NULL_SHARE) -> Column:
+    """Whether a row of :func:`null_counts` stands for a column with too many nulls to be worth keeping."""
+    return F.col("nulls") > F.col("row_count") * max_null_share
+
+
+def null_rates(table: DataFrame, keys: Sequence[str] = (), max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
+    """:func:`null_counts` with each column's share and rank of nulls, and its group's total."""
+    group = Window.partitionBy(*keys)
+    return null_counts(table, keys).withColumns(
+        {
+            "null_pct": percent(F.col("nulls"), "row_count", digits=None),
+            "is_sparse": is_sparse(max_null_share),
+            "null_rank": F.row_number().over(group.orderBy(F.desc("nulls"), "column_name")),
+            "total_nulls": F.sum("nulls").over(group),
+        }
+    )
+
+
+def sparse_columns(table: DataFrame, max_null_share: float = MAX_NULL_SHARE) -> list[str]:
+    """The names of the table's sparse columns."""
+    return [row.column_name for row in null_counts(table).where(is_sparse(max_null_share)).collect()]
+
+
+def empty_columns(table: DataFrame, candidates: Sequence[str]) -> list[str]:
+    """Those of the candidates that the table has and that hold no value at all."""
+    present = [name for name in candidates if name in table.columns]
+    counts = null_counts(table, columns=present).collect() if present else []
+    return [row.column_name for row in counts if row.non_null == 0]
+
+
+def require_no_nulls(table: DataFrame, what: str, columns: Sequence[str] | None = None) -> None:
+    """Fail, naming the worst columns, if a null remains."""
+    columns = table.columns if columns is None else columns
+    # Stated as a filter, the check is answered from Parquet's statistics without reading the values.
+    if not columns or table.where(" OR ".join(f"{quoted(name)} IS NULL" for name in columns)).isEmpty():
+        return
+    counts = null_counts(table, columns=columns).where("nulls > 0")
+    worst = counts.orderBy(F.desc("nulls"), "column_name").limit(_WORST_COLUMNS_NAMED).collect()
+    raise VerificationError(f"{what} has nulls in " + ", ".join(f"{row.column_name} ({row.nulls})" for row in worst))
+
+
+def _distinct_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cells = table.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (place, value)")
+    return (
+        cells.groupBy("place", "value")
+        .count()
+        .groupBy("place")
+        .agg(
+            F.expr("sum(IF(value IS NULL, 0, count)) AS non_null"),
+            F.expr("sum(IF(value IS NULL, count, 0)) AS nulls"),
+            F.count("value").alias("distinct_values"),
+        )
+        .withColumn("column_name", F.expr(f"array({', '.join(map(sql_string, columns))})[place]"))
+    )
+
+
+def profile(table: DataFrame) -> DataFrame:
+    """Per column: its type, its nulls and its exact number of distinct values.
+
+    Columns of one type are stacked and counted by value, so each is read once, keeps its type, and
+    a value that fills a column is reduced before the shuffle.
+    """
+    by_type = defaultdict(list)
+    for name, data_type in table.dtypes:
+        by_type[data_type].append(name)
+    counts = reduce(DataFrame.unionByName, [_distinct_counts(table, names) for names in by_type.values()])
+    declared = ", ".join(f"({sql_string(name)}, {sql_string(data_type)})" for name, data_type in table.dtypes)
+    columns = table.sparkSession.sql(f"VALUES {declared} AS declared(column_name, data_type)")
+    return (
+        columns.join(counts, "column_name", "left")
+        .fillna(0)
+        .withColumn("null_pct", percent(F.col("nulls"), F.expr("nulls + non_null")))
+        .select("column_name", "data_type", "non_null", "nulls", "null_pct", "distinct_values")
+    )
+
+
+def approximate_profile(table: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group and column: exact nulls and an estimate of distinct values. Only sketches are shuffled."""
+    # Hashing first lets the sketch take any type, and the empty string, which it would ignore.
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {SKETCH_BITS}))"
+    counts = _per_column(table, keys, None, {"non_null": "count({0})", "estimate": estimate})
+    return counts.selectExpr(*keys, "column_name", "non_null", "nulls", "least(estimate, non_null) AS distinct_estimate")

@@ -1,0 +1,51 @@
+"""Exact quantiles from a table of value frequencies.
+
+Spark's own exact percentile holds all of a group's distinct values in one task's memory. Counting
+the values first and walking their running total needs no such room.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from touchline.operators.ordering import with_running_totals
+from touchline.schema import ODDS, RESULTS
+
+
+def stacked_odds(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Three rows per match: the keys, an ``outcome`` and its odds as ``value``, null ones included."""
+    entries = ", ".join(f"struct('{outcome}' AS outcome, {odds} AS value)" for outcome, odds in zip(RESULTS, ODDS))
+    return matches.selectExpr(*keys, f"inline(array({entries}))")
+
+
+def odds_frequencies(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``frequency`` of each ``value``, null included, per group and ``outcome``."""
+    return stacked_odds(matches, keys).groupBy(*keys, "outcome", "value").agg(F.count("*").alias("frequency"))
+
+
+def quantiles(frequencies: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """Per group, the named quantiles of its non-null values, interpolated linearly.
+
+    ``frequencies`` has the columns ``value`` and ``frequency``, may list a value more than once,
+    and is read more than once.
+    """
+    ranked = with_running_totals(frequencies.where("value IS NOT NULL"), keys, ["value"], ["frequency"])
+    aggregates = []
+    for name, share in shares.items():
+        position = f"({share}D * (frequency_total - 1))"
+        below, above = (f"min(IF(frequency_so_far > {edge}({position}), value, NULL))" for edge in ("floor", "ceil"))
+        weight = f"max({position} % 1)"
+        aggregates.append(F.expr(f"IF({below} = {above}, {below}, (1 - {weight}) * {below} + {weight} * {above}) AS {name}"))
+    return ranked.groupBy(*keys).agg(*aggregates)
+
+
+def medians(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the ``median``."""
+    return quantiles(frequencies, keys, {"median": 0.5})
+
+
+def median_odds(frequencies: DataFrame) -> dict[str, float]:
+    """The median of each odds column that has values, from frequencies by ``outcome``."""
+    column_of = dict(zip(RESULTS, ODDS))
+    return {column_of[row.outcome]: row.median for row in medians(frequencies, ["outcome"]).collect()}

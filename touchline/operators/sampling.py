@@ -1,0 +1,54 @@
+"""Random samples of an exact size. Rows are drawn by a hash of their id, so storage order plays no part."""
+
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from touchline.operators.ordering import number_rows
+
+# The hash range is cut into 2^12 slices to find where a sample ends.
+_SLICE_SHIFT = 64 - 12
+
+
+def lottery(seed: int, *ids: Column | str) -> Column:
+    """A random 64-bit ticket that depends only on the seed and the ids."""
+    return F.xxhash64(F.lit(seed), *ids)
+
+
+def uniform(seed: int, *ids: Column | str) -> Column:
+    """The same as a number from 0 up to 1."""
+    return F.shiftrightunsigned(lottery(seed, *ids), 11) / float(1 << 53)
+
+
+def sample_rows(rows: DataFrame, id_column: str, count: int, seed: int) -> DataFrame:
+    """``count`` different rows, or all if there are fewer, each as likely as any other."""
+    return rows.orderBy(lottery(seed, id_column), id_column).limit(count)
+
+
+def undersample(rows: DataFrame, label: str, classes: tuple, seed: int, id_column: str = "match_id") -> DataFrame:
+    """Thin each of the classes that occur down to exactly the size of the smallest.
+
+    A class keeps its lowest tickets. A histogram shows which slices of the ticket range are taken
+    whole, so those rows pass a filter without a shuffle, and only the last slice has to be ranked.
+    """
+    ticket = lottery(seed, id_column)
+    candidates = rows.where(F.col(label).isin(*classes)).withColumn("_slice", F.shiftright(ticket, _SLICE_SHIFT))
+    histograms = defaultdict(dict)
+    for value, slice_no, size in candidates.groupBy(label, "_slice").count().collect():
+        histograms[value][slice_no] = size
+    quota = min((sum(sizes.values()) for sizes in histograms.values()), default=0)
+
+    last_slice = still_needed = F.lit(None)
+    for value, sizes in histograms.items():
+        needed = quota
+        for slice_no in sorted(sizes):
+            if needed <= sizes[slice_no]:
+                break
+            needed -= sizes[slice_no]
+        last_slice = F.when(F.col(label) == value, slice_no).otherwise(last_slice)
+        still_needed = F.when(F.col(label) == value, needed).otherwise(still_needed)
+
+    border = number_rows(candidates.where(F.col("_slice") == last_slice), [label], [ticket, id_column], "_place")
+    from_border = border.where(F.col("_place") <= still_needed).drop("_place")
+    return candidates.where(F.col("_slice") < last_slice).unionByName(from_border).drop("_slice")
