@@ -29,7 +29,21 @@ def ensure_columns(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def with_formulas(table: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add or replace columns given as SQL expressions, all in one projection."""
-    return table.withColumns({name: F.expr(formula) for name, formula in formulas.items()}) if formulas else table
+    if not formulas:
+        return table
+    derived = {name: f"{formula} AS {quoted(name)}" for name, formula in formulas.items()}
+    if derived.keys().isdisjoint(table.columns):
+        return table.selectExpr("*", *derived.values())
+    return table.selectExpr(*({name: quoted(name) for name in table.columns} | derived).values())
+
+
+def numbered_elements(array: str, name: str) -> str:
+    """A generator of ``place`` and the named element, for a non-empty array made from many columns.
+
+    From an inner explode Spark would infer a filter on the array's size and push it below the
+    columns' definitions, where every one of them doubles the time that planning takes.
+    """
+    return f"posexplode_outer({array}) AS (place, {name})"
 
 
 def numeric_columns(table: DataFrame) -> list[str]:

@@ -1,6 +1,7 @@
-"""Joins on keys in which null is a value like any other."""
+"""Putting tables together."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,3 +19,8 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_other_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the tables, matched by column name. A column that a table lacks is null in its rows."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)

@@ -1,16 +1,19 @@
-"""Running totals, row numbers and top-k selections that stay parallel however large a group is."""
+"""Sorting, running totals, row numbers and top-k selections that stay parallel however large a group is."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.hot_groups import SEGMENT, cut_into_segments, find_hot_groups
-from touchline.operators.joins import join_null_safe
+from touchline.frames.checkpoints import checkpointed
+from touchline.frames.hot_groups import SEGMENT, cut_into_segments, find_hot_groups, is_small
+from touchline.frames.joins import join_null_safe
+from touchline.session import shuffle_partitions
 
 Order = Sequence[Column | str]
 
-CHRONOLOGICAL = ("match_date", "competition", "season", "div_code", "match_id")
+# Spark numbers its files with five digits, so only this many are sure to sort by name.
+_MAX_FILES = 100_000
 
 
 def nulls_last(*names: str) -> list[Column]:
@@ -18,9 +21,24 @@ def nulls_last(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
-def chronological(matches: DataFrame) -> DataFrame:
-    """The matches in export order: by date, competition, season, division code and id."""
-    return matches.orderBy(*nulls_last(*CHRONOLOGICAL))
+def _file_count(rows: DataFrame) -> int:
+    return min(shuffle_partitions(rows.sparkSession), _MAX_FILES)
+
+
+def sorted_for_writing(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows, arranged so that the files written from them hold them in order when taken by name."""
+    return rows.repartitionByRange(_file_count(rows), *order).sortWithinPartitions(*order)
+
+
+def sorted_after(build: Callable[[DataFrame], DataFrame], rows: DataFrame, order: Order) -> DataFrame:
+    """:func:`sorted_for_writing` of ``build(rows)``, where ``build`` adds costly columns.
+
+    A sort computes its input twice, the first time to choose its ranges. Here they are chosen
+    beforehand, on the narrow rows.
+    """
+    files = _file_count(rows)
+    built = build(cut_into_segments(rows, order, files))
+    return built.repartitionById(files, SEGMENT).drop(SEGMENT).sortWithinPartitions(*order)
 
 
 def _window_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str]) -> DataFrame:
@@ -35,7 +53,7 @@ def _window_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures:
 
 
 def _segment_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str]) -> DataFrame:
-    segments = cut_into_segments(rows, keys, order)
+    segments = cut_into_segments(rows, [*keys, *order])
     segment_keys = [*keys, SEGMENT]
     subtotals = segments.groupBy(*segment_keys).agg(*[F.sum(name).alias(name) for name in measures])
     carried = _window_totals(subtotals, keys, [SEGMENT], measures).selectExpr(
@@ -56,9 +74,11 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Order, meas
     """Add ``<measure>_so_far`` (this row included) and ``<measure>_total`` within each ordered group.
 
     A hot group is summed in segments, each starting from the subtotals of those before it. With no
-    keys the whole table is one group. Measures must not be null. ``rows`` is read more than once,
-    so checkpoint it first if it is costly.
+    keys the whole table is one group. Measures must not be null.
     """
+    if is_small(rows):
+        return _window_totals(rows, keys, order, measures)
+    rows = checkpointed(rows)
     hot = find_hot_groups(rows, keys)
     if hot is None:
         return _window_totals(rows, keys, order, measures)
@@ -72,6 +92,12 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, d
     return counted.withColumn(name, F.col("_row_so_far").cast(data_type)).drop("_row", "_row_so_far", "_row_total")
 
 
+def with_places(rows: DataFrame, order: Order, place: str, total: str) -> DataFrame:
+    """Add each row's ``place`` in a whole large table, from 1, and the ``total`` number of rows."""
+    counted = _segment_totals(rows.withColumn("_row", F.lit(1)), [], order, ["_row"])
+    return counted.drop("_row").withColumnsRenamed({"_row_so_far": place, "_row_total": total})
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in column ``name``.
 

@@ -40,6 +40,11 @@ def null_counts(table: DataFrame, keys: Sequence[str] = (), columns: Sequence[st
     return _per_column(table, keys, columns, {"non_null": "count({0})"})
 
 
+def null_marks(columns: Sequence[str]) -> str:
+    """A SQL expression for an array that says which of a row's columns are null."""
+    return f"array({', '.join(f'{quoted(name)} IS NULL' for name in columns)})"
+
+
 def is_sparse(max_null_share: float = MAX_NULL_SHARE) -> Column:
     """Whether a row of :func:`null_counts` stands for a column with too many nulls to be worth keeping."""
     return F.col("nulls") > F.col("row_count") * max_null_share

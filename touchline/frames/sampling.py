@@ -5,7 +5,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.ordering import number_rows
+from touchline.frames.ordering import number_rows
 
 # The hash range is cut into 2^12 slices to find where a sample ends.
 _SLICE_SHIFT = 64 - 12

@@ -3,23 +3,24 @@
 import datetime
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.frames.checkpoints import checkpointed, stored
+from touchline.frames.columns import ensure_columns, small_table
+from touchline.frames.quantiles import medians
+from touchline.frames.sampling import undersample
 from touchline.functions.dates import football_year
 from touchline.models.classifiers import KINDS, SEED, fit_draw_model, score_draws
 from touchline.models.persistence import Forecaster
 from touchline.models.table import TEST_FROM, fill_features, typical_odds
-from touchline.operators.columns import ensure_columns, small_table
+from touchline.operators.odds_distribution import odds_frequencies
 from touchline.operators.picks import pick_quality, pick_top_share
-from touchline.operators.quantiles import medians, odds_frequencies
-from touchline.operators.sampling import undersample
 from touchline.schema import ODDS, RESULTS
 from touchline.session import concurrently
-from touchline.sources.storage import checkpointed, stored
 
 # Candidates are compared on the two years before the test period.
 VALIDATE_FROM = datetime.date(2019, 7, 1)
@@ -42,7 +43,8 @@ def _typical_odds_by_fold(rows: DataFrame, folds: list[int]) -> dict[int, dict[s
     """For every fold, the median odds of the years before it, from one scan."""
     yearly = odds_frequencies(rows, ["fold_year"]).withColumn("fold", F.explode(F.lit(folds).cast("array<int>")))
     odds = defaultdict(dict)
-    for fold, outcome, median in medians(checkpointed(yearly.where("fold_year < fold")), ["fold", "outcome"]).collect():
+    earlier = yearly.where("fold_year < fold AND value IS NOT NULL")
+    for fold, outcome, median, _ in medians(earlier, ["fold", "outcome"]).collect():
         odds[fold][ODDS[RESULTS.index(outcome)]] = median
     return odds
 
@@ -67,7 +69,7 @@ def walk_forward(features: DataFrame, first_year: int = TEST_FROM.year, kind: st
             scored = score_draws(fit_draw_model(kind, filled.where(F.col("fold_year") < fold)), scored)
         return scored
 
-    parts = concurrently(features.sparkSession, forecast, folds) or [rows.limit(0)]
+    parts = concurrently(features.sparkSession, *[partial(forecast, fold) for fold in folds]) or [rows.limit(0)]
     return reduce(DataFrame.union, [ensure_columns(part, _FORECAST_TYPES).select(*_FORECAST_TYPES) for part in parts])
 
 
@@ -102,7 +104,7 @@ def compare_candidates(
         scored = checkpointed(score_draws(model, filled.where(~is_train)))
         return candidate, model, pick_quality(pick_top_share(scored, "p_draw")).first()
 
-    attempts = concurrently(spark, attempt, [Candidate(*choice) for choice in product(KINDS, (False, True))])
+    attempts = concurrently(spark, *[partial(attempt, Candidate(*choice)) for choice in product(KINDS, (False, True))])
     attempts.sort(key=lambda tried: -tried[2].hits)
     leaderboard = [
         (rank, candidate.kind, candidate.balanced, *quality) for rank, (candidate, _, quality) in enumerate(attempts, 1)

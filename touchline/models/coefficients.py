@@ -12,12 +12,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.frames.checkpoints import checkpointed
+from touchline.frames.columns import small_table
+from touchline.frames.joins import join_null_safe
 from touchline.functions.odds import is_priced
-from touchline.operators.columns import small_table
 from touchline.operators.features import with_odds_features
-from touchline.operators.joins import join_null_safe
 from touchline.session import ship_with_tasks
-from touchline.sources.storage import checkpointed
 
 ship_with_tasks(__name__)
 

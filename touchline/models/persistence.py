@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.frames.columns import small_table
 from touchline.models.table import fill_features
-from touchline.operators.columns import small_table
 from touchline.sources.tables import read_table, write_table
 
 

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.frames.columns import ensure_columns, with_types
+from touchline.frames.ordering import top_per_group
 from touchline.functions.ratios import percent
-from touchline.operators.columns import ensure_columns, with_types
-from touchline.operators.ordering import top_per_group
 from touchline.schema import BOOKMAKERS, ODDS, RESULTS
 
 ODDS_SOURCES = tuple(f"odds_source_{outcome.lower()}" for outcome in RESULTS)

@@ -7,9 +7,9 @@ The catalogue holds the exports' rows, each with its ``folder``, ``dataset``, ``
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.comparison import row_differences
-from touchline.operators.joins import join_null_safe
-from touchline.operators.profiling import null_rates, require_no_nulls
+from touchline.frames.comparison import row_differences
+from touchline.frames.joins import join_null_safe
+from touchline.frames.profiling import null_rates, require_no_nulls
 
 SNAPSHOT_FOLDER = "intermediate"
 PUBLISHED_FOLDER = "processed"

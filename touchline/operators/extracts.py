@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.frames.checkpoints import checkpointed
+from touchline.frames.joins import join_null_safe
+from touchline.frames.ordering import nulls_last, number_rows
 from touchline.functions.dates import season_start_year
 from touchline.functions.text import quoted, trimmed
 from touchline.operators.features import full_features
-from touchline.operators.joins import join_null_safe
-from touchline.operators.ordering import nulls_last, number_rows
 from touchline.schema import LEAGUE_SEASON
-from touchline.sources.storage import checkpointed
 
 # How the Spanish top flight is written as a competition, and its division code.
 LEAGUE_NAMES = ("la liga", "laliga", "la_liga")

@@ -1,23 +1,23 @@
 """The feature tables: each match with both sides' form, their head-to-head history and odds signals.
 
-Team features take one shuffle by timeline and head-to-head one by pair of teams. Both then meet on
-``match_id``, which is unique, so the wide rows are assembled evenly and never shuffled again.
+The matches are scanned once and shuffled twice, by pair of teams and then by competition season.
+Nothing is joined, and rows grow wide only after their last shuffle.
 """
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from touchline.frames.columns import small_table, with_formulas
+from touchline.frames.joins import union_all
 from touchline.functions.odds import book_total, implied_probability
 from touchline.functions.text import quoted
 from touchline.operators import team_form
-from touchline.operators.columns import small_table, with_formulas
 from touchline.operators.head_to_head import HEAD_TO_HEAD_FEATURES, with_head_to_head
-from touchline.operators.joins import NEVER_BROADCAST
-from touchline.operators.timeline import BEFORE, FORM_MATCHES, History, appearances, with_timeline_features
-from touchline.operators.zscores import ZSCORES, standardize, with_league_statistics
+from touchline.operators.hot_spots import HotSpots
+from touchline.operators.timeline import FORM_MATCHES, LEAGUE_HASH, split_leagues
+from touchline.operators.zscores import ZSCORES, against_whole_season
 from touchline.schema import MATCH_TYPES, ODDS, SIDES, ddl
 
 PROBABILITIES = ("prob_h", "prob_d", "prob_a")
@@ -66,7 +66,11 @@ LITE_FEATURES = (
     "home_goals_total_median_5",
     "away_goals_total_median_5",
 )
-LITE_COLUMNS = ("match_id", *LITE_BASE, *LITE_FEATURES)
+LITE_MATCH = ("match_id", *LITE_BASE)
+LITE_COLUMNS = (*LITE_MATCH, *LITE_FEATURES)
+
+# The team features, rest days apart, that the lite table is made from.
+LITE_FORM = ("gf_last5", "ga_last5", "pts_last5", "ppg_home_season_td", "ppg_away_season_td", "goals_total_median_5")
 
 XG_COLUMNS = ("home_xg", "away_xg", "home_xg_last5", "away_xg_last5")
 
@@ -82,28 +86,45 @@ def with_comparisons(matches: DataFrame, names: Iterable[str] = COMPARISONS) ->
     return with_formulas(matches, {name: COMPARISONS[name] for name in names if name in COMPARISONS})
 
 
-def side_by_side(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Fold a match's two appearances into one row, with the columns prefixed ``home_`` and ``away_``."""
-    names = list(names)
-    # The two rows come from different tasks, so aggregating before the shuffle would only widen them.
-    return (
-        rows.repartition("match_id")
-        .groupBy("match_id")
-        .agg(
-            *[F.expr(f"max(IF(is_home, {name}, NULL)) AS home_{name}") for name in names],
-            *[F.expr(f"max(IF(is_home, NULL, {name})) AS away_{name}") for name in names],
-        )
-        .hint(NEVER_BROADCAST)
+def _side_by_side(form: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Fold two appearances into one row: the away row fetches the match and the host's features from the home row."""
+    # Spark moves a struct as one block of bytes, which is several times faster than column by column.
+    packed = form.selectExpr("match_id", LEAGUE_HASH, "is_home", "_match", f"struct({', '.join(names)}) AS _own")
+    # The row's own struct also goes through the window, or the optimizer would take it apart again.
+    fetched = {"_match": "lag(_match, 1)", "_home": "lag(_own, 1)", "_away": "lag(_own, 0)"}
+    window = f"(PARTITION BY match_id, {LEAGUE_HASH} ORDER BY is_home DESC)"
+    both = packed.selectExpr("is_home", *[f"{value} OVER {window} AS {name}" for name, value in fetched.items()])
+    return both.where("NOT is_home").selectExpr(
+        "_match.*", *[f"_{side}.{name} AS {side}_{name}" for side in SIDES for name in names]
     )
 
 
-def side_features(matches: DataFrame, features: Mapping[str, str]) -> DataFrame:
-    """One row per match: its id and the given team features for both sides."""
-    return side_by_side(with_timeline_features(appearances(matches), features), features)
+def with_side_features(
+    matches: DataFrame,
+    keep: Sequence[str],
+    features: Mapping[str, str],
+    hot: HotSpots | None = None,
+    depth: int = FORM_MATCHES,
+    hindsight: bool = False,
+) -> DataFrame:
+    """One row per match: the columns in ``keep``, then each team feature prefixed ``home_`` and ``away_``.
+
+    ``hindsight`` adds what is not known before kick-off: the match's own goals and the z-scores.
+    """
+    carried = f"IF(is_home, struct({', '.join(map(quoted, keep))}), NULL) AS _match"
+    names = [*features, "goals_total_match", *ZSCORES] if hindsight else list(features)
+    parts = []
+    for leagues in split_leagues(matches, hot):
+        form = leagues.with_features(features, carried, depth=depth)
+        parts.append(_side_by_side(against_whole_season(form, leagues) if hindsight else form, names))
+    return union_all(parts)
 
 
 def full_features(
-    matches: DataFrame, windows: Sequence[int] = (FORM_MATCHES,), masked_venues: bool = True
+    matches: DataFrame,
+    windows: Sequence[int] = (FORM_MATCHES,),
+    masked_venues: bool = True,
+    hot: HotSpots | None = None,
 ) -> DataFrame:
     """The matches, unchanged, followed by 42 features per side and 28 for the match.
 
@@ -120,15 +141,13 @@ def full_features(
         **team_form.rest_days(),
         **team_form.scoring_pace(),
     }
-    per_side = [*features, "goals_total_match"]
     comparisons = [name for name in COMPARISONS if FORM_MATCHES in windows or not name.startswith("draw_tendency")]
 
-    form = with_timeline_features(appearances(matches), features, depth=max((FORM_MATCHES, *windows)))
-    narrow = with_league_statistics(with_head_to_head(matches), form)
-    wide = standardize(narrow.join(side_by_side(form, per_side), "match_id", "left"), [f"{side}_" for side in SIDES])
+    hot = hot or HotSpots.of(matches)
+    narrow = with_head_to_head(matches, hot=hot)
+    wide = with_side_features(narrow, narrow.columns, features, hot, max((FORM_MATCHES, *windows)), hindsight=True)
     return with_comparisons(with_odds_features(wide), comparisons).selectExpr(
-        *map(quoted, matches.columns),
-        *[f"{side}_{name}" for side in SIDES for name in (*per_side, *ZSCORES)],
+        *[quoted(name) for name in wide.columns if name not in HEAD_TO_HEAD_FEATURES],
         *HEAD_TO_HEAD_FEATURES,
         *ODDS_FEATURES,
         *comparisons,
@@ -141,29 +160,26 @@ def feature_types(spark: SparkSession, columns: Iterable[str]) -> dict[str, str]
     return dict(full_features(small_table(spark, [], ddl(MATCH_TYPES)), windows).dtypes)
 
 
-def lite_team_features(history: History = BEFORE) -> dict[str, str]:
-    """The team features, rest days apart, that the lite table is made from."""
-    known = team_form.recent_form(history) | team_form.points_per_game(history) | team_form.scoring_pace(history)
-    needed = ("gf_last5", "ga_last5", "pts_last5", "ppg_home_season_td", "ppg_away_season_td", "goals_total_median_5")
-    return {name: known[name] for name in needed}
-
+def side_comparisons(matches: DataFrame) -> DataFrame:
+    """Each match's id with the columns that compare its two sides."""
+    operands = ("pts_last5", "gf_last5", "ga_last5", "is_draw_ma_5", "rest_days", *team_form.points_per_game())
+    sides = with_side_features(matches, ["match_id"], team_form.named(*operands))
+    return with_comparisons(sides).select("match_id", *COMPARISONS)
 
-def assemble_lite(with_history: DataFrame, sides: DataFrame) -> DataFrame:
-    """Join matches that have their head-to-head features to their sides' form, and derive the rest."""
-    return with_comparisons(with_odds_features(with_history.join(sides, "match_id")), LITE_FEATURES)
 
+def with_lite_features(
+    with_history: DataFrame, keep: Sequence[str], hot: HotSpots | None = None, more_form: Sequence[str] = ()
+) -> DataFrame:
+    """From matches that have their head-to-head features: the columns in ``keep`` and the lite features.
 
-def lite_features_with_inputs(matches: DataFrame, other_meetings: DataFrame | None = None) -> DataFrame:
-    """:func:`lite_features` before it is cut down to the lite columns."""
-    history = matches if other_meetings is None else matches.unionByName(other_meetings)
-    sides = side_features(matches, lite_team_features() | team_form.rest_days())
-    return assemble_lite(with_head_to_head(history), sides)
-
+    The odds and the team features that these are made from come along, as do those in ``more_form``.
+    """
+    needed = list(dict.fromkeys((*keep, *ODDS, "h2h_draw_rate_5y", "h2h_meetings_5y")))
+    sides = with_side_features(with_history, needed, team_form.named(*LITE_FORM, "rest_days", *more_form), hot)
+    return with_comparisons(with_odds_features(sides), LITE_FEATURES)
 
-def lite_features(matches: DataFrame, other_meetings: DataFrame | None = None) -> DataFrame:
-    """The lite table, computed without the rest of the full one.
 
-    When ``matches`` holds only some competition seasons, ``other_meetings`` supplies the remaining
-    matches of the same pairs of teams. They count as head-to-head history and get no row.
-    """
-    return lite_features_with_inputs(matches, other_meetings).selectExpr(*LITE_COLUMNS)
+def lite_features(matches: DataFrame) -> DataFrame:
+    """The lite table, computed without the rest of the full one."""
+    hot = HotSpots.of(matches)
+    return with_lite_features(with_head_to_head(matches, hot=hot), LITE_MATCH, hot).selectExpr(*LITE_COLUMNS)

@@ -1,55 +1,61 @@
 """Features of matches not yet played, from the results dated before them. Fixtures are never history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.frames.columns import ensure_columns, with_formulas
+from touchline.frames.joins import NEVER_BROADCAST, join_null_safe, union_all
 from touchline.operators import team_form
-from touchline.operators.columns import ensure_columns
-from touchline.operators.features import assemble_lite, lite_team_features, side_by_side
+from touchline.operators.features import LITE_FEATURES, LITE_FORM, with_comparisons, with_odds_features
 from touchline.operators.head_to_head import LOOK_BACK_DAYS, with_head_to_head
-from touchline.operators.joins import join_null_safe
-from touchline.operators.timeline import ON_TIMELINE, THROUGH, TIMELINE, appearances, with_timeline_features
-from touchline.schema import FIXTURE_COLUMNS, LEAGUE_SEASON, MATCH_COLUMNS, MATCH_TYPES
+from touchline.operators.team_form import AT_VENUE
+from touchline.operators.timeline import ON_TIMELINE, THROUGH, TIMELINE, appearances, team_features
+from touchline.schema import FIXTURE_COLUMNS, LEAGUE_SEASON, MATCH_COLUMNS, MATCH_TYPES, SIDES
 
 _TEAM_DAY = (*TIMELINE, "match_date")
 
 
-def _form_before(sides: DataFrame, results: DataFrame) -> DataFrame:
-    """As-of join: each fixture's side with its team's ``form`` after the last result of an earlier day.
+def _form_before(team_days: DataFrame, results: DataFrame, names: Sequence[str]) -> DataFrame:
+    """As-of join: each wanted team and day with the team's ``form`` after its last result of an earlier day.
 
     Both inputs shrink to one row per team and day before they are ordered, so the calendar bounds
     the window however many matches a team has.
     """
-    features = lite_team_features(THROUGH) | team_form.venue_form(THROUGH)
-    after_result = with_timeline_features(appearances(results).where(ON_TIMELINE), features).selectExpr(
+    after_result = team_features(results, team_form.named(*names, history=THROUGH)).where(ON_TIMELINE)
+    after_result = after_result.selectExpr(
         *_TEAM_DAY,
         "struct(match_id, NOT is_home) AS place",
-        f"struct(match_date AS last_played, {', '.join(features)}) AS form",
+        f"struct(match_date AS last_played, {', '.join(names)}) AS form",
     )
-    wanted = sides.select(*_TEAM_DAY, F.lit(True).alias("wanted"))
     days = (
-        after_result.unionByName(wanted, allowMissingColumns=True)
+        union_all([after_result, team_days.withColumn("wanted", F.lit(True))])
         .groupBy(*_TEAM_DAY)
         .agg(F.max_by("form", "place").alias("form"), F.max("wanted").alias("wanted"))
     )
     earlier_days = Window.partitionBy(*TIMELINE).orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
-    at_dawn = days.withColumn("form", F.last("form", ignorenulls=True).over(earlier_days)).where("wanted")
-    return join_null_safe(sides, at_dawn, _TEAM_DAY)
+    return days.withColumn("form", F.last("form", ignorenulls=True).over(earlier_days)).where("wanted")
 
 
-def fixture_features(fixtures: DataFrame, results: DataFrame) -> DataFrame:
-    """Each fixture with the lite features and both sides' venue form."""
+def fixture_features(fixtures: DataFrame, results: DataFrame, more_form: Sequence[str] = ()) -> DataFrame:
+    """Each fixture with the lite features, and for both sides the team features in ``more_form``."""
     fixtures = ensure_columns(fixtures.select(*FIXTURE_COLUMNS), MATCH_TYPES)
     results = results.select(*MATCH_COLUMNS).where("match_date IS NOT NULL")
 
+    names = (*LITE_FORM, *more_form)
+    sides = appearances(fixtures)
     current = join_null_safe(results, fixtures.select(*LEAGUE_SEASON).distinct(), LEAGUE_SEASON, "left_semi")
-    sides = _form_before(appearances(fixtures), current).selectExpr(
-        "match_id", "is_home", "form.*", "datediff(match_date, form.last_played) AS rest_days"
+    both_sides = (
+        join_null_safe(sides, _form_before(sides.select(*_TEAM_DAY), current, names), _TEAM_DAY)
+        .groupBy("match_id")
+        .agg(*[F.expr(f"first(IF({venue}, form, NULL), true) AS _{side}") for side, venue in AT_VENUE.items()])
     )
-    per_side = [name for name in sides.columns if name not in ("match_id", "is_home", "last_played")]
+    form = {f"{side}_{name}": f"_{side}.{name}" for side in SIDES for name in names}
+    form |= {f"{side}_rest_days": f"datediff(match_date, _{side}.last_played)" for side in SIDES}
 
     horizon = fixtures.select(F.date_sub(F.min("match_date"), LOOK_BACK_DAYS)).scalar()
-    meetings = results.where(F.col("match_date") >= horizon)
-    both = fixtures.withColumn("_is_fixture", F.lit(True)).unionByName(meetings, allowMissingColumns=True)
-    with_history = with_head_to_head(both).where("_is_fixture").drop("_is_fixture")
-    return assemble_lite(with_history, side_by_side(sides, per_side))
+    meetings = union_all([fixtures.withColumn("_is_fixture", F.lit(True)), results.where(results.match_date >= horizon)])
+    with_history = with_head_to_head(meetings).where("_is_fixture")
+    joined = with_formulas(with_history.join(both_sides.hint(NEVER_BROADCAST), "match_id"), form)
+    return with_comparisons(with_odds_features(joined), LITE_FEATURES).drop("_is_fixture", "_home", "_away")

@@ -7,16 +7,17 @@ competition, team or date neither has meetings nor is one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.columns import with_formulas
-from touchline.operators.hot_groups import find_hot_groups
-from touchline.operators.joins import join_null_safe
+from touchline.frames.columns import with_formulas
+from touchline.frames.hot_groups import find_hot_groups, group_hash, in_groups
+from touchline.frames.joins import join_null_safe
+from touchline.operators.hot_spots import TEAMS_IN_ORDER, HotSpots
 from touchline.schema import SIDES
 from touchline.session import hot_group_rows
 
 # Five years, with one leap day.
 LOOK_BACK_DAYS = 1826
 
-PAIR = ("competition", "team_low", "team_high")
+PAIR = ("competition", *TEAMS_IN_ORDER)
 PAIRED = " AND ".join(f"{name} IS NOT NULL" for name in ("competition", "home_team", "away_team", "match_date"))
 
 _PAIR_DAY = (*PAIR, "_day")
@@ -55,9 +56,7 @@ _LISTING_HOT_DIVISOR = 25
 
 def with_pair(matches: DataFrame) -> DataFrame:
     """Add ``team_low`` and ``team_high``: the two names in code point order, whoever is the host."""
-    return with_formulas(
-        matches, {"team_low": "least(home_team, away_team)", "team_high": "greatest(home_team, away_team)"}
-    )
+    return with_formulas(matches, TEAMS_IN_ORDER)
 
 
 def _days_back(keys: tuple[str, ...], start: int | str, end: int) -> str:
@@ -81,22 +80,23 @@ def _look_back_by_day(rows: DataFrame, days: int) -> DataFrame:
     return join_null_safe(rows.drop(*_TALLIES), _look_back(daily, PAIR, days), _PAIR_DAY)
 
 
-def with_head_to_head(matches: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFrame:
+def with_head_to_head(matches: DataFrame, days: int = LOOK_BACK_DAYS, hot: HotSpots | None = None) -> DataFrame:
     """Add both sides' goals and points over their meetings, and how many of those were drawn.
 
     Without meetings all nine features are null. No pairs of matches are ever formed.
     """
     # Unpaired matches get a window partition each, so that null keys cannot pile up in one task.
-    bookkeeping = {"_day": "unix_date(match_date)", "_unpaired": f"IF({PAIRED}, NULL, match_id)"}
-    rows = with_formulas(with_pair(matches), {**_TALLIES, **bookkeeping})
-    hot = find_hot_groups(rows.where(PAIRED), PAIR)
-    if hot is None:
-        summed = _look_back(rows, (*PAIR, "_unpaired"), days)
+    helpers = {"_pair": group_hash(PAIR), "_unpaired": f"IF({PAIRED}, NULL, match_id)", "_day": "unix_date(match_date)"}
+    partition = ("_pair", *PAIR, "_unpaired")
+    rows = with_formulas(with_pair(matches), {**_TALLIES, **helpers})
+    if hot_pairs := (hot or HotSpots.of(matches)).pairs:
+        is_hot = in_groups(PAIR, hot_pairs) & F.expr(PAIRED)
+        summed = _look_back(rows.where(~is_hot), partition, days)
+        summed = summed.unionByName(_look_back_by_day(rows.where(is_hot), days))
     else:
-        summed = _look_back(rows.where(~hot), (*PAIR, "_unpaired"), days)
-        summed = summed.unionByName(_look_back_by_day(rows.where(hot), days))
+        summed = _look_back(rows, partition, days)
     figures = {name: f"IF(_unpaired IS NULL AND _meetings > 0, {formula}, NULL)" for name, formula in _FIGURES.items()}
-    return with_formulas(summed, figures).drop("team_low", "team_high", *_TALLIES, *bookkeeping)
+    return with_formulas(summed, figures).drop(*TEAMS_IN_ORDER, *_TALLIES, *helpers)
 
 
 def _list_by_window(rows: DataFrame, days: int) -> DataFrame:

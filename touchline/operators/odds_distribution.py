@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import join_null_safe
-from touchline.operators.quantiles import odds_frequencies, quantiles
+from touchline.frames.checkpoints import checkpointed
+from touchline.frames.joins import join_null_safe
+from touchline.frames.quantiles import medians, quantiles
 from touchline.schema import ODDS, RESULTS
-from touchline.sources.storage import checkpointed
 
 QUARTILES = {"q1_odds": 0.25, "median_odds": 0.5, "q3_odds": 0.75}
 PERCENTILES = (5, 25, 50, 75, 95)
@@ -20,6 +20,21 @@ _FENCE = "(1.5D * (q3_odds - q1_odds) + 1e-9)"
 _RANK_ACCURACY = 1000
 
 
+def odds_frequencies(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``frequency`` of each ``value`` of the odds, null included, per group and ``outcome``."""
+    # Counting by the outcome's number is quicker than by its letter.
+    stacked = matches.select(*keys, F.posexplode(F.array(*ODDS)).alias("outcome", "value"))
+    counted = stacked.groupBy(*keys, "outcome", "value").agg(F.count("*").alias("frequency"))
+    return counted.withColumn("outcome", F.get(F.lit(list(RESULTS)), "outcome"))
+
+
+def median_odds(frequencies: DataFrame) -> dict[str, float]:
+    """The median of each odds column that has values, over all groups of :func:`odds_frequencies`."""
+    pooled = frequencies.groupBy("outcome", "value").agg(F.sum("frequency").alias("frequency"))
+    found = medians(pooled, ["outcome"]).where("median IS NOT NULL").collect()
+    return {ODDS[RESULTS.index(row.outcome)]: row.median for row in found}
+
+
 def odds_outliers(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and outcome: the five-number summary, the mean and the values beyond either fence."""
     group = [*keys, "outcome"]

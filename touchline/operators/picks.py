@@ -6,12 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.frames.columns import with_formulas
+from touchline.frames.ordering import top_per_group, with_places, with_running_totals
 from touchline.functions.dates import football_year, week_start
 from touchline.functions.odds import is_priced, market_draw_probability
 from touchline.functions.results import draw_label
-from touchline.operators.columns import with_formulas
-from touchline.operators.ordering import top_per_group, with_running_totals
-from touchline.sources.storage import checkpointed
 
 WEEKLY_PICKS = 15
 FEWEST_WEEKLY_PICKS = 10
@@ -46,9 +45,8 @@ def weekly_picks(scored: DataFrame, score: str, count: int = WEEKLY_PICKS, keys:
 
 def pick_top_share(scored: DataFrame, score: str, per_100: int = GOAL_PICKS_PER_100) -> DataFrame:
     """Add ``picked``: true for the given share of rows, rounded up, with the highest scores."""
-    ranked = with_running_totals(scored.withColumn("_row", F.lit(1)), [], [F.desc(score), "match_id"], ["_row"])
-    picked = F.expr(f"100 * (_row_so_far - 1) < {per_100} * _row_total")
-    return ranked.withColumn("picked", picked).drop("_row", "_row_so_far", "_row_total")
+    ranked = with_places(scored, [F.desc(score), "match_id"], "_place", "_rows")
+    return ranked.withColumn("picked", F.expr(f"100 * (_place - 1) < {per_100} * _rows")).drop("_place", "_rows")
 
 
 def pick_quality(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -120,7 +118,7 @@ def choose_thresholds(scored: DataFrame, score: str, keys: Sequence[str], test_f
         .groupBy(*keys, F.col(score).alias("threshold"))
         .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
     )
-    running = with_running_totals(checkpointed(per_score), keys, [F.desc("threshold")], list(counts))
+    running = with_running_totals(per_score, keys, [F.desc("threshold")], list(counts))
     qualifies = f"train_picks > 0 AND {_meets_goal('train_hits_so_far', 'train_picks_so_far', 'train_picks_total')}"
     outcome = f"struct(threshold, {', '.join(f'{name}_so_far AS {name}' for name in counts)})"
     chosen = running.groupBy(*keys).agg(

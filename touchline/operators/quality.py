@@ -5,13 +5,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.frames.joins import join_null_safe
+from touchline.frames.ordering import nulls_last, number_rows, top_per_group
 from touchline.functions.results import parse_result
 from touchline.functions.text import is_blank, parse_count, parse_number
 from touchline.operators.bookmakers import price_columns
 from touchline.operators.cleaning import DEFAULT_RULES, CleaningRules, group_keys, is_excluded
-from touchline.operators.joins import join_null_safe
-from touchline.operators.ordering import nulls_last, number_rows, top_per_group
-from touchline.sources.storage import checkpointed
 
 # What a reader needs to find a row in its source file.
 CONTEXT = (
@@ -68,7 +67,7 @@ def violations_by_group(
     keys = group_keys(unified)
     counts = violations(unified, names, rules).groupBy("rule_name", *keys).agg(F.count("*").alias("offending_rows"))
     worst_first = [F.desc("offending_rows"), *nulls_last(*keys)]
-    return number_rows(checkpointed(counts), ["rule_name"], worst_first, "group_rank")
+    return number_rows(counts, ["rule_name"], worst_first, "group_rank")
 
 
 def preview_violations(

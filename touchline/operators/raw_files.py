@@ -8,13 +8,12 @@ fields than the header are dropped, shorter ones are padded.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.frames.hot_groups import spread
+from touchline.frames.ordering import number_rows, with_running_totals
 from touchline.functions.csv_lines import field_count, split_fields
 from touchline.functions.dates import season_from_file_name, season_start_year
 from touchline.functions.text import is_blank, parse_number
-from touchline.operators.hot_groups import spread
-from touchline.operators.ordering import number_rows, with_running_totals
 from touchline.schema import IDENTIFYING_HEADERS, XG_HEADERS
-from touchline.sources.storage import checkpointed
 
 # competition/division/name.csv, with no hidden segment.
 INPUT_PATH = r"^[^./][^/]*/[^./][^/]*/[^./][^/]*\.csv\z"
@@ -70,7 +69,7 @@ def split_lines(files: DataFrame) -> DataFrame:
     header of a file without any non-blank line is empty.
     """
     non_blank = F.filter(F.split("file_text", r"\r?\n"), lambda line: ~is_blank(line))
-    texts = decode(files).select("file_path", non_blank.alias("_lines"))
+    texts = decode(spread(files)).select("file_path", non_blank.alias("_lines"))
     texts = texts.withColumn("_names", F.coalesce(split_fields(F.get("_lines", 0)), F.array()))
 
     def if_usable(name: Column, index: Column) -> Column:
@@ -89,7 +88,7 @@ def _kept_lines() -> Column:
     return F.filter("lines", lambda line: field_count(line) <= F.size("header"))
 
 
-def records(texts: DataFrame, files: DataFrame) -> DataFrame:
+def records(texts: DataFrame) -> DataFrame:
     """One row per kept record of :func:`split_lines`, with ``row_no`` from 1 and its ``cells``.
 
     Cells line up with the header. Missing ones, and those under no usable name, are null.
@@ -100,12 +99,12 @@ def records(texts: DataFrame, files: DataFrame) -> DataFrame:
         return F.when(F.get("header", index).isNotNull() & ~field.isin(*MISSING_CELLS), field)
 
     parsed = {"row_no": F.col("_index") + 1, "cells": F.transform(split_fields(F.col("_line")), cell)}
-    return spread(lines, source=files).withColumns(parsed).drop("_index", "_line")
+    return lines.withColumns(parsed).drop("_index", "_line")
 
 
 def long_cells(files: DataFrame) -> DataFrame:
     """One row per non-null cell, under its header name."""
-    cells = records(split_lines(files), files).select("file_path", "row_no", F.inline(F.arrays_zip("header", "cells")))
+    cells = records(split_lines(files)).select("file_path", "row_no", F.inline(F.arrays_zip("header", "cells")))
     return cells.toDF("file_path", "row_no", "column_name", "cell_text").where("cell_text IS NOT NULL")
 
 
@@ -145,7 +144,7 @@ def column_catalog(files: DataFrame) -> DataFrame:
         .agg(F.sum("files").alias("files"), F.sum("filled_rows").alias("filled_rows"))
     )
     leading_place = F.nullif(F.array_position(F.lit(list(LEADING_HEADERS)), F.col("column_name")), F.lit(0))
-    numbered = number_rows(checkpointed(supply), [], [leading_place.asc_nulls_last(), "column_name"], "_place")
+    numbered = number_rows(supply, [], [leading_place.asc_nulls_last(), "column_name"], "_place")
     return numbered.selectExpr("column_name", f"_place + {len(PATH_HEADERS)} AS column_no", "files", "filled_rows")
 
 
@@ -159,12 +158,12 @@ def expected_goals(files: DataFrame) -> DataFrame:
         parse_number(F.expr(f"get(cells, int(array_position(header, {side}_source)) - 1)")).alias(f"{side}_xg")
         for side in XG_HEADERS
     ]
-    return records(split_lines(files).withColumns(sources), files).select("file_path", "row_no", *sources, *values)
+    return records(split_lines(files).withColumns(sources)).select("file_path", "row_no", *sources, *values)
 
 
 def first_ids(file_sizes: DataFrame) -> DataFrame:
     """Add ``first_id`` to a table of ``file_path`` and ``records``: the records in files of lower path."""
-    running = with_running_totals(checkpointed(file_sizes), [], ["file_path"], ["records"])
+    running = with_running_totals(file_sizes, [], ["file_path"], ["records"])
     return running.selectExpr("file_path", "records", "records_so_far - records AS first_id")
 
 

@@ -104,3 +104,11 @@ def scoring_pace(history: History = BEFORE) -> dict[str, str]:
         "goals_total_median_5": f"percentile(goals_total_match, 0.5D) OVER {window}",
         "goals_total_std_5": f"stddev_samp(goals_total_match) OVER {window}",
     }
+
+
+def named(*names: str, history: History = BEFORE) -> dict[str, str]:
+    """Single features by name, so that a narrow table pays only for those. Venue form is the unmasked kind."""
+    families = (recent_form, venue_form, venue_totals, season_record, points_per_game, scoring_pace)
+    known = moving_averages([FORM_MATCHES], history) | rest_days()
+    known |= {name: formula for family in families for name, formula in family(history).items()}
+    return {name: known[name] for name in names}

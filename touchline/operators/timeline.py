@@ -1,9 +1,13 @@
 """Team timelines: each team's matches of one competition season in order, and windows over them.
 
-A feature is a SQL window expression built from :data:`BEFORE` or :data:`THROUGH`. All features of
-one call share a single shuffle. A timeline too long for one task is cut into segments, and each
-segment is given what its windows need from the earlier ones: copies of the last few matches, and
-one opening row that holds the season's totals so far. The same expressions then apply unchanged.
+A feature is a SQL window expression built from :data:`BEFORE` or :data:`THROUGH`. Where it runs
+depends on size:
+
+* An ordinary competition season goes to one task whole. After that one shuffle of the matches,
+  its timelines, its league statistics and the pairing of home and away rows need only local sorts.
+* A hot competition season is spread over the tasks by team.
+* A hot timeline is cut into segments. Each is given what its windows need from the earlier ones:
+  copies of the last few matches, and an opening row that holds the season's totals so far.
 """
 
 from collections.abc import Mapping
@@ -12,13 +16,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.columns import with_formulas
-from touchline.operators.hot_groups import SEGMENT, cut_into_segments, find_hot_groups
-from touchline.operators.ordering import top_per_group
+from touchline.frames.columns import with_formulas
+from touchline.frames.hot_groups import SEGMENT, cut_into_segments, group_hash, in_groups
+from touchline.frames.joins import union_all
+from touchline.frames.ordering import top_per_group
+from touchline.operators.hot_spots import HotSpots
+from touchline.schema import LEAGUE_SEASON
 
-TIMELINE = ("competition", "season", "team")
+TIMELINE = (*LEAGUE_SEASON, "team")
 FORM_MATCHES = 5
 
+# The hashes of a row's competition season and of its timeline.
+LEAGUE_HASH = "_league"
+_TIMELINE_HASH = "_timeline"
+
 ON_TIMELINE = " AND ".join(f"{key} IS NOT NULL" for key in TIMELINE)
 
 # A match as one of its two sides sees it. Points follow the stored result, never the goals.
@@ -55,7 +66,7 @@ _TALLY_COLUMNS = {f"_tally_{name}": formula for name, formula in _TALLIES.items(
 _ROLE = "_role"
 _OPENING, _BORROWED, _OWN = range(3)
 
-_PARTITION = f"PARTITION BY {', '.join(TIMELINE)}, {SEGMENT}"
+_PARTITION = f"PARTITION BY {_TIMELINE_HASH}, {LEAGUE_HASH}, {', '.join(TIMELINE)}, {SEGMENT}"
 _ORDER = f"ORDER BY {_ROLE}, match_date NULLS LAST, match_id, is_home DESC"
 
 
@@ -91,12 +102,13 @@ BEFORE = History(gap=1)
 THROUGH = History(gap=0)
 
 
-def appearances(matches: DataFrame) -> DataFrame:
-    """Two rows per match, one from each side's viewpoint, made in a single scan."""
+def appearances(matches: DataFrame, *extra: str) -> DataFrame:
+    """Two rows per match, one from each side's viewpoint, with any extra SQL expressions."""
     sides = matches.withColumn("is_home", F.expr("explode(array(true, false))"))
     return sides.selectExpr(
         *("match_id", "is_home", "match_date", "season", "division", "competition", "div_code", "ftr"),
         *[f"{formula} AS {name}" for name, formula in _VIEWPOINT.items()],
+        *extra,
     )
 
 
@@ -128,37 +140,54 @@ def _borrowed_rows(segments: DataFrame, depth: int) -> DataFrame:
 def _opening_rows(segments: DataFrame) -> DataFrame:
     """For each segment, a row that is null but for the tallies of all earlier segments."""
     earlier = Window.partitionBy(*TIMELINE).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = segments.groupBy(*TIMELINE, SEGMENT).agg(*[F.sum(name).alias(name) for name in _TALLY_COLUMNS])
+    sums = [F.sum(name).alias(name) for name in _TALLY_COLUMNS]
+    subtotals = segments.groupBy(LEAGUE_HASH, *TIMELINE, SEGMENT).agg(*sums)
     carried = {name: F.sum(name).over(earlier) for name in _TALLY_COLUMNS}
     return subtotals.withColumns({**carried, _ROLE: F.lit(_OPENING)})
 
 
-def _window_input(rows: DataFrame, depth: int) -> DataFrame:
-    # Rows with a null key are on no timeline. Each gets a segment to itself, so they never pile up.
-    bookkeeping = {_ROLE: str(_OWN), SEGMENT: f"IF({ON_TIMELINE}, 0, match_id)"}
-    own = with_formulas(rows, {**_TALLY_COLUMNS, **bookkeeping})
-    hot = find_hot_groups(rows.where(ON_TIMELINE), TIMELINE)
-    if hot is None:
-        return own
-    segments = cut_into_segments(own.where(hot), TIMELINE, oldest_first())
-    return (
-        own.where(~hot)
-        .unionByName(segments)
-        .unionByName(_borrowed_rows(segments, depth), allowMissingColumns=True)
-        .unionByName(_opening_rows(segments), allowMissingColumns=True)
-    )
-
-
-def with_timeline_features(rows: DataFrame, features: Mapping[str, str], depth: int = FORM_MATCHES) -> DataFrame:
-    """Add window features to :func:`appearances`. All are null where competition, season or team is.
-
-    ``depth`` is the largest number of matches that any of the features looks back over, season
-    totals apart.
-    """
-    by_timeline = _window_input(rows, depth).repartition(*TIMELINE, SEGMENT)
-    computed = by_timeline.selectExpr(
-        *rows.columns,
-        _ROLE,
-        *[f"IF({ON_TIMELINE}, {formula}, NULL) AS {name}" for name, formula in features.items()],
-    )
-    return computed.where(f"{_ROLE} = {_OWN}").drop(_ROLE)
+@dataclass(frozen=True)
+class Leagues:
+    """The matches of the ordinary competition seasons, each already in one task, or those of the hot ones."""
+
+    matches: DataFrame
+    hot: HotSpots | None = None
+
+    def _window_input(self, rows: DataFrame, depth: int) -> DataFrame:
+        # Rows with a null key are on no timeline. Each gets a segment to itself, so they never pile up.
+        own = with_formulas(rows, {**_TALLY_COLUMNS, _ROLE: str(_OWN), SEGMENT: f"IF({ON_TIMELINE}, 0, match_id)"})
+        if not (self.hot and self.hot.timelines):
+            return own
+        too_long = in_groups(TIMELINE, self.hot.timelines) & F.expr(ON_TIMELINE)
+        segments = cut_into_segments(own.where(too_long), [*TIMELINE, *oldest_first()])
+        return union_all([own.where(~too_long), segments, _borrowed_rows(segments, depth), _opening_rows(segments)])
+
+    def with_features(self, features: Mapping[str, str], *extra: str, depth: int = FORM_MATCHES) -> DataFrame:
+        """:func:`appearances` with window features. All are null where competition, season or team is.
+
+        ``depth`` is the largest number of matches that any of the features looks back over, season
+        totals apart.
+        """
+        rows = appearances(self.matches, LEAGUE_HASH, *extra)
+        computed = with_formulas(self._window_input(rows, depth), {_TIMELINE_HASH: group_hash(TIMELINE)}).selectExpr(
+            *rows.columns,
+            _ROLE,
+            *[f"IF({ON_TIMELINE}, {formula}, NULL) AS {name}" for name, formula in features.items()],
+        )
+        return computed.where(f"{_ROLE} = {_OWN}").drop(_ROLE)
+
+
+def split_leagues(matches: DataFrame, hot: HotSpots | None = None) -> list[Leagues]:
+    """The ordinary competition seasons and, if there are any, the hot ones."""
+    hot = hot or HotSpots.of(matches)
+    hashed = with_formulas(matches, {LEAGUE_HASH: group_hash(LEAGUE_SEASON)})
+    if not hot.leagues:
+        return [Leagues(hashed.repartition(LEAGUE_HASH))]
+    is_hot = in_groups(LEAGUE_SEASON, hot.leagues)
+    return [Leagues(hashed.where(~is_hot).repartition(LEAGUE_HASH)), Leagues(hashed.where(is_hot), hot)]
+
+
+def team_features(matches: DataFrame, features: Mapping[str, str], depth: int = FORM_MATCHES) -> DataFrame:
+    """Both appearances of every match with these features."""
+    parts = [leagues.with_features(features, depth=depth) for leagues in split_leagues(matches)]
+    return union_all(parts).drop(LEAGUE_HASH)

@@ -7,9 +7,9 @@ greatest ``update_id``, so arrival order and repeated deliveries make no differe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.columns import ensure_columns
+from touchline.frames.columns import ensure_columns
+from touchline.frames.joins import join_null_safe
 from touchline.operators.head_to_head import LOOK_BACK_DAYS, PAIR, PAIRED, with_pair
-from touchline.operators.joins import join_null_safe
 from touchline.schema import LEAGUE_SEASON, MATCH_COLUMNS, MATCH_TYPES, UPDATE_TYPES, ddl
 
 # What is remembered of a replaced version, so that tables derived from it can take it back.
@@ -69,8 +69,10 @@ def affected_seasons(changes: DataFrame, matches: DataFrame, days: int = LOOK_BA
     return changes.select(*LEAGUE_SEASON).union(rematches.select(*LEAGUE_SEASON)).distinct()
 
 
-def meetings_outside(matches: DataFrame, selected: DataFrame, seasons: DataFrame) -> DataFrame:
-    """The matches of other competition seasons than ``seasons`` between pairs of teams in ``selected``."""
+def with_meetings(matches: DataFrame, seasons: DataFrame, flag: str) -> DataFrame:
+    """The matches of some competition seasons, for which ``flag`` is true, and the other meetings of their teams."""
+    selected = join_null_safe(matches, seasons, LEAGUE_SEASON, "left_semi")
     pairs = with_pair(selected.where(PAIRED)).select(*PAIR).distinct()
     outside = with_pair(join_null_safe(matches.where(PAIRED), seasons, LEAGUE_SEASON, "left_anti"))
-    return join_null_safe(outside, pairs, PAIR, "left_semi").select(*matches.columns)
+    meetings = join_null_safe(outside, pairs, PAIR, "left_semi").select(*matches.columns)
+    return selected.withColumn(flag, F.lit(True)).union(meetings.withColumn(flag, F.lit(False)))

@@ -1,87 +1,81 @@
 """Recent form in standard deviations from its competition season, so that leagues can be compared.
 
-A league's statistics are aggregated and joined back. A window over the league would send all of
-its rows to one task.
+An ordinary competition season already lies in one task, where a window gives its statistics without
+a shuffle. Those of a hot one are aggregated and joined back.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.frames.columns import with_formulas
+from touchline.frames.joins import join_null_safe, union_all
 from touchline.operators import team_form
-from touchline.operators.columns import with_formulas
-from touchline.operators.joins import join_null_safe
-from touchline.operators.timeline import appearances, with_timeline_features
+from touchline.operators.timeline import LEAGUE_HASH, Leagues, split_leagues
 from touchline.schema import LEAGUE_SEASON
 
 STANDARDIZED = ("pts_last5", "gf_last5", "ga_last5", "goals_total_median_5")
 ZSCORES = tuple(f"{name}_z" for name in STANDARDIZED)
 
 _LEAGUE_DAY = (*LEAGUE_SEASON, "match_date")
+_BY_LEAGUE = f"PARTITION BY {LEAGUE_HASH}, {', '.join(LEAGUE_SEASON)}"
 
+_STATISTICS = {
+    f"_{name}_{statistic}": f"{aggregate}({name})"
+    for name in STANDARDIZED
+    for statistic, aggregate in (("mean", "avg"), ("sd", "stddev_samp"))
+}
 
-def form_to_standardize(matches: DataFrame) -> DataFrame:
-    """Each appearance with the four measures of form that get a z-score."""
-    formulas = team_form.recent_form() | team_form.scoring_pace()
-    form = with_timeline_features(appearances(matches), {name: formulas[name] for name in STANDARDIZED})
-    return form.select("match_id", "is_home", "team", *_LEAGUE_DAY, *STANDARDIZED)
 
+def _zscore(name: str) -> str:
+    return f"IF(_{name}_sd > 0, try_divide({name} - _{name}_mean, _{name}_sd), 0D)"
 
-def with_league_statistics(rows: DataFrame, form: DataFrame) -> DataFrame:
-    """Add to ``rows`` the mean and deviation of ``form`` over the whole competition season."""
-    statistics = form.groupBy(*LEAGUE_SEASON).agg(
-        *[F.expr(f"avg({name}) AS _{name}_mean") for name in STANDARDIZED],
-        *[F.expr(f"stddev_samp({name}) AS _{name}_sd") for name in STANDARDIZED],
-    )
-    return join_null_safe(rows, statistics, LEAGUE_SEASON, "left")
 
+def _with_window_statistics(form: DataFrame, window: str) -> DataFrame:
+    return with_formulas(form, {name: f"{aggregate} OVER ({window})" for name, aggregate in _STATISTICS.items()})
 
-def _zscore(prefix: str, name: str) -> str:
-    return f"IF(_{name}_sd > 0, try_divide({prefix}{name} - _{name}_mean, _{name}_sd), 0D)"
 
+def against_whole_season(form: DataFrame, leagues: Leagues) -> DataFrame:
+    """Add z-scores, 0 where nothing varies. They depend on later matches, so models must not use them."""
+    if leagues.hot:
+        aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _STATISTICS.items()]
+        # One row per hot competition season, of which there are only as many as shuffle partitions.
+        rows = join_null_safe(form, F.broadcast(form.groupBy(*LEAGUE_SEASON).agg(*aggregates)), LEAGUE_SEASON, "left")
+    else:
+        rows = _with_window_statistics(form, _BY_LEAGUE)
+    return rows.selectExpr(*form.columns, *[f"{_zscore(name)} AS {name}_z" for name in STANDARDIZED])
 
-def _statistic_columns() -> list[str]:
-    return [f"_{name}_{statistic}" for name in STANDARDIZED for statistic in ("mean", "sd")]
 
-
-def standardize(rows: DataFrame, prefixes: Sequence[str] = ("",)) -> DataFrame:
-    """Turn the statistics of :func:`with_league_statistics` into z-scores, 0 where nothing varies."""
-    scores = {f"{prefix}{name}_z": _zscore(prefix, name) for prefix in prefixes for name in STANDARDIZED}
-    return with_formulas(rows, scores).drop(*_statistic_columns())
-
-
-def whole_season_zscores(form: DataFrame) -> DataFrame:
-    """Z-scores against the whole season. They depend on later matches, so models must not use them."""
-    return standardize(with_league_statistics(form, form))
-
-
-def _statistics_to_date(form: DataFrame) -> DataFrame:
+def _statistics_by_day(form: DataFrame) -> DataFrame:
     """Mean and deviation up to each match day, from running sums over one row per league and day."""
     # All measures are whole or half numbers, so these sums are exact in any order.
-    sums = {}
+    sums, statistics = {}, []
     for name in STANDARDIZED:
-        sums |= {
-            f"_{name}_n": f"double(count({name}))",
-            f"_{name}_sum": f"sum(double({name}))",
-            f"_{name}_squares": f"sum(double({name}) * {name})",
-        }
+        n, total, squares = f"_{name}_n", f"_{name}_sum", f"_{name}_squares"
+        sums |= {n: f"count({name})", total: f"sum(double({name}))", squares: f"sum(double({name}) * {name})"}
+        mean = f"try_divide({total}, {n})"
+        variance = f"try_divide({squares} - {total} * {mean}, {n} - 1)"
+        statistics += [f"{mean} AS _{name}_mean", f"sqrt(greatest({variance}, 0)) AS _{name}_sd"]
     dated = form.where("match_date IS NOT NULL")
     daily = dated.groupBy(*_LEAGUE_DAY).agg(*[F.expr(f"{formula} AS {name}") for name, formula in sums.items()])
     to_date = f"(PARTITION BY {', '.join(LEAGUE_SEASON)} ORDER BY match_date ROWS UNBOUNDED PRECEDING)"
     running = with_formulas(daily, {name: f"sum({name}) OVER {to_date}" for name in sums})
-    statistics = []
-    for name in STANDARDIZED:
-        n, total, squares = f"_{name}_n", f"_{name}_sum", f"_{name}_squares"
-        variance = f"try_divide({n} * {squares} - {total} * {total}, {n} * ({n} - 1))"
-        statistics += [f"try_divide({total}, {n}) AS _{name}_mean", f"sqrt(greatest({variance}, 0)) AS _{name}_sd"]
     return running.selectExpr(*_LEAGUE_DAY, *statistics)
 
 
-def season_to_date_zscores(form: DataFrame) -> DataFrame:
-    """Z-scores against the season up to the match's own day, which later matches cannot change."""
-    rows = join_null_safe(form, _statistics_to_date(form), _LEAGUE_DAY, "left")
-    scores = {
-        f"{name}_z": f"IF({name} IS NULL OR match_date IS NULL, NULL, {_zscore('', name)})" for name in STANDARDIZED
-    }
-    return with_formulas(rows, scores).drop(*_statistic_columns())
+def against_season_to_date(form: DataFrame, leagues: Leagues) -> DataFrame:
+    """Add z-scores against the season up to the match's own day, which later matches cannot change."""
+    if leagues.hot:
+        rows = join_null_safe(form, _statistics_by_day(form), _LEAGUE_DAY, "left")
+    else:
+        rows = _with_window_statistics(form, f"{_BY_LEAGUE} ORDER BY match_date NULLS LAST RANGE UNBOUNDED PRECEDING")
+    scores = [f"IF({name} IS NULL OR match_date IS NULL, NULL, {_zscore(name)}) AS {name}_z" for name in STANDARDIZED]
+    return rows.selectExpr(*form.columns, *scores)
+
+
+def form_zscores(matches: DataFrame, standardize: Callable[[DataFrame, Leagues], DataFrame]) -> DataFrame:
+    """Each appearance with four measures of form and their z-scores, by one of the two functions above."""
+    formulas = team_form.named(*STANDARDIZED)
+    parts = [standardize(leagues.with_features(formulas), leagues) for leagues in split_leagues(matches)]
+    return union_all(parts).drop(LEAGUE_HASH)

@@ -1,12 +1,14 @@
 """The exploratory analysis of draws as one job."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from touchline.frames.columns import numeric_columns, require_columns
+from touchline.frames.profiling import require_no_nulls
 from touchline.operators import draw_rates
-from touchline.operators.columns import numeric_columns, require_columns
 from touchline.operators.correlations import TOP_DRAW_FEATURES, TOP_WIN_FEATURES, FeatureCorrelations
 from touchline.operators.imputation import fill_for_analysis
-from touchline.operators.profiling import require_no_nulls
 from touchline.session import concurrently
 from touchline.sources.tables import write_table
 
@@ -34,4 +36,4 @@ def analyse_draws(processed: DataFrame, folder: str, suffix: str = "") -> dict[s
     def write(name: str) -> DataFrame:
         return write_table(reports[name](), f"{folder}/{name}{suffix}")
 
-    return dict(zip(reports, concurrently(table.sparkSession, write, reports)))
+    return dict(zip(reports, concurrently(table.sparkSession, *[partial(write, name) for name in reports])))

@@ -4,23 +4,18 @@ import re
 
 from pyspark.sql import DataFrame
 
+from touchline.frames.ordering import nulls_last, sorted_for_writing
 from touchline.operators.extracts import team_season
-from touchline.operators.ordering import CHRONOLOGICAL, nulls_last
-from touchline.session import shuffle_partitions
+from touchline.schema import CHRONOLOGICAL
 from touchline.sources.snapshots import run_stamp, write_snapshot
 from touchline.sources.tables import is_csv, write_table
 
-# Spark numbers its files with five digits, so only this many are sure to sort by name.
-_MAX_FILES = 100_000
-
 
 def export_matches(matches: DataFrame, target: str) -> DataFrame:
     """Replace the export at ``target``. Taken in name order, its files hold the matches in date order."""
     if not is_csv(target):
         raise ValueError(f"The location of a CSV export ends in .csv, unlike {target}")
-    order = nulls_last(*CHRONOLOGICAL)
-    files = min(shuffle_partitions(matches.sparkSession), _MAX_FILES)
-    return write_table(matches.repartitionByRange(files, *order).sortWithinPartitions(*order), target)
+    return write_table(sorted_for_writing(matches, nulls_last(*CHRONOLOGICAL)), target)
 
 
 def export_team_season(matches: DataFrame, team: str, season: str, folder: str, stamp: str | None = None) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.features import lite_features
-from touchline.operators.joins import join_null_safe
-from touchline.operators.updates import affected_seasons, meetings_outside
+from touchline.frames.checkpoints import stored
+from touchline.operators.features import LITE_COLUMNS, LITE_MATCH, lite_features, with_lite_features
+from touchline.operators.head_to_head import with_head_to_head
+from touchline.operators.hot_spots import HotSpots
+from touchline.operators.updates import affected_seasons, with_meetings
 from touchline.schema import LEAGUE_SEASON
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.match_store import MatchStore
-from touchline.sources.storage import checkpointed, stored
 
 
 def refresh_lite_table(spark: SparkSession, store: MatchStore, location: str) -> DataFrame:
@@ -23,10 +24,11 @@ def refresh_lite_table(spark: SparkSession, store: MatchStore, location: str) ->
 
     def recompute(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         matches = store.matches()
-        seasons = checkpointed(affected_seasons(changes, matches))
-        selected = stored(join_null_safe(matches, seasons, LEAGUE_SEASON, "left_semi"), "affected-matches")
-        history = stored(meetings_outside(matches, selected, seasons), "affected-history")
-        return lite_features(selected, history), seasons
+        seasons = stored(affected_seasons(changes, matches), "affected-seasons")
+        relevant = stored(with_meetings(matches, seasons, "_affected"), "affected-matches")
+        hot = HotSpots.of(relevant)
+        affected = with_head_to_head(relevant, hot=hot).where("_affected")
+        return with_lite_features(affected, LITE_MATCH, hot).selectExpr(*LITE_COLUMNS), seasons
 
     store.bring_up_to_date(lite, recompute)
     return lite.read()

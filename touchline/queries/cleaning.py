@@ -5,16 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import bookmakers, cleaning, profiling, quality
-from touchline.operators.columns import ensure_columns
+from touchline.frames import profiling
+from touchline.frames.checkpoints import scratch_folder
+from touchline.frames.columns import ensure_columns
+from touchline.frames.hot_groups import spread
+from touchline.frames.sampling import sample_rows
+from touchline.operators import bookmakers, cleaning, quality
 from touchline.operators.extracts import recent_league
-from touchline.operators.hot_groups import spread
-from touchline.operators.sampling import sample_rows
 from touchline.plans.clean import clean_table
 from touchline.plans.reporting import log_rows
 from touchline.queries.inputs import load, load_matches, load_unified, location
 from touchline.schema import CARDS, MATCH_TYPES, ODDS, UNIFIED_TYPES
-from touchline.sources.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 

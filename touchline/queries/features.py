@@ -5,16 +5,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.frames.checkpoints import scratch_folder
+from touchline.frames.columns import ensure_columns
 from touchline.operators import features, head_to_head, team_form, zscores
-from touchline.operators.columns import ensure_columns
 from touchline.operators.fixtures import fixture_features
 from touchline.operators.leakage import leakage_audit
-from touchline.operators.timeline import FORM_MATCHES, appearances, with_timeline_features
+from touchline.operators.timeline import FORM_MATCHES, team_features
 from touchline.plans.engineer import engineer_lite_table, engineer_tables
 from touchline.plans.export import export_team_season
 from touchline.queries.inputs import load, load_matches, location
 from touchline.schema import SIDES
-from touchline.sources.storage import scratch_folder
 
 MOVING_AVERAGE_WINDOWS = (3, 5, 10)
 LEAKAGE_CUT_OFF = datetime.date(2025, 2, 1)
@@ -43,13 +43,12 @@ FEATURE_OVERVIEW = (
 
 
 def _per_team(matches: DataFrame, formulas: Mapping[str, str], *measures: str, depth: int = FORM_MATCHES) -> DataFrame:
-    return with_timeline_features(appearances(matches), formulas, depth).selectExpr(*APPEARANCE, *measures, *formulas)
+    return team_features(matches, formulas, depth).selectExpr(*APPEARANCE, *measures, *formulas)
 
 
 def team_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match from both teams' viewpoints, numbered along each team's season."""
-    rows = appearances(load_matches(spark, data_dir))
-    return with_timeline_features(rows, team_form.match_number()).selectExpr(*TEAM_ROW_COLUMNS)
+    return team_features(load_matches(spark, data_dir), team_form.match_number()).selectExpr(*TEAM_ROW_COLUMNS)
 
 
 def team_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +90,14 @@ def low_scoring_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_form_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent form standardized against the whole competition season."""
-    form = zscores.form_to_standardize(load_matches(spark, data_dir))
-    return zscores.whole_season_zscores(form).select(*APPEARANCE, *zscores.ZSCORES)
+    form = zscores.form_zscores(load_matches(spark, data_dir), zscores.against_whole_season)
+    return form.select(*APPEARANCE, *zscores.ZSCORES)
 
 
 def prematch_form_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent form standardized against the competition season so far."""
-    form = zscores.form_to_standardize(load_matches(spark, data_dir))
-    return zscores.season_to_date_zscores(form).select(*APPEARANCE, *zscores.ZSCORES)
+    form = zscores.form_zscores(load_matches(spark, data_dir), zscores.against_season_to_date)
+    return form.select(*APPEARANCE, *zscores.ZSCORES)
 
 
 def h2h_meeting_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +118,7 @@ def odds_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def side_differentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps between the two sides in form, draw tendency, rest and points per game."""
-    formulas = team_form.moving_averages([FORM_MATCHES]) | team_form.recent_form()
-    formulas |= team_form.points_per_game() | team_form.rest_days()
-    sides = features.side_features(load_matches(spark, data_dir), formulas)
-    return features.with_comparisons(sides).select("match_id", *features.COMPARISONS)
+    return features.side_comparisons(load_matches(spark, data_dir))
 
 
 def engineer_match_features(spark: SparkSession, data_dir: str) -> DataFrame:

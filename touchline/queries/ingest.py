@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.frames.checkpoints import scratch_folder
+from touchline.frames.columns import ensure_columns
 from touchline.operators import raw_files
-from touchline.operators.columns import ensure_columns
 from touchline.operators.unified import with_standard_names
 from touchline.plans.unify import unify_files
 from touchline.queries.inputs import load, location
 from touchline.schema import BOOKMAKER_COLUMNS, CARDS, IDENTIFYING_HEADERS
-from touchline.sources.storage import scratch_folder
 from touchline.streaming.feeds import replay
 from touchline.streaming.season_files import keep_unified_table
 

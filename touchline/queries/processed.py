@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.frames.checkpoints import scratch_folder
 from touchline.operators import exports, features, imputation, team_form
 from touchline.operators.imputation import ODDS_COMPLETE
 from touchline.plans.end_to_end import run_stages
@@ -11,7 +12,6 @@ from touchline.plans.impute import impute_table
 from touchline.plans.publish import publish_exports, publish_lite_variants, publish_processed
 from touchline.queries.inputs import load, load_matches, location
 from touchline.schema import ODDS, SIDES
-from touchline.sources.storage import scratch_folder
 from touchline.sources.tables import with_file_position, write_table
 
 _PPG = ("ppg_season_td", "ppg_home_season_td", "ppg_away_season_td")
@@ -43,7 +43,7 @@ def impute_odds_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_rest_and_ppg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free rest days and points per game, with differences that agree with them."""
-    sides = features.side_features(load_matches(spark, data_dir), team_form.rest_days() | team_form.points_per_game())
+    sides = features.with_side_features(load_matches(spark, data_dir), ["match_id"], team_form.named("rest_days", *_PPG))
     compared = features.with_comparisons(sides, REST_AND_PPG_COLUMNS)
     return imputation.fill_rest_and_ppg(compared).select(*REST_AND_PPG_COLUMNS)
 
@@ -58,8 +58,7 @@ def impute_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's nulls in the feature table, and in both processed tables."""
-    matches = load_matches(spark, data_dir)
-    return imputation.nulls_before_and_after(features.full_features(matches), imputation.imputed_features(matches))
+    return imputation.nulls_before_and_after(load_matches(spark, data_dir))
 
 
 def publish_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.frames.checkpoints import scratch_folder
 from touchline.plans.refresh import refresh_lite_table
 from touchline.queries.inputs import load, load_matches
 from touchline.sources.match_store import MatchStore
-from touchline.sources.storage import scratch_folder
 from touchline.streaming.current_results import keep_current_results
 from touchline.streaming.feeds import replay
 from touchline.streaming.summaries import keep_scoreboard, keep_team_form, keep_weekly_draw_rates

@@ -9,6 +9,9 @@ GOALS = ("fthg", "ftag", "hthg", "htag")
 CARDS = ("hy", "ay", "hr", "ar")
 LEAGUE_SEASON = ("competition", "season")
 
+# The order of exported tables. Nulls come last.
+CHRONOLOGICAL = ("match_date", "competition", "season", "div_code", "match_id")
+
 # Column prefixes of the bookmakers whose odds are merged, in order of preference.
 BOOKMAKERS = ("b365", "bw", "wh", "vc", "iw")
 BOOKMAKER_COLUMNS = tuple(f"{bookmaker}{outcome}" for bookmaker in BOOKMAKERS for outcome in "hda")

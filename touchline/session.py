@@ -1,19 +1,18 @@
-"""The Spark session and the settings that the library reads from it."""
+"""The Spark session, the settings that the library reads from it, and the two things it asks the JVM."""
 
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 HOT_GROUP_ROWS = "spark.touchline.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 50_000
 
 CONCURRENT_JOBS = 6
 
-Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
 RECOMMENDED_SETTINGS = {
@@ -21,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One feature job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than planning a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -34,22 +36,35 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions a shuffle has."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_group_rows(spark: SparkSession) -> int:
-    """The size from which an ordered group is split over several tasks."""
+    """The size from which a group is split over several tasks."""
     return int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that the rows are computed from. No job is run to find it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
+
+
+def file_system_and_path(spark: SparkSession, location: str):
+    """The Hadoop file system that holds a location, and the location's path in it."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have the package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def concurrently(spark: SparkSession, job: Callable[[Item], Outcome], items: Iterable[Item]) -> list[Outcome]:
+def concurrently(spark: SparkSession, *jobs: Callable[[], Outcome]) -> list[Outcome]:
     """Run independent Spark jobs side by side, so that one's narrow stages do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in started]

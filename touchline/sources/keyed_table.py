@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.errors import MissingInputError
-from touchline.operators.joins import join_null_safe
+from touchline.frames.joins import join_null_safe
 from touchline.sources.storage import complete_children
 
 # After this many changes a new full copy is written, which keeps reads short.

@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.frames.columns import small_table
 from touchline.operators import updates
-from touchline.operators.columns import small_table
 from touchline.schema import MATCH_COLUMNS, MATCH_TYPES, ddl
 from touchline.sources.keyed_table import KeyedTable
 

@@ -1,40 +1,31 @@
-"""Shared storage: looking at folders, and holding intermediate results where any executor finds them."""
+"""Looking at files and folders on any storage that Spark can reach."""
 
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from touchline.errors import TouchlineError
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+from touchline.session import file_system_and_path
 
 # While Spark writes a folder it holds the first of these, and once all tasks are committed the second.
 WRITING_MARKER = "_temporary"
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute path with its scheme."""
-    file_system, path = _locate(spark, location)
+    file_system, path = file_system_and_path(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    file_system, path = _locate(spark, location)
+    file_system, path = file_system_and_path(spark, location)
     return file_system.exists(path)
 
 
 def finished_at(spark: SparkSession, location: str) -> int | None:
     """When, in milliseconds, a single file was written or a folder's write finished. None if it has not."""
     for candidate in (location, f"{location}/{SUCCESS_MARKER}"):
-        file_system, path = _locate(spark, candidate)
+        file_system, path = file_system_and_path(spark, candidate)
         if file_system.isFile(path):
             return file_system.getFileStatus(path).getModificationTime()
     return None
@@ -47,7 +38,7 @@ def is_complete(spark: SparkSession, location: str) -> bool:
 
 def complete_children(spark: SparkSession, folder: str) -> dict[str, int]:
     """The folder's completely written subfolders by name, with the time in milliseconds when each finished."""
-    file_system, path = _locate(spark, f"{folder}/*/{SUCCESS_MARKER}")
+    file_system, path = file_system_and_path(spark, f"{folder}/*/{SUCCESS_MARKER}")
     markers = file_system.globStatus(path) or ()
     return {marker.getPath().getParent().getName(): marker.getModificationTime() for marker in markers}
 
@@ -58,33 +49,3 @@ def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
     for target in targets:
         if inside.startswith(qualified(spark, target).rstrip("/") + "/"):
             raise TouchlineError(f"Writing to {target} would replace the input {source}")
-
-
-def _checkpoint_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if not folder and context.master.partition("[")[0] != "local":
-            raise TouchlineError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="touchline-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh location under the cluster's shared checkpoint folder."""
-    root = spark.conf.get(CHECKPOINT_DIR, None) or _checkpoint_folder(spark)
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute narrow or aggregated rows once and keep them safe from the loss of executors."""
-    _checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute wide rows once, as Parquet, so that later readers can prune columns and push filters down."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)

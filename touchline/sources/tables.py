@@ -3,15 +3,16 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.errors import MissingInputError, VerificationError
+from touchline.errors import MissingInputError
+from touchline.frames.checkpoints import stored
+from touchline.frames.columns import with_types
+from touchline.frames.comparison import require_same_content
+from touchline.frames.ordering import with_running_totals
 from touchline.functions.text import quoted
-from touchline.operators.columns import with_types
-from touchline.operators.comparison import digest, digests, require_same_columns, row_hash
-from touchline.operators.ordering import with_running_totals
-from touchline.sources.storage import WRITING_MARKER, checkpointed, exists, stored
+from touchline.sources.storage import WRITING_MARKER, exists
 
 log = logging.getLogger(__name__)
 
@@ -64,16 +65,13 @@ def write_table(table: DataFrame, location: str, mode: str = "overwrite") -> Dat
 def write_verified(table: DataFrame, location: str) -> DataFrame:
     """:func:`write_table`, failing unless what is read back has the same columns, rows and content.
 
-    The digest of the computed rows is taken while they are written, so they are computed only once.
+    ``table`` is read twice.
     """
     if is_csv(location):
         table = table.replace("", None)
-    computed = Observation()
-    written = write_table(table.observe(computed, *digest(row_hash(table.columns))), location)
+    written = write_table(table, location)
     found = written if is_csv(location) else read_table(table.sparkSession, location)
-    require_same_columns(table, found, f"The table at {location}")
-    if digests(found).first().asDict() != computed.get:
-        raise VerificationError(f"The table at {location} does not hold the rows that were computed")
+    require_same_content(table, {f"The table at {location}": found})
     return written
 
 
@@ -86,7 +84,7 @@ def with_file_position(csv_table: DataFrame, name: str) -> DataFrame:
     # The serials depend on how files are dealt out to tasks, so they are fixed before being used twice.
     marked = stored(csv_table.withColumns(marks), "csv-rows")
     files = marked.groupBy("_file").agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
-    offsets = with_running_totals(checkpointed(files), [], ["_file"], ["size"]).selectExpr(
+    offsets = with_running_totals(files, [], ["_file"], ["size"]).selectExpr(
         "_file", "size_so_far - size - first_serial + 1 AS _offset"
     )
     return marked.join(offsets, "_file").selectExpr(f"_serial + _offset AS {name}", *map(quoted, csv_table.columns))

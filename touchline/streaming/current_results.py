@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.columns import small_table
+from touchline.frames.columns import small_table
 from touchline.operators.updates import current_versions
 from touchline.schema import MATCH_COLUMNS, ddl
 from touchline.sources.keyed_table import KeyedTable

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.frames.checkpoints import scratch_folder
 from touchline.schema import UPDATE_TYPES, ddl
-from touchline.sources.storage import scratch_folder
 
 REPLAY_BATCHES = 3
 

@@ -4,11 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.columns import small_table
+from touchline.frames.checkpoints import checkpointed
+from touchline.frames.columns import small_table
 from touchline.operators.unified import Layout, file_headers, unify
 from touchline.plans.reporting import log_rows
 from touchline.schema import SEASON_FILE_TYPES, ddl
-from touchline.sources.storage import checkpointed, complete_children
+from touchline.sources.storage import complete_children
 from touchline.streaming.feeds import RunningJob, run_batches
 
 log = logging.getLogger(__name__)

@@ -9,8 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import join_null_safe
-from touchline.operators.ordering import top_per_group
+from touchline.frames.joins import join_null_safe
+from touchline.frames.ordering import top_per_group
 from touchline.operators.picks import by_week, market_scores, weekly_picks
 from touchline.operators.team_form import SUMMED
 from touchline.operators.timeline import FORM_MATCHES, ON_TIMELINE, TIMELINE, appearances, newest_first
