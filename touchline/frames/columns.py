@@ -1,6 +1,6 @@
 """Plan-time work on a table's columns: checking, adding, typing and deriving them."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,9 @@ from touchline.errors import MissingColumnError
 from touchline.functions.dates import parse_date
 from touchline.functions.text import parse_count, parse_number, quoted
 
+# Parsing column by column lets Spark prune, but beyond this many its code is too long for the JVM to compile.
+_MAX_COLUMNS_PARSED_SINGLY = 16
+
 
 def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:
     """Fail with the names of those columns that the table lacks."""
@@ -51,30 +54,36 @@ def numeric_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
 
 
-def _parsed(text: Column, data_type: str) -> Column:
+def _parser(data_type: str) -> Callable[[Column], Column]:
     match data_type:
         case "date":
-            return parse_date(text)
+            return parse_date
         case "double":
-            return parse_number(text)
-        case "int":
-            return parse_count(text)
-        case "bigint":
-            # The direct cast comes first because a double cannot hold every id.
-            return F.coalesce(text.try_cast(data_type), parse_count(text, data_type))
+            return parse_number
+        case "int" | "bigint":
+            return lambda text: parse_count(text, data_type)
         case _:
-            return text.try_cast(data_type)
+            return lambda text: text.try_cast(data_type)
+
+
+def _parsed_in_arrays(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    for data_type in dict.fromkeys(types.values()):
+        names = [name for name, declared in types.items() if declared == data_type]
+        values = F.transform(F.array(*map(quoted, names)), _parser(data_type))
+        elements = {name: f"_values[{place}]" for place, name in enumerate(names)}
+        table = with_formulas(table.withColumn("_values", values), elements).drop("_values")
+    return table
 
 
 def with_types(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give the columns that are present their declared types. Text that does not parse becomes null."""
-    converted = {}
-    for name, actual in table.dtypes:
-        declared = types.get(name, actual)
-        if declared != actual:
-            column = F.col(quoted(name))
-            converted[name] = _parsed(column, declared) if actual == "string" else column.try_cast(declared)
-    return table.withColumns(converted) if converted else table
+    wrong = {name: actual for name, actual in table.dtypes if types.get(name, actual) != actual}
+    texts = {name: types[name] for name, actual in wrong.items() if actual == "string"}
+    table = with_formulas(table, {name: f"try_cast({quoted(name)} AS {types[name]})" for name in wrong.keys() - texts})
+    if len(texts) > _MAX_COLUMNS_PARSED_SINGLY:
+        return _parsed_in_arrays(table, texts)
+    parsed = {name: _parser(data_type)(F.col(quoted(name))) for name, data_type in texts.items()}
+    return table.withColumns(parsed) if parsed else table
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

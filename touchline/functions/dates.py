@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.functions.text import trimmed
+from touchline.functions.text import matched
 
-DATE_SHAPES = r"^(?:\d\d?/\d\d?/(?:\d\d|(?!0000)\d{4})|(?!0000)\d{4}-\d\d-\d\d)$"
+DATE_SHAPES = r"\d\d?/\d\d?/(?:\d\d|(?!0000)\d{4})|(?!0000)\d{4}-\d\d-\d\d"
 
 # Two-digit season years from this one on lie in the 1900s.
 SEASON_CENTURY_PIVOT = 90
@@ -17,9 +17,7 @@ def parse_date(text: Column | str) -> Column:
 
     Two-digit years 69 to 99 lie in the 1900s and the others in the 2000s.
     """
-    cell = trimmed(text)
-    date = F.when(cell.rlike(DATE_SHAPES), cell)
-    date = F.regexp_replace(date, r"/(69|[7-9]\d)$", "/19$1")
+    date = F.regexp_replace(matched(text, DATE_SHAPES), r"/(69|[7-9]\d)$", "/19$1")
     date = F.regexp_replace(date, r"/(\d\d)$", "/20$1")
     return F.regexp_replace(date, r"^(\d+)/(\d+)/(\d+)$", "$3-$2-$1").try_cast("date")
 

@@ -3,19 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.functions.text import trimmed
+from touchline.functions.text import matched
 from touchline.schema import RESULTS
 
 
-def parse_result(text: Column | str) -> Column:
-    """The trimmed, upper-cased letter if it is a result, else null."""
-    letter = F.upper(trimmed(text))
-    return F.when(letter.isin(*RESULTS), letter)
+def parse_result(name: str) -> Column:
+    """The column's trimmed, upper-cased letter if it is a result, else null."""
+    text = F.col(name)
+    return F.when(text.isin(*RESULTS), text).otherwise(F.upper(matched(text, f"(?i:{'|'.join(RESULTS)})")))
 
 
-def is_result(text: Column | str, letter: str) -> Column:
-    """Whether the text spells this result, in any case or padding. Never null."""
-    return F.upper(trimmed(text)).eqNullSafe(letter)
+def is_result(name: str, letter: str) -> Column:
+    """Whether the column spells this result, in any case or padding. Never null."""
+    return parse_result(name).eqNullSafe(letter)
 
 
 def draw_label(result: str = "ftr") -> Column:

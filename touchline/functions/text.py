@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # Spark's own trim removes only the space character. No white space lies above U+3000.
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
+_WHITE_SPACE_CLASS = r"\s\x1c-\x1f\x85\p{Z}"
 
-DECIMAL_PATTERN = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?$"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
 def quoted(name: str) -> str:
@@ -33,22 +34,25 @@ def blank_to_null(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True for null, empty text and mere white space."""
-    return F.coalesce(trimmed(text), F.lit("")) == ""
+    return ~F.rlike(text, F.lit(f"[^{_WHITE_SPACE_CLASS}]")).eqNullSafe(True)
 
 
-def _decimal(text: Column | str) -> Column:
-    # The pattern keeps out what the cast alone would accept: NaN, Infinity, '1d' and hexadecimals.
-    cell = trimmed(text)
-    return F.when(cell.rlike(DECIMAL_PATTERN), cell).try_cast("double")
+def matched(text: Column | str, pattern: str, ending: str = "") -> Column:
+    """The trimmed text if all of it fits the pattern, else null. It may go on with ``ending``, which is cut off."""
+    padding = f"[{_WHITE_SPACE_CLASS}]*+"
+    return F.nullif(F.regexp_extract(text, rf"^{padding}({pattern}){ending}{padding}\z", 1), F.lit(""))
 
 
 def parse_number(text: Column | str) -> Column:
     """A finite decimal as a double. 'NaN', '1,85' and '7/2' give null."""
-    value = _decimal(text)
-    return F.when(F.abs(value) < math.inf, value)
+    # The pattern keeps out what the cast alone would accept: NaN, Infinity, '1d' and hexadecimals.
+    value = matched(text, _DECIMAL).cast("double")
+    # This remainder is the value itself unless that overflowed, and spares parsing the text twice.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def parse_count(text: Column | str, data_type: str = "int") -> Column:
     """A decimal with a whole value as an integer: '2.0' gives 2, '2.5' gives null."""
-    value = _decimal(text)
-    return F.when(value % 1 == 0, value).try_cast(data_type)
+    plain = matched(text, r"[+-]?\d++", ending=r"(?:\.0*+)?").try_cast(data_type)
+    value = parse_number(text)
+    return F.coalesce(plain, F.when(value % 1 == 0, value).try_cast(data_type))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.frames.checkpoints import checkpointed
+from touchline.frames.checkpoints import stored
 from touchline.frames.joins import join_null_safe
 from touchline.frames.ordering import nulls_last, number_rows
 from touchline.functions.dates import season_start_year
@@ -44,8 +44,8 @@ def team_season(matches: DataFrame, team: str, season: str) -> DataFrame:
     in_season = trimmed("season").eqNullSafe(season)
     leagues = matches.where(in_season & plays).select(*LEAGUE_SEASON).distinct()
     same_leagues = join_null_safe(matches.where(in_season), leagues, LEAGUE_SEASON, "left_semi")
-    relevant = checkpointed(same_leagues.unionByName(matches.where(~in_season & plays)))
+    relevant = stored(same_leagues.unionByName(matches.where(~in_season & plays)), "team-matches")
 
-    extract = checkpointed(full_features(relevant).where(in_season & plays))
+    extract = full_features(relevant).where(in_season & plays)
     numbered = number_rows(extract, [], nulls_last("match_date", "match_id"), "match_no")
     return numbered.selectExpr("match_no", *map(quoted, extract.columns))

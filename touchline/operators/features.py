@@ -86,17 +86,18 @@ def with_comparisons(matches: DataFrame, names: Iterable[str] = COMPARISONS) ->
     return with_formulas(matches, {name: COMPARISONS[name] for name in names if name in COMPARISONS})
 
 
-def _side_by_side(form: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Fold two appearances into one row: the away row fetches the match and the host's features from the home row."""
-    # Spark moves a struct as one block of bytes, which is several times faster than column by column.
-    packed = form.selectExpr("match_id", LEAGUE_HASH, "is_home", "_match", f"struct({', '.join(names)}) AS _own")
-    # The row's own struct also goes through the window, or the optimizer would take it apart again.
-    fetched = {"_match": "lag(_match, 1)", "_home": "lag(_own, 1)", "_away": "lag(_own, 0)"}
+def _side_by_side(form: DataFrame, packs: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Fold two appearances into one row: the away row fetches the match and the host's features from the home row.
+
+    ``packs`` names the struct columns that hold the features, with their fields.
+    """
+    # The row's own structs also go through the window, or the optimizer would take them apart again.
+    fetched = {f"{pack}_{side}": f"lag({pack}, {int(side == 'home')})" for pack in packs for side in SIDES}
+    fetched["_match"] = "lag(_match, 1)"
     window = f"(PARTITION BY match_id, {LEAGUE_HASH} ORDER BY is_home DESC)"
-    both = packed.selectExpr("is_home", *[f"{value} OVER {window} AS {name}" for name, value in fetched.items()])
-    return both.where("NOT is_home").selectExpr(
-        "_match.*", *[f"_{side}.{name} AS {side}_{name}" for side in SIDES for name in names]
-    )
+    both = form.selectExpr("is_home", *[f"{value} OVER {window} AS {name}" for name, value in fetched.items()])
+    unpacked = [f"{pack}_{side}.{name} AS {side}_{name}" for side in SIDES for pack in packs for name in packs[pack]]
+    return both.where("NOT is_home").selectExpr("_match.*", *unpacked)
 
 
 def with_side_features(
@@ -111,12 +112,19 @@ def with_side_features(
 
     ``hindsight`` adds what is not known before kick-off: the match's own goals and the z-scores.
     """
+    # Spark moves a struct as one block of bytes, which is several times faster than column by column.
     carried = f"IF(is_home, struct({', '.join(map(quoted, keep))}), NULL) AS _match"
-    names = [*features, "goals_total_match", *ZSCORES] if hindsight else list(features)
+    packs = {"_form": list(features), **({"_hindsight": ["goals_total_match", *ZSCORES]} if hindsight else {})}
+
+    def pack(rows: DataFrame, name: str) -> DataFrame:
+        return with_formulas(rows, {name: f"struct({', '.join(packs[name])})"})
+
     parts = []
     for leagues in split_leagues(matches, hot):
-        form = leagues.with_features(features, carried, depth=depth)
-        parts.append(_side_by_side(against_whole_season(form, leagues) if hindsight else form, names))
+        form = pack(leagues.with_features(features, carried, depth=depth), "_form")
+        if hindsight:
+            form = pack(against_whole_season(form, leagues), "_hindsight")
+        parts.append(_side_by_side(form, packs))
     return union_all(parts)
 
 

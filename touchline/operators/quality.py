@@ -5,7 +5,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.frames.joins import join_null_safe
+from touchline.frames.checkpoints import stored
+from touchline.frames.joins import join_null_safe, union_all
 from touchline.frames.ordering import nulls_last, number_rows, top_per_group
 from touchline.functions.results import parse_result
 from touchline.functions.text import is_blank, parse_count, parse_number
@@ -86,7 +87,8 @@ def coherence_issues(matches: DataFrame) -> DataFrame:
     within = _flagged(matches, {issue: F.expr(condition) for issue, condition in _INCOHERENCES.items()}, "issue")
 
     identified = matches.dropna(subset=list(_SAME_MATCH))
-    copies = identified.groupBy(*_SAME_MATCH).agg(F.min("match_id").alias("first_match_id"), F.count("*").alias("copies"))
-    repeats = join_null_safe(identified, copies.where("copies > 1"), _SAME_MATCH).where("match_id > first_match_id")
+    copies = identified.groupBy(*_SAME_MATCH).agg(F.min("match_id").alias("first_match_id"), F.count("*").alias("n"))
+    repeated = stored(copies.where("n > 1"), "repeated-matches")
+    repeats = join_null_safe(identified, repeated, _SAME_MATCH).where("match_id > first_match_id")
     repeats = repeats.withColumn("issue", F.lit("repeated_match"))
-    return within.select(*columns).unionByName(repeats.select(*columns, "first_match_id"), allowMissingColumns=True)
+    return union_all([within.select(*columns), repeats.select(*columns, "first_match_id")])

@@ -8,7 +8,9 @@ fields than the header are dropped, shorter ones are padded.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.frames.columns import small_table
 from touchline.frames.hot_groups import spread
+from touchline.frames.joins import union_all
 from touchline.frames.ordering import number_rows, with_running_totals
 from touchline.functions.csv_lines import field_count, split_fields
 from touchline.functions.dates import season_from_file_name, season_start_year
@@ -88,24 +90,39 @@ def _kept_lines() -> Column:
     return F.filter("lines", lambda line: field_count(line) <= F.size("header"))
 
 
+def _fields(texts: DataFrame, empty_files: bool = False) -> DataFrame:
+    """One row per kept record of :func:`split_lines`, with ``row_no`` from 1 and its ``fields``."""
+    explode = F.posexplode_outer if empty_files else F.posexplode
+    lines = texts.select("*", explode(_kept_lines()).alias("_index", "_line"))
+    parsed = lines.withColumns({"row_no": F.col("_index") + 1, "fields": split_fields(F.col("_line"))})
+    return parsed.drop("lines", "_index", "_line")
+
+
+def _has_value(field: Column) -> Column:
+    return ~field.isin(*MISSING_CELLS)
+
+
 def records(texts: DataFrame) -> DataFrame:
     """One row per kept record of :func:`split_lines`, with ``row_no`` from 1 and its ``cells``.
 
     Cells line up with the header. Missing ones, and those under no usable name, are null.
     """
-    lines = texts.select("*", F.posexplode(_kept_lines()).alias("_index", "_line")).drop("lines")
 
     def cell(field: Column, index: Column) -> Column:
-        return F.when(F.get("header", index).isNotNull() & ~field.isin(*MISSING_CELLS), field)
+        return F.when(F.get("header", index).isNotNull() & _has_value(field), field)
 
-    parsed = {"row_no": F.col("_index") + 1, "cells": F.transform(split_fields(F.col("_line")), cell)}
-    return lines.withColumns(parsed).drop("_index", "_line")
+    return _fields(texts).withColumn("cells", F.transform("fields", cell)).drop("fields")
+
+
+def _under_each_name(rows: DataFrame) -> DataFrame:
+    """One row per row of :func:`_fields` and usable header name, with the field as ``cell_text``."""
+    named = rows.select("*", F.posexplode("header").alias("_place", "column_name")).where("column_name IS NOT NULL")
+    return named.select("file_path", "row_no", "column_name", F.get("fields", "_place").alias("cell_text"))
 
 
 def long_cells(files: DataFrame) -> DataFrame:
     """One row per non-null cell, under its header name."""
-    cells = records(split_lines(files)).select("file_path", "row_no", F.inline(F.arrays_zip("header", "cells")))
-    return cells.toDF("file_path", "row_no", "column_name", "cell_text").where("cell_text IS NOT NULL")
+    return _under_each_name(_fields(split_lines(files))).where(_has_value(F.col("cell_text")))
 
 
 def ingest_audit(files: DataFrame) -> DataFrame:
@@ -133,15 +150,17 @@ def ingest_audit(files: DataFrame) -> DataFrame:
 
 def column_catalog(files: DataFrame) -> DataFrame:
     """Every source column with its place in the unified table and the files and records that supply it."""
-    texts = split_lines(files)
-    always = files.sparkSession.range(1).select(F.explode(F.lit(list(LEADING_HEADERS))).alias("column_name"))
+    cells = _under_each_name(_fields(split_lines(files), empty_files=True)).select(
+        "column_name",
+        F.expr("coalesce(row_no, 1) = 1 AS opens_file"),
+        _has_value(F.col("cell_text")).alias("is_filled"),
+    )
+    always = small_table(files.sparkSession, [(name,) for name in LEADING_HEADERS], "column_name string")
     supply = (
-        texts.selectExpr("explode(header) AS column_name", "1 AS files", "0 AS filled_rows")
-        .union(long_cells(files).selectExpr("column_name", "0", "1"))
-        .union(always.selectExpr("column_name", "0", "0"))
+        union_all([cells, always])
         .where(~F.col("column_name").isin(*PATH_HEADERS))
         .groupBy("column_name")
-        .agg(F.sum("files").alias("files"), F.sum("filled_rows").alias("filled_rows"))
+        .agg(F.count_if("opens_file").alias("files"), F.count_if("is_filled").alias("filled_rows"))
     )
     leading_place = F.nullif(F.array_position(F.lit(list(LEADING_HEADERS)), F.col("column_name")), F.lit(0))
     numbered = number_rows(supply, [], [leading_place.asc_nulls_last(), "column_name"], "_place")
@@ -155,10 +174,10 @@ def expected_goals(files: DataFrame) -> DataFrame:
         for side, spellings in XG_HEADERS.items()
     }
     values = [
-        parse_number(F.expr(f"get(cells, int(array_position(header, {side}_source)) - 1)")).alias(f"{side}_xg")
+        parse_number(F.expr(f"get(fields, int(array_position(header, {side}_source)) - 1)")).alias(f"{side}_xg")
         for side in XG_HEADERS
     ]
-    return records(split_lines(files).withColumns(sources)).select("file_path", "row_no", *sources, *values)
+    return _fields(split_lines(files).withColumns(sources)).select("file_path", "row_no", *sources, *values)
 
 
 def first_ids(file_sizes: DataFrame) -> DataFrame:

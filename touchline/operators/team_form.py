@@ -6,16 +6,21 @@ values gives null.
 
 from collections.abc import Iterable
 
-from touchline.operators.timeline import BEFORE, FORM_MATCHES, History
+from touchline.operators.timeline import BEFORE, FORM_MATCHES, ON_TIMELINE, History
 
 AVERAGED = ("goals_for", "goals_against", "goal_diff", "points", "is_draw", "red_cards", "yellow_cards")
 SUMMED = {"gf": "goals_for", "ga": "goals_against", "pts": "points"}
 AT_VENUE = {"home": "is_home", "away": "(NOT is_home)"}
 
 
+def _on_timeline(formula: str) -> str:
+    """For the few features that have a value even without any history: null for a row on no timeline."""
+    return f"IF({ON_TIMELINE}, {formula}, NULL)"
+
+
 def match_number() -> dict[str, str]:
     """The row's place in its timeline, from 1."""
-    return {"match_no": f"int(coalesce({BEFORE.total('played')}, 0) + 1)"}
+    return {"match_no": _on_timeline(f"int(coalesce({BEFORE.total('played')}, 0) + 1)")}
 
 
 def previous_match() -> dict[str, str]:
@@ -30,7 +35,7 @@ def moving_averages(windows: Iterable[int], history: History = BEFORE) -> dict[s
         if size < 1:
             raise ValueError(f"A window holds at least one match, not {size}")
         features |= {f"{measure}_ma_{size}": f"avg({measure}) OVER {history.last(size)}" for measure in AVERAGED}
-        features[f"matches_played_{size}"] = f"count(match_id) OVER {history.last(size)}"
+        features[f"matches_played_{size}"] = _on_timeline(f"count(match_id) OVER {history.last(size)}")
     return features
 
 
@@ -61,7 +66,7 @@ def masked_venue_form() -> dict[str, str]:
     """
     window = History(gap=0).last(FORM_MATCHES)
     return {
-        f"{short}_last5_{venue}only": (
+        f"{short}_last5_{venue}only": _on_timeline(
             f"sum(CASE {at_venue} WHEN true THEN {BEFORE.latest(measure)} WHEN false THEN 0 END) OVER {window}"
         )
         for venue, at_venue in AT_VENUE.items()
@@ -79,7 +84,7 @@ def season_record(history: History = BEFORE) -> dict[str, str]:
     """The season's points and matches so far. Only the overall count is 0, not null, at the start."""
     return {
         "pts_season_td": history.total("pts"),
-        "matches_played_overall_season_td": f"coalesce({history.total('played')}, 0)",
+        "matches_played_overall_season_td": _on_timeline(f"coalesce({history.total('played')}, 0)"),
         **{f"matches_played_{venue}_season_td": history.total(f"played_{venue}") for venue in AT_VENUE},
     }
 

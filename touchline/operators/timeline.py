@@ -66,6 +66,13 @@ _TALLY_COLUMNS = {f"_tally_{name}": formula for name, formula in _TALLIES.items(
 _ROLE = "_role"
 _OPENING, _BORROWED, _OWN = range(3)
 
+# A row with a null key is on no timeline. It gets a window to itself, and so has no history.
+_PLACEMENT = {
+    _TIMELINE_HASH: f"IF({ON_TIMELINE}, {group_hash(TIMELINE)}, bigint(is_home))",
+    SEGMENT: f"IF({ON_TIMELINE}, 0, match_id)",
+    _ROLE: str(_OWN),
+}
+
 _PARTITION = f"PARTITION BY {_TIMELINE_HASH}, {LEAGUE_HASH}, {', '.join(TIMELINE)}, {SEGMENT}"
 _ORDER = f"ORDER BY {_ROLE}, match_date NULLS LAST, match_id, is_home DESC"
 
@@ -141,7 +148,7 @@ def _opening_rows(segments: DataFrame) -> DataFrame:
     """For each segment, a row that is null but for the tallies of all earlier segments."""
     earlier = Window.partitionBy(*TIMELINE).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
     sums = [F.sum(name).alias(name) for name in _TALLY_COLUMNS]
-    subtotals = segments.groupBy(LEAGUE_HASH, *TIMELINE, SEGMENT).agg(*sums)
+    subtotals = segments.groupBy(_TIMELINE_HASH, LEAGUE_HASH, *TIMELINE, SEGMENT).agg(*sums)
     carried = {name: F.sum(name).over(earlier) for name in _TALLY_COLUMNS}
     return subtotals.withColumns({**carried, _ROLE: F.lit(_OPENING)})
 
@@ -154,8 +161,7 @@ class Leagues:
     hot: HotSpots | None = None
 
     def _window_input(self, rows: DataFrame, depth: int) -> DataFrame:
-        # Rows with a null key are on no timeline. Each gets a segment to itself, so they never pile up.
-        own = with_formulas(rows, {**_TALLY_COLUMNS, _ROLE: str(_OWN), SEGMENT: f"IF({ON_TIMELINE}, 0, match_id)"})
+        own = with_formulas(rows, {**_TALLY_COLUMNS, **_PLACEMENT})
         if not (self.hot and self.hot.timelines):
             return own
         too_long = in_groups(TIMELINE, self.hot.timelines) & F.expr(ON_TIMELINE)
@@ -169,12 +175,8 @@ class Leagues:
         totals apart.
         """
         rows = appearances(self.matches, LEAGUE_HASH, *extra)
-        computed = with_formulas(self._window_input(rows, depth), {_TIMELINE_HASH: group_hash(TIMELINE)}).selectExpr(
-            *rows.columns,
-            _ROLE,
-            *[f"IF({ON_TIMELINE}, {formula}, NULL) AS {name}" for name, formula in features.items()],
-        )
-        return computed.where(f"{_ROLE} = {_OWN}").drop(_ROLE)
+        computed = with_formulas(self._window_input(rows, depth), features)
+        return computed.where(f"{_ROLE} = {_OWN}").selectExpr(*rows.columns, *features)
 
 
 def split_leagues(matches: DataFrame, hot: HotSpots | None = None) -> list[Leagues]:

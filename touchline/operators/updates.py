@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.frames.columns import ensure_columns
 from touchline.frames.joins import join_null_safe
+from touchline.functions.dates import season_start_year
 from touchline.operators.head_to_head import LOOK_BACK_DAYS, PAIR, PAIRED, with_pair
 from touchline.schema import LEAGUE_SEASON, MATCH_COLUMNS, MATCH_TYPES, UPDATE_TYPES, ddl
 
@@ -16,7 +17,17 @@ from touchline.schema import LEAGUE_SEASON, MATCH_COLUMNS, MATCH_TYPES, UPDATE_T
 _REMEMBERED = ("competition", "season", "match_date", "home_team", "away_team", "fthg", "ftag", "ftr")
 _PREVIOUS_TYPE = f"struct<{ddl({name: MATCH_TYPES[name] for name in _REMEMBERED})}>"
 
-_STORED = (*UPDATE_TYPES, "change_kind", "previous")
+SEASON_FOLDER = "season_year"
+STORED_TYPES = {**UPDATE_TYPES, "change_kind": "string", "previous": _PREVIOUS_TYPE, SEASON_FOLDER: "int"}
+
+
+def season_folder() -> Column:
+    """The folder that a match is stored in: the year in which its season starts, or 0."""
+    return F.coalesce(season_start_year("season"), F.lit(0))
+
+
+def _as_stored(versions: DataFrame) -> DataFrame:
+    return ensure_columns(versions.withColumn(SEASON_FOLDER, season_folder()), STORED_TYPES).selectExpr(*STORED_TYPES)
 
 
 def current_versions(updates: DataFrame, *extra: Column) -> DataFrame:
@@ -28,8 +39,7 @@ def current_versions(updates: DataFrame, *extra: Column) -> DataFrame:
 
 def first_versions(matches: DataFrame) -> DataFrame:
     """Matches as they are stored before any update: with no issue time, so that every message is newer."""
-    rows = matches.selectExpr(*MATCH_COLUMNS, "false AS annulled", "'kept' AS change_kind")
-    return ensure_columns(rows, {**UPDATE_TYPES, "previous": _PREVIOUS_TYPE}).selectExpr(*_STORED)
+    return _as_stored(matches.selectExpr(*MATCH_COLUMNS, "false AS annulled", "'kept' AS change_kind"))
 
 
 def newer_versions(offered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -43,7 +53,7 @@ def newer_versions(offered: DataFrame, stored: DataFrame) -> DataFrame:
     is_newer = "_held_version IS NULL OR struct(issued_at, update_id) > _held_version"
     change_kind = F.expr("IF(_held_kind IN ('kept', 'updated'), 'updated', 'inserted')")
     newer = offered.join(held, "match_id", "left").where(is_newer)
-    return newer.withColumn("change_kind", change_kind).selectExpr(*_STORED)
+    return _as_stored(newer.withColumn("change_kind", change_kind))
 
 
 def changelog(versions: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame
 
+from touchline.frames.checkpoints import checkpointed
 from touchline.frames.ordering import nulls_last, sorted_for_writing
 from touchline.operators.extracts import team_season
 from touchline.schema import CHRONOLOGICAL
@@ -20,7 +21,7 @@ def export_matches(matches: DataFrame, target: str) -> DataFrame:
 
 def export_team_season(matches: DataFrame, team: str, season: str, folder: str, stamp: str | None = None) -> DataFrame:
     """Add a stamped CSV extract of one team's season to ``folder``, and return the extract."""
-    extract = team_season(matches, team, season)
+    extract = checkpointed(team_season(matches, team, season))
     dataset = re.sub(r"\W+", "_", f"{team} {season}".lower()).strip("_")
     write_snapshot(extract.orderBy("match_no"), folder, dataset, stamp or run_stamp(), suffix=".csv")
     return extract

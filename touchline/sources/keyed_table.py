@@ -23,16 +23,26 @@ _VERSION, _REMOVED = "_version", "_removed"
 
 
 class KeyedTable:
-    """The table at ``location``. ``keys`` need not be unique: all rows of a key are replaced together."""
+    """The table at ``location``. ``keys`` need not be unique: all rows of a key are replaced together.
+
+    With ``partitioned_schema``, full copies get a folder per value of that schema's last column, so
+    that a filter on it skips the others.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], changes_per_copy: int = CHANGES_PER_COPY
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str],
+        partitioned_schema: str | None = None,
+        changes_per_copy: int = CHANGES_PER_COPY,
     ):
         self._spark = spark
         self._location = location
         self._keys = list(keys)
         self._changes_per_copy = changes_per_copy
-        self._schema: StructType | None = None
+        self._schema = StructType.fromDDL(partitioned_schema) if partitioned_schema else None
+        self._partitions = self._schema.names[-1:] if partitioned_schema else []
 
     def version(self) -> int | None:
         """The number of the latest complete write, or None if the table does not exist."""
@@ -40,7 +50,8 @@ class KeyedTable:
 
     def create(self, rows: DataFrame, version: int = 0) -> None:
         """Write a full copy."""
-        rows.write.parquet(self._folder(_FULL, version), mode="overwrite")
+        grouped = rows.hint("rebalance", *self._partitions) if self._partitions else rows
+        grouped.write.parquet(self._folder(_FULL, version), mode="overwrite", partitionBy=self._partitions)
         self._schema = rows.schema
 
     def replace(self, rows: DataFrame, version: int, cleared: DataFrame | None = None) -> None:

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.frames.columns import small_table
 from touchline.operators import updates
@@ -18,7 +19,7 @@ class MatchStore:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._table = KeyedTable(spark, location, ["match_id"])
+        self._table = KeyedTable(spark, location, ["match_id"], partitioned_schema=ddl(updates.STORED_TYPES))
 
     def version(self) -> int | None:
         """How many merges the store has taken, or None if it does not exist."""
@@ -44,6 +45,12 @@ class MatchStore:
         """The matches that stand."""
         return self.versions().where("NOT annulled").selectExpr(*MATCH_COLUMNS, *extra_columns)
 
+    def matches_around(self, rows: DataFrame) -> DataFrame:
+        """The matches that stand, but only from the folders that hold the seasons of these rows."""
+        # A season's year has four digits and starts with 19 or 20, so there are at most 200 and the null one.
+        years = [year for (year,) in rows.select(updates.season_folder()).distinct().collect()]
+        return self.matches(updates.SEASON_FOLDER).where(F.col(updates.SEASON_FOLDER).isin(years))
+
     def bring_up_to_date(self, derived: KeyedTable, refresh: Refresh) -> None:
         """Apply to a derived table the merges that it has not seen.
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from touchline.errors import MissingInputError
 from touchline.frames.checkpoints import stored
-from touchline.frames.columns import with_types
 from touchline.frames.comparison import require_same_content
 from touchline.frames.ordering import with_running_totals
 from touchline.functions.text import quoted
+from touchline.schema import ddl
 from touchline.sources.storage import WRITING_MARKER, exists
 
 log = logging.getLogger(__name__)
@@ -45,8 +45,9 @@ def read_table(spark: SparkSession, location: str, what: str = "input table") ->
 def read_own_csv(spark: SparkSession, location: str, types: Mapping[str, str]) -> DataFrame:
     """CSV that :func:`write_table` wrote, read by header name with the declared types."""
     # Stating the line end keeps carriage returns inside fields from being taken for one.
-    text = spark.read.options(**_CSV_READING, lineSep=_CSV_LINE_END).csv(location)
-    return with_types(text, types)
+    reader = spark.read.options(**_CSV_READING, lineSep=_CSV_LINE_END, mode="FAILFAST")
+    header = reader.csv(location).columns
+    return reader.schema(ddl({quoted(name): types.get(name, "string") for name in header})).csv(location)
 
 
 def write_table(table: DataFrame, location: str, mode: str = "overwrite") -> DataFrame:
