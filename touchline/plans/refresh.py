@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.frames.checkpoints import stored
+from touchline.frames.columns import with_types
 from touchline.operators.features import LITE_COLUMNS, LITE_MATCH, lite_features, with_lite_features
 from touchline.operators.head_to_head import with_head_to_head
 from touchline.operators.hot_spots import HotSpots
 from touchline.operators.updates import affected_seasons, with_meetings
-from touchline.schema import LEAGUE_SEASON
+from touchline.schema import LEAGUE_SEASON, UPDATE_TYPES
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.match_store import MatchStore
+from touchline.sources.matches import read_matches
+from touchline.sources.tables import read_table
 
 
 def refresh_lite_table(spark: SparkSession, store: MatchStore, location: str) -> DataFrame:
@@ -32,3 +35,15 @@ def refresh_lite_table(spark: SparkSession, store: MatchStore, location: str) ->
 
     store.bring_up_to_date(lite, recompute)
     return lite.read()
+
+
+def apply_updates(spark: SparkSession, source: str, messages: str, folder: str) -> DataFrame:
+    """Merge stored result messages into the match store in ``folder``, and return its refreshed lite table.
+
+    The first run starts both from the matches at ``source``.
+    """
+    store = MatchStore(spark, f"{folder}/matches")
+    if store.version() is None:
+        refresh_lite_table(spark, store.start_from(read_matches(spark, source)), f"{folder}/lite")
+    store.merge(with_types(read_table(spark, messages, "table of result messages"), UPDATE_TYPES))
+    return refresh_lite_table(spark, store, f"{folder}/lite")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.frames.checkpoints import scratch_folder
-from touchline.plans.refresh import refresh_lite_table
-from touchline.queries.inputs import load, load_matches
+from touchline.plans.refresh import apply_updates
+from touchline.queries.inputs import load, load_matches, location
 from touchline.sources.match_store import MatchStore
 from touchline.streaming.current_results import keep_current_results
 from touchline.streaming.feeds import replay
@@ -24,11 +24,8 @@ def merge_result_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_features_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lite table, built before the updates and refreshed after them."""
-    folder = scratch_folder(spark, "refresh")
-    store = MatchStore(spark, f"{folder}/matches").start_from(load_matches(spark, data_dir))
-    refresh_lite_table(spark, store, f"{folder}/lite")
-    store.merge(load(spark, data_dir, "result_updates"))
-    return refresh_lite_table(spark, store, f"{folder}/lite")
+    source, messages = location(data_dir, "match_results"), location(data_dir, "result_updates")
+    return apply_updates(spark, source, messages, scratch_folder(spark, "refresh"))
 
 
 def stream_current_results(spark: SparkSession, data_dir: str) -> DataFrame:
