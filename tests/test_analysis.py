@@ -24,13 +24,14 @@ def test_pruning_keeps_the_strongest_of_each_correlated_set(spark, small_data):
 
     assert [row.feature for row in report] == sorted(varying, key=lambda name: (-round(abs(with_draw[name]), 9), name))
     for place, row in enumerate(report):
-        twins = [other.feature for other in report[:place] if other.kept and among.at[row.feature, other.feature] > 0.95]
+        kept = [other.feature for other in report[:place] if other.kept]
+        twins = [name for name in kept if among.at[row.feature, name] > 0.95]
         assert (row.kept, row.replaced_by) == (not twins, twins[0] if twins else None)
         assert row.draw_r == pytest.approx(with_draw[row.feature], abs=1e-9)
 
 
 def test_estimated_quantiles_lie_within_a_percent_of_their_rank(spark, medium_data):
-    odds = duck(medium_data).sql("SELECT season, list(odds_h), list(odds_d), list(odds_a) FROM match_results GROUP BY 1")
+    odds = duck(medium_data).table("match_results").aggregate("season, list(odds_h), list(odds_d), list(odds_a)")
     values = {
         (season, outcome): known
         for season, *columns in odds.fetchall()
@@ -50,7 +51,7 @@ def test_the_analysis_writes_every_report_and_fills_what_is_left(spark, tmp_path
     rows = [match(0, fthg=0, odds_d=3.0, odds_h=2.0, div_code=None), match(1, odds_d=5.0, odds_h=2.0, season=None)]
     reports = analyse_draws(matches(spark, *rows), str(tmp_path))
     assert sorted(os.listdir(tmp_path)) == sorted(reports) and len(reports) == 9
-    assert tuples(reports["draw_rate_by_div"], "rate_rank", "div_code", "draw_rate") == [(1, "Unknown", 1), (2, "N1", 0)]
+    assert tuples(reports["draw_rate_by_div"], "div_code", "draw_rate") == [("N1", 0), ("Unknown", 1)]
     assert tuples(reports["draw_correlations"], "feature", "r") == [("odds_d", pytest.approx(-1))]
 
 

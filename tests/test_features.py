@@ -37,7 +37,7 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def season(spark):
     rows = [
-        match(when, "Ash", f"Rival {when}", ours, theirs) if at_home else match(when, f"Rival {when}", "Ash", theirs, ours)
+        match(when, "Ash", f"FC {when}", ours, theirs) if at_home else match(when, f"FC {when}", "Ash", theirs, ours)
         for when, at_home, ours, theirs in SEASON
     ]
     return matches(spark, *rows)
@@ -111,7 +111,8 @@ def test_odds_give_probabilities_only_if_all_are_positive(spark):
 
 
 def test_zscores_are_zero_where_nothing_varies(spark, either_way):
-    rows = form_zscores(matches(spark, *[match(0, f"H{n // 2}", f"A{n // 2}", 1, 1) for n in range(10)]), against_whole_season)
+    all_alike = matches(spark, *[match(0, f"H{n // 2}", f"A{n // 2}", 1, 1) for n in range(10)])
+    rows = form_zscores(all_alike, against_whole_season)
     assert set(tuples(rows, *ZSCORES)) == {(0.0,) * 4}
 
 
@@ -139,7 +140,8 @@ def test_other_windows_add_columns_and_unknown_columns_pass_through(season):
 
 def test_the_audit_finds_a_feature_that_looks_ahead(season):
     def build(rows):
-        return rows.selectExpr("*", *[f"{way}(fthg) OVER (PARTITION BY season ORDER BY match_id) AS {way}" for way in ("lag", "lead")])
+        in_order = "OVER (PARTITION BY season ORDER BY match_id)"
+        return rows.selectExpr("*", f"lag(fthg) {in_order} AS lag", f"lead(fthg) {in_order} AS lead")
 
     assert tuples(leakage_audit(season, day(18), build)) == [("lag", 0, 0, False), ("lead", 1, 1, True)]
 

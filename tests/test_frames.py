@@ -99,7 +99,7 @@ def test_every_row_is_about_equally_likely_to_be_drawn(spark):
 
 
 def test_undersampling_is_exact_and_repeatable(spark, either_way):
-    table = spark.range(30_000).selectExpr("id", "elt(int(id % 10) + 1, 'D','D','A','A','A','H','H','H','H','X') AS ftr")
+    table = spark.range(30_000).selectExpr("id", "substr('DDAAAHHHHX', int(id % 10) + 1, 1) AS ftr")
     kept = undersample(table, "ftr", ("H", "D", "A", "absent"), seed=4, id_column="id")
     rows = tuples(kept)
     assert Counter(ftr for _, ftr in set(rows)) == {"H": 6000, "D": 6000, "A": 6000}

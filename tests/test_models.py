@@ -35,8 +35,8 @@ from touchline.schema import MATCH_TYPES, ODDS, RESULTS
 
 
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
-    positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    positives, negatives = labels.sum(), (1 - labels).sum()
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
 @pytest.fixture(scope="module")
@@ -214,7 +214,8 @@ def test_coefficients_maximize_the_likelihood_or_are_null(spark, points_per_task
     drawn = draw.random(400) < chances[:, 1]
 
     def league(name: str, places, outcomes) -> list[dict]:
-        return [match(competition=name, fthg=int(not hit), **dict(zip(ODDS, prices[n]))) for n, hit in zip(places, outcomes)]
+        priced = [dict(zip(ODDS, prices[place])) for place in places]
+        return [match(competition=name, fthg=int(not hit), **odds) for odds, hit in zip(priced, outcomes)]
 
     few = np.arange(400) % 10
     rows = [
@@ -226,7 +227,8 @@ def test_coefficients_maximize_the_likelihood_or_are_null(spark, points_per_task
     ]
     fits = {row.competition: row for row in draw_coefficients(matches(spark, *rows), 100, points_per_task).collect()}
     sound = fits.pop("sound")
-    assert {name: row[3:] for name, row in fits.items()} == dict.fromkeys(("separable", "one price", "no draws"), (None,) * 4)
+    assert set(fits) == {"separable", "one price", "no draws"}
+    assert {row[3:] for row in fits.values()} == {(None,) * 4}
 
     design = np.column_stack([np.ones(400), chances[:, 1], np.abs(chances[:, 0] - chances[:, 2])])
     fitted = 1 / (1 + np.exp(-design @ [sound.intercept, sound.coef_prob_d, sound.coef_spread]))

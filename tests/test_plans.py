@@ -54,7 +54,7 @@ def test_feature_tables_take_one_scan_and_two_shuffles(spark, small_data, build)
 
 def test_scans_read_only_the_columns_that_are_needed(spark, small_data):
     schema = re.search(r"ReadSchema: struct<(.*)>", plan(features.team_rest_days(spark, small_data), "formatted"))[1]
-    assert re.findall(r"(\w+):", schema) == ["match_id", "season", "competition", "match_date", "home_team", "away_team"]
+    assert re.findall(r"(\w+):", schema) == "match_id season competition match_date home_team away_team".split()
 
 
 def test_weekly_picks_are_filtered_at_the_scan_and_cut_before_the_shuffle(spark, small_data):
@@ -64,7 +64,11 @@ def test_weekly_picks_are_filtered_at_the_scan_and_cut_before_the_shuffle(spark,
 
 @pytest.mark.parametrize(
     "build",
-    [lambda rows: team_features(rows, team_form.points_per_game()), lambda rows: form_zscores(rows, against_whole_season), lite_features],
+    [
+        lambda rows: team_features(rows, team_form.points_per_game()),
+        lambda rows: form_zscores(rows, against_whole_season),
+        lite_features,
+    ],
     ids=["timelines", "zscores", "lite table"],
 )
 def test_one_pair_of_teams_that_plays_every_match_is_spread_over_tasks(spark, hot, build):

@@ -104,8 +104,8 @@ def _agreeing_pairs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[p
             agree = np.isclose(head[:, first], head[:, second], rtol=0, atol=TOLERANCE, equal_nan=True).all(axis=0)
             first, second = first[agree], second[agree]
     if rows:
-        counted = np.full(len(first), rows)
-        yield pa.record_batch({"first": first, "second": second, "rows": counted, "low": low[first], "high": high[first]})
+        figures = {"rows": np.full(len(first), rows), "low": low[first], "high": high[first]}
+        yield pa.record_batch({"first": first, "second": second, **figures})
 
 
 def duplicate_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -113,7 +113,8 @@ def duplicate_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     columns = sorted(columns)
     width = len(columns)
     per_task = _as_doubles(table, columns).mapInArrow(
-        lambda batches: _agreeing_pairs(batches, width), "first bigint, second bigint, rows bigint, low double, high double"
+        lambda batches: _agreeing_pairs(batches, width),
+        "first bigint, second bigint, rows bigint, low double, high double",
     )
     pairs = per_task.groupBy("first", "second").agg(
         F.sum("rows").alias("rows"), (F.max("high") - F.min("low") <= TOLERANCE).alias("is_constant")

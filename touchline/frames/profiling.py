@@ -126,4 +126,5 @@ def approximate_profile(table: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     # Hashing first lets the sketch take any type, and the empty string, which it would ignore.
     estimate = f"hll_sketch_estimate(hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {SKETCH_BITS}))"
     counts = _per_column(table, keys, None, {"non_null": "count({0})", "estimate": estimate})
-    return counts.selectExpr(*keys, "column_name", "non_null", "nulls", "least(estimate, non_null) AS distinct_estimate")
+    distinct = F.least("estimate", "non_null").alias("distinct_estimate")
+    return counts.select(*keys, "column_name", "non_null", "nulls", distinct)

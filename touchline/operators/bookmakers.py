@@ -79,7 +79,8 @@ def fallback_preview(matches: DataFrame, rows: int = 10, bookmakers: Sequence[st
     preferred = {outcome: price_columns(outcome, bookmakers)[0] for outcome in RESULTS}
     before = matches.withColumns({f"_before_{outcome}": F.col(name) for outcome, name in preferred.items()})
     entries = ", ".join(
-        f"struct('{outcome}' AS outcome, _before_{outcome} AS cell_before, {odds} AS odds_after, {source} AS odds_source)"
+        f"struct('{outcome}' AS outcome, _before_{outcome} AS cell_before,"
+        f" {odds} AS odds_after, {source} AS odds_source)"
         for outcome, odds, source in zip(RESULTS, ODDS, ODDS_SOURCES)
     )
     context = ("row_id", "season", "competition", "match_date", "home_team", "away_team")

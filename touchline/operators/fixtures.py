@@ -55,7 +55,8 @@ def fixture_features(fixtures: DataFrame, results: DataFrame, more_form: Sequenc
     form |= {f"{side}_rest_days": f"datediff(match_date, _{side}.last_played)" for side in SIDES}
 
     horizon = fixtures.select(F.date_sub(F.min("match_date"), LOOK_BACK_DAYS)).scalar()
-    meetings = union_all([fixtures.withColumn("_is_fixture", F.lit(True)), results.where(results.match_date >= horizon)])
+    recent = results.where(F.col("match_date") >= horizon)
+    meetings = union_all([fixtures.withColumn("_is_fixture", F.lit(True)), recent])
     with_history = with_head_to_head(meetings).where("_is_fixture")
     joined = with_formulas(with_history.join(both_sides.hint(NEVER_BROADCAST), "match_id"), form)
     return with_comparisons(with_odds_features(joined), LITE_FEATURES).drop("_is_fixture", "_home", "_away")

@@ -126,6 +126,5 @@ def choose_thresholds(scored: DataFrame, score: str, keys: Sequence[str], test_f
         F.sum("test_picks").alias("test_matches"),
         F.expr(f"min(IF({qualifies}, {outcome}, NULL)) AS chosen"),
     )
-    return chosen.where("train_matches > 0").selectExpr(
-        *keys, "train_matches", "test_matches", "chosen.*", "try_divide(chosen.test_hits, chosen.test_picks) AS test_precision"
-    )
+    report = chosen.where("train_matches > 0").select(*keys, "train_matches", "test_matches", "chosen.*")
+    return report.withColumn("test_precision", F.try_divide("test_hits", "test_picks"))

@@ -22,9 +22,11 @@ CONTEXT = (
 COUNTED_RULES = ("invalid_result", "missing_teams", "missing_away_odds", "excluded_season")
 PREVIEW_ROWS = {"incomplete": 30, "invalid_result": 50, "missing_teams": 50, "missing_away_odds": 5}
 
+_RESULT_BY_GOALS = "CASE WHEN fthg > ftag THEN 'H' WHEN fthg = ftag THEN 'D' WHEN fthg < ftag THEN 'A' END"
+
 # Contradictions within one cleaned match. A comparison with a null raises none.
 _INCOHERENCES = {
-    "result_against_goals": "ftr <> CASE WHEN fthg > ftag THEN 'H' WHEN fthg = ftag THEN 'D' WHEN fthg < ftag THEN 'A' END",
+    "result_against_goals": f"ftr <> {_RESULT_BY_GOALS}",
     "half_time_above_full_time": "hthg > fthg OR htag > ftag",
     "same_team": "home_team = away_team",
     "impossible_odds": "least(odds_h, odds_d, odds_a) <= 1",

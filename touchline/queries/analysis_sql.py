@@ -128,7 +128,8 @@ _LEVELS = {
 
 RESULTS_OVERVIEW = " UNION ALL ".join(
     f"""
-    SELECT '{level}' AS report_level, coalesce({group}, 'Unknown') AS group_name, coalesce({season}, 'Unknown') AS season,
+    SELECT '{level}' AS report_level,
+        coalesce({group}, 'Unknown') AS group_name, coalesce({season}, 'Unknown') AS season,
         count(*) AS matches, count(*) FILTER (letter = 'H') AS home_wins, count(*) FILTER (letter = 'D') AS draws,
         count(*) FILTER (letter = 'A') AS away_wins, draws / matches AS draw_rate
     FROM (SELECT *, {result("ftr")} AS letter FROM match_results) GROUP BY 1, 2, 3"""

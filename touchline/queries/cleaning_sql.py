@@ -61,6 +61,7 @@ def cleaning_steps(unified: str) -> str:
         f"if(2 * count({name}) OVER () >= count(*) OVER (), {name}, NULL) AS {name}"
         for name in (*_KEPT_TEXT, *GOALS, *CARDS, "ftr", "htr", *BOOKMAKER_COLUMNS)
     )
+    incomplete_share = half_even("count_if(fthg + ftag IS NULL OR ftr IS NULL) OVER league", "count(*) OVER league", 4)
     return f"""
     WITH dense AS MATERIALIZED (SELECT row_id, {unless_sparse} FROM {unified}),
     parsed AS MATERIALIZED (
@@ -74,7 +75,7 @@ def cleaning_steps(unified: str) -> str:
         SELECT * FROM parsed
         WINDOW league AS (
             PARTITION BY competition, season, if((SELECT count(division) FROM dense) > 0, division, div_code))
-        QUALIFY {half_even("count_if(fthg + ftag IS NULL OR ftr IS NULL) OVER league", "count(*) OVER league", 4)} <= 0.1
+        QUALIFY {incomplete_share} <= 0.1
     ),
     with_result AS (SELECT * FROM reliable WHERE ftr IS NOT NULL),
     kept AS MATERIALIZED (SELECT * FROM with_result WHERE NOT {_RULES["excluded_season"]}),

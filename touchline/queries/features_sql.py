@@ -155,6 +155,7 @@ SELECT own.match_id, past.match_id AS past_match_id,
     (own.match_date - past.match_date)::INT AS days_before, own.home_team = past.home_team AS same_venue
 FROM {_meetings("matches")}""")
 
+_HOSTED = {side: f"own.{side}_team = past.home_team" for side in _VENUES}
 _MEETING_FIGURES = {
     "gf": "if({hosted}, past.fthg, past.ftag)",
     "ga": "if({hosted}, past.ftag, past.fthg)",
@@ -162,8 +163,8 @@ _MEETING_FIGURES = {
 }
 _HEAD_TO_HEAD = {
     **{
-        f"h2h_{side}_{short}_5y": f"coalesce(sum({figure.format(hosted=f'own.{side}_team = past.home_team')}), 0)::BIGINT"
-        for side in _VENUES
+        f"h2h_{side}_{short}_5y": f"coalesce(sum({figure.format(hosted=hosted)}), 0)::BIGINT"
+        for side, hosted in _HOSTED.items()
         for short, figure in _MEETING_FIGURES.items()
     },
     "h2h_meetings_5y": "count(*)",

@@ -43,7 +43,8 @@ def impute_odds_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_rest_and_ppg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free rest days and points per game, with differences that agree with them."""
-    sides = features.with_side_features(load_matches(spark, data_dir), ["match_id"], team_form.named("rest_days", *_PPG))
+    formulas = team_form.named("rest_days", *_PPG)
+    sides = features.with_side_features(load_matches(spark, data_dir), ["match_id"], formulas)
     compared = features.with_comparisons(sides, REST_AND_PPG_COLUMNS)
     return imputation.fill_rest_and_ppg(compared).select(*REST_AND_PPG_COLUMNS)
 

@@ -65,7 +65,8 @@ COMPLETE_ODDS_OVERVIEW = f"SELECT {_OVERVIEW} FROM ({IMPUTED_FEATURES}) WHERE od
 
 
 def _nulls(table: str, name: str) -> str:
-    return f"(UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE {name})"
+    counts = f"SELECT count(*) - count(COLUMNS(*)) FROM {table}"
+    return f"(UNPIVOT ({counts}) ON COLUMNS(*) INTO NAME column_name VALUE {name})"
 
 
 NULLS_BEFORE_AND_AFTER = f"""
