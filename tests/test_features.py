@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_rows
 from tests.builders import column, day, match, matches, table, tuples
 from tests.comparing import assert_same_rows, duck
+from touchline.frames.checkpoints import stored
 from touchline.models.table import MODEL_FEATURES, TEST_FROM, VENUE_POINTS, prematch_features
 from touchline.operators import team_form
+from touchline.operators.coherence import feature_coherence
 from touchline.operators.features import ODDS_FEATURES, full_features, with_odds_features
 from touchline.operators.fixtures import fixture_features
 from touchline.operators.head_to_head import HEAD_TO_HEAD_FEATURES, meeting_pairs, with_head_to_head
@@ -160,3 +162,15 @@ def test_a_fixture_gets_the_features_that_it_will_have_once_played(season, eithe
     fixture = fixture_features(season.where("match_id = 6"), season.where("match_id < 6"), VENUE_POINTS)
     played = prematch_features(season).where("match_id = 6")
     assert_same_rows(fixture.select(*MODEL_FEATURES), played.select(*MODEL_FEATURES))
+
+
+def test_building_features_again_replaces_them(season):
+    full = stored(full_features(season), "features")
+    assert_same_rows(full_features(full.withColumn("home_pts_last5", F.lit(99))), full)
+
+
+def test_the_coherence_report_points_at_a_tampered_match(season):
+    sound = full_features(season, masked_venues=False)
+    name = "home_pts_away_season_todate"
+    tampered = sound.withColumn(name, F.expr(f"{name} + int(match_id > 3)"))
+    assert tuples(feature_coherence(tampered).where("broken > 0")) == [("home_venue_points_add_up", 3, 2, 4)]

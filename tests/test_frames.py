@@ -47,7 +47,7 @@ def test_a_hot_group_is_found_from_a_sample(spark):
 
 
 def test_segments_share_one_group_evenly_and_in_order(spark):
-    segments = column(cut_into_segments(spark.range(4000), ["id"]), SEGMENT, order="id")
+    segments = column(cut_into_segments(spark.range(4000), ["id"])[0], SEGMENT, order="id")
     assert segments == sorted(segments)
     assert max(Counter(segments).values()) < 1.5 * 4000 / shuffle_partitions(spark)
 

@@ -11,10 +11,10 @@ from tests.awkward import TABLE_TYPES, awkward_rows
 from tests.builders import column, match, matches, table, tuples, write_tree
 from tests.comparing import assert_same_rows
 from touchline.__main__ import main
-from touchline.errors import MissingColumnError, MissingInputError, VerificationError
+from touchline.errors import MissingColumnError, MissingInputError, TouchlineError, VerificationError
 from touchline.operators.exports import snapshot_nulls
 from touchline.operators.features import XG_COLUMNS
-from touchline.operators.imputation import ODDS_COMPLETE
+from touchline.operators.imputation import ODDS_COMPLETE, impute
 from touchline.plans import end_to_end
 from touchline.plans.end_to_end import run_stages
 from touchline.plans.engineer import engineer_tables, write_feature_tables
@@ -171,3 +171,19 @@ def test_the_command_line_runs_a_job_and_reports_a_failure(spark, tmp_path, caps
     assert column(read_matches(spark, f"{tmp_path}/cleaned"), "ftr") == ["D", "H", "A"]
     assert main(["impute", f"{tmp_path}/nowhere", f"{tmp_path}/snapshots"]) == 1
     assert "There is no feature table" in capsys.readouterr().err
+
+
+def test_only_an_earlier_table_is_replaced(spark, tmp_path):
+    write_tree(tmp_path, {"notes [old]/todo.txt": b"keep", "single.csv": b"keep"})
+    for name in ("notes [old]", "single.csv", ""):
+        with pytest.raises(TouchlineError, match="is not replaced"):
+            write_table(spark.range(1), f"{tmp_path}/{name}")
+    assert (tmp_path / "notes [old]/todo.txt").read_bytes() == (tmp_path / "single.csv").read_bytes() == b"keep"
+
+
+def test_tables_published_under_source_names_read_back_the_same(spark, cleaned, engineered, tmp_path):
+    full = f"{engineered}/full"
+    assert main(["publish", cleaned, full, str(tmp_path), "--csv", "--source-names"]) == 0
+    assert {"HomeTeam", "FTR", "ODDS_H", "prob_d"} <= set(read_table(spark, f"{tmp_path}/all.csv").columns)
+    expected = impute(read_features(spark, full)).drop(ODDS_COMPLETE)
+    assert_same_rows(read_features(spark, f"{tmp_path}/all.csv"), expected)

@@ -17,6 +17,7 @@ from touchline.operators.zscores import against_whole_season, form_zscores
 from touchline.queries import analysis, cleaning, features, forecasting
 from touchline.queries.inputs import load_matches
 from touchline.schema import MATCH_TYPES
+from touchline.session import shuffle_partitions
 
 
 def plan(rows: DataFrame, mode: str = "simple") -> str:
@@ -73,7 +74,7 @@ def test_weekly_picks_are_filtered_at_the_scan_and_cut_before_the_shuffle(spark,
 )
 def test_one_pair_of_teams_that_plays_every_match_is_spread_over_tasks(spark, hot, build):
     copies = spark.range(4000).selectExpr(
-        *("id AS match_id", "'north' AS competition", "'20-21' AS season", "'Ash' AS home_team", "'Birch' AS away_team"),
+        *("id AS match_id", "'north' AS competition", "'20-21' AS season", "'Ash' AS home_team", "'Elm' AS away_team"),
         *("date_add(DATE '2020-09-12', int(id % 50)) AS match_date", "int(id % 3) AS fthg", "'D' AS ftr"),
     )
     rows = build(stored(ensure_columns(copies, MATCH_TYPES), "copies"))
@@ -82,4 +83,4 @@ def test_one_pair_of_teams_that_plays_every_match_is_spread_over_tasks(spark, ho
         tasks = rows.withColumn("task", F.spark_partition_id()).toPandas().task
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert tasks.nunique() >= 3 and tasks.value_counts(normalize=True).max() < 0.6
+    assert tasks.value_counts(normalize=True).max() < 1.3 / shuffle_partitions(spark)

@@ -63,7 +63,7 @@ _COMMANDS: dict[str, tuple[Callable, str, str, str]] = {
     "clean": (clean_table, "source target", "", "clean the unified table"),
     "engineer": (engineer_tables, "source full_target lite_target", "--windows", "build both feature tables"),
     "impute": (impute_table, "source folder", "", "fill the feature table's gaps and add stamped snapshots"),
-    "publish": (publish_processed, "cleaned features output", "--csv", "publish both processed tables"),
+    "publish": (publish_processed, "cleaned features output", "--csv --source-names", "publish both processed tables"),
     "publish-snapshots": (publish_snapshots, "folder output", "--csv", "publish the newest snapshots"),
     "publish-lite": (publish_lite_variants, "cleaned output", "", "publish the imputed and the filtered lite table"),
     "analyse": (_analyse, "source folder", "--csv", "write the draw-rate and correlation reports"),
@@ -81,6 +81,7 @@ _OPTIONS = {
     "--start": {"choices": STAGES, "help": "the stage to start from; by default the first unfinished one"},
     "--windows": {"type": int, "nargs": "+", "default": [FORM_MATCHES], "help": "sizes of the moving averages"},
     "--csv": {"dest": "suffix", "action": "store_const", "const": ".csv", "default": "", "help": "write CSV"},
+    "--source-names": {"action": "store_true", "help": "name the columns as the season files do"},
     "--kind": {"choices": KINDS, "default": KINDS[0], "help": "the kind of model"},
 }
 

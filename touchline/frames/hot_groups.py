@@ -20,6 +20,10 @@ _BYTES_PER_ROW = 100
 # Spark gives a scan no more than one task for this many bytes.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+_SMALLEST_RANGE_BYTES = 512 << 10
+# Spark numbers its files with five digits, so only this many are sure to sort by name.
+_MAX_RANGES = 100_000
+
 
 def group_hash(keys: Sequence[str]) -> str:
     """A number for the group with these keys, which are SQL expressions.
@@ -46,7 +50,7 @@ def hot_hashes(
     """By name, the hashes of the oversized groups of several groupings, found in one scan of their keys.
 
     Sizes are estimated from a sample. A wrong guess costs time, never correctness, because a group is
-    always taken or left whole. No more groups are named per grouping than a shuffle has partitions:
+    always taken or left whole. Only the largest are named, one per grouping and shuffle partition, since
     any further one is smaller than an average partition. That also bounds whatever is broadcast per
     hot group.
     """
@@ -70,13 +74,22 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None =
     return in_groups(keys, hot["group"]) if hot else None
 
 
-def cut_into_segments(rows: DataFrame, order: Sequence[Column | str], count: int | None = None) -> DataFrame:
-    """Cut the rows, taken in this order, into runs of similar size that ``SEGMENT`` numbers from 0.
+def range_count(rows: DataFrame) -> int:
+    """How many ranges to sort the rows into: one per shuffle partition, unless that would leave them tiny."""
+    spark = rows.sparkSession
+    worthwhile = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // _SMALLEST_RANGE_BYTES)
+    return min(shuffle_partitions(spark), worthwhile, _MAX_RANGES)
+
+
+def cut_into_segments(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """The rows cut, in this order, into runs of similar size that ``SEGMENT`` numbers, and how many those are.
 
-    The cuts come from a sample, so the rows are stored before anything depends on them.
+    The cuts come from a sample, so the rows are stored before anything depends on them. Give each run a
+    task of its own with ``repartitionById``; hashing would put several in one task and none in others.
     """
-    ranged = rows.repartitionByRange(count or shuffle_partitions(rows.sparkSession), *order)
-    return stored(ranged.withColumn(SEGMENT, F.spark_partition_id()), "segments")
+    count = range_count(rows)
+    ranged = rows.repartitionByRange(count, *order)
+    return stored(ranged.withColumn(SEGMENT, F.spark_partition_id()), "segments"), count
 
 
 def spread(rows: DataFrame) -> DataFrame:

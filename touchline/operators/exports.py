@@ -7,6 +7,7 @@ The catalogue holds the exports' rows, each with its ``folder``, ``dataset``, ``
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.frames.checkpoints import stored
 from touchline.frames.comparison import row_differences
 from touchline.frames.joins import join_null_safe
 from touchline.frames.profiling import null_rates, require_no_nulls
@@ -21,26 +22,28 @@ def newest_runs(exports: DataFrame) -> DataFrame:
     """Per dataset, the run written last, whatever its stamp says. Ties go to the greatest stamp."""
     snapshots = exports.where(F.col("folder") == SNAPSHOT_FOLDER)
     runs = snapshots.groupBy(*_RUN).agg(F.max("modified_at").alias("written_at"))
-    return runs.groupBy("dataset").agg(F.max(F.struct("written_at", "run_stamp")).run_stamp.alias("run_stamp"))
+    newest = runs.groupBy("dataset").agg(F.max(F.struct("written_at", "run_stamp")).run_stamp.alias("run_stamp"))
+    return stored(newest, "newest-runs")
 
 
-def newest_snapshots(exports: DataFrame) -> DataFrame:
-    """The rows of each dataset's newest snapshot, after their ``dataset`` and ``run_stamp``."""
-    rows = join_null_safe(exports.where(F.col("folder") == SNAPSHOT_FOLDER), newest_runs(exports), _RUN, "left_semi")
+def snapshots_of(exports: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows that these runs wrote, after their ``dataset`` and ``run_stamp``."""
+    rows = join_null_safe(exports.where(F.col("folder") == SNAPSHOT_FOLDER), runs, _RUN, "left_semi")
     return rows.select(*_RUN, *[name for name in exports.columns if name not in (*_RUN, "folder", "modified_at")])
 
 
 def compare_published(exports: DataFrame) -> DataFrame:
     """Per dataset, whether the published table holds exactly the rows of the newest snapshot."""
-    snapshot = newest_snapshots(exports).drop("run_stamp")
+    runs = newest_runs(exports)
+    snapshot = snapshots_of(exports, runs).drop("run_stamp")
     published = exports.where(F.col("folder") == PUBLISHED_FOLDER).drop("folder", "run_stamp", "modified_at")
     differences = row_differences(snapshot, published, ["dataset"], ("snapshot", "published"))
-    return differences.join(newest_runs(exports), "dataset", "left").select(*_RUN, *differences.columns[1:])
+    return differences.join(runs, "dataset", "left").select(*_RUN, *differences.columns[1:])
 
 
 def snapshot_nulls(exports: DataFrame, strict: bool = False) -> DataFrame:
     """The nulls in each column of each newest snapshot, ranked. With ``strict``, any null is an error."""
-    snapshots = newest_snapshots(exports)
+    snapshots = snapshots_of(exports, newest_runs(exports))
     if strict:
         require_no_nulls(snapshots.drop(*_RUN), "A newest snapshot")
     return null_rates(snapshots, _RUN).selectExpr(

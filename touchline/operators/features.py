@@ -72,6 +72,8 @@ LITE_COLUMNS = (*LITE_MATCH, *LITE_FEATURES)
 # The team features, rest days apart, that the lite table is made from.
 LITE_FORM = ("gf_last5", "ga_last5", "pts_last5", "ppg_home_season_td", "ppg_away_season_td", "goals_total_median_5")
 
+_HINDSIGHT = ("goals_total_match", *ZSCORES)
+
 XG_COLUMNS = ("home_xg", "away_xg", "home_xg_last5", "away_xg_last5")
 
 
@@ -114,7 +116,7 @@ def with_side_features(
     """
     # Spark moves a struct as one block of bytes, which is several times faster than column by column.
     carried = f"IF(is_home, struct({', '.join(map(quoted, keep))}), NULL) AS _match"
-    packs = {"_form": list(features), **({"_hindsight": ["goals_total_match", *ZSCORES]} if hindsight else {})}
+    packs = {"_form": list(features), **({"_hindsight": _HINDSIGHT} if hindsight else {})}
 
     def pack(rows: DataFrame, name: str) -> DataFrame:
         return with_formulas(rows, {name: f"struct({', '.join(packs[name])})"})
@@ -138,6 +140,7 @@ def full_features(
 
     ``windows`` are the sizes of the moving averages; the draw tendencies exist only if 5 is among
     them. ``masked_venues`` chooses between the two meanings of venue form in :mod:`team_form`.
+    Features that the input already has are computed anew.
     """
     features = {
         **team_form.moving_averages(windows),
@@ -150,6 +153,8 @@ def full_features(
         **team_form.scoring_pace(),
     }
     comparisons = [name for name in COMPARISONS if FORM_MATCHES in windows or not name.startswith("draw_tendency")]
+    per_side = [f"{side}_{name}" for side in SIDES for name in (*features, *_HINDSIGHT)]
+    matches = matches.drop(*per_side, *HEAD_TO_HEAD_FEATURES, *ODDS_FEATURES, *comparisons)
 
     hot = hot or HotSpots.of(matches)
     narrow = with_head_to_head(matches, hot=hot)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.frames.checkpoints import stored
 from touchline.frames.columns import ensure_columns, with_formulas
 from touchline.frames.joins import NEVER_BROADCAST, join_null_safe, union_all
 from touchline.operators import team_form
@@ -45,7 +46,8 @@ def fixture_features(fixtures: DataFrame, results: DataFrame, more_form: Sequenc
 
     names = (*LITE_FORM, *more_form)
     sides = appearances(fixtures)
-    current = join_null_safe(results, fixtures.select(*LEAGUE_SEASON).distinct(), LEAGUE_SEASON, "left_semi")
+    seasons = stored(fixtures.select(*LEAGUE_SEASON).distinct(), "current-seasons")
+    current = join_null_safe(results, seasons, LEAGUE_SEASON, "left_semi")
     both_sides = (
         join_null_safe(sides, _form_before(sides.select(*_TEAM_DAY), current, names), _TEAM_DAY)
         .groupBy("match_id")

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from touchline.frames.hot_groups import hot_hashes
+from touchline.frames.hot_groups import hot_hashes, in_groups
 from touchline.schema import LEAGUE_SEASON, SIDES
 
 # The two names in code point order, whoever is the host.
@@ -14,18 +14,27 @@ TEAMS_IN_ORDER = {"team_low": "least(home_team, away_team)", "team_high": "great
 
 @dataclass(frozen=True)
 class HotSpots:
-    """The hashes of the oversized competition seasons, team seasons and pairs of teams."""
+    """The hashes of the oversized competitions, competition seasons, team seasons and pairs of teams."""
 
+    competitions: Sequence[int] = ()
     leagues: Sequence[int] = ()
     timelines: Sequence[int] = ()
     pairs: Sequence[int] = ()
 
     @classmethod
     def of(cls, matches: DataFrame) -> "HotSpots":
-        """Find all three kinds in one scan of the four key columns."""
+        """Find all kinds in one scan of the four key columns."""
         groupings = [
+            ("competitions", ["competition"]),
             ("leagues", LEAGUE_SEASON),
             *[("timelines", (*LEAGUE_SEASON, f"{side}_team")) for side in SIDES],
             ("pairs", ("competition", *TEAMS_IN_ORDER.values())),
         ]
         return cls(**hot_hashes(matches, groupings))
+
+    def in_hot_league(self) -> Column | None:
+        """A predicate for the matches of hot competition seasons, or None if there are none."""
+        if not (self.competitions and self.leagues):
+            return None
+        # Spark can push the first test below head-to-head windows, which reach across seasons.
+        return in_groups(["competition"], self.competitions) & in_groups(LEAGUE_SEASON, self.leagues)

@@ -66,10 +66,11 @@ _TALLY_COLUMNS = {f"_tally_{name}": formula for name, formula in _TALLIES.items(
 _ROLE = "_role"
 _OPENING, _BORROWED, _OWN = range(3)
 
-# A row with a null key is on no timeline. It gets a window to itself, and so has no history.
+# A timeline that is not cut is one segment, with a number that scatters it among the tasks. A row with a
+# null key is on no timeline: it gets a window to itself, and so has no history.
 _PLACEMENT = {
-    _TIMELINE_HASH: f"IF({ON_TIMELINE}, {group_hash(TIMELINE)}, bigint(is_home))",
-    SEGMENT: f"IF({ON_TIMELINE}, 0, match_id)",
+    _TIMELINE_HASH: f"IF({ON_TIMELINE}, {group_hash(TIMELINE)}, match_id)",
+    SEGMENT: f"hash({_TIMELINE_HASH}) ^ IF({ON_TIMELINE}, 0, int(is_home))",
     _ROLE: str(_OWN),
 }
 
@@ -165,8 +166,9 @@ class Leagues:
         if not (self.hot and self.hot.timelines):
             return own
         too_long = in_groups(TIMELINE, self.hot.timelines) & F.expr(ON_TIMELINE)
-        segments = cut_into_segments(own.where(too_long), [*TIMELINE, *oldest_first()])
-        return union_all([own.where(~too_long), segments, _borrowed_rows(segments, depth), _opening_rows(segments)])
+        segments, count = cut_into_segments(own.where(too_long), [*TIMELINE, *oldest_first()])
+        parts = [own.where(~too_long), segments, _borrowed_rows(segments, depth), _opening_rows(segments)]
+        return union_all(parts).repartitionById(count, SEGMENT)
 
     def with_features(self, features: Mapping[str, str], *extra: str, depth: int = FORM_MATCHES) -> DataFrame:
         """:func:`appearances` with window features. All are null where competition, season or team is.
@@ -183,9 +185,9 @@ def split_leagues(matches: DataFrame, hot: HotSpots | None = None) -> list[Leagu
     """The ordinary competition seasons and, if there are any, the hot ones."""
     hot = hot or HotSpots.of(matches)
     hashed = with_formulas(matches, {LEAGUE_HASH: group_hash(LEAGUE_SEASON)})
-    if not hot.leagues:
+    is_hot = hot.in_hot_league()
+    if is_hot is None:
         return [Leagues(hashed.repartition(LEAGUE_HASH))]
-    is_hot = in_groups(LEAGUE_SEASON, hot.leagues)
     return [Leagues(hashed.where(~is_hot).repartition(LEAGUE_HASH)), Leagues(hashed.where(is_hot), hot)]
 
 

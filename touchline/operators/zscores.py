@@ -40,7 +40,7 @@ def against_whole_season(form: DataFrame, leagues: Leagues) -> DataFrame:
     """Add z-scores, 0 where nothing varies. They depend on later matches, so models must not use them."""
     if leagues.hot:
         aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _STATISTICS.items()]
-        # One row per hot competition season, of which there are only as many as shuffle partitions.
+        # One row per hot competition season, of which there are at most a few per shuffle partition.
         rows = join_null_safe(form, F.broadcast(form.groupBy(*LEAGUE_SEASON).agg(*aggregates)), LEAGUE_SEASON, "left")
     else:
         rows = _with_window_statistics(form, _BY_LEAGUE)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.frames.checkpoints import scratch_folder
 from touchline.frames.columns import ensure_columns
 from touchline.operators import features, head_to_head, team_form, zscores
+from touchline.operators.coherence import feature_coherence
 from touchline.operators.fixtures import fixture_features
 from touchline.operators.leakage import leakage_audit
 from touchline.operators.timeline import FORM_MATCHES, team_features
@@ -149,3 +150,8 @@ def team_season_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features of earlier matches move when later results change."""
     return leakage_audit(load_matches(spark, data_dir), LEAKAGE_CUT_OFF)
+
+
+def feature_coherence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many matches of the full table break each law that ties its features together."""
+    return feature_coherence(features.full_features(load_matches(spark, data_dir)))

@@ -3,6 +3,7 @@
 Histories are spelled out here as self-joins and lists, on purpose unlike the library's windows.
 """
 
+from touchline.operators.coherence import LAWS
 from touchline.queries.cells_sql import listed, trim
 
 _MEASURES = ("goals_for", "goals_against", "goal_diff", "points", "is_draw", "red_cards", "yellow_cards")
@@ -292,3 +293,11 @@ FROM (SELECT unnest({list(FEATURE_NAMES)}) AS feature) LEFT JOIN (
 ) USING (feature)
 GROUP BY feature
 """
+
+FEATURE_COHERENCE = f"WITH features AS MATERIALIZED ({FULL_FEATURES})" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS law, count({law}) AS checked, count(*) FILTER (NOT ({law})) AS broken,
+        min(match_id) FILTER (NOT ({law})) AS first_match_id
+    FROM features"""
+    for name, law in LAWS.items()
+)

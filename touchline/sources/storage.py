@@ -1,5 +1,7 @@
 """Looking at files and folders on any storage that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 from touchline.errors import TouchlineError
@@ -9,6 +11,14 @@ from touchline.session import file_system_and_path
 WRITING_MARKER = "_temporary"
 SUCCESS_MARKER = "_SUCCESS"
 
+_WRITTEN_BY_SPARK = f"{{part-*,{WRITING_MARKER},{SUCCESS_MARKER}}}"
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, path = file_system_and_path(spark, f"{literal_folder}/{pattern}")
+    return file_system.globStatus(path) or ()
+
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute path with its scheme."""
@@ -38,8 +48,7 @@ def is_complete(spark: SparkSession, location: str) -> bool:
 
 def complete_children(spark: SparkSession, folder: str) -> dict[str, int]:
     """The folder's completely written subfolders by name, with the time in milliseconds when each finished."""
-    file_system, path = file_system_and_path(spark, f"{folder}/*/{SUCCESS_MARKER}")
-    markers = file_system.globStatus(path) or ()
+    markers = _glob(spark, folder, f"*/{SUCCESS_MARKER}")
     return {marker.getPath().getParent().getName(): marker.getModificationTime() for marker in markers}
 
 
@@ -49,3 +58,11 @@ def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
     for target in targets:
         if inside.startswith(qualified(spark, target).rstrip("/") + "/"):
             raise TouchlineError(f"Writing to {target} would replace the input {source}")
+
+
+def require_replaceable(spark: SparkSession, location: str) -> None:
+    """Refuse a location that holds anything but a table written by Spark, so a mistyped one destroys nothing."""
+    everything, written_by_spark = (len(_glob(spark, location, names)) for names in ("*", _WRITTEN_BY_SPARK))
+    file_system, path = file_system_and_path(spark, location)
+    if everything > written_by_spark or file_system.isFile(path):
+        raise TouchlineError(f"{location} holds something other than an earlier table, so it is not replaced")

@@ -12,7 +12,7 @@ from touchline.frames.comparison import require_same_content
 from touchline.frames.ordering import with_running_totals
 from touchline.functions.text import quoted
 from touchline.schema import ddl
-from touchline.sources.storage import WRITING_MARKER, exists
+from touchline.sources.storage import WRITING_MARKER, exists, require_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +53,7 @@ def read_own_csv(spark: SparkSession, location: str, types: Mapping[str, str]) -
 def write_table(table: DataFrame, location: str, mode: str = "overwrite") -> DataFrame:
     """Write the table, by default replacing an earlier one, and return it as read back."""
     spark = table.sparkSession
+    require_replaceable(spark, location)
     if is_csv(location):
         table.write.options(**_CSV_DIALECT, lineSep=_CSV_LINE_END, emptyValue="").csv(location, mode=mode)
         written = read_own_csv(spark, location, dict(table.dtypes))
