@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_rows, write_data_folder
 from tests.builders import match, matches, table, tuples
 from tests.comparing import assert_same_rows, duck
-from touchline.errors import MissingInputError, VerificationError
+from touchline.errors import VerificationError
 from touchline.frames.checkpoints import checkpointed
 from touchline.models.backtest import VALIDATE_FROM
 from touchline.models.classifiers import KINDS, RESULT_PROBABILITIES, score_draws
@@ -166,9 +166,25 @@ def test_awkward_matches_can_be_modelled(spark, tmp_path, query):
     assert query(spark, write_data_folder(tmp_path, awkward_rows(seed=7))).count() > 0
 
 
-def test_training_needs_matches(spark, tmp_path):
-    with pytest.raises(MissingInputError, match="no matches to train on"):
-        train_forecaster(matches(spark, match(None)), str(tmp_path))
+@pytest.mark.parametrize(
+    "query",
+    [
+        forecasting.draw_boosted_trees,
+        forecasting.result_random_forest,
+        forecasting.walk_forward_draw_forecasts,
+        forecasting.forecast_weekly_draws,
+        forecasting.oversample_draws_smote,
+        forecasting.undersample_results,
+        forecasting.odds_draw_coefficients,
+    ],
+)
+def test_no_matches_give_no_rows(spark, tmp_path, query):
+    assert query(spark, write_data_folder(tmp_path, {})).collect() == []
+
+
+def test_without_earlier_matches_a_model_warns_and_has_no_opinion(spark, tmp_path, caplog):
+    scores = train_draw_model(matches(spark, match(400, odds_d=3.0)), "logistic", str(tmp_path)).scores
+    assert tuples(scores, "p_draw") == [(0.5,)] and "no matches to train on" in caplog.text
 
 
 def test_undersampling_returns_equally_many_unchanged_training_matches(spark, small_data):

@@ -20,7 +20,7 @@ from touchline.sources.season_files import watch_season_files
 from touchline.sources.storage import WRITING_MARKER
 from touchline.streaming.current_results import keep_current_results
 from touchline.streaming.feeds import read_result_feed
-from touchline.streaming.season_files import keep_unified_table
+from touchline.streaming.season_files import keep_unified_table, unread_files
 from touchline.streaming.summaries import keep_scoreboard, keep_team_form, keep_weekly_draw_rates
 
 ROWS = awkward_rows(seed=9)
@@ -126,7 +126,7 @@ def test_files_are_added_once_with_columns_first_seen_later(spark, tmp_path):
     def deliver_and_run(contents: dict[str, bytes]):
         return keep_unified_table(watch_season_files(spark, write_tree(raw, contents), 2), folder).finish()
 
-    deliver_and_run({"a/1/A_2021.csv": b"Div,HXg\nA,0.5\n", "a/1/A_2122.csv": b"\n"})
+    deliver_and_run({"a/1/A_2021.csv": b"Div,HXg\nA,0.5\n", "a/1/A_2122.csv": b"\n", "a/1/A_2223.csv": b""})
     # A batch that was stopped while being written.
     Path(folder, "unified", "batch-0000000001", WRITING_MARKER).mkdir(parents=True)
     deliver_and_run({"b/1/B_2021.csv": b"HXG,Div,New.Name\n1.5,B,x\n"})
@@ -134,3 +134,4 @@ def test_files_are_added_once_with_columns_first_seen_later(spark, tmp_path):
         ("A", "0.5", None),
         ("B", "1.5", "x"),
     ]
+    assert tuples(unread_files(spark, str(raw), folder)) == [("a/1/A_2122.csv",), ("a/1/A_2223.csv",)]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.errors import VerificationError
+from touchline.frames.columns import with_formulas
 from touchline.functions.ratios import percent
 from touchline.functions.text import quoted, sql_string
 
@@ -124,7 +125,9 @@ def profile(table: DataFrame) -> DataFrame:
 def approximate_profile(table: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group and column: exact nulls and an estimate of distinct values. Only sketches are shuffled."""
     # Hashing first lets the sketch take any type, and the empty string, which it would ignore.
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(nvl2({{0}}, xxhash64({{0}}), NULL), {SKETCH_BITS}))"
-    counts = _per_column(table, keys, None, {"non_null": "count({0})", "estimate": estimate})
+    names = [name for name in table.columns if name not in keys]
+    hashed = with_formulas(table, {name: f"nvl2({quoted(name)}, xxhash64({quoted(name)}), NULL)" for name in names})
+    estimate = f"hll_sketch_estimate(hll_sketch_agg({{0}}, {SKETCH_BITS}))"
+    counts = _per_column(hashed, keys, names, {"non_null": "count({0})", "estimate": estimate})
     distinct = F.least("estimate", "non_null").alias("distinct_estimate")
     return counts.select(*keys, "column_name", "non_null", "nulls", distinct)

@@ -18,7 +18,7 @@ from touchline.functions.text import is_blank, parse_number
 from touchline.schema import IDENTIFYING_HEADERS, XG_HEADERS
 
 # competition/division/name.csv, with no hidden segment.
-INPUT_PATH = r"^[^./][^/]*/[^./][^/]*/[^./][^/]*\.csv\z"
+INPUT_PATH = r"^(?:(?!\.)[^/]*/){2}(?!\.)[^/]*\.csv\z"
 
 # What the files write for a missing cell.
 MISSING_CELLS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from touchline.frames.columns import ensure_columns
 from touchline.frames.joins import join_null_safe
-from touchline.functions.dates import season_start_year
 from touchline.operators.head_to_head import LOOK_BACK_DAYS, PAIR, PAIRED, with_pair
 from touchline.schema import LEAGUE_SEASON, MATCH_COLUMNS, MATCH_TYPES, UPDATE_TYPES, ddl
 
@@ -17,13 +16,14 @@ from touchline.schema import LEAGUE_SEASON, MATCH_COLUMNS, MATCH_TYPES, UPDATE_T
 _REMEMBERED = ("competition", "season", "match_date", "home_team", "away_team", "fthg", "ftag", "ftr")
 _PREVIOUS_TYPE = f"struct<{ddl({name: MATCH_TYPES[name] for name in _REMEMBERED})}>"
 
-SEASON_FOLDER = "season_year"
+SEASON_FOLDER = "season_folder"
+SEASON_FOLDERS = 128
 STORED_TYPES = {**UPDATE_TYPES, "change_kind": "string", "previous": _PREVIOUS_TYPE, SEASON_FOLDER: "int"}
 
 
 def season_folder() -> Column:
-    """The folder that a match is stored in: the year in which its season starts, or 0."""
-    return F.coalesce(season_start_year("season"), F.lit(0))
+    """The number of the folder that a match's season is stored in."""
+    return F.pmod(F.hash("season"), F.lit(SEASON_FOLDERS))
 
 
 def _as_stored(versions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from touchline.schema import BOOKMAKER_COLUMNS, XG_HEADERS
 
 _PATHS = r"""
 SELECT *,
-    len(parts) = 3 AND file_path LIKE '%.csv' AND len([p FOR p IN parts IF p = '' OR p LIKE '.%']) = 0 AS is_input,
+    len(parts) = 3 AND file_path LIKE '%.csv' AND len([p FOR p IN parts IF p LIKE '.%']) = 0 AS is_input,
     parts[1] AS competition, parts[2] AS division,
     CASE
         WHEN regexp_full_match(parts[3], '[^_]*_\d{4}\.csv') THEN words[2][1:2] || '-' || words[2][3:4]

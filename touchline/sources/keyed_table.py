@@ -13,10 +13,13 @@ from pyspark.sql.types import StructType
 
 from touchline.errors import MissingInputError
 from touchline.frames.joins import join_null_safe
+from touchline.session import input_bytes
 from touchline.sources.storage import complete_children
 
-# After this many changes a new full copy is written, which keeps reads short.
+# A new full copy keeps reads short. It is written once the changes are this many and this large a share of
+# the table, so a large table is not rewritten for the sake of a few small ones.
 CHANGES_PER_COPY = 20
+CHANGED_SHARE_PER_COPY = 0.1
 
 _FULL, _CHANGE = "full", "change"
 _VERSION, _REMOVED = "_version", "_removed"
@@ -61,7 +64,7 @@ class KeyedTable:
             markers = cleared.select(*self._keys, F.lit(True).alias(_REMOVED))
             change = change.unionByName(markers, allowMissingColumns=True)
         change.withColumn(_VERSION, F.lit(version)).write.parquet(self._folder(_CHANGE, version), mode="overwrite")
-        if len(self._newest_copy_and_changes()[1]) >= self._changes_per_copy:
+        if self._is_due_for_a_copy():
             self.create(self.read(), version)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
@@ -71,7 +74,7 @@ class KeyedTable:
             return rows if only is None else join_null_safe(rows, only.select(self._keys), self._keys, "left_semi")
 
         copy, later = self._newest_copy_and_changes()
-        base = wanted(self._spark.read.schema(self._row_schema()).parquet(self._folder(_FULL, copy)))
+        base = wanted(self._read_copy(copy))
         if not later:
             return base
         changes = wanted(self._read_changes(later))
@@ -85,6 +88,12 @@ class KeyedTable:
         numbers = [number for kind, number in self._writes() if kind == _CHANGE and after < number <= until]
         return self._rows_of(self._read_changes(numbers))
 
+    def _is_due_for_a_copy(self) -> bool:
+        copy, later = self._newest_copy_and_changes()
+        if len(later) < self._changes_per_copy:
+            return False
+        return input_bytes(self._read_changes(later)) >= CHANGED_SHARE_PER_COPY * input_bytes(self._read_copy(copy))
+
     def _folder(self, kind: str, version: int) -> str:
         return f"{self._location}/{kind}-{version:010d}"
 
@@ -104,6 +113,9 @@ class KeyedTable:
             self._schema = self._spark.read.parquet(self._folder(_FULL, self._newest_copy_and_changes()[0])).schema
         return self._schema
 
+    def _read_copy(self, version: int) -> DataFrame:
+        return self._spark.read.schema(self._row_schema()).parquet(self._folder(_FULL, version))
+
     def _read_changes(self, versions: Iterable[int]) -> DataFrame:
         schema = StructType([*self._row_schema()]).add(_REMOVED, "boolean").add(_VERSION, "integer")
         return self._spark.read.schema(schema).parquet(*[self._folder(_CHANGE, number) for number in versions])

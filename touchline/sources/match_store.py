@@ -47,9 +47,8 @@ class MatchStore:
 
     def matches_around(self, rows: DataFrame) -> DataFrame:
         """The matches that stand, but only from the folders that hold the seasons of these rows."""
-        # A season's year has four digits and starts with 19 or 20, so there are at most 200 and the null one.
-        years = [year for (year,) in rows.select(updates.season_folder()).distinct().collect()]
-        return self.matches(updates.SEASON_FOLDER).where(F.col(updates.SEASON_FOLDER).isin(years))
+        folders = [number for (number,) in rows.select(updates.season_folder()).distinct().collect()]
+        return self.matches(updates.SEASON_FOLDER).where(F.col(updates.SEASON_FOLDER).isin(folders))
 
     def bring_up_to_date(self, derived: KeyedTable, refresh: Refresh) -> None:
         """Apply to a derived table the merges that it has not seen.

@@ -4,33 +4,41 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.frames.checkpoints import checkpointed
 from touchline.frames.columns import small_table
-from touchline.operators.unified import Layout, file_headers, unify
+from touchline.operators.unified import Layout, file_headers, skipped_files, unify
 from touchline.plans.reporting import log_rows
 from touchline.schema import SEASON_FILE_TYPES, ddl
+from touchline.sources.season_files import listed_paths, read_season_files
 from touchline.sources.storage import complete_children
+from touchline.sources.tables import write_table
 from touchline.streaming.feeds import RunningJob, run_batches
 
 log = logging.getLogger(__name__)
 
 
-def _batch_folder(folder: str, batch_id: int) -> str:
-    return f"{folder}/unified/batch-{batch_id:010d}"
+def _batch_folder(table: str, batch_id: int) -> str:
+    return f"{table}/batch-{batch_id:010d}"
 
 
-def _stored_batches(spark: SparkSession, folder: str) -> list[str]:
-    return [f"{folder}/unified/{name}" for name in sorted(complete_children(spark, f"{folder}/unified"))]
+def _stored_batches(spark: SparkSession, table: str) -> list[str]:
+    return [f"{table}/{name}" for name in sorted(complete_children(spark, table))]
 
 
 def read_unified(spark: SparkSession, folder: str) -> DataFrame:
     """The unified table that the stream has built. A column is null in the batches before it was first seen."""
-    batches = _stored_batches(spark, folder)
+    batches = _stored_batches(spark, f"{folder}/unified")
     if not batches:
         return unify(small_table(spark, [], ddl(SEASON_FILE_TYPES)), Layout())
     return spark.read.schema(spark.read.parquet(batches[-1]).schema).parquet(*batches)
 
 
+def unread_files(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """The input files that have added nothing so far. Once the stream has caught up, these are empty or unreadable."""
+    batches = _stored_batches(spark, f"{folder}/headers")
+    headers = spark.read.schema("file_path string, header array<string>").parquet(*batches)
+    return skipped_files(listed_paths(read_season_files(spark, source), source), headers)
+
+
 def keep_unified_table(files: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Start adding each file of the stream, once, to the unified table in ``folder``.
 
@@ -40,11 +48,11 @@ def keep_unified_table(files: DataFrame, folder: str, every: str | None = None)
     spark = files.sparkSession
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        target = _batch_folder(folder, batch_id)
-        earlier = [location for location in _stored_batches(spark, folder) if location < target]
+        target = _batch_folder(f"{folder}/unified", batch_id)
+        earlier = [location for location in _stored_batches(spark, f"{folder}/unified") if location < target]
         layout = Layout.of(spark.read.parquet(earlier[-1]).schema) if earlier else Layout()
-        headers = checkpointed(file_headers(batch))
+        headers = write_table(file_headers(batch), _batch_folder(f"{folder}/headers", batch_id))
         log_rows(log, "Skipped empty files", headers.where("size(header) = 0").select("file_path"), logging.WARNING)
-        unify(batch, layout.extended(headers)).write.parquet(target, mode="overwrite")
+        write_table(unify(batch, layout.extended(headers)), target)
 
     return RunningJob(run_batches(files, folder, append, every), lambda: read_unified(spark, folder))

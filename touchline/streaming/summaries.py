@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames.checkpoints import checkpointed
-from touchline.frames.joins import join_null_safe
 from touchline.frames.ordering import top_per_group
 from touchline.operators.picks import by_week, market_scores, weekly_picks
 from touchline.operators.team_form import SUMMED
@@ -65,7 +64,7 @@ def keep_team_form(feed: DataFrame, history: DataFrame, folder: str, every: str
     def refresh(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         teams = changes.selectExpr("competition", "season", "explode(array(home_team, away_team)) AS team")
         teams = teams.where(ON_TIMELINE).distinct()
-        affected = join_null_safe(appearances(store.matches_around(changes)), teams, TIMELINE, "left_semi")
+        affected = appearances(store.matches_around(changes)).join(teams, list(TIMELINE), "left_semi")
         return latest_form(checkpointed(affected)), teams
 
     return _follow(feed, folder, every, store, form, build, refresh)
