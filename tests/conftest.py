@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pytest
@@ -5,7 +6,19 @@ import pytest
 from touchline.frames.checkpoints import CHECKPOINT_DIR
 from touchline.session import HOT_GROUP_ROWS, build_session
 
-TINY_HOT_GROUP = 6
+# Under these settings groups of a few rows count as too large for one task.
+SPLITTING = {HOT_GROUP_ROWS: "6", "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16"}
+
+
+@contextlib.contextmanager
+def splitting_groups(spark):
+    for name, value in SPLITTING.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in SPLITTING:
+            spark.conf.unset(name)
 
 
 @pytest.fixture(scope="session")
@@ -41,10 +54,8 @@ def large_data():
 
 @pytest.fixture
 def hot(spark):
-    """Make groups of a few rows count as too large for one task."""
-    spark.conf.set(HOT_GROUP_ROWS, TINY_HOT_GROUP)
-    yield
-    spark.conf.unset(HOT_GROUP_ROWS)
+    with splitting_groups(spark):
+        yield
 
 
 @pytest.fixture(params=["whole groups", "split groups"])

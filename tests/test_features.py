@@ -13,6 +13,7 @@ from touchline.operators.coherence import feature_coherence
 from touchline.operators.features import ODDS_FEATURES, full_features, with_odds_features
 from touchline.operators.fixtures import fixture_features
 from touchline.operators.head_to_head import HEAD_TO_HEAD_FEATURES, meeting_pairs, with_head_to_head
+from touchline.operators.hot_spots import HotSpots
 from touchline.operators.leakage import leakage_audit
 from touchline.operators.timeline import team_features
 from touchline.operators.zscores import ZSCORES, against_season_to_date, against_whole_season, form_zscores
@@ -125,6 +126,12 @@ def test_later_matches_do_not_move_zscores_to_date(awkward):
     assert_same_rows(form_zscores(awkward, against_season_to_date).where(is_early).select(*columns), early_only)
 
 
+def test_the_awkward_matches_have_every_kind_of_hot_spot_when_groups_are_split(awkward, hot):
+    found = HotSpots.of(awkward)
+    assert found.leagues and found.timelines and found.pairs
+    assert 0 < awkward.where(found.in_hot_league()).count() < awkward.count()
+
+
 def test_every_column_of_the_full_table_is_as_sql_states(awkward, either_way):
     connection = duck("", tables=())
     connection.register("match_results", awkward.toArrow())

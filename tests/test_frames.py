@@ -20,7 +20,6 @@ from touchline.frames.ordering import with_places, with_running_totals
 from touchline.frames.profiling import approximate_profile, profile, require_no_nulls
 from touchline.frames.quantiles import quantiles
 from touchline.frames.sampling import lottery, sample_rows, undersample
-from touchline.session import shuffle_partitions
 
 
 @pytest.fixture(scope="module")
@@ -47,9 +46,9 @@ def test_a_hot_group_is_found_from_a_sample(spark):
 
 
 def test_segments_share_one_group_evenly_and_in_order(spark):
-    segments = column(cut_into_segments(spark.range(4000), ["id"])[0], SEGMENT, order="id")
+    segments = column(cut_into_segments(spark.range(4000), ["id"], 4), SEGMENT, order="id")
     assert segments == sorted(segments)
-    assert max(Counter(segments).values()) < 1.5 * 4000 / shuffle_partitions(spark)
+    assert max(Counter(segments).values()) < 1500
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -156,3 +155,7 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(folder in name for name in stored(spark.range(3), "trial").inputFiles())
     assert checkpointed(spark.range(3)).count() == 3
     assert any(name.startswith("rdd-") for _, names, _ in os.walk(folder) for name in names)
+
+
+def test_a_large_group_that_is_a_small_share_of_a_partition_is_not_hot(spark, hot):
+    assert find_hot_groups(spark.range(10_000).selectExpr("id % 50 AS key"), ["key"]) is None

@@ -20,9 +20,8 @@ _BYTES_PER_ROW = 100
 # Spark gives a scan no more than one task for this many bytes.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
-_SMALLEST_RANGE_BYTES = 512 << 10
-# Spark numbers its files with five digits, so only this many are sure to sort by name.
-_MAX_RANGES = 100_000
+# Below this many stored bytes a partition is not worth a task.
+_SMALLEST_PARTITION_BYTES = 512 << 10
 
 
 def group_hash(keys: Sequence[str]) -> str:
@@ -44,52 +43,57 @@ def is_small(rows: DataFrame, max_rows: int | None = None) -> bool:
     return input_bytes(rows) <= _BYTES_PER_ROW * (max_rows or hot_group_rows(rows.sparkSession))
 
 
+def partition_count(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if these rows would leave them tiny."""
+    spark = rows.sparkSession
+    worthwhile = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // _SMALLEST_PARTITION_BYTES)
+    return min(shuffle_partitions(spark), worthwhile)
+
+
 def hot_hashes(
     rows: DataFrame, groupings: Sequence[tuple[str, Sequence[str]]], max_rows: int | None = None
 ) -> dict[str, list[int]]:
-    """By name, the hashes of the oversized groups of several groupings, found in one scan of their keys.
+    """By name, the hashes of the hot groups of several groupings, found in one scan of their keys.
+
+    A group is hot if it exceeds both the session's hot size and half an average partition, or else
+    ``max_rows`` if that is given. At most two groups per grouping and shuffle partition are named,
+    which bounds whatever is broadcast per hot group.
 
     Sizes are estimated from a sample. A wrong guess costs time, never correctness, because a group is
-    always taken or left whole. Only the largest are named, one per grouping and shuffle partition, since
-    any further one is smaller than an average partition. That also bounds whatever is broadcast per
-    hot group.
+    always taken or left whole.
     """
-    spark = rows.sparkSession
-    max_rows = max_rows or hot_group_rows(spark)
     if is_small(rows, max_rows):
         return {}
-    rate = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / max_rows)
-    entries = ", ".join(f"struct('{name}' AS name, {group_hash(keys)} AS hash)" for name, keys in groupings)
-    sizes = rows.sample(rate, seed=0).selectExpr(f"inline(array({entries}))").groupBy("name", "hash").count()
-    largest = sizes.where(F.col("count") > max_rows * rate).orderBy(F.desc("count"))
+    spark = rows.sparkSession
+    hot_size, most_groups = max_rows or hot_group_rows(spark), 2 * shuffle_partitions(spark)
+    rate = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / hot_size)
+    entries = [f"struct('{name}' AS name, {group_hash(keys)} AS hash)" for name, keys in [("", ()), *groupings]]
+    sample = rows.sample(rate, seed=0).selectExpr(f"inline(array({', '.join(entries)}))")
+    large = sample.groupBy("name", "hash").count().where(F.col("count") > hot_size * rate).orderBy(F.desc("count"))
+    largest = large.limit(1 + len(groupings) * most_groups).collect()
+
     hot = defaultdict(list)
-    for name, value, _ in largest.limit(len(groupings) * shuffle_partitions(spark)).collect():
-        hot[name].append(value)
+    for name, value, size in largest:
+        # The nameless grouping puts all rows in one group, so the first size is that of the whole sample.
+        if name and (max_rows or size * most_groups > largest[0]["count"]):
+            hot[name].append(value)
     return dict(hot)
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> Column | None:
-    """A predicate for the rows of oversized groups, or None if there are no such groups."""
+    """A predicate for the rows of hot groups, or None if there are no such groups."""
     hot = hot_hashes(rows, [("group", keys)], max_rows)
     return in_groups(keys, hot["group"]) if hot else None
 
 
-def range_count(rows: DataFrame) -> int:
-    """How many ranges to sort the rows into: one per shuffle partition, unless that would leave them tiny."""
-    spark = rows.sparkSession
-    worthwhile = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // _SMALLEST_RANGE_BYTES)
-    return min(shuffle_partitions(spark), worthwhile, _MAX_RANGES)
-
-
-def cut_into_segments(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
-    """The rows cut, in this order, into runs of similar size that ``SEGMENT`` numbers, and how many those are.
+def cut_into_segments(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """Cut the rows, taken in this order, into ``count`` runs of similar size that ``SEGMENT`` numbers from 0.
 
     The cuts come from a sample, so the rows are stored before anything depends on them. Give each run a
     task of its own with ``repartitionById``; hashing would put several in one task and none in others.
     """
-    count = range_count(rows)
     ranged = rows.repartitionByRange(count, *order)
-    return stored(ranged.withColumn(SEGMENT, F.spark_partition_id()), "segments"), count
+    return stored(ranged.withColumn(SEGMENT, F.spark_partition_id()), "segments")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -6,20 +6,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.frames.checkpoints import checkpointed
-from touchline.frames.hot_groups import SEGMENT, cut_into_segments, find_hot_groups, is_small, range_count
+from touchline.frames.hot_groups import SEGMENT, cut_into_segments, find_hot_groups, is_small, partition_count
 from touchline.frames.joins import join_null_safe
 
 Order = Sequence[Column | str]
 
+# Spark numbers its files with five digits, so only this many are sure to sort by name.
+_MAX_FILES = 100_000
+
 
 def nulls_last(*names: str) -> list[Column]:
     """Ascending order by these columns, with nulls at the end."""
     return [F.asc_nulls_last(name) for name in names]
 
 
+def _file_count(rows: DataFrame) -> int:
+    return min(partition_count(rows), _MAX_FILES)
+
+
 def sorted_for_writing(rows: DataFrame, order: Order) -> DataFrame:
     """The rows, arranged so that the files written from them hold them in order when taken by name."""
-    return rows.repartitionByRange(range_count(rows), *order).sortWithinPartitions(*order)
+    return rows.repartitionByRange(_file_count(rows), *order).sortWithinPartitions(*order)
 
 
 def sorted_after(build: Callable[[DataFrame], DataFrame], rows: DataFrame, order: Order) -> DataFrame:
@@ -28,8 +35,9 @@ def sorted_after(build: Callable[[DataFrame], DataFrame], rows: DataFrame, order
     A sort computes its input twice, the first time to choose its ranges. Here they are chosen
     beforehand, on the narrow rows.
     """
-    segments, count = cut_into_segments(rows, order)
-    return build(segments).repartitionById(count, SEGMENT).drop(SEGMENT).sortWithinPartitions(*order)
+    files = _file_count(rows)
+    built = build(cut_into_segments(rows, order, files))
+    return built.repartitionById(files, SEGMENT).drop(SEGMENT).sortWithinPartitions(*order)
 
 
 def _window_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str]) -> DataFrame:
@@ -44,7 +52,8 @@ def _window_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures:
 
 
 def _segment_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str]) -> DataFrame:
-    segments, count = cut_into_segments(rows, [*keys, *order])
+    count = partition_count(rows)
+    segments = cut_into_segments(rows, [*keys, *order], count)
     segment_keys = [*keys, SEGMENT]
     subtotals = segments.groupBy(*segment_keys).agg(*[F.sum(name).alias(name) for name in measures])
     carried = _window_totals(subtotals, keys, [SEGMENT], measures).selectExpr(

@@ -126,7 +126,7 @@ def with_side_features(
         form = pack(leagues.with_features(features, carried, depth=depth), "_form")
         if hindsight:
             form = pack(against_whole_season(form, leagues), "_hindsight")
-        parts.append(_side_by_side(form, packs))
+        parts.append(_side_by_side(leagues.reunite(form), packs))
     return union_all(parts)
 
 

@@ -7,6 +7,7 @@ competition, team or date neither has meetings nor is one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.frames.checkpoints import stored
 from touchline.frames.columns import with_formulas
 from touchline.frames.hot_groups import find_hot_groups, group_hash, in_groups
 from touchline.frames.joins import join_null_safe
@@ -77,7 +78,7 @@ def _look_back(rows: DataFrame, keys: tuple[str, ...], days: int) -> DataFrame:
 def _look_back_by_day(rows: DataFrame, days: int) -> DataFrame:
     """The same for hot pairs. Their window runs over one row per day, so the calendar bounds it."""
     daily = rows.groupBy(*_PAIR_DAY).agg(*[F.sum(name).alias(name) for name in _TALLIES])
-    return join_null_safe(rows.drop(*_TALLIES), _look_back(daily, PAIR, days), _PAIR_DAY)
+    return join_null_safe(rows.drop(*_TALLIES), stored(_look_back(daily, PAIR, days), "pair-days"), _PAIR_DAY)
 
 
 def with_head_to_head(matches: DataFrame, days: int = LOOK_BACK_DAYS, hot: HotSpots | None = None) -> DataFrame:

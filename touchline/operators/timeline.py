@@ -10,14 +10,14 @@ depends on size:
   copies of the last few matches, and an opening row that holds the season's totals so far.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.frames.columns import with_formulas
-from touchline.frames.hot_groups import SEGMENT, cut_into_segments, group_hash, in_groups
+from touchline.frames.hot_groups import SEGMENT, cut_into_segments, group_hash, in_groups, partition_count
 from touchline.frames.joins import union_all
 from touchline.frames.ordering import top_per_group
 from touchline.operators.hot_spots import HotSpots
@@ -159,16 +159,21 @@ class Leagues:
     """The matches of the ordinary competition seasons, each already in one task, or those of the hot ones."""
 
     matches: DataFrame
-    hot: HotSpots | None = None
+    partitions: int
+    is_hot: bool = False
+    hot_timelines: Sequence[int] = ()
 
     def _window_input(self, rows: DataFrame, depth: int) -> DataFrame:
-        own = with_formulas(rows, {**_TALLY_COLUMNS, **_PLACEMENT})
-        if not (self.hot and self.hot.timelines):
-            return own
-        too_long = in_groups(TIMELINE, self.hot.timelines) & F.expr(ON_TIMELINE)
-        segments, count = cut_into_segments(own.where(too_long), [*TIMELINE, *oldest_first()])
-        parts = [own.where(~too_long), segments, _borrowed_rows(segments, depth), _opening_rows(segments)]
-        return union_all(parts).repartitionById(count, SEGMENT)
+        rows = with_formulas(rows, {**_TALLY_COLUMNS, **_PLACEMENT})
+        if self.hot_timelines:
+            too_long = in_groups(TIMELINE, self.hot_timelines) & F.expr(ON_TIMELINE)
+            cut = cut_into_segments(rows.where(too_long), [*TIMELINE, *oldest_first()], self.partitions)
+            rows = union_all([rows.where(~too_long), cut, _borrowed_rows(cut, depth), _opening_rows(cut)])
+        return rows.repartitionById(self.partitions, SEGMENT) if self.is_hot else rows
+
+    def reunite(self, rows: DataFrame) -> DataFrame:
+        """Have both appearances of every match in one task."""
+        return rows.repartition(self.partitions, "match_id") if self.is_hot else rows
 
     def with_features(self, features: Mapping[str, str], *extra: str, depth: int = FORM_MATCHES) -> DataFrame:
         """:func:`appearances` with window features. All are null where competition, season or team is.
@@ -185,10 +190,15 @@ def split_leagues(matches: DataFrame, hot: HotSpots | None = None) -> list[Leagu
     """The ordinary competition seasons and, if there are any, the hot ones."""
     hot = hot or HotSpots.of(matches)
     hashed = with_formulas(matches, {LEAGUE_HASH: group_hash(LEAGUE_SEASON)})
+    # The number is stated because Spark would merge partitions by their size now, and features multiply that.
+    partitions = partition_count(matches)
     is_hot = hot.in_hot_league()
     if is_hot is None:
-        return [Leagues(hashed.repartition(LEAGUE_HASH))]
-    return [Leagues(hashed.where(~is_hot).repartition(LEAGUE_HASH)), Leagues(hashed.where(is_hot), hot)]
+        return [Leagues(hashed.repartition(partitions, LEAGUE_HASH), partitions)]
+    return [
+        Leagues(hashed.where(~is_hot).repartition(partitions, LEAGUE_HASH), partitions),
+        Leagues(hashed.where(is_hot), partitions, is_hot=True, hot_timelines=hot.timelines),
+    ]
 
 
 def team_features(matches: DataFrame, features: Mapping[str, str], depth: int = FORM_MATCHES) -> DataFrame:

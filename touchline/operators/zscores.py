@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.frames.checkpoints import stored
 from touchline.frames.columns import with_formulas
 from touchline.frames.joins import join_null_safe, union_all
 from touchline.operators import team_form
@@ -38,7 +39,7 @@ def _with_window_statistics(form: DataFrame, window: str) -> DataFrame:
 
 def against_whole_season(form: DataFrame, leagues: Leagues) -> DataFrame:
     """Add z-scores, 0 where nothing varies. They depend on later matches, so models must not use them."""
-    if leagues.hot:
+    if leagues.is_hot:
         aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _STATISTICS.items()]
         # One row per hot competition season, of which there are at most a few per shuffle partition.
         rows = join_null_safe(form, F.broadcast(form.groupBy(*LEAGUE_SEASON).agg(*aggregates)), LEAGUE_SEASON, "left")
@@ -66,8 +67,8 @@ def _statistics_by_day(form: DataFrame) -> DataFrame:
 
 def against_season_to_date(form: DataFrame, leagues: Leagues) -> DataFrame:
     """Add z-scores against the season up to the match's own day, which later matches cannot change."""
-    if leagues.hot:
-        rows = join_null_safe(form, _statistics_by_day(form), _LEAGUE_DAY, "left")
+    if leagues.is_hot:
+        rows = join_null_safe(form, stored(_statistics_by_day(form), "league-days"), _LEAGUE_DAY, "left")
     else:
         rows = _with_window_statistics(form, f"{_BY_LEAGUE} ORDER BY match_date NULLS LAST RANGE UNBOUNDED PRECEDING")
     scores = [f"IF({name} IS NULL OR match_date IS NULL, NULL, {_zscore(name)}) AS {name}_z" for name in STANDARDIZED]

@@ -69,9 +69,10 @@ class KeyedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose keys are in ``only``."""
+        keys = None if only is None else only.select(self._keys).distinct()
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else join_null_safe(rows, only.select(self._keys), self._keys, "left_semi")
+            return rows if keys is None else join_null_safe(rows, keys, self._keys, "left_semi")
 
         copy, later = self._newest_copy_and_changes()
         base = wanted(self._read_copy(copy))

@@ -89,4 +89,5 @@ def with_file_position(csv_table: DataFrame, name: str) -> DataFrame:
     offsets = with_running_totals(files, [], ["_file"], ["size"]).selectExpr(
         "_file", "size_so_far - size - first_serial + 1 AS _offset"
     )
-    return marked.join(offsets, "_file").selectExpr(f"_serial + _offset AS {name}", *map(quoted, csv_table.columns))
+    placed = marked.join(stored(offsets, "file-offsets"), "_file", "left")
+    return placed.selectExpr(f"_serial + _offset AS {name}", *map(quoted, csv_table.columns))
