@@ -16,7 +16,7 @@ from touchline.operators.head_to_head import HEAD_TO_HEAD_FEATURES, meeting_pair
 from touchline.operators.hot_spots import HotSpots
 from touchline.operators.leakage import leakage_audit
 from touchline.operators.timeline import team_features
-from touchline.operators.zscores import ZSCORES, against_season_to_date, against_whole_season, form_zscores
+from touchline.operators.zscores import ZSCORES, season_to_date_zscores, whole_season_zscores
 from touchline.queries.features_sql import FULL_FEATURES
 from touchline.schema import MATCH_COLUMNS, MATCH_TYPES, ODDS, SIDES
 
@@ -115,15 +115,15 @@ def test_odds_give_probabilities_only_if_all_are_positive(spark):
 
 def test_zscores_are_zero_where_nothing_varies(spark, either_way):
     all_alike = matches(spark, *[match(0, f"H{n // 2}", f"A{n // 2}", 1, 1) for n in range(10)])
-    rows = form_zscores(all_alike, against_whole_season)
+    rows = whole_season_zscores(all_alike)
     assert set(tuples(rows, *ZSCORES)) == {(0.0,) * 4}
 
 
 def test_later_matches_do_not_move_zscores_to_date(awkward):
     is_early = F.col("match_date") < TEST_FROM
     columns = ("match_id", "is_home", *ZSCORES)
-    early_only = form_zscores(awkward.where(is_early), against_season_to_date).select(*columns)
-    assert_same_rows(form_zscores(awkward, against_season_to_date).where(is_early).select(*columns), early_only)
+    early_only = season_to_date_zscores(awkward.where(is_early)).select(*columns)
+    assert_same_rows(season_to_date_zscores(awkward).where(is_early).select(*columns), early_only)
 
 
 def test_the_awkward_matches_have_every_kind_of_hot_spot_when_groups_are_split(awkward, hot):

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from touchline.frames.checkpoints import stored
 from touchline.frames.columns import ensure_columns
+from touchline.frames.hot_groups import partition_count
 from touchline.operators import team_form
 from touchline.operators.features import full_features, lite_features
 from touchline.operators.timeline import team_features
-from touchline.operators.zscores import against_whole_season, form_zscores
+from touchline.operators.zscores import whole_season_zscores
 from touchline.queries import analysis, cleaning, features, forecasting
 from touchline.queries.inputs import load_matches
 from touchline.schema import MATCH_TYPES
-from touchline.session import shuffle_partitions
 
 
 def plan(rows: DataFrame, mode: str = "simple") -> str:
@@ -65,11 +65,7 @@ def test_weekly_picks_are_filtered_at_the_scan_and_cut_before_the_shuffle(spark,
 
 @pytest.mark.parametrize(
     "build",
-    [
-        lambda rows: team_features(rows, team_form.points_per_game()),
-        lambda rows: form_zscores(rows, against_whole_season),
-        lite_features,
-    ],
+    [lambda rows: team_features(rows, team_form.points_per_game()), whole_season_zscores, lite_features],
     ids=["timelines", "zscores", "lite table"],
 )
 def test_one_pair_of_teams_that_plays_every_match_is_spread_over_tasks(spark, hot, build):
@@ -77,10 +73,6 @@ def test_one_pair_of_teams_that_plays_every_match_is_spread_over_tasks(spark, ho
         *("id AS match_id", "'north' AS competition", "'20-21' AS season", "'Ash' AS home_team", "'Elm' AS away_team"),
         *("date_add(DATE '2020-09-12', int(id % 50)) AS match_date", "int(id % 3) AS fthg", "'D' AS ftr"),
     )
-    rows = build(stored(ensure_columns(copies, MATCH_TYPES), "copies"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        tasks = rows.withColumn("task", F.spark_partition_id()).toPandas().task
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert tasks.value_counts(normalize=True).max() < 1.3 / shuffle_partitions(spark)
+    table = stored(ensure_columns(copies, MATCH_TYPES), "copies")
+    tasks = build(table).withColumn("task", F.spark_partition_id()).toPandas().task
+    assert tasks.value_counts(normalize=True).max() < 1.3 / partition_count(table)

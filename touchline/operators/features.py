@@ -123,7 +123,7 @@ def with_side_features(
 
     parts = []
     for leagues in split_leagues(matches, hot):
-        form = pack(leagues.with_features(features, carried, depth=depth), "_form")
+        form = pack(leagues.with_features(features, carried, depth=depth, by_league=hindsight), "_form")
         if hindsight:
             form = pack(against_whole_season(form, leagues), "_hindsight")
         parts.append(_side_by_side(leagues.reunite(form), packs))

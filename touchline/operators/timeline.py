@@ -10,7 +10,7 @@ depends on size:
   copies of the last few matches, and an opening row that holds the season's totals so far.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,9 +26,10 @@ from touchline.schema import LEAGUE_SEASON
 TIMELINE = (*LEAGUE_SEASON, "team")
 FORM_MATCHES = 5
 
-# The hashes of a row's competition season and of its timeline.
+# The hashes of a row's competition season and of its timeline, and the one of them that a task sorts by first.
 LEAGUE_HASH = "_league"
 _TIMELINE_HASH = "_timeline"
+_LEADING_HASH = "_leading"
 
 ON_TIMELINE = " AND ".join(f"{key} IS NOT NULL" for key in TIMELINE)
 
@@ -74,7 +75,8 @@ _PLACEMENT = {
     _ROLE: str(_OWN),
 }
 
-_PARTITION = f"PARTITION BY {_TIMELINE_HASH}, {LEAGUE_HASH}, {', '.join(TIMELINE)}, {SEGMENT}"
+WHOLE_LEAGUE = f"PARTITION BY {_LEADING_HASH}, {LEAGUE_HASH}, {', '.join(LEAGUE_SEASON)}"
+_PARTITION = f"{WHOLE_LEAGUE}, {_TIMELINE_HASH}, team, {SEGMENT}"
 _ORDER = f"ORDER BY {_ROLE}, match_date NULLS LAST, match_id, is_home DESC"
 
 
@@ -175,15 +177,19 @@ class Leagues:
         """Have both appearances of every match in one task."""
         return rows.repartition(self.partitions, "match_id") if self.is_hot else rows
 
-    def with_features(self, features: Mapping[str, str], *extra: str, depth: int = FORM_MATCHES) -> DataFrame:
+    def with_features(
+        self, features: Mapping[str, str], *extra: str, depth: int = FORM_MATCHES, by_league: bool = False
+    ) -> DataFrame:
         """:func:`appearances` with window features. All are null where competition, season or team is.
 
         ``depth`` is the largest number of matches that any of the features looks back over, season
-        totals apart.
+        totals apart. ``by_league`` sorts a little slower, but lets a :data:`WHOLE_LEAGUE` window follow
+        without a sort of its own.
         """
         rows = appearances(self.matches, LEAGUE_HASH, *extra)
-        computed = with_formulas(self._window_input(rows, depth), features)
-        return computed.where(f"{_ROLE} = {_OWN}").selectExpr(*rows.columns, *features)
+        leading = {_LEADING_HASH: LEAGUE_HASH if by_league else _TIMELINE_HASH}
+        computed = with_formulas(with_formulas(self._window_input(rows, depth), leading), features)
+        return computed.where(f"{_ROLE} = {_OWN}").selectExpr(*rows.columns, *(leading if by_league else ()), *features)
 
 
 def split_leagues(matches: DataFrame, hot: HotSpots | None = None) -> list[Leagues]:
@@ -201,7 +207,11 @@ def split_leagues(matches: DataFrame, hot: HotSpots | None = None) -> list[Leagu
     ]
 
 
+def rejoined(parts: Iterable[DataFrame]) -> DataFrame:
+    """The appearances of all :func:`split_leagues` as one table, without the hashes."""
+    return union_all(parts).drop(LEAGUE_HASH, _LEADING_HASH)
+
+
 def team_features(matches: DataFrame, features: Mapping[str, str], depth: int = FORM_MATCHES) -> DataFrame:
     """Both appearances of every match with these features."""
-    parts = [leagues.with_features(features, depth=depth) for leagues in split_leagues(matches)]
-    return union_all(parts).drop(LEAGUE_HASH)
+    return rejoined(leagues.with_features(features, depth=depth) for leagues in split_leagues(matches))

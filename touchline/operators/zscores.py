@@ -4,23 +4,24 @@ An ordinary competition season already lies in one task, where a window gives it
 a shuffle. Those of a hot one are aggregated and joined back.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames.checkpoints import stored
 from touchline.frames.columns import with_formulas
-from touchline.frames.joins import join_null_safe, union_all
+from touchline.frames.joins import join_null_safe
 from touchline.operators import team_form
-from touchline.operators.timeline import LEAGUE_HASH, Leagues, split_leagues
+from touchline.operators.timeline import LEAGUE_HASH, WHOLE_LEAGUE, Leagues, rejoined, split_leagues
 from touchline.schema import LEAGUE_SEASON
 
 STANDARDIZED = ("pts_last5", "gf_last5", "ga_last5", "goals_total_median_5")
 ZSCORES = tuple(f"{name}_z" for name in STANDARDIZED)
 
+_FORM = team_form.named(*STANDARDIZED)
 _LEAGUE_DAY = (*LEAGUE_SEASON, "match_date")
-_BY_LEAGUE = f"PARTITION BY {LEAGUE_HASH}, {', '.join(LEAGUE_SEASON)}"
+_LEAGUE_TO_DATE = (
+    f"PARTITION BY {LEAGUE_HASH}, {', '.join(LEAGUE_SEASON)} ORDER BY match_date NULLS LAST RANGE UNBOUNDED PRECEDING"
+)
 
 _STATISTICS = {
     f"_{name}_{statistic}": f"{aggregate}({name})"
@@ -44,7 +45,7 @@ def against_whole_season(form: DataFrame, leagues: Leagues) -> DataFrame:
         # One row per hot competition season, of which there are at most a few per shuffle partition.
         rows = join_null_safe(form, F.broadcast(form.groupBy(*LEAGUE_SEASON).agg(*aggregates)), LEAGUE_SEASON, "left")
     else:
-        rows = _with_window_statistics(form, _BY_LEAGUE)
+        rows = _with_window_statistics(form, WHOLE_LEAGUE)
     return rows.selectExpr(*form.columns, *[f"{_zscore(name)} AS {name}_z" for name in STANDARDIZED])
 
 
@@ -65,18 +66,21 @@ def _statistics_by_day(form: DataFrame) -> DataFrame:
     return running.selectExpr(*_LEAGUE_DAY, *statistics)
 
 
-def against_season_to_date(form: DataFrame, leagues: Leagues) -> DataFrame:
-    """Add z-scores against the season up to the match's own day, which later matches cannot change."""
+def _against_season_to_date(form: DataFrame, leagues: Leagues) -> DataFrame:
     if leagues.is_hot:
         rows = join_null_safe(form, stored(_statistics_by_day(form), "league-days"), _LEAGUE_DAY, "left")
     else:
-        rows = _with_window_statistics(form, f"{_BY_LEAGUE} ORDER BY match_date NULLS LAST RANGE UNBOUNDED PRECEDING")
+        rows = _with_window_statistics(form, _LEAGUE_TO_DATE)
     scores = [f"IF({name} IS NULL OR match_date IS NULL, NULL, {_zscore(name)}) AS {name}_z" for name in STANDARDIZED]
     return rows.selectExpr(*form.columns, *scores)
 
 
-def form_zscores(matches: DataFrame, standardize: Callable[[DataFrame, Leagues], DataFrame]) -> DataFrame:
-    """Each appearance with four measures of form and their z-scores, by one of the two functions above."""
-    formulas = team_form.named(*STANDARDIZED)
-    parts = [standardize(leagues.with_features(formulas), leagues) for leagues in split_leagues(matches)]
-    return union_all(parts).drop(LEAGUE_HASH)
+def whole_season_zscores(matches: DataFrame) -> DataFrame:
+    """Each appearance with four measures of form and their z-scores :func:`against_whole_season`."""
+    parts = split_leagues(matches)
+    return rejoined(against_whole_season(part.with_features(_FORM, by_league=True), part) for part in parts)
+
+
+def season_to_date_zscores(matches: DataFrame) -> DataFrame:
+    """The same against the season up to the match's own day, which later matches cannot change."""
+    return rejoined(_against_season_to_date(part.with_features(_FORM), part) for part in split_leagues(matches))

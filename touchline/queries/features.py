@@ -91,14 +91,12 @@ def low_scoring_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_form_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent form standardized against the whole competition season."""
-    form = zscores.form_zscores(load_matches(spark, data_dir), zscores.against_whole_season)
-    return form.select(*APPEARANCE, *zscores.ZSCORES)
+    return zscores.whole_season_zscores(load_matches(spark, data_dir)).select(*APPEARANCE, *zscores.ZSCORES)
 
 
 def prematch_form_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent form standardized against the competition season so far."""
-    form = zscores.form_zscores(load_matches(spark, data_dir), zscores.against_season_to_date)
-    return form.select(*APPEARANCE, *zscores.ZSCORES)
+    return zscores.season_to_date_zscores(load_matches(spark, data_dir)).select(*APPEARANCE, *zscores.ZSCORES)
 
 
 def h2h_meeting_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
