@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import TABLE_TYPES, awkward_rows
-from tests.builders import column, match, matches, table, tuples, write_tree
+from tests.builders import column, day, match, matches, table, tuples, write_tree
 from tests.comparing import assert_same_rows
 from touchline.__main__ import main
 from touchline.errors import MissingColumnError, MissingInputError, TouchlineError, VerificationError
@@ -21,8 +21,9 @@ from touchline.plans.engineer import engineer_tables, write_feature_tables
 from touchline.plans.export import export_matches, export_team_season
 from touchline.plans.impute import ALL_ROWS, COMPLETE_ODDS, impute_table
 from touchline.plans.publish import publish_exports, publish_processed, publish_snapshots
+from touchline.schema import ODDS
 from touchline.sources import tables
-from touchline.sources.matches import read_features, read_matches
+from touchline.sources.matches import read_features, read_fixtures, read_matches
 from touchline.sources.snapshots import write_snapshot
 from touchline.sources.storage import WRITING_MARKER
 from touchline.sources.tables import read_table, with_file_position, write_table
@@ -187,3 +188,10 @@ def test_tables_published_under_source_names_read_back_the_same(spark, cleaned,
     assert {"HomeTeam", "FTR", "ODDS_H", "prob_d"} <= set(read_table(spark, f"{tmp_path}/all.csv").columns)
     expected = impute(read_features(spark, full)).drop(ODDS_COMPLETE)
     assert_same_rows(read_features(spark, f"{tmp_path}/all.csv"), expected)
+
+
+def test_fixtures_are_read_as_downloaded_with_bookmakers_odds(spark, tmp_path):
+    (tmp_path / "fixtures.csv").write_text(
+        "Season,Competition,Date,HomeTeam,AwayTeam,B365D,WHD\n20-21,north,12/09/20,Ash,Birch,,3.1"
+    )
+    assert tuples(read_fixtures(spark, f"{tmp_path}/fixtures.csv"), "match_date", *ODDS) == [(day(0), None, 3.1, None)]

@@ -144,7 +144,7 @@ def test_tuning_ranks_six_candidates_and_saves_the_best(spark, medium_data, tmp_
     results = load_matches(spark, medium_data)
     board = tune_draw_model(results, str(tmp_path)).orderBy("model_rank").toPandas()
     assert set(zip(board.model, board.balanced)) == {(kind, balanced) for kind in KINDS for balanced in (False, True)}
-    assert board.draw_precision.is_monotonic_decreasing
+    assert board.draw_precision.is_monotonic_decreasing and list(board.index[board.kept]) == [0]
     assert board.draw_precision[0] > board.draws[0] / board.matches[0]
 
     best = Forecaster.load(spark, str(tmp_path))

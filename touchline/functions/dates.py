@@ -43,3 +43,8 @@ def week_start(date: Column | str) -> Column:
 def football_year(date: Column | str) -> Column:
     """The year of the last 1 July on or before the date."""
     return F.year(date) - (F.month(date) < FIRST_MONTH_OF_FOOTBALL_YEAR).cast("int")
+
+
+def football_year_start(year: int) -> Column:
+    """The first day of a :func:`football_year`."""
+    return F.make_date(F.lit(year), F.lit(FIRST_MONTH_OF_FOOTBALL_YEAR), F.lit(1))

@@ -3,22 +3,23 @@
 import datetime
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames.checkpoints import checkpointed, stored
-from touchline.frames.columns import ensure_columns, small_table
+from touchline.frames.columns import ensure_columns, small_table, with_formulas
+from touchline.frames.joins import union_all
 from touchline.frames.quantiles import medians
 from touchline.frames.sampling import undersample
-from touchline.functions.dates import football_year
+from touchline.functions.dates import football_year, football_year_start
 from touchline.models.classifiers import KINDS, SEED, fit_draw_model, score_draws
 from touchline.models.persistence import Forecaster
 from touchline.models.table import TEST_FROM, fill_features, typical_odds
 from touchline.operators.odds_distribution import odds_frequencies
-from touchline.operators.picks import pick_quality, pick_top_share
+from touchline.operators.picks import meets_goal, pick_quality, pick_top_share
 from touchline.schema import ODDS, RESULTS
 from touchline.session import concurrently
 
@@ -34,7 +35,7 @@ _FORECAST_TYPES = {
     "p_draw": "double",
 }
 _LEADERBOARD_SCHEMA = (
-    "model_rank int, model string, balanced boolean,"
+    "model_rank int, model string, balanced boolean, kept boolean,"
     " matches bigint, draws bigint, picks bigint, hits bigint, draw_precision double, draw_recall double"
 )
 
@@ -64,13 +65,15 @@ def walk_forward(features: DataFrame, first_year: int = TEST_FROM.year, kind: st
         matches = sum(year.matches for year in years if year.fold_year < fold)
         draws = sum(year.draws for year in years if year.fold_year < fold)
         filled = fill_features(rows, odds[fold]).withColumn("train_rows", F.lit(matches).cast("bigint"))
-        scored = filled.where(F.col("fold_year") == fold)
+        # Stated as dates, the conditions reach the scan.
+        is_earlier, is_before_next = (F.col("match_date") < football_year_start(year) for year in (fold, fold + 1))
+        scored = filled.where(is_before_next & ~is_earlier)
         if 0 < draws < matches:
-            scored = score_draws(fit_draw_model(kind, filled.where(F.col("fold_year") < fold)), scored)
+            scored = score_draws(fit_draw_model(kind, filled.where(is_earlier)), scored)
         return scored
 
     parts = concurrently(features.sparkSession, *[partial(forecast, fold) for fold in folds]) or [rows.limit(0)]
-    return reduce(DataFrame.union, [ensure_columns(part, _FORECAST_TYPES).select(*_FORECAST_TYPES) for part in parts])
+    return union_all(ensure_columns(part, _FORECAST_TYPES).select(*_FORECAST_TYPES) for part in parts)
 
 
 @dataclass(frozen=True)
@@ -107,6 +110,8 @@ def compare_candidates(
     attempts = concurrently(spark, *[partial(attempt, Candidate(*choice)) for choice in product(KINDS, (False, True))])
     attempts.sort(key=lambda tried: -tried[2].hits)
     leaderboard = [
-        (rank, candidate.kind, candidate.balanced, *quality) for rank, (candidate, _, quality) in enumerate(attempts, 1)
+        (rank, candidate.kind, candidate.balanced, rank == 1, *quality)
+        for rank, (candidate, _, quality) in enumerate(attempts, 1)
     ]
-    return small_table(spark, leaderboard, _LEADERBOARD_SCHEMA), Forecaster(attempts[0][1], odds)
+    report = small_table(spark, leaderboard, _LEADERBOARD_SCHEMA).coalesce(1)
+    return with_formulas(report, {"meets_goal": meets_goal()}), Forecaster(attempts[0][1], odds)

@@ -115,7 +115,7 @@ def with_side_features(
     ``hindsight`` adds what is not known before kick-off: the match's own goals and the z-scores.
     """
     # Spark moves a struct as one block of bytes, which is several times faster than column by column.
-    carried = f"IF(is_home, struct({', '.join(map(quoted, keep))}), NULL) AS _match"
+    carried = f"IF(is_home, struct({', '.join(map(quoted, dict.fromkeys(keep)))}), NULL) AS _match"
     packs = {"_form": list(features), **({"_hindsight": _HINDSIGHT} if hindsight else {})}
 
     def pack(rows: DataFrame, name: str) -> DataFrame:
@@ -135,12 +135,14 @@ def full_features(
     windows: Sequence[int] = (FORM_MATCHES,),
     masked_venues: bool = True,
     hot: HotSpots | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """The matches, unchanged, followed by 42 features per side and 28 for the match.
 
     ``windows`` are the sizes of the moving averages; the draw tendencies exist only if 5 is among
     them. ``masked_venues`` chooses between the two meanings of venue form in :mod:`team_form`.
-    Features that the input already has are computed anew.
+    Features that the input already has are computed anew. With ``keep``, only those of the matches'
+    columns and the odds are carried along.
     """
     features = {
         **team_form.moving_averages(windows),
@@ -158,7 +160,8 @@ def full_features(
 
     hot = hot or HotSpots.of(matches)
     narrow = with_head_to_head(matches, hot=hot)
-    wide = with_side_features(narrow, narrow.columns, features, hot, max((FORM_MATCHES, *windows)), hindsight=True)
+    carried = narrow.columns if keep is None else (*keep, *ODDS, *HEAD_TO_HEAD_FEATURES)
+    wide = with_side_features(narrow, carried, features, hot, max((FORM_MATCHES, *windows)), hindsight=True)
     return with_comparisons(with_odds_features(wide), comparisons).selectExpr(
         *[quoted(name) for name in wide.columns if name not in HEAD_TO_HEAD_FEATURES],
         *HEAD_TO_HEAD_FEATURES,
@@ -187,7 +190,7 @@ def with_lite_features(
 
     The odds and the team features that these are made from come along, as do those in ``more_form``.
     """
-    needed = list(dict.fromkeys((*keep, *ODDS, "h2h_draw_rate_5y", "h2h_meetings_5y")))
+    needed = (*keep, *ODDS, "h2h_draw_rate_5y", "h2h_meetings_5y")
     sides = with_side_features(with_history, needed, team_form.named(*LITE_FORM, "rest_days", *more_form), hot)
     return with_comparisons(with_odds_features(sides), LITE_FEATURES)
 

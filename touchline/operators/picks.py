@@ -23,7 +23,8 @@ GOAL_PICKS_PER_100 = 10
 PRECISION_AND_RECALL = {"draw_precision": "try_divide(hits, picks)", "draw_recall": "try_divide(hits, draws)"}
 
 
-def _meets_goal(hits: str, picks: str, matches: str) -> str:
+def meets_goal(hits: str = "hits", picks: str = "picks", matches: str = "matches") -> str:
+    """A SQL condition on the columns with these counts: precise enough, with enough picks."""
     return f"({hits} > {GOAL_PRECISION} * {picks} AND 100 * {picks} >= {GOAL_PICKS_PER_100} * {matches})"
 
 
@@ -94,7 +95,7 @@ def threshold_sweep(scored: DataFrame, score: str, percents: Sequence[int] = THR
         {
             **PRECISION_AND_RECALL,
             "picks_per_100": "try_divide(100 * picks, matches)",
-            "meets_goal": _meets_goal("hits", "picks", "matches"),
+            "meets_goal": meets_goal(),
         },
     )
 
@@ -119,7 +120,7 @@ def choose_thresholds(scored: DataFrame, score: str, keys: Sequence[str], test_f
         .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
     )
     running = with_running_totals(per_score, keys, [F.desc("threshold")], list(counts))
-    qualifies = f"train_picks > 0 AND {_meets_goal('train_hits_so_far', 'train_picks_so_far', 'train_picks_total')}"
+    qualifies = f"train_picks > 0 AND {meets_goal('train_hits_so_far', 'train_picks_so_far', 'train_picks_total')}"
     outcome = f"struct(threshold, {', '.join(f'{name}_so_far AS {name}' for name in counts)})"
     chosen = running.groupBy(*keys).agg(
         F.sum("train_picks").alias("train_matches"),

@@ -152,4 +152,4 @@ def feature_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_coherence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many matches of the full table break each law that ties its features together."""
-    return feature_coherence(features.full_features(load_matches(spark, data_dir)))
+    return feature_coherence(features.full_features(load_matches(spark, data_dir), keep=["match_id"]))

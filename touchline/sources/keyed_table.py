@@ -28,8 +28,8 @@ _VERSION, _REMOVED = "_version", "_removed"
 class KeyedTable:
     """The table at ``location``. ``keys`` need not be unique: all rows of a key are replaced together.
 
-    With ``partitioned_schema``, full copies get a folder per value of that schema's last column, so
-    that a filter on it skips the others.
+    Full copies get a folder per value of the ``partitions`` columns, so that a filter on these skips the
+    others. Such columns need a declared ``schema`` in which they come last.
     """
 
     def __init__(
@@ -37,15 +37,16 @@ class KeyedTable:
         spark: SparkSession,
         location: str,
         keys: Sequence[str],
-        partitioned_schema: str | None = None,
+        schema: str | None = None,
+        partitions: Sequence[str] = (),
         changes_per_copy: int = CHANGES_PER_COPY,
     ):
         self._spark = spark
         self._location = location
         self._keys = list(keys)
         self._changes_per_copy = changes_per_copy
-        self._schema = StructType.fromDDL(partitioned_schema) if partitioned_schema else None
-        self._partitions = self._schema.names[-1:] if partitioned_schema else []
+        self._schema = StructType.fromDDL(schema) if schema else None
+        self._partitions = list(partitions)
 
     def version(self) -> int | None:
         """The number of the latest complete write, or None if the table does not exist."""

@@ -15,11 +15,15 @@ Refresh = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
 class MatchStore:
-    """Each match's current version. Annulled ones stay on record, so no older message can revive them."""
+    """Each match's current version. Annulled ones stay on record, so no older message can revive them.
 
-    def __init__(self, spark: SparkSession, location: str):
+    ``by_season`` costs a shuffle when the store is created, and lets :meth:`matches_around` skip files.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, by_season: bool = False):
         self._spark = spark
-        self._table = KeyedTable(spark, location, ["match_id"], partitioned_schema=ddl(updates.STORED_TYPES))
+        partitions = [updates.SEASON_FOLDER] if by_season else []
+        self._table = KeyedTable(spark, location, ["match_id"], ddl(updates.STORED_TYPES), partitions)
 
     def version(self) -> int | None:
         """How many merges the store has taken, or None if it does not exist."""

@@ -55,7 +55,7 @@ def latest_form(rows: DataFrame) -> DataFrame:
 
 def keep_team_form(feed: DataFrame, history: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Start keeping each team's totals and last-five form, beginning from the matches in ``history``."""
-    store = MatchStore(feed.sparkSession, f"{folder}/matches").start_from(history)
+    store = MatchStore(feed.sparkSession, f"{folder}/matches", by_season=True).start_from(history)
     form = KeyedTable(feed.sparkSession, f"{folder}/form", TIMELINE)
 
     def build() -> DataFrame:
