@@ -157,8 +157,8 @@ def test_the_audit_finds_a_feature_that_looks_ahead(season):
 
 def test_only_zscores_look_ahead_and_only_own_goals_see_the_match(spark):
     teams = [f"Team {number}" for number in range(6)]
-    rounds = [(week, teams[week:] + teams[:week]) for week in range(6)]
-    rows = [match(7 * week, order[n], order[n + 1], (week + n) % 3, n % 4) for week, order in rounds for n in (0, 2, 4)]
+    weeks = [(week, teams[week:] + teams[:week]) for week in range(6)]
+    rows = [match(7 * week, order[n], order[n + 1], (week + n) % 3, n % 4) for week, order in weeks for n in (0, 2, 4)]
     audit = leakage_audit(matches(spark, *rows), day(21)).collect()
     zscores = {f"{side}_{name}" for side in SIDES for name in ZSCORES}
     assert {row.feature for row in audit if row.looks_ahead} == zscores

@@ -222,8 +222,7 @@ def test_oversampling_copes_with_copies_and_ignores_storage_order(spark):
         assert oversample_draws(unchanged, 1, ["x", "flat"]).count() == unchanged.count()
 
 
-@pytest.mark.parametrize("points_per_task", [10_000, 20])
-def test_coefficients_maximize_the_likelihood_or_are_null(spark, points_per_task):
+def test_coefficients_maximize_the_likelihood_or_are_null(spark, either_way):
     draw = np.random.default_rng(8)
     prices = draw.uniform([1.5, 2.8, 1.5], [5, 4.5, 5], size=(400, 3))
     chances = 1 / prices / (1 / prices).sum(axis=1, keepdims=True)
@@ -241,7 +240,7 @@ def test_coefficients_maximize_the_likelihood_or_are_null(spark, points_per_task
         *league("no draws", few, [False] * 400),
         *league("too small", range(99), drawn),
     ]
-    fits = {row.competition: row for row in draw_coefficients(matches(spark, *rows), 100, points_per_task).collect()}
+    fits = {row.competition: row for row in draw_coefficients(matches(spark, *rows)).collect()}
     sound = fits.pop("sound")
     assert set(fits) == {"separable", "one price", "no draws"}
     assert {row[3:] for row in fits.values()} == {(None,) * 4}

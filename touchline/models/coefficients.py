@@ -1,11 +1,14 @@
 """Per competition, a logistic model of draws on the market's draw probability and the sides' evenness.
 
 Matches are first counted by distinct prices. Newton's method then needs only sums over those
-points, so a small competition is fitted inside one task, and a large one by a distributed sum for
-each step.
+points. An ordinary competition is fitted inside one task; the hot ones are fitted together, with one
+distributed sum for each step.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator, Mapping
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.frames.checkpoints import checkpointed
 from touchline.frames.columns import small_table
-from touchline.frames.joins import join_null_safe
+from touchline.frames.hot_groups import find_hot_groups
 from touchline.functions.odds import is_priced
 from touchline.operators.features import with_odds_features
 from touchline.session import ship_with_tasks
@@ -22,7 +25,6 @@ from touchline.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 MIN_MATCHES = 100
-MAX_POINTS_PER_TASK = 500_000
 
 _POINT = ("prob_d", "odds_ha_prob_spread", "matches", "draws")
 _FIT_SCHEMA = (
@@ -36,6 +38,8 @@ _STEP_TOLERANCE = 1e-7
 # Below this ratio of least to greatest curvature the likelihood is flat in some direction.
 _FLAT = 1e-13
 
+ByCompetition = Mapping[str, np.ndarray]
+
 
 def _sums(points: pd.DataFrame, coefficients: np.ndarray) -> np.ndarray:
     """The points' negative log-likelihood, its gradient and its Hessian, laid end to end."""
@@ -50,14 +54,14 @@ def _sums(points: pd.DataFrame, coefficients: np.ndarray) -> np.ndarray:
     return np.concatenate([[loss], gradient, hessian.ravel()])
 
 
-def _fit(sums_at: Callable[[np.ndarray], np.ndarray], matches: int) -> list[float | None]:
-    """The three coefficients and the mean loss, all None if there is no unique finite optimum.
+def _newton(matches: int) -> Generator[np.ndarray, np.ndarray, list[float | None]]:
+    """Yield coefficients to try, receive their :func:`_sums`, and return the best ones with their mean loss.
 
-    That is so if the points lie on a line, which leaves the likelihood flat, or if a line separates
-    the draws from the rest, in which case the steps never shrink.
+    All four are None if there is no unique finite optimum: if the points lie on a line, which leaves the
+    likelihood flat, or if a line separates the draws from the rest, so that the steps never shrink.
     """
     coefficients = np.zeros(3)
-    sums = sums_at(coefficients)
+    sums = yield coefficients
     for _ in range(_MAX_STEPS):
         loss, gradient, hessian = sums[0], sums[1:4], sums[4:].reshape(3, 3)
         curvatures = np.linalg.eigvalsh(hessian)
@@ -67,7 +71,7 @@ def _fit(sums_at: Callable[[np.ndarray], np.ndarray], matches: int) -> list[floa
         if np.abs(step).max() <= _STEP_TOLERANCE * max(1.0, np.abs(coefficients).max()):
             return [*(coefficients + step), loss / matches]
         for _ in range(_MAX_HALVINGS):
-            sums = sums_at(coefficients + step)
+            sums = yield coefficients + step
             if sums[0] <= loss * (1 + 1e-12):
                 break
             step /= 2
@@ -75,27 +79,39 @@ def _fit(sums_at: Callable[[np.ndarray], np.ndarray], matches: int) -> list[floa
     return [None] * 4
 
 
-def _fit_in_task(points: pd.DataFrame) -> pd.DataFrame:
-    matches = points["matches"].sum()
-    fitted = _fit(lambda coefficients: _sums(points, coefficients), matches)
-    return pd.DataFrame([[points["competition"].iloc[0], matches, points["draws"].sum(), *fitted]])
+def _fit(sizes: list[tuple[str, int, int]], sums_at: Callable[[ByCompetition], ByCompetition]) -> list[tuple]:
+    """Fit competitions, given with their matches and draws, in lockstep: one call of ``sums_at`` serves all."""
+    searches = {competition: _newton(matches) for competition, matches, _ in sizes}
+    trying, fitted = {competition: next(search) for competition, search in searches.items()}, {}
+    while trying:
+        for competition, sums in sums_at(trying).items():
+            try:
+                trying[competition] = searches[competition].send(sums)
+            except StopIteration as finished:
+                fitted[competition] = finished.value
+                del trying[competition]
+    return [(competition, *counts, *fitted[competition]) for competition, *counts in sizes]
 
 
-def _fit_across_tasks(points: DataFrame, matches: int) -> list[float | None]:
-    def sums_at(coefficients: np.ndarray) -> np.ndarray:
-        def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                yield pd.DataFrame(enumerate(_sums(batch, coefficients)), columns=["place", "value"])
+def _fit_in_task(points: pd.DataFrame) -> pd.DataFrame:
+    competition = points["competition"].iloc[0]
+    size = (competition, points["matches"].sum(), points["draws"].sum())
+    return pd.DataFrame(_fit([size], lambda trying: {competition: _sums(points, trying[competition])}))
+
 
-        totals = points.mapInPandas(partial_sums, "place bigint, value double").groupBy("place").sum("value")
-        return np.array([total for _, total in sorted(totals.collect())])
+def _sums_across_tasks(points: DataFrame, trying: ByCompetition) -> ByCompetition:
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for competition, own in batch[batch["competition"].isin(trying.keys())].groupby("competition"):
+                sums = _sums(own, trying[competition])
+                yield pd.DataFrame({"competition": competition, "place": range(len(sums)), "value": sums})
 
-    return _fit(sums_at, matches)
+    parts = points.mapInPandas(partial_sums, "competition string, place bigint, value double")
+    totals = sorted(parts.groupBy("competition", "place").sum("value").collect())
+    return {competition: np.array([row[-1] for row in rows]) for competition, rows in groupby(totals, itemgetter(0))}
 
 
-def draw_coefficients(
-    matches: DataFrame, min_matches: int = MIN_MATCHES, max_points_per_task: int = MAX_POINTS_PER_TASK
-) -> DataFrame:
+def draw_coefficients(matches: DataFrame, min_matches: int = MIN_MATCHES) -> DataFrame:
     """The unpenalized maximum-likelihood fit of every competition with enough priced matches."""
     priced = with_odds_features(matches.where(is_priced()).where("competition IS NOT NULL"))
     points = checkpointed(
@@ -103,18 +119,14 @@ def draw_coefficients(
             F.count("*").alias("matches"), F.expr("count_if(ftr = 'D') AS draws")
         )
     )
-    sizes = points.groupBy("competition").agg(
-        F.sum("matches").alias("matches"),
-        F.sum("draws").alias("draws"),
-        (F.count("*") > max_points_per_task).alias("is_large"),
-    )
-    sizes = checkpointed(sizes.where(F.col("matches") >= min_matches))
-
-    large_fits = []
-    for competition, played, drawn, _ in sizes.where("is_large").toLocalIterator():
-        own_points = checkpointed(points.where(F.col("competition") == competition).select(*_POINT))
-        large_fits.append((competition, played, drawn, *_fit_across_tasks(own_points, played)))
-
-    small = join_null_safe(points, sizes.where("NOT is_large").select("competition"), ["competition"], "left_semi")
-    small_fits = small.groupBy("competition").applyInPandas(_fit_in_task, _FIT_SCHEMA)
-    return small_fits.union(small_table(matches.sparkSession, large_fits, _FIT_SCHEMA))
+    has_enough = F.col("matches") >= min_matches
+    hot = find_hot_groups(points, ["competition"])
+    ordinary = points if hot is None else points.where(~hot)
+    fits = ordinary.groupBy("competition").applyInPandas(_fit_in_task, _FIT_SCHEMA).where(has_enough)
+    if hot is None:
+        return fits
+
+    hot_points = checkpointed(points.where(hot))
+    sizes = hot_points.groupBy("competition").agg(F.sum("matches").alias("matches"), F.sum("draws")).where(has_enough)
+    hot_fits = _fit(sizes.collect(), partial(_sums_across_tasks, hot_points))
+    return fits.union(small_table(matches.sparkSession, hot_fits, _FIT_SCHEMA))
