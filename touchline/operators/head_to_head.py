@@ -11,7 +11,7 @@ from touchline.frames.checkpoints import stored
 from touchline.frames.columns import with_formulas
 from touchline.frames.hot_groups import find_hot_groups, group_hash, in_groups
 from touchline.frames.joins import join_null_safe
-from touchline.operators.hot_spots import TEAMS_IN_ORDER, HotSpots
+from touchline.operators.hot_spots import PAIR_FORMULAS, TEAMS_IN_ORDER, HotSpots
 from touchline.schema import SIDES
 from touchline.session import hot_group_rows
 
@@ -75,10 +75,24 @@ def _look_back(rows: DataFrame, keys: tuple[str, ...], days: int) -> DataFrame:
     )
 
 
-def _look_back_by_day(rows: DataFrame, days: int) -> DataFrame:
-    """The same for hot pairs. Their window runs over one row per day, so the calendar bounds it."""
+def _with_tallies(matches: DataFrame) -> DataFrame:
+    return with_formulas(with_pair(matches), {**_TALLIES, "_day": "unix_date(match_date)"})
+
+
+def _look_back_by_match(matches: DataFrame, days: int) -> DataFrame:
+    """For ordinary pairs. The shuffle carries one hash; all other helper columns are made after it."""
+    # Unpaired matches get a window each, so that they have no meetings and null keys cannot pile up in one task.
+    route = f"IF({PAIRED}, {group_hash(PAIR_FORMULAS)}, match_id)"
+    together = with_formulas(matches, {"_pair": route}).repartition("_pair")
+    return _look_back(_with_tallies(together), ("_pair", *PAIR), days).drop("_pair")
+
+
+def _look_back_by_day(matches: DataFrame, days: int) -> DataFrame:
+    """For hot pairs. Their window runs over one row per day, so the calendar bounds it."""
+    rows = _with_tallies(matches)
     daily = rows.groupBy(*_PAIR_DAY).agg(*[F.sum(name).alias(name) for name in _TALLIES])
-    return join_null_safe(rows.drop(*_TALLIES), stored(_look_back(daily, PAIR, days), "pair-days"), _PAIR_DAY)
+    totals = stored(_look_back(daily, PAIR, days), "pair-days")
+    return join_null_safe(rows.drop(*_TALLIES), totals, _PAIR_DAY, "left")
 
 
 def with_head_to_head(matches: DataFrame, days: int = LOOK_BACK_DAYS, hot: HotSpots | None = None) -> DataFrame:
@@ -86,18 +100,14 @@ def with_head_to_head(matches: DataFrame, days: int = LOOK_BACK_DAYS, hot: HotSp
 
     Without meetings all nine features are null. No pairs of matches are ever formed.
     """
-    # Unpaired matches get a window partition each, so that null keys cannot pile up in one task.
-    helpers = {"_pair": group_hash(PAIR), "_unpaired": f"IF({PAIRED}, NULL, match_id)", "_day": "unix_date(match_date)"}
-    partition = ("_pair", *PAIR, "_unpaired")
-    rows = with_formulas(with_pair(matches), {**_TALLIES, **helpers})
     if hot_pairs := (hot or HotSpots.of(matches)).pairs:
-        is_hot = in_groups(PAIR, hot_pairs) & F.expr(PAIRED)
-        summed = _look_back(rows.where(~is_hot), partition, days)
-        summed = summed.unionByName(_look_back_by_day(rows.where(is_hot), days))
+        is_hot = in_groups(PAIR_FORMULAS, hot_pairs) & F.expr(PAIRED)
+        summed = _look_back_by_match(matches.where(~is_hot), days)
+        summed = summed.unionByName(_look_back_by_day(matches.where(is_hot), days))
     else:
-        summed = _look_back(rows, partition, days)
-    figures = {name: f"IF(_unpaired IS NULL AND _meetings > 0, {formula}, NULL)" for name, formula in _FIGURES.items()}
-    return with_formulas(summed, figures).drop(*TEAMS_IN_ORDER, *_TALLIES, *helpers)
+        summed = _look_back_by_match(matches, days)
+    figures = {name: f"IF(_meetings > 0, {formula}, NULL)" for name, formula in _FIGURES.items()}
+    return with_formulas(summed, figures).drop(*TEAMS_IN_ORDER, *_TALLIES, "_day")
 
 
 def _list_by_window(rows: DataFrame, days: int) -> DataFrame:

@@ -10,6 +10,7 @@ from touchline.schema import LEAGUE_SEASON, SIDES
 
 # The two names in code point order, whoever is the host.
 TEAMS_IN_ORDER = {"team_low": "least(home_team, away_team)", "team_high": "greatest(home_team, away_team)"}
+PAIR_FORMULAS = ("competition", *TEAMS_IN_ORDER.values())
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class HotSpots:
             ("competitions", ["competition"]),
             ("leagues", LEAGUE_SEASON),
             *[("timelines", (*LEAGUE_SEASON, f"{side}_team")) for side in SIDES],
-            ("pairs", ("competition", *TEAMS_IN_ORDER.values())),
+            ("pairs", PAIR_FORMULAS),
         ]
         return cls(**hot_hashes(matches, groupings))
 
