@@ -8,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_rows, write_data_folder
 from tests.builders import match, matches, message, messages, table, tuples, write_tree
 from tests.comparing import assert_same_rows, duck
+from touchline.__main__ import main
 from touchline.frames.columns import small_table
 from touchline.operators.features import lite_features
+from touchline.operators.timeline import TIMELINE
 from touchline.operators.unified import with_standard_names
 from touchline.plans.refresh import refresh_lite_table
 from touchline.queries import updates_sql
@@ -18,6 +20,7 @@ from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.match_store import MatchStore
 from touchline.sources.season_files import watch_season_files
 from touchline.sources.storage import WRITING_MARKER
+from touchline.sources.tables import write_table
 from touchline.streaming.current_results import keep_current_results
 from touchline.streaming.feeds import read_result_feed
 from touchline.streaming.season_files import keep_unified_table, unread_files
@@ -28,7 +31,7 @@ DELIVERIES = [ROWS["result_updates"][start::3] for start in range(3)]
 
 
 @pytest.fixture(scope="module")
-def stated(tmp_path_factory):
+def stated(spark, tmp_path_factory):
     connection = duck(write_data_folder(tmp_path_factory.mktemp("feed"), ROWS))
     return lambda statement: connection.sql(statement).to_arrow_table()
 
@@ -135,3 +138,17 @@ def test_files_are_added_once_with_columns_first_seen_later(spark, tmp_path):
         ("B", "1.5", "x"),
     ]
     assert tuples(unread_files(spark, str(raw), folder)) == [("a/1/A_2122.csv",), ("a/1/A_2223.csv",)]
+
+
+def test_the_command_line_catches_up_with_a_feed_and_a_folder(spark, tmp_path, caplog):
+    inbox, stored_matches = f"{tmp_path}/inbox", f"{tmp_path}/matches"
+    write_table(matches(spark, match(0)), stored_matches)
+    write_table(messages(spark, message(1, 1, 0, match(7, fthg=0))), inbox)
+    assert main(["follow-form", inbox, stored_matches, f"{tmp_path}/a"]) == 0
+    form = KeyedTable(spark, f"{tmp_path}/a/form", TIMELINE).read()
+    assert tuples(form, "team", "points") == [("Ash", 4), ("Birch", 1)]
+    assert main(["follow-rates", inbox, f"{tmp_path}/b"]) == 0
+
+    raw = write_tree(tmp_path / "raw", {"a/1/A_2021.csv": b"Div\nA", "a/1/A_2122.csv": b""})
+    assert main(["follow-files", raw, f"{tmp_path}/c", "--batch-files", "1"]) == 0
+    assert "a/1/A_2122.csv" in caplog.text

@@ -1,11 +1,11 @@
-"""The batch jobs from the command line: ``python -m touchline --help``, or this file under ``spark-submit``."""
+"""The jobs from the command line: ``python -m touchline --help``, or this file under ``spark-submit``."""
 
 import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import TouchlineError
 from touchline.models.classifiers import KINDS
@@ -19,9 +19,17 @@ from touchline.plans.export import export_matches, export_team_season
 from touchline.plans.impute import impute_table
 from touchline.plans.publish import publish_lite_variants, publish_processed, publish_snapshots
 from touchline.plans.refresh import apply_updates
+from touchline.plans.reporting import log_rows
 from touchline.plans.unify import unify_files
 from touchline.session import build_session
 from touchline.sources.matches import read_features, read_fixtures, read_matches
+from touchline.sources.season_files import watch_season_files
+from touchline.streaming.current_results import keep_current_results
+from touchline.streaming.feeds import RunningJob, read_result_feed
+from touchline.streaming.season_files import keep_unified_table, unread_files
+from touchline.streaming.summaries import keep_scoreboard, keep_team_form, keep_weekly_draw_rates
+
+log = logging.getLogger("touchline")
 
 
 def _analyse(spark: SparkSession, source: str, folder: str, suffix: str) -> None:
@@ -56,6 +64,21 @@ def _forecast(spark: SparkSession, source: str, fixtures: str, model: str, folde
     modelling.forecast_draws(read_fixtures(spark, fixtures), read_matches(spark, source), model, folder)
 
 
+def _follow_files(spark: SparkSession, source: str, folder: str, every: str | None, batch_files: int) -> None:
+    keep_unified_table(watch_season_files(spark, source, batch_files), folder, every).finish()
+    log_rows(log, "Empty or unreadable files", unread_files(spark, source, folder), logging.WARNING)
+
+
+def _following(keep: Callable[..., RunningJob], read: Callable[[SparkSession, str], DataFrame] | None = None):
+    """The command for a job that follows the result feed and may start from a stored table."""
+
+    def job(spark: SparkSession, inbox: str, folder: str, every: str | None, batch_files: int, source: str = ""):
+        stored_table = [read(spark, source)] if read else []
+        keep(read_result_feed(spark, inbox, batch_files), *stored_table, folder, every).finish()
+
+    return job
+
+
 # Each command's job, its positional arguments, its options and what it does.
 _COMMANDS: dict[str, tuple[Callable, str, str, str]] = {
     "run": (run_stages, "raw output", "--start", "run every stage from season files to the processed tables"),
@@ -77,11 +100,26 @@ _COMMANDS: dict[str, tuple[Callable, str, str, str]] = {
     "update": (apply_updates, "source messages folder", "", "merge result messages and refresh the lite table"),
 }
 
+# The same for the streaming jobs, which all take the same options.
+_STREAMS = {
+    "files": (_follow_files, "source folder", "add season files to the unified table"),
+    "results": (_following(keep_current_results), "inbox folder", "keep each match's current result"),
+    "form": (_following(keep_team_form, read_matches), "inbox source folder", "keep each team's form"),
+    "rates": (_following(keep_weekly_draw_rates), "inbox folder", "keep weekly draw rates"),
+    "picks": (_following(keep_scoreboard, read_fixtures), "inbox source folder", "settle the picks among fixtures"),
+}
+_COMMANDS |= {
+    f"follow-{name}": (job, arguments, "--every --batch-files", f"{purpose} as input arrives")
+    for name, (job, arguments, purpose) in _STREAMS.items()
+}
+
 _OPTIONS = {
     "--start": {"choices": STAGES, "help": "the stage to start from; by default the first unfinished one"},
     "--windows": {"type": int, "nargs": "+", "default": [FORM_MATCHES], "help": "sizes of the moving averages"},
     "--csv": {"dest": "suffix", "action": "store_const", "const": ".csv", "default": "", "help": "write CSV"},
     "--source-names": {"action": "store_true", "help": "name the columns as the season files do"},
+    "--every": {"help": "keep running at this interval, such as '5 minutes'; by default catch up and end"},
+    "--batch-files": {"type": int, "default": 1000, "help": "how many files one batch takes"},
     "--kind": {"choices": KINDS, "default": KINDS[0], "help": "the kind of model"},
 }
 
@@ -110,5 +148,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 if __name__ == "__main__":
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("touchline").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
     sys.exit(main())

@@ -39,7 +39,7 @@ def in_groups(keys: Sequence[str], hashes: Iterable[int]) -> Column:
 
 
 def is_small(rows: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether the whole input is so small that even its largest group suits one task."""
+    """Whether the whole input is so small that it, and so any of its groups, suits one task."""
     return input_bytes(rows) <= _BYTES_PER_ROW * (max_rows or hot_group_rows(rows.sparkSession))
 
 
