@@ -47,6 +47,7 @@ class KeyedTable:
         self._changes_per_copy = changes_per_copy
         self._schema = StructType.fromDDL(schema) if schema else None
         self._partitions = list(partitions)
+        self._copy: dict[int, DataFrame] = {}
 
     def version(self) -> int | None:
         """The number of the latest complete write, or None if the table does not exist."""
@@ -56,7 +57,7 @@ class KeyedTable:
         """Write a full copy."""
         grouped = rows.hint("rebalance", *self._partitions) if self._partitions else rows
         grouped.write.parquet(self._folder(_FULL, version), mode="overwrite", partitionBy=self._partitions)
-        self._schema = rows.schema
+        self._schema, self._copy = rows.schema, {}
 
     def replace(self, rows: DataFrame, version: int, cleared: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``rows`` or ``cleared``. A key only in the latter is left with none."""
@@ -116,7 +117,10 @@ class KeyedTable:
         return self._schema
 
     def _read_copy(self, version: int) -> DataFrame:
-        return self._spark.read.schema(self._row_schema()).parquet(self._folder(_FULL, version))
+        # A complete copy never changes, so its files are listed only once.
+        if version not in self._copy:
+            self._copy = {version: self._spark.read.schema(self._row_schema()).parquet(self._folder(_FULL, version))}
+        return self._copy[version]
 
     def _read_changes(self, versions: Iterable[int]) -> DataFrame:
         schema = StructType([*self._row_schema()]).add(_REMOVED, "boolean").add(_VERSION, "integer")

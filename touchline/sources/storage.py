@@ -11,7 +11,8 @@ from touchline.session import file_system_and_path
 WRITING_MARKER = "_temporary"
 SUCCESS_MARKER = "_SUCCESS"
 
-_WRITTEN_BY_SPARK = f"{{part-*,{WRITING_MARKER},{SUCCESS_MARKER}}}"
+# Data files, and the markers and staging folders of any committer.
+_WRITTEN_BY_SPARK = "{part-*,_*}"
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str):
