@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.errors import TouchlineError
 from touchline.frames.checkpoints import stored
 from touchline.frames.columns import small_table
 from touchline.frames.hot_groups import spread
@@ -39,7 +38,7 @@ class LeakRules:
 
     def __post_init__(self):
         if not 0 <= self.error_rate < 1:
-            raise TouchlineError("The error rate must be at least 0 and below 1")
+            raise ValueError("The error rate must be at least 0 and below 1")
 
 
 def _leaks_of_block(texts: DataFrame, items: pa.Table, rules: LeakRules) -> DataFrame:

@@ -10,7 +10,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.errors import TouchlineError
 from touchline.frames.checkpoints import stored
 from touchline.frames.columns import small_table
 from touchline.frames.hot_groups import partition_count
@@ -41,7 +40,7 @@ def repetition_rates(
     By default a source weighs its size to the power of ``1 / temperature``, which favours the small ones.
     """
     if not (temperature > 0 and all(0 <= value < float("inf") for value in [epochs, *(weights or {}).values()])):
-        raise TouchlineError("Weights and epochs must be finite and not negative, and the temperature positive")
+        raise ValueError("Weights and epochs must be finite and not negative, and the temperature positive")
     if weights is None:
         weighted = sizes.withColumn("weight", F.pow("size", 1 / temperature))
     else:

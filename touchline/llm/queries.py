@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 
 from touchline.llm.decontamination import flag_contaminated
 from touchline.llm.language_id import fit_languages, identify_languages
+from touchline.llm.likelihood import WordModel, score_texts
+from touchline.llm.main_text import extract_main_text, fit_token_weights
 from touchline.llm.mixing import mix_sources
 from touchline.llm.near_duplicates import duplicate_classes
+from touchline.llm.neighbours import build_index, nearest_neighbours
+from touchline.llm.page_examples import labelled_pages
 from touchline.llm.pii import find_personal_data, fit_detector
 from touchline.llm.pii_candidates import CERTAIN
 from touchline.llm.pii_examples import labelled_sentences
+from touchline.llm.ppm import ByteModel
+from touchline.llm.quality import fit_quality_model, score_quality
 from touchline.llm.segmentation import read_vocabulary
 from touchline.queries.inputs import load
 
+GOOD_QUALITY_FROM = 0.3
+
 
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document is in the fold that no model learns from. Without an id it is in none, and not learned from."""
@@ -27,6 +35,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_classes(load(spark, data_dir, "documents"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 100, the ten nearest found among all the others."""
+    vectors = load(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where("vec_id % 100 = 0"))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
@@ -42,12 +56,35 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, digest.alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by bytes and by word frequencies, learned from six sevenths of them."""
+    docs, held_out = load(spark, data_dir, "documents"), _held_out(7, 2)
+    baseline = WordModel.fit(docs.where(~held_out))
+    scores = score_texts(docs, ByteModel.fit(docs.where(~held_out)), baseline)
+    train_tokens = F.lit(baseline.tokens).cast("bigint").alias("train_tokens")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its markup and whatever surrounds it."""
+    extracted = extract_main_text(load(spark, data_dir, "pages"), fit_token_weights(labelled_pages(spark)))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items with at most a fifth of their words edited."""
     flagged = flag_contaminated(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
     return flagged.select("doc_id", "contaminated", "leaked_items", "edit_distance")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being labelled good, learned from four fifths of the labels."""
+    docs, held_out = load(spark, data_dir, "documents"), _held_out(5, 0)
+    model = fit_quality_model(docs, load(spark, data_dir, "labels").where(~held_out))
+    scores = score_quality(docs, model).select("doc_id", held_out, F.col("quality_score").alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= GOOD_QUALITY_FROM).cast("int"))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch of the documents, in which each source weighs the square root of its size."""
     return mix_sources(load(spark, data_dir, "documents"))

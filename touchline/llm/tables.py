@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.frames.checkpoints import stored
 from touchline.frames.joins import NEVER_BROADCAST
 from touchline.frames.sampling import uniform
 
@@ -18,6 +19,14 @@ def by_size(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint(NEVER_BROADCAST)
 
 
+def to_join_back(aggregate: DataFrame, purpose: str) -> DataFrame:
+    """Store an aggregate that will be joined on its own keys, and mark it :func:`by_size`.
+
+    Joined directly it would keep its partitioning, and adaptive execution could not split a hot key.
+    """
+    return by_size(stored(aggregate, purpose))
+
+
 def unused_name(table: DataFrame, stem: str) -> str:
     """A name for a helper column that no column of the table has."""
     taken, name = {column.lower() for column in table.columns}, f"_{stem}"
