@@ -1,10 +1,12 @@
 """Language identification by one unigram model per language over a shared public vocabulary.
 
 A text's likelihood in a language is the sum, over all ways to cut it into pieces, of the product of
-that language's piece probabilities. Texts are read in lower case with one space before each word, and
-no piece spans two words, so the sum factorizes and each different word of a chunk is solved only once.
+that language's piece probabilities. Words are read in lower case, without the punctuation around them
+and with one space before each. No piece spans two words, so the sum factorizes, and each different word
+of a chunk is solved only once.
 """
 
+import string
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -52,12 +54,10 @@ class LanguageModels:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The natural log of each text's probability in each language."""
-        words, offsets = split_words(texts)
-        coded = pc.dictionary_encode(words)
-        by_word = np.zeros((len(self.languages), len(coded.dictionary)))
-        for rows, lattice in _lattices(self.vocabulary, coded.dictionary, self.scaled(_LATTICE_BYTES)):
+        words, codes, offsets = _coded_words(texts)
+        by_word = np.zeros((len(self.languages), len(words)))
+        for rows, lattice in _lattices(self.vocabulary, words, self.scaled(_LATTICE_BYTES)):
             by_word[:, rows] = lattice.log_likelihoods(self.log_pieces).T
-        codes = coded.indices.to_numpy()
         return np.column_stack([sums(language.take(codes), offsets) for language in by_word])
 
     def predictions(self, texts: pa.Array) -> pa.Array:
@@ -70,8 +70,16 @@ class LanguageModels:
         return pa.StructArray.from_arrays(columns, _PREDICTION.names)
 
 
+def _coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different plain words, each word of the texts as its place among those, and the texts' offsets."""
+    written, offsets = split_words(texts)
+    forms = pc.dictionary_encode(written)
+    plain = pc.dictionary_encode(pc.ascii_trim(pc.utf8_lower(forms.dictionary), string.punctuation))
+    return plain.dictionary, plain.indices.take(forms.indices).to_numpy(), offsets
+
+
 def _lattices(vocabulary: Vocabulary, words: pa.Array, lattice_bytes: int) -> Iterator[tuple[slice, Lattice]]:
-    spaced = pc.utf8_replace_slice(pc.utf8_lower(words), 0, 0, " ")
+    spaced = pc.utf8_replace_slice(words, 0, 0, " ")
     for rows in runs_of_size(pc.binary_length(spaced).to_numpy(), lattice_bytes):
         yield rows, Lattice(vocabulary, *utf8_bytes(spaced[rows]))
 
@@ -85,8 +93,8 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Re
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, batch in _by_language(batches):
         for _, texts in chunks(batch["text"], _CHUNK_BYTES):
-            words, counts = pc.value_counts(split_words(texts)[0]).flatten()
-            yield pa.record_batch({"language": np.full(len(words), language), "word": words, "uses": counts})
+            words, codes, _ = _coded_words(texts)
+            yield pa.record_batch({"language": np.full(len(words), language), "word": words, "uses": np.bincount(codes)})
 
 
 def _expected_pieces(words: DataFrame, vocabulary: Vocabulary, log_pieces: np.ndarray) -> np.ndarray:
