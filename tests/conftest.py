@@ -11,14 +11,22 @@ SPLITTING = {HOT_GROUP_ROWS: "6", "spark.sql.adaptive.coalescePartitions.initial
 
 
 @contextlib.contextmanager
-def splitting_groups(spark):
-    for name, value in SPLITTING.items():
+def with_settings(spark, settings):
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in SPLITTING:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def splitting_groups(spark):
+    return with_settings(spark, SPLITTING)
 
 
 @pytest.fixture(scope="session")
@@ -38,18 +46,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_data(sample_tables):
+    return f"{sample_tables}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def medium_data(sample_tables):
+    return f"{sample_tables}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def large_data(sample_tables):
+    return f"{sample_tables}/sf0.1"
 
 
 @pytest.fixture

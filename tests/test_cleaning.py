@@ -70,7 +70,10 @@ def test_the_job_reads_csv_by_header_and_reports_what_it_removed(spark, tmp_path
         written = clean_table(spark, f"{tmp_path}/unified.csv", f"{tmp_path}/cleaned").matches
     assert tuples(written, "ftr", "fthg", "odds_h", "`Crowd.Size`", *CARDS) == [("H", 2, 1.5, "900", *[None] * 4)]
     assert not {"b365h", "referee"} & set(written.columns)
-    assert "Dropped sparse columns: referee" in caplog.text and "reason=excluded" in caplog.text
+    assert "column_name=referee" in caplog.text and "reason=excluded" in caplog.text
+    reports = f"{tmp_path}/cleaned_reports"
+    assert tuples(spark.read.parquet(f"{reports}/dropped_columns"), "column_name") == [("referee",)]
+    assert tuples(spark.read.parquet(f"{reports}/removed_groups"), "reason", "rows_removed") == [("excluded", 1)]
 
 
 def test_the_spot_check_draws_ten_of_the_recent_matches(spark, medium_data):

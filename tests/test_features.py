@@ -17,6 +17,7 @@ from touchline.operators.hot_spots import HotSpots
 from touchline.operators.leakage import leakage_audit
 from touchline.operators.timeline import team_features
 from touchline.operators.zscores import ZSCORES, season_to_date_zscores, whole_season_zscores
+from touchline.queries.features import feature_coherence_report
 from touchline.queries.features_sql import FULL_FEATURES
 from touchline.schema import MATCH_COLUMNS, MATCH_TYPES, ODDS, SIDES
 
@@ -176,8 +177,13 @@ def test_building_features_again_replaces_them(season):
     assert_same_rows(full_features(full.withColumn("home_pts_last5", F.lit(99))), full)
 
 
-def test_the_coherence_report_points_at_a_tampered_match(season):
-    sound = full_features(season, masked_venues=False)
+@pytest.mark.parametrize("masked", [True, False])
+def test_the_coherence_report_points_at_a_tampered_match_and_no_other(season, masked):
+    sound = full_features(season, masked_venues=masked)
     name = "home_pts_away_season_todate"
     tampered = sound.withColumn(name, F.expr(f"{name} + int(match_id > 3)"))
-    assert tuples(feature_coherence(tampered).where("broken > 0")) == [("home_venue_points_add_up", 3, 2, 4)]
+    assert tuples(feature_coherence(tampered, masked).where("broken > 0")) == [("home_venue_points_add_up", 3, 2, 4)]
+
+
+def test_the_sample_matches_break_no_law(spark, small_data):
+    assert feature_coherence_report(spark, small_data).where("broken > 0 OR checked = 0").isEmpty()

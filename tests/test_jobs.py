@@ -10,17 +10,20 @@ import pytest
 from tests.awkward import TABLE_TYPES, awkward_rows
 from tests.builders import column, day, match, matches, table, tuples, write_tree
 from tests.comparing import assert_same_rows
+from tests.conftest import with_settings
 from touchline.__main__ import main
 from touchline.errors import MissingColumnError, MissingInputError, TouchlineError, VerificationError
+from touchline.operators.cleaning import CleaningRules
 from touchline.operators.exports import snapshot_nulls
 from touchline.operators.features import XG_COLUMNS
 from touchline.operators.imputation import ODDS_COMPLETE, impute
 from touchline.plans import end_to_end
 from touchline.plans.end_to_end import run_stages
 from touchline.plans.engineer import engineer_tables, write_feature_tables
-from touchline.plans.export import export_matches, export_team_season
+from touchline.plans.export import export_matches, export_spot_check, export_team_season
 from touchline.plans.impute import ALL_ROWS, COMPLETE_ODDS, impute_table
 from touchline.plans.publish import publish_exports, publish_processed, publish_snapshots
+from touchline.plans.rerun import refresh_processed
 from touchline.schema import ODDS
 from touchline.sources import tables
 from touchline.sources.matches import read_features, read_fixtures, read_matches
@@ -142,6 +145,60 @@ def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, tmp_path, mo
     assert_same_rows(resumed.complete_odds, run_stages(spark, raw, f"{tmp_path}/unbroken").complete_odds)
 
 
+def test_a_rerun_takes_in_changed_files_and_keeps_whole_reports(spark, tmp_path):
+    unreported = {f"south/{number}/S_2021.csv": HEADER + b"S,12/09/20,Elm,Fir,1,0,?,2,3,4\n" for number in range(25)}
+    raw = write_tree(tmp_path / "raw", RAW | unreported | {f"east/1/E{number}.csv": b"" for number in range(25)})
+    output = f"{tmp_path}/out"
+    assert tuples(refresh_processed(spark, raw, output).groupBy("change_kind").count()) == [("added", 52)]
+
+    earlier = {"north/1/N1_1920.csv": HEADER + b"N1,01/05/20,Ash,Birch,3,3,D,2,3,4\n"}
+    write_tree(tmp_path / "raw", earlier | {"south/0/S_2021.csv": HEADER + b"S,13/09/20,Elm,Fir,1,0,H,2,3,4\n"})
+    (tmp_path / "raw/north/1/N1_2122.csv").unlink()
+    assert tuples(refresh_processed(spark, raw, output).where("rows_before + rows_after > 0")) == [
+        ("north/1/N1_1920.csv", "added", 0, 1, 0),
+        ("north/1/N1_2021.csv", "unchanged", 2, 2, 2),
+        ("north/1/N1_2122.csv", "deleted", 1, 0, 0),
+        ("south/0/S_2021.csv", "rewritten", 0, 1, 0),
+    ]
+    for dataset, days in ((ALL_ROWS, [-134, 0, 1, 7]), (COMPLETE_ODDS, [-134, 0, 1])):
+        parts = map(pq.read_table, sorted(Path(output, "processed", dataset).glob("*.parquet")))
+        assert [date for part in parts for date in part["match_date"].to_pylist()] == list(map(day, days))
+    assert read_table(spark, f"{output}/unified_reports/skipped_files").count() == 25
+    assert read_table(spark, f"{output}/cleaned_reports/removed_groups").count() == 24
+    assert ("match_time", 1.0) in tuples(read_table(spark, f"{output}/cleaned_reports/dropped_columns"))
+
+
+def test_only_stages_whose_rules_or_options_differ_run_again(spark, tmp_path, caplog):
+    raw, output = write_tree(tmp_path / "raw", RAW), f"{tmp_path}/out"
+
+    def stages_run(**options) -> list[str]:
+        caplog.clear()
+        with caplog.at_level(logging.INFO, end_to_end.__name__):
+            run_stages(spark, raw, output, **options)
+        return [text.split()[-1] for text in caplog.messages if text.startswith("Running")]
+
+    assert (len(stages_run()), stages_run()) == (4, [])
+    assert stages_run(suffix=".csv", source_names=True) == ["publish"]
+    exported = with_file_position(read_table(spark, f"{output}/processed/all.csv"), "place")
+    assert column(exported, "Date", order="place") == ["2020-09-12", "2020-09-19", "2021-09-11"]
+    assert stages_run(rules=CleaningRules(max_incomplete_share=0.2)) == ["clean", "engineer", "publish"]
+
+
+def test_a_spot_check_stores_its_shares_of_odds(spark, tmp_path):
+    sample = export_spot_check(matches(spark, match(**PRICED), match(odds_d=3.0)), f"{tmp_path}/sample", "match_id")
+    assert sample.count() == 2 and tuples(read_table(spark, f"{tmp_path}/sample_reports/odds_shares")) == [(0.5, 1, 0.5)]
+
+
+def test_one_large_csv_file_is_split_over_tasks_unless_a_field_has_a_line_break(spark, tmp_path):
+    lines = "".join(f'{number},"a,""b"""\n' for number in range(1, 5001))
+    write_tree(tmp_path, {"plain.csv": f"n,text\n{lines}".encode(), "broken.csv": f'n,text\n{lines}5001,"a\nb"'.encode()})
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        for name, rows, is_split in (("plain.csv", 5000, True), ("broken.csv", 5001, False)):
+            csv = read_table(spark, f"{tmp_path}/{name}")
+            assert (csv.selectExpr("spark_partition_id()").distinct().count() > 5) == is_split
+            assert column(with_file_position(csv, "place"), "n", order="place") == list(map(str, range(1, rows + 1)))
+
+
 def test_an_export_replaces_the_earlier_one_and_keeps_odd_text(spark, tmp_path):
     target = f"{tmp_path}/matches.csv"
     export_matches(matches(spark, *[match(when) for when in range(9)]), target)

@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_rows, write_data_folder
 from tests.builders import match, matches, table, tuples
 from tests.comparing import assert_same_rows, duck
-from touchline.errors import VerificationError
+from touchline.errors import MissingInputError, VerificationError
 from touchline.frames.checkpoints import checkpointed
 from touchline.models.backtest import VALIDATE_FROM
 from touchline.models.classifiers import KINDS, RESULT_PROBABILITIES, score_draws
@@ -30,6 +31,7 @@ from touchline.plans.modelling import (
 )
 from touchline.queries import forecasting
 from touchline.queries.features_sql import ODDS_PROBABILITIES
+from touchline.queries.forecasting_sql import MODEL_TABLE
 from touchline.queries.inputs import load, load_matches
 from touchline.schema import MATCH_TYPES, ODDS, RESULTS
 
@@ -176,6 +178,7 @@ def test_awkward_matches_can_be_modelled(spark, tmp_path, query):
         forecasting.oversample_draws_smote,
         forecasting.undersample_results,
         forecasting.odds_draw_coefficients,
+        forecasting.draw_feature_ablation,
     ],
 )
 def test_no_matches_give_no_rows(spark, tmp_path, query):
@@ -187,6 +190,35 @@ def test_without_earlier_matches_a_model_warns_and_has_no_opinion(spark, tmp_pat
     assert tuples(scores, "p_draw") == [(0.5,)] and "no matches to train on" in caplog.text
 
 
+def test_a_saved_model_is_never_replaced_by_one_without_training(spark, awkward, tmp_path):
+    trained = train_forecaster(awkward, str(tmp_path))
+    with pytest.raises(MissingInputError, match="is not replaced"):
+        train_forecaster(awkward.limit(0), str(tmp_path))
+    kept = Forecaster.load(spark, str(tmp_path))
+    assert (kept.model.uid, kept.typical_odds) == (trained.model.uid, trained.typical_odds)
+
+
+def test_ablation_equals_fits_by_plain_gradient_descent(spark, small_data):
+    rows = duck(small_data).sql(MODEL_TABLE).df()
+    is_train, labels = (rows.data_split == "train").to_numpy(), rows.is_draw.to_numpy()
+    patterns = {"none": "^$", "odds": "odds|prob_|margin", "form": "last5|form_diff|median_5", "season": "ppg"}
+    patterns |= {"rest": "rest", "h2h": "h2h", "differences": "diff"}
+
+    report = {row.left_out: row for row in forecasting.draw_feature_ablation(spark, small_data).collect()}
+    assert report.keys() == patterns.keys()
+    for family, pattern in patterns.items():
+        features = rows[[name for name in MODEL_FEATURES if not re.search(pattern, name)]]
+        design = ((features - features[is_train].mean()) / features[is_train].std()).fillna(0).to_numpy()
+        slopes, intercept, training = np.zeros(design.shape[1]), 0.0, design[is_train]
+        for _ in range(4000):
+            errors = 1 / (1 + np.exp(-training @ slopes - intercept)) - labels[is_train]
+            slopes, intercept = slopes - 0.5 * (errors @ training / len(errors) + 0.01 * slopes), intercept - errors.mean()
+        losses = np.logaddexp(0, (1 - 2 * labels) * (design @ slopes + intercept))
+        test_loss = losses[~is_train].mean()
+        expected = (len(slopes), losses[is_train].mean(), test_loss, test_loss - report["none"].test_log_loss)
+        assert report[family][1:] == pytest.approx(expected, abs=1e-6)
+
+
 def test_undersampling_returns_equally_many_unchanged_training_matches(spark, small_data):
     candidates = duck(small_data).sql(f"FROM match_results WHERE match_date < '{TEST_FROM}'")
     kept = forecasting.undersample_results(spark, small_data)
@@ -213,6 +245,16 @@ def test_synthetic_draws_lie_between_near_real_draws(spark, medium_data):
     assert np.linalg.norm((neighbours - bases) / scale, axis=1).mean() <= 1.5 * fifth_nearest
 
 
+def test_neighbours_stay_near_with_hundreds_of_blocks(spark, medium_data):
+    training = checkpointed(model_table(load_matches(spark, medium_data)).where("data_split = 'train'"))
+    rows = oversample_draws(training, 1, block_rows=16).toPandas()
+    real, made = rows[rows.copy_no == 0].set_index("match_id"), rows[rows.copy_no > 0].sort_values("mix")[::20]
+    points = (real[list(MODEL_FEATURES)] / real[list(MODEL_FEATURES)].std())[real.is_draw == 1]
+    bases, neighbours = points.loc[made.match_id].to_numpy(), points.loc[made.neighbour_id].to_numpy()
+    fifth_nearest = np.mean([np.sort(np.linalg.norm(points.to_numpy() - base, axis=1))[5] for base in bases])
+    assert np.linalg.norm(neighbours - bases, axis=1).mean() <= 1.15 * fifth_nearest
+
+
 def test_oversampling_copes_with_copies_and_ignores_storage_order(spark):
     rows = spark.range(400).selectExpr("id AS match_id", "int(id < 60) AS is_draw", "double(id % 2) AS x", "1D AS flat")
     first = oversample_draws(rows, 1, ["x", "flat"], block_rows=8)

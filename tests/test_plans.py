@@ -8,16 +8,20 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.conftest import with_settings
 from touchline.frames.checkpoints import stored
 from touchline.frames.columns import ensure_columns
 from touchline.frames.hot_groups import partition_count
-from touchline.operators import team_form
+from touchline.operators import team_form, timeline, zscores
 from touchline.operators.features import full_features, lite_features
+from touchline.operators.head_to_head import meeting_pairs
+from touchline.operators.hot_spots import HotSpots
 from touchline.operators.timeline import team_features
 from touchline.operators.zscores import whole_season_zscores
 from touchline.queries import analysis, cleaning, features, forecasting
 from touchline.queries.inputs import load_matches
 from touchline.schema import MATCH_TYPES
+from touchline.session import HOT_GROUP_ROWS, shuffle_partitions
 
 
 def plan(rows: DataFrame, mode: str = "simple") -> str:
@@ -26,6 +30,15 @@ def plan(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def one_pair(spark, count: int, days: int, host: str = "'Ash'") -> DataFrame:
+    """A stored season of matches, made up for the tests, that the same two teams play unless ``host`` varies."""
+    copies = spark.range(count).selectExpr(
+        *("id AS match_id", "'north' AS competition", "'20-21' AS season", f"{host} AS home_team", "'Elm' AS away_team"),
+        *(f"date_add(DATE '2020-09-12', int(id % {days})) AS match_date", "int(id % 3) AS fthg", "'D' AS ftr"),
+    )
+    return stored(ensure_columns(copies, MATCH_TYPES), "copies")
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
@@ -69,10 +82,36 @@ def test_weekly_picks_are_filtered_at_the_scan_and_cut_before_the_shuffle(spark,
     ids=["timelines", "zscores", "lite table"],
 )
 def test_one_pair_of_teams_that_plays_every_match_is_spread_over_tasks(spark, hot, build):
-    copies = spark.range(4000).selectExpr(
-        *("id AS match_id", "'north' AS competition", "'20-21' AS season", "'Ash' AS home_team", "'Elm' AS away_team"),
-        *("date_add(DATE '2020-09-12', int(id % 50)) AS match_date", "int(id % 3) AS fthg", "'D' AS ftr"),
-    )
-    table = stored(ensure_columns(copies, MATCH_TYPES), "copies")
+    table = one_pair(spark, 4000, days=50)
     tasks = build(table).withColumn("task", F.spark_partition_id()).toPandas().task
     assert tasks.value_counts(normalize=True).max() < 1.3 / partition_count(table)
+
+
+def test_a_pair_that_compresses_to_a_few_megabytes_is_split_at_default_settings(spark):
+    found = HotSpots.of(one_pair(spark, 1_000_000, days=50))
+    assert (len(found.pairs), len(found.leagues), len(found.timelines)) == (1, 1, 2)
+
+
+def test_hot_leagues_take_one_head_to_head_pass_and_broadcast_no_window(spark, monkeypatch):
+    plans = []
+
+    def recording(rows: DataFrame, *arguments, **options) -> DataFrame:
+        plans.append(plan(rows))
+        return stored(rows, *arguments, **options)
+
+    for module in (timeline, zscores):
+        monkeypatch.setattr(module, "stored", recording)
+    with with_settings(spark, {HOT_GROUP_ROWS: "100"}):
+        matches = one_pair(spark, 4000, days=50, host="string(id % 200)").withColumn("away_team", F.col("home_team"))
+        final = plan(full_features(matches))
+
+    head_to_head = [text.count("Exchange hashpartitioning(_pair") for text in (*plans, final)]
+    team_windows = [bool(re.search(r"Window \[.*_tally_pts", text)) for text in plans]
+    assert head_to_head == [1, 0, 0, 0] and team_windows == [False, True, False]
+    assert final.count("BroadcastExchange") == 1 and "Window" not in final.partition("BroadcastExchange")[2]
+
+
+def test_the_meetings_of_one_pair_on_two_days_are_spread_over_tasks(spark):
+    pairs = meeting_pairs(one_pair(spark, 6000, days=2))
+    tasks = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 9_000_000 and max(tasks) < 1.2 * 9_000_000 / shuffle_partitions(spark)

@@ -8,10 +8,13 @@ from tests.builders import season_files, tuples, write_tree
 from tests.comparing import assert_same_rows
 from touchline.errors import MissingInputError, TouchlineError
 from touchline.operators import raw_files
-from touchline.operators.unified import OVERFLOW, Layout, file_headers, unify
+from touchline.operators.unified import Layout, file_headers, unify, with_standard_names
 from touchline.plans.unify import unify_files
+from touchline.queries import ingest, processed
 from touchline.sources.matches import read_identified
+from touchline.sources.season_files import read_season_files, watch_season_files
 from touchline.sources.tables import read_table
+from touchline.streaming.season_files import keep_unified_table, unread_files
 
 TREE = {
     "la liga/1/SP1_20_21.csv": "﻿Div,HomeTeam,FTHG,B365>2.5,HXG\r\nSP1,Alavés,2,1.9,0.7\r\n".encode(),
@@ -37,18 +40,26 @@ def test_a_tree_is_unified_by_each_file_s_own_header_and_encoding(spark, tmp_pat
     assert tuples(unified.skipped) == [("la liga/2/SP2_2122.csv",), ("la liga/2/SP2_2223.csv",)]
 
 
-def test_a_tree_and_its_archive_give_the_same_table(spark, tmp_path):
-    season_files(spark, TREE).write.parquet(f"{tmp_path}/files.parquet")
-    from_tree = unify_files(spark, write_tree(tmp_path / "raw", TREE), f"{tmp_path}/a")
-    from_archive = unify_files(spark, f"{tmp_path}/files.parquet", f"{tmp_path}/b")
-    assert_same_rows(from_tree.table, from_archive.table)
-    assert_same_rows(from_tree.skipped, from_archive.skipped)
-
-
-def test_a_file_that_cannot_be_read_is_skipped_and_reported(spark, tmp_path):
-    # The checksum file beside it, made up here, makes the local file system refuse the content.
-    broken = {"x/1/X_2021.csv": b"Div\nX\n", "x/1/.X_2021.csv.crc": b"crc\0\0\0\2\0" + b"\0" * 4}
-    unified = unify_files(spark, write_tree(tmp_path / "raw", TREE | broken), f"{tmp_path}/unified")
+def test_a_tree_its_archive_and_its_stream_give_the_same_table(spark, tmp_path):
+    odd_names = ("_cup/1/C_2021.csv", "e/1/_2122.csv", "e/_x=1/a:b [c] 100%.csv", "_cup/_temporary/é.csv")
+    contents = TREE | dict.fromkeys(odd_names, b"Div\nX") | {"_cup/1/_empty.csv": b""}
+    season_files(spark, contents).write.parquet(f"{tmp_path}/files.parquet")
+    raw = write_tree(tmp_path / "raw 100%", contents)
+    from_archive = unify_files(spark, f"{tmp_path}/files.parquet", f"{tmp_path}/a")
+    from_tree = unify_files(spark, raw, f"{tmp_path}/b")
+    streamed = keep_unified_table(watch_season_files(spark, raw, 1), f"{tmp_path}/c").finish()
+    assert (from_archive.table.count(), from_archive.skipped.count()) == (7, 3)
+    for table, skipped in ((from_tree.table, from_tree.skipped), (streamed, unread_files(spark, f"{tmp_path}/c"))):
+        assert_same_rows(table, from_archive.table)
+        assert_same_rows(skipped, from_archive.skipped)
+
+
+def test_a_file_that_cannot_be_read_is_skipped_and_reported(spark, tmp_path, monkeypatch):
+    raw = write_tree(tmp_path / "raw", TREE | {"x/1/X_2021.csv": b"Div\nX\n"})
+    listed = read_season_files(spark, raw)
+    (tmp_path / "raw/x/1/X_2021.csv").unlink()
+    monkeypatch.setattr("touchline.plans.unify.read_season_files", lambda *_: listed)
+    unified = unify_files(spark, raw, f"{tmp_path}/unified")
     assert ("x/1/X_2021.csv",) in tuples(unified.skipped)
     assert unified.table.count() == 3
 
@@ -90,10 +101,24 @@ def test_the_first_of_repeated_headers_counts_and_blank_ones_do_not(spark):
     assert tuples(raw_files.long_cells(files), "column_name", "cell_text") == [("Y", " 4")]
 
 
-def test_names_beyond_the_column_limit_lose_no_values(spark):
-    files = season_files(spark, {"a/1/A.csv": b"Div,Common,Rare\nA,1,2", "a/1/B.csv": b"Common,Odd\n3,4"})
-    table = unify(files, Layout().extended(file_headers(files), max_columns=6))
-    assert tuples(table, "Common", OVERFLOW) == [("1", {"Rare": "2"}), ("3", {"Odd": "4"})]
+@pytest.mark.parametrize("junk_path", ["a/1/A_2021.csv", "z/1/Z_2021.csv"], ids=["junk first", "junk last"])
+def test_a_file_with_very_many_header_names_takes_nothing_from_the_others(spark, tmp_path, junk_path):
+    junk = ",".join(f"A{number}" for number in range(1100)).encode()
+    valid = b"Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR,B365H\n12/09/20,Ash,Birch,2,1,H,1.5"
+    files = season_files(spark, dict(sorted({junk_path: junk, "m/1/M_2021.csv": valid}.items())))
+    files.coalesce(1).write.parquet(f"{tmp_path}/season_files.parquet")
+    for query in (ingest.unify_season_files, ingest.stream_season_files):
+        assert tuples(query(spark, str(tmp_path)), "fthg", "ftr", "b365h") == [("2", "H", "1.5")]
+    assert tuples(processed.raw_files_to_processed(spark, str(tmp_path)), "ftr", "odds_h") == [("H", 1.5)]
+    assert "A1099" in Layout().extended(file_headers(files)).columns
+
+
+def test_a_null_cell_of_expected_goals_never_falls_back_to_another_spelling(spark):
+    files = season_files(spark, {"a/1/A.csv": b"Div,HXG,xG_home\nA,1.5,\nA,2.5,0.5", "a/1/B.csv": b"Div,HXG\nB,3.5"})
+    named = with_standard_names(unify(files, Layout().extended(file_headers(files))))
+    expected = [("a/1/A.csv", 1, None), ("a/1/A.csv", 2, 0.5), ("a/1/B.csv", 1, 3.5)]
+    assert tuples(raw_files.expected_goals(files), "file_path", "row_no", "home_xg") == expected
+    assert tuples(named.selectExpr("file_path", "row_no", "double(hxg)")) == expected
 
 
 def test_ids_do_not_depend_on_the_order_of_the_files(spark, either_way):

@@ -16,6 +16,7 @@ from touchline.operators.unified import with_standard_names
 from touchline.plans.refresh import refresh_lite_table
 from touchline.queries import updates_sql
 from touchline.schema import FIXTURE_COLUMNS, MATCH_TYPES
+from touchline.sources import keyed_table
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.match_store import MatchStore
 from touchline.sources.season_files import watch_season_files
@@ -41,18 +42,58 @@ def history(spark):
     return table(spark, MATCH_TYPES, ROWS["match_results"])
 
 
-def test_a_keyed_table_replaces_whole_keys_through_new_copies(spark, tmp_path):
+@pytest.mark.parametrize("share", [0.1, 1000], ids=["new copies", "folded changes"])
+def test_a_keyed_table_replaces_whole_keys_through_its_generations(spark, tmp_path, monkeypatch, share):
     def rows(*values):
         return small_table(spark, values, "key string, value int")
 
-    keyed = KeyedTable(spark, str(tmp_path), ["key"], changes_per_copy=2)
+    monkeypatch.setattr(keyed_table, "CHANGED_SHARE_PER_COPY", share)
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 1)
+    keyed, reader = (KeyedTable(spark, str(tmp_path), ["key"], changes_per_generation=2) for _ in range(2))
     assert keyed.version() is None
-    keyed.create(rows(("a", 1), ("a", 2), (None, 3), ("b", 4)))
+    keyed.create(rows(("a", 1), ("a", 2), (None, 3), ("b", 4), ("d", 0)))
+    assert reader.version() == 0
     keyed.replace(rows(("a", 5)), 1, cleared=rows(("b", 0)))
     keyed.replace(rows((None, 6), ("a", 7)), 2)
-    keyed.replace(rows(("c", 8)), 3)
-    assert tuples(KeyedTable(spark, str(tmp_path), ["key"]).read()) == [("a", 7), ("c", 8), (None, 6)]
-    assert not any("0000000000" in name for name in keyed.read().inputFiles())
+    for version in (3, 5, 6):
+        keyed.replace(rows(("c", version)), version)
+    for table in (reader, KeyedTable(spark, str(tmp_path), ["key"])):
+        assert tuples(table.read()) == [("a", 7), ("c", 6), ("d", 0), (None, 6)]
+    assert tuples(keyed.read(only=rows(("b", 0), (None, 0)))) == [(None, 6)]
+    assert tuples(keyed.written_between(1, 5)) == [("a", 7), ("c", 3), ("c", 5), (None, 6)]
+    assert {name.split("/")[-2] for name in keyed.read().inputFiles() if "/change-" in name} == {"change-0000000006"}
+
+    listed, listing = [], keyed_table.complete_children
+    monkeypatch.setattr(keyed_table, "child_names", None)
+    monkeypatch.setattr(keyed_table, "complete_children", lambda *place: listed.append(place[1]) or listing(*place))
+    keyed.replace(keyed.read(only=rows(("a", 0))), 7)
+    assert min(Path(folder).name for folder in listed).startswith("0000000005")
+
+
+def test_a_batch_of_one_match_reads_only_its_own_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 1)
+    inbox, folder = f"{tmp_path}/inbox", tmp_path / "job"
+    history = matches(spark, *[match(match_id=number << 12, competition=f"c{number}") for number in range(24)])
+
+    def deliver_and_run(*delivery: dict):
+        messages(spark, *delivery).coalesce(1).write.parquet(inbox, mode="append")
+        return keep_team_form(read_result_feed(spark, inbox, 1), history, str(folder)).finish()
+
+    deliver_and_run()
+    # Any read of a bucket that does not hold match 0 now fails, since its files are spoilt for the test.
+    buckets = list(folder.glob("matches/*/layout-*/_bucket=*"))
+    others = [bucket for bucket in buckets if not spark.read.parquet(str(bucket)).where("match_id = 0").count()]
+    for file in (file for bucket in others for file in bucket.glob("*.parquet")):
+        file.write_bytes(b"spoilt")
+    assert (len(buckets), len(others)) == (8, 6)
+    form = deliver_and_run(message(1, 0, 0, match(fthg=0, competition="c0")))
+    assert tuples(form.where("competition = 'c0'"), "team", "points") == [("Ash", 1), ("Birch", 1)]
+
+
+def test_current_results_keep_no_state_in_spark(spark, tmp_path):
+    write_table(messages(spark, message(1, 1, 0, match())), f"{tmp_path}/inbox")
+    job = keep_current_results(read_result_feed(spark, f"{tmp_path}/inbox", 10), f"{tmp_path}/job")
+    assert job.finish().count() == 1 and job.query.lastProgress["stateOperators"] == []
 
 
 def test_a_late_older_version_neither_overwrites_nor_revives(spark, tmp_path):
@@ -68,7 +109,7 @@ def test_a_late_older_version_neither_overwrites_nor_revives(spark, tmp_path):
 def test_a_stopped_merge_shows_nothing_and_can_be_rerun(spark, tmp_path):
     store = MatchStore(spark, str(tmp_path)).start_from(matches(spark, match()))
     # What a merge leaves behind if it stops before Spark marks its folder complete.
-    write_tree(tmp_path, {"change-0000000001/part-0.parquet": b"cut off"})
+    write_tree(tmp_path, {"0000000000-0000000000/change-0000000001/part-0.parquet": b"cut off"})
     assert tuples(store.matches(), "fthg") == [(1,)]
     store.merge(messages(spark, message(1, 0, 0, match(fthg=2))))
     assert tuples(store.matches(), "fthg") == [(2,)]
@@ -93,7 +134,7 @@ def test_a_refresh_rewrites_only_the_seasons_that_a_correction_reaches(spark, tm
     refresh_lite_table(spark, store, f"{tmp_path}/lite")
     store.merge(messages(spark, message(1, 0, 0, match(0, fthg=0, season="moved"))))
     assert_same_rows(refresh_lite_table(spark, store, f"{tmp_path}/lite"), lite_features(store.matches()))
-    rewritten = spark.read.parquet(f"{tmp_path}/lite/change-0000000001").select("season").distinct()
+    rewritten = spark.read.parquet(f"{tmp_path}/lite/*/change-0000000001").select("season").distinct()
     assert tuples(rewritten) == [("20-21",), ("moved",), ("rematch",)]
 
 
@@ -137,7 +178,26 @@ def test_files_are_added_once_with_columns_first_seen_later(spark, tmp_path):
         ("A", "0.5", None),
         ("B", "1.5", "x"),
     ]
-    assert tuples(unread_files(spark, str(raw), folder)) == [("a/1/A_2122.csv",), ("a/1/A_2223.csv",)]
+    assert tuples(unread_files(spark, folder)) == [("a/1/A_2122.csv",), ("a/1/A_2223.csv",)]
+    assert deliver_and_run({"a/1/A_2223.csv": b"Div\nA\n"}).count() == 3
+    assert tuples(unread_files(spark, folder)) == [("a/1/A_2122.csv",)]
+
+
+def test_a_watched_tree_that_fails_within_a_batch_resumes_exactly(spark, tmp_path, monkeypatch):
+    def deliver_and_run(name: str):
+        raw = write_tree(tmp_path / "raw", {f"a/1/{name}.csv": f"Div\n{name}".encode()})
+        return keep_unified_table(watch_season_files(spark, raw, 1), f"{tmp_path}/job").finish()
+
+    def write_then_fail(*arguments):
+        write_table(*arguments)
+        raise ConnectionError("The storage went away")
+
+    for failing, later in ("AB", "CD"):
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+            patched.setattr("touchline.streaming.season_files.write_table", write_then_fail)
+            deliver_and_run(failing)
+        unified = deliver_and_run(later)
+    assert tuples(unified, "Div") == [("A",), ("B",), ("C",), ("D",)]
 
 
 def test_the_command_line_catches_up_with_a_feed_and_a_folder(spark, tmp_path, caplog):

@@ -19,14 +19,14 @@ from touchline.plans.export import export_matches, export_team_season
 from touchline.plans.impute import impute_table
 from touchline.plans.publish import publish_lite_variants, publish_processed, publish_snapshots
 from touchline.plans.refresh import apply_updates
-from touchline.plans.reporting import log_rows
+from touchline.plans.rerun import refresh_processed
 from touchline.plans.unify import unify_files
 from touchline.session import build_session
 from touchline.sources.matches import read_features, read_fixtures, read_matches
 from touchline.sources.season_files import watch_season_files
 from touchline.streaming.current_results import keep_current_results
 from touchline.streaming.feeds import RunningJob, read_result_feed
-from touchline.streaming.season_files import keep_unified_table, unread_files
+from touchline.streaming.season_files import keep_unified_table
 from touchline.streaming.summaries import keep_scoreboard, keep_team_form, keep_weekly_draw_rates
 
 log = logging.getLogger("touchline")
@@ -56,6 +56,10 @@ def _tune(spark: SparkSession, source: str, folder: str) -> None:
     modelling.tune_draw_model(read_matches(spark, source), folder)
 
 
+def _ablate(spark: SparkSession, source: str, target: str) -> None:
+    modelling.write_ablation(read_matches(spark, source), target)
+
+
 def _train(spark: SparkSession, source: str, model: str, kind: str) -> None:
     modelling.train_forecaster(read_matches(spark, source), model, kind)
 
@@ -66,7 +70,6 @@ def _forecast(spark: SparkSession, source: str, fixtures: str, model: str, folde
 
 def _follow_files(spark: SparkSession, source: str, folder: str, every: str | None, batch_files: int) -> None:
     keep_unified_table(watch_season_files(spark, source, batch_files), folder, every).finish()
-    log_rows(log, "Empty or unreadable files", unread_files(spark, source, folder), logging.WARNING)
 
 
 def _following(keep: Callable[..., RunningJob], read: Callable[[SparkSession, str], DataFrame] | None = None):
@@ -81,7 +84,8 @@ def _following(keep: Callable[..., RunningJob], read: Callable[[SparkSession, st
 
 # Each command's job, its positional arguments, its options and what it does.
 _COMMANDS: dict[str, tuple[Callable, str, str, str]] = {
-    "run": (run_stages, "raw output", "--start", "run every stage from season files to the processed tables"),
+    "run": (run_stages, "raw output", "--start --csv --source-names", "take season files through every stage"),
+    "refresh": (refresh_processed, "raw output", "", "rerun after season files have changed, and report what did"),
     "unify": (unify_files, "source target", "", "unify a tree of season CSV files into one table"),
     "clean": (clean_table, "source target", "", "clean the unified table"),
     "engineer": (engineer_tables, "source full_target lite_target", "--windows", "build both feature tables"),
@@ -95,6 +99,7 @@ _COMMANDS: dict[str, tuple[Callable, str, str, str]] = {
     "evaluate": (_evaluate, "source folder", "--kind", "train a draw model on earlier matches, test it on later ones"),
     "backtest": (_backtest, "source folder", "--kind", "retrain each July and report the next year's weekly picks"),
     "tune": (_tune, "source folder", "", "compare the kinds of model and save the most precise"),
+    "ablate": (_ablate, "source target", "", "refit the draw model without each family of features"),
     "train": (_train, "source model", "--kind", "train a draw model on all matches and save it"),
     "forecast": (_forecast, "source fixtures model folder", "", "score fixtures and pick each week's likeliest draws"),
     "update": (apply_updates, "source messages folder", "", "merge result messages and refresh the lite table"),
@@ -114,12 +119,12 @@ _COMMANDS |= {
 }
 
 _OPTIONS = {
-    "--start": {"choices": STAGES, "help": "the stage to start from; by default the first unfinished one"},
+    "--start": {"choices": STAGES, "help": "the stage to start from; by default the first that is out of date"},
     "--windows": {"type": int, "nargs": "+", "default": [FORM_MATCHES], "help": "sizes of the moving averages"},
     "--csv": {"dest": "suffix", "action": "store_const", "const": ".csv", "default": "", "help": "write CSV"},
     "--source-names": {"action": "store_true", "help": "name the columns as the season files do"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; by default catch up and end"},
-    "--batch-files": {"type": int, "default": 1000, "help": "how many files one batch takes"},
+    "--batch-files": {"type": int, "default": 1000, "help": "how many Parquet files one batch takes"},
     "--kind": {"choices": KINDS, "default": KINDS[0], "help": "the kind of model"},
 }
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,20 +26,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_checkpoint_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def written_for_this_run(spark: SparkSession, purpose: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a fresh folder, which is removed when the application ends, and return its location."""
+    folder = scratch_folder(spark, purpose)
+    write(folder)
+    file_system, path = file_system_and_path(spark, folder)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute narrow or aggregated rows once."""
     _checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, folders_by: str | None = None) -> DataFrame:
     """Compute rows once, as Parquet in a new folder that is removed when the application ends.
 
     Unlike a checkpoint, this lets later readers prune columns, and tells the planner the true size.
+    A filter on the column ``folders_by``, which must be the last, reads only the files of its own rows.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder, mode="errorifexists")
-    file_system, path = file_system_and_path(spark, folder)
-    file_system.deleteOnExit(path)
+    folder = written_for_this_run(spark, purpose, lambda target: rows.write.parquet(target, partitionBy=folders_by))
     return spark.read.schema(rows.schema).parquet(folder)

@@ -14,9 +14,6 @@ SEGMENT = "_segment"
 # Sampled rows expected from a group of exactly the hot size, which measures it to about a tenth.
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
 
-# Turns the hot size in rows into the size of an input that is not worth searching: 5 MB by default.
-_BYTES_PER_ROW = 100
-
 # Spark gives a scan no more than one task for this many bytes.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -38,11 +35,6 @@ def in_groups(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"{group_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
-def is_small(rows: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether the whole input is so small that it, and so any of its groups, suits one task."""
-    return input_bytes(rows) <= _BYTES_PER_ROW * (max_rows or hot_group_rows(rows.sparkSession))
-
-
 def partition_count(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, or fewer if these rows would leave them tiny."""
     spark = rows.sparkSession
@@ -62,8 +54,6 @@ def hot_hashes(
     Sizes are estimated from a sample. A wrong guess costs time, never correctness, because a group is
     always taken or left whole.
     """
-    if is_small(rows, max_rows):
-        return {}
     spark = rows.sparkSession
     hot_size, most_groups = max_rows or hot_group_rows(spark), 2 * shuffle_partitions(spark)
     rate = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / hot_size)

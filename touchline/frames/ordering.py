@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.frames.checkpoints import checkpointed
-from touchline.frames.hot_groups import SEGMENT, cut_into_segments, find_hot_groups, is_small, partition_count
+from touchline.frames.hot_groups import SEGMENT, cut_into_segments, find_hot_groups, partition_count
 from touchline.frames.joins import join_null_safe
 
 Order = Sequence[Column | str]
@@ -20,13 +20,14 @@ def nulls_last(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
-def _file_count(rows: DataFrame) -> int:
+def file_count(rows: DataFrame) -> int:
+    """Into how many ranges, each a file, these rows are sorted for writing."""
     return min(partition_count(rows), _MAX_FILES)
 
 
 def sorted_for_writing(rows: DataFrame, order: Order) -> DataFrame:
     """The rows, arranged so that the files written from them hold them in order when taken by name."""
-    return rows.repartitionByRange(_file_count(rows), *order).sortWithinPartitions(*order)
+    return rows.repartitionByRange(file_count(rows), *order).sortWithinPartitions(*order)
 
 
 def sorted_after(build: Callable[[DataFrame], DataFrame], rows: DataFrame, order: Order) -> DataFrame:
@@ -35,9 +36,18 @@ def sorted_after(build: Callable[[DataFrame], DataFrame], rows: DataFrame, order
     A sort computes its input twice, the first time to choose its ranges. Here they are chosen
     beforehand, on the narrow rows.
     """
-    files = _file_count(rows)
-    built = build(cut_into_segments(rows, order, files))
-    return built.repartitionById(files, SEGMENT).drop(SEGMENT).sortWithinPartitions(*order)
+    files = file_count(rows)
+    return sorted_by_segment(build(cut_into_segments(rows, order, files)), order, files)
+
+
+def sorted_by_segment(rows: DataFrame, order: Order, segments: int) -> DataFrame:
+    """:func:`sorted_for_writing` of rows whose ``SEGMENT`` already says in which of so many ranges they lie."""
+    return rows.repartitionById(segments, SEGMENT).drop(SEGMENT).sortWithinPartitions(*order)
+
+
+def with_file_segments(written: DataFrame) -> DataFrame:
+    """Give a table that was written in order its ``SEGMENT`` back: the number in the name of each row's file."""
+    return written.withColumn(SEGMENT, F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int"))
 
 
 def _window_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str]) -> DataFrame:
@@ -77,8 +87,6 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Order, meas
     A hot group is summed in segments, each starting from the subtotals of those before it. With no
     keys the whole table is one group. Measures must not be null.
     """
-    if is_small(rows):
-        return _window_totals(rows, keys, order, measures)
     rows = checkpointed(rows)
     hot = find_hot_groups(rows, keys)
     if hot is None:

@@ -64,9 +64,10 @@ def null_rates(table: DataFrame, keys: Sequence[str] = (), max_null_share: float
     )
 
 
-def sparse_columns(table: DataFrame, max_null_share: float = MAX_NULL_SHARE) -> list[str]:
-    """The names of the table's sparse columns."""
-    return [row.column_name for row in null_counts(table).where(is_sparse(max_null_share)).collect()]
+def sparse_columns(table: DataFrame, max_null_share: float = MAX_NULL_SHARE) -> dict[str, float]:
+    """The table's sparse columns, each with its share of nulls."""
+    sparse = null_counts(table).where(is_sparse(max_null_share)).collect()
+    return {row.column_name: row.nulls / row.row_count for row in sparse}
 
 
 def empty_columns(table: DataFrame, candidates: Sequence[str]) -> list[str]:
@@ -122,6 +123,13 @@ def profile(table: DataFrame) -> DataFrame:
     )
 
 
+def without_noise(table: DataFrame) -> DataFrame:
+    """The table with its doubles rounded to nine places, so that arithmetic noise makes no values of its own."""
+    # The nudge takes results that lie exactly halfway all to one side. Large doubles have no ninth place.
+    rounded = "IF(abs({0}) < 1e7, rint(({0} + 1e-12) * 1e9) / 1e9, {0})"
+    return with_formulas(table, {name: rounded.format(quoted(name)) for name, kind in table.dtypes if kind == "double"})
+
+
 def approximate_profile(table: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per group and column: exact nulls and an estimate of distinct values. Only sketches are shuffled."""
     # Hashing first lets the sketch take any type, and the empty string, which it would ignore.

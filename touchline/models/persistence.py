@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.errors import MissingInputError
 from touchline.frames.columns import small_table
 from touchline.models.table import fill_features
+from touchline.sources.storage import exists
 from touchline.sources.tables import read_table, write_table
 
 
@@ -15,7 +17,7 @@ from touchline.sources.tables import read_table, write_table
 class Forecaster:
     """Everything needed to score new matches: a fitted model and the odds that stand in for missing ones."""
 
-    model: PipelineModel
+    model: PipelineModel | None
     typical_odds: Mapping[str, float]
 
     def filled(self, features: DataFrame) -> DataFrame:
@@ -23,8 +25,11 @@ class Forecaster:
         return fill_features(features, self.typical_odds)
 
     def save(self, spark: SparkSession, location: str) -> None:
-        """Replace the forecaster at this location."""
-        self.model.write().overwrite().save(f"{location}/model")
+        """Replace the forecaster at this location, unless this one has learned nothing and that one has."""
+        if self.model is not None:
+            self.model.write().overwrite().save(f"{location}/model")
+        elif exists(spark, f"{location}/model"):
+            raise MissingInputError(f"There were no matches to train on, so the model at {location} is not replaced")
         odds = small_table(spark, list(self.typical_odds.items()), "column_name string, value double")
         write_table(odds, f"{location}/typical_odds")
 
@@ -32,4 +37,7 @@ class Forecaster:
     def load(cls, spark: SparkSession, location: str) -> "Forecaster":
         """A saved forecaster, which scores exactly as it did before saving."""
         odds = read_table(spark, f"{location}/typical_odds", "saved model")
-        return cls(PipelineModel.load(f"{location}/model"), dict(map(tuple, odds.collect())))
+        model = PipelineModel.load(f"{location}/model") if exists(spark, f"{location}/model") else None
+        if model is None and not odds.isEmpty():
+            raise MissingInputError(f"The saved model at {location} is only half written")
+        return cls(model, dict(map(tuple, odds.collect())))

@@ -23,25 +23,34 @@ _TEAM_LAWS = {
     ),
     "points_per_game_fit": _equal("{0}_ppg_season_td * {0}_matches_played_overall_season_td", "{0}_pts_season_td"),
     "rest_is_not_negative": "{0}_rest_days >= 0",
-    # Masked venue form breaks this one, which shows how many matches the choice of meaning touches.
+}
+
+# Masked venue form deals each of the last five matches to one venue or the other, not always its own.
+_MASKED_VENUE_LAWS = {"venue_form_adds_up_to_form": "{0}_pts_last5_homeonly + {0}_pts_last5_awayonly = {0}_pts_last5"}
+_TRUE_VENUE_LAWS = {
     "venue_form_lies_within_venue_totals": (
         "{0}_pts_last5_homeonly <= {0}_pts_home_season_todate AND {0}_pts_last5_awayonly <= {0}_pts_away_season_todate"
     ),
 }
-LAWS = {
-    **{f"{side}_{name}": law.format(side) for name, law in _TEAM_LAWS.items() for side in SIDES},
+
+_MATCH_LAWS = {
     "probabilities_add_up": _equal("prob_h + prob_d + prob_a", "1"),
     "head_to_head_goals_mirror": "h2h_home_gf_5y = h2h_away_ga_5y AND h2h_home_ga_5y = h2h_away_gf_5y",
     "head_to_head_points_add_up": "h2h_home_pts_5y + h2h_away_pts_5y = 3 * h2h_meetings_5y - h2h_draws_5y",
 }
 
 
-def feature_coherence(features: DataFrame) -> DataFrame:
-    """Per law: the matches that have all its columns, how many break it, and the lowest id among those."""
+def feature_coherence(features: DataFrame, masked_venues: bool = True) -> DataFrame:
+    """Per law: the matches that have all its columns, how many break it, and the lowest id among those.
+
+    ``masked_venues`` says with which meaning of venue form the table was built.
+    """
+    team_laws = _TEAM_LAWS | (_MASKED_VENUE_LAWS if masked_venues else _TRUE_VENUE_LAWS)
+    laws = {f"{side}_{name}": law.format(side) for name, law in team_laws.items() for side in SIDES} | _MATCH_LAWS
     entries = ", ".join(
         f"""struct('{name}' AS law, count({name}) AS checked, count_if(NOT {name}) AS broken,
             min(IF(NOT {name}, match_id, NULL)) AS first_match_id)"""
-        for name in LAWS
+        for name in laws
     )
-    verdicts = features.selectExpr("match_id", *[f"{law} AS {name}" for name, law in LAWS.items()])
+    verdicts = features.selectExpr("match_id", *[f"{law} AS {name}" for name, law in laws.items()])
     return verdicts.selectExpr(f"array({entries}) AS entries").select(F.inline("entries"))

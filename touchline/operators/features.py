@@ -1,7 +1,8 @@
 """The feature tables: each match with both sides' form, their head-to-head history and odds signals.
 
 The matches are scanned once and shuffled twice, by pair of teams and then by competition season.
-Nothing is joined, and rows grow wide only after their last shuffle.
+Nothing is joined, and rows grow wide only after their last shuffle. Where some competition seasons are
+too large for a task, the narrow rows are stored after the first shuffle, and those seasons go their own way.
 """
 
 import re
@@ -17,7 +18,7 @@ from touchline.operators import team_form
 from touchline.operators.head_to_head import HEAD_TO_HEAD_FEATURES, with_head_to_head
 from touchline.operators.hot_spots import HotSpots
 from touchline.operators.timeline import FORM_MATCHES, LEAGUE_HASH, split_leagues
-from touchline.operators.zscores import ZSCORES, against_whole_season
+from touchline.operators.zscores import STANDARDIZED, ZSCORES, against_whole_season
 from touchline.schema import MATCH_TYPES, ODDS, SIDES, ddl
 
 PROBABILITIES = ("prob_h", "prob_d", "prob_a")
@@ -112,7 +113,8 @@ def with_side_features(
 ) -> DataFrame:
     """One row per match: the columns in ``keep``, then each team feature prefixed ``home_`` and ``away_``.
 
-    ``hindsight`` adds what is not known before kick-off: the match's own goals and the z-scores.
+    ``hindsight`` adds what is not known before kick-off: the match's own goals and the z-scores. Give ``hot``
+    for matches that are computed rather than stored. They are then computed only once.
     """
     # Spark moves a struct as one block of bytes, which is several times faster than column by column.
     carried = f"IF(is_home, struct({', '.join(map(quoted, dict.fromkeys(keep)))}), NULL) AS _match"
@@ -122,10 +124,11 @@ def with_side_features(
         return with_formulas(rows, {name: f"struct({', '.join(packs[name])})"})
 
     parts = []
-    for leagues in split_leagues(matches, hot):
+    for leagues in split_leagues(matches, hot, is_costly=hot is not None):
         form = pack(leagues.with_features(features, carried, depth=depth, by_league=hindsight), "_form")
         if hindsight:
-            form = pack(against_whole_season(form, leagues), "_hindsight")
+            packed = form.drop(*[name for name in features if name not in STANDARDIZED])
+            form = pack(against_whole_season(packed, leagues), "_hindsight")
         parts.append(_side_by_side(leagues.reunite(form), packs))
     return union_all(parts)
 

@@ -10,7 +10,7 @@ from touchline.frames.columns import ensure_columns, with_formulas
 from touchline.frames.joins import NEVER_BROADCAST, join_null_safe, union_all
 from touchline.operators import team_form
 from touchline.operators.features import LITE_FEATURES, LITE_FORM, with_comparisons, with_odds_features
-from touchline.operators.head_to_head import LOOK_BACK_DAYS, with_head_to_head
+from touchline.operators.head_to_head import LOOK_BACK_DAYS, PAIR, PAIRED, with_head_to_head, with_pair
 from touchline.operators.team_form import AT_VENUE
 from touchline.operators.timeline import ON_TIMELINE, THROUGH, TIMELINE, appearances, team_features
 from touchline.schema import FIXTURE_COLUMNS, LEAGUE_SEASON, MATCH_COLUMNS, MATCH_TYPES, SIDES
@@ -56,9 +56,10 @@ def fixture_features(fixtures: DataFrame, results: DataFrame, more_form: Sequenc
     form = {f"{side}_{name}": f"_{side}.{name}" for side in SIDES for name in names}
     form |= {f"{side}_rest_days": f"datediff(match_date, _{side}.last_played)" for side in SIDES}
 
-    horizon = fixtures.select(F.date_sub(F.min("match_date"), LOOK_BACK_DAYS)).scalar()
-    recent = results.where(F.col("match_date") >= horizon)
-    meetings = union_all([fixtures.withColumn("_is_fixture", F.lit(True)), recent])
+    horizons = with_pair(fixtures.where(PAIRED)).groupBy(*PAIR).agg(F.min("match_date").alias("_first_day"))
+    rematched = with_pair(results.where(PAIRED)).join(stored(horizons, "fixture-pairs"), list(PAIR))
+    recent = rematched.where(f"datediff(_first_day, match_date) <= {LOOK_BACK_DAYS}").select(*MATCH_COLUMNS)
+    meetings = stored(union_all([fixtures.withColumn("_is_fixture", F.lit(True)), recent]), "meetings")
     with_history = with_head_to_head(meetings).where("_is_fixture")
     joined = with_formulas(with_history.join(both_sides.hint(NEVER_BROADCAST), "match_id"), form)
     return with_comparisons(with_odds_features(joined), LITE_FEATURES).drop("_is_fixture", "_home", "_away")

@@ -13,7 +13,7 @@ from touchline.frames.hot_groups import find_hot_groups, group_hash, in_groups
 from touchline.frames.joins import join_null_safe
 from touchline.operators.hot_spots import PAIR_FORMULAS, TEAMS_IN_ORDER, HotSpots
 from touchline.schema import SIDES
-from touchline.session import hot_group_rows
+from touchline.session import hot_group_rows, shuffle_partitions
 
 # Five years, with one leap day.
 LOOK_BACK_DAYS = 1826
@@ -53,6 +53,7 @@ HEAD_TO_HEAD_FEATURES = tuple(_FIGURES)
 
 # Listed meetings grow with the square of a pair's matches, so a pair counts as hot this much sooner.
 _LISTING_HOT_DIVISOR = 25
+_BLOCK_MATCHES = 128
 
 
 def with_pair(matches: DataFrame) -> DataFrame:
@@ -115,12 +116,24 @@ def _list_by_window(rows: DataFrame, days: int) -> DataFrame:
     return meetings.select(*PAIR, "_match", F.explode("_past").alias("_past"))
 
 
-def _list_by_day(rows: DataFrame, days: int) -> DataFrame:
-    """Link a hot pair's match days first, so that the joins produce only rows of the result."""
-    earlier_days = F.expr(f"collect_list(_day) OVER {_days_back(PAIR, days, 1)}")
-    links = rows.select(*_PAIR_DAY).distinct().withColumn("_earlier_days", earlier_days)
-    wanted = join_null_safe(rows, links, _PAIR_DAY).select(*PAIR, "_match", F.explode("_earlier_days").alias("_day"))
-    return wanted.join(rows.withColumnRenamed("_match", "_past"), list(_PAIR_DAY)).drop("_day")
+def _list_by_tiles(rows: DataFrame, days: int) -> DataFrame:
+    """For hot pairs. Each day's matches are cut into blocks, and two blocks of linked days make a tile.
+
+    Tiles are dealt out evenly before they are expanded, since their size says little about their output.
+    """
+    sizes = rows.groupBy(*_PAIR_DAY).agg(F.ceil(F.count("*") / _BLOCK_MATCHES).alias("_blocks"))
+    sizes = stored(sizes, "pair-days")
+    numbered = rows.join(sizes, list(_PAIR_DAY)).withColumn("_block", F.expr("pmod(xxhash64(_match), _blocks)"))
+    blocks = stored(numbered.groupBy(*_PAIR_DAY, "_block").agg(F.collect_list("_match").alias("_matches")), "blocks")
+
+    every_block = F.expr("explode(sequence(0, _blocks - 1)) AS _block")
+    linked = sizes.withColumn("_earlier", F.expr(f"collect_list(struct(_day, _blocks)) OVER {_days_back(PAIR, days, 1)}"))
+    partitions = shuffle_partitions(rows.sparkSession)
+    later = linked.select("*", every_block).join(blocks, [*_PAIR_DAY, "_block"]).repartition(partitions)
+    wanted = later.selectExpr(*PAIR, "_matches AS _later", "inline(_earlier)").select("*", every_block)
+    tiles = wanted.join(blocks, [*_PAIR_DAY, "_block"]).repartition(partitions)
+    matches = tiles.selectExpr(*PAIR, "_matches", "explode_outer(_later) AS _match")
+    return matches.selectExpr(*PAIR, "_match", "explode_outer(_matches) AS _past")
 
 
 def meeting_pairs(matches: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFrame:
@@ -134,7 +147,7 @@ def meeting_pairs(matches: DataFrame, days: int = LOOK_BACK_DAYS) -> DataFrame:
     if hot is None:
         pairs = _list_by_window(rows, days)
     else:
-        pairs = _list_by_window(rows.where(~hot), days).unionByName(_list_by_day(rows.where(hot), days))
+        pairs = _list_by_window(rows.where(~hot), days).unionByName(_list_by_tiles(rows.where(hot), days))
     return pairs.selectExpr(
         "_match.match_id",
         "_past.match_id AS past_match_id",

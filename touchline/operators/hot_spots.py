@@ -15,9 +15,8 @@ PAIR_FORMULAS = ("competition", *TEAMS_IN_ORDER.values())
 
 @dataclass(frozen=True)
 class HotSpots:
-    """The hashes of the oversized competitions, competition seasons, team seasons and pairs of teams."""
+    """The hashes of the oversized competition seasons, team seasons and pairs of teams."""
 
-    competitions: Sequence[int] = ()
     leagues: Sequence[int] = ()
     timelines: Sequence[int] = ()
     pairs: Sequence[int] = ()
@@ -26,7 +25,6 @@ class HotSpots:
     def of(cls, matches: DataFrame) -> "HotSpots":
         """Find all kinds in one scan of the four key columns."""
         groupings = [
-            ("competitions", ["competition"]),
             ("leagues", LEAGUE_SEASON),
             *[("timelines", (*LEAGUE_SEASON, f"{side}_team")) for side in SIDES],
             ("pairs", PAIR_FORMULAS),
@@ -35,7 +33,4 @@ class HotSpots:
 
     def in_hot_league(self) -> Column | None:
         """A predicate for the matches of hot competition seasons, or None if there are none."""
-        if not (self.competitions and self.leagues):
-            return None
-        # Spark can push the first test below head-to-head windows, which reach across seasons.
-        return in_groups(["competition"], self.competitions) & in_groups(LEAGUE_SEASON, self.leagues)
+        return in_groups(LEAGUE_SEASON, self.leagues) if self.leagues else None

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames.columns import small_table
-from touchline.frames.hot_groups import spread
 from touchline.frames.joins import union_all
 from touchline.frames.ordering import number_rows, with_running_totals
 from touchline.functions.csv_lines import field_count, split_fields
@@ -53,6 +52,11 @@ def describe_paths(files: DataFrame) -> DataFrame:
     )
 
 
+def inventory(files: DataFrame) -> DataFrame:
+    """Each input file's path with a digest of its ``content``."""
+    return files.where(is_input()).select("file_path", F.md5("file_bytes").alias("content"))
+
+
 def decode(files: DataFrame) -> DataFrame:
     """The input files as text: UTF-8 without its byte order mark where that is valid, else Latin-1."""
     inputs = files.where(is_input()).withColumn("_is_utf8", F.expr("is_valid_utf8(string(file_bytes))"))
@@ -71,7 +75,7 @@ def split_lines(files: DataFrame) -> DataFrame:
     header of a file without any non-blank line is empty.
     """
     non_blank = F.filter(F.split("file_text", r"\r?\n"), lambda line: ~is_blank(line))
-    texts = decode(spread(files)).select("file_path", non_blank.alias("_lines"))
+    texts = decode(files).select("file_path", non_blank.alias("_lines"))
     texts = texts.withColumn("_names", F.coalesce(split_fields(F.get("_lines", 0)), F.array()))
 
     def if_usable(name: Column, index: Column) -> Column:
@@ -167,17 +171,22 @@ def column_catalog(files: DataFrame) -> DataFrame:
     return numbered.selectExpr("column_name", f"_place + {len(PATH_HEADERS)} AS column_no", "files", "filled_rows")
 
 
+def with_xg_sources(texts: DataFrame) -> DataFrame:
+    """Add to :func:`split_lines`, for each side, the first spelling of expected goals that the file's header has."""
+    sources = {side: F.get(F.array_intersect(F.lit(list(names)), "header"), 0) for side, names in XG_HEADERS.items()}
+    return texts.withColumns({f"{side}_source": source for side, source in sources.items()})
+
+
+def xg_cell(side: str, cells: str) -> Column:
+    """Of a record's array of cells, the one under that spelling. A null there never falls back to another."""
+    return F.expr(f"get({cells}, int(array_position(header, {side}_source)) - 1)")
+
+
 def expected_goals(files: DataFrame) -> DataFrame:
-    """Each record's expected goals, read from the first spelling that its own file's header has."""
-    sources = {
-        f"{side}_source": F.get(F.array_intersect(F.lit(list(spellings)), "header"), 0)
-        for side, spellings in XG_HEADERS.items()
-    }
-    values = [
-        parse_number(F.expr(f"get(fields, int(array_position(header, {side}_source)) - 1)")).alias(f"{side}_xg")
-        for side in XG_HEADERS
-    ]
-    return _fields(split_lines(files).withColumns(sources)).select("file_path", "row_no", *sources, *values)
+    """Each record's expected goals, and the headers that they were read from."""
+    values = [parse_number(xg_cell(side, "fields")).alias(f"{side}_xg") for side in XG_HEADERS]
+    rows = _fields(with_xg_sources(split_lines(files)))
+    return rows.select("file_path", "row_no", *[f"{side}_source" for side in XG_HEADERS], *values)
 
 
 def first_ids(file_sizes: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.frames.checkpoints import stored
 from touchline.frames.columns import with_formulas
 from touchline.frames.hot_groups import SEGMENT, cut_into_segments, group_hash, in_groups, partition_count
 from touchline.frames.joins import union_all
@@ -192,8 +193,11 @@ class Leagues:
         return computed.where(f"{_ROLE} = {_OWN}").selectExpr(*rows.columns, *(leading if by_league else ()), *features)
 
 
-def split_leagues(matches: DataFrame, hot: HotSpots | None = None) -> list[Leagues]:
-    """The ordinary competition seasons and, if there are any, the hot ones."""
+def split_leagues(matches: DataFrame, hot: HotSpots | None = None, is_costly: bool = False) -> list[Leagues]:
+    """The ordinary competition seasons and, if there are any, the hot ones.
+
+    Each kind reads the matches for itself. If that ``is_costly``, they are first stored once, by kind.
+    """
     hot = hot or HotSpots.of(matches)
     hashed = with_formulas(matches, {LEAGUE_HASH: group_hash(LEAGUE_SEASON)})
     # The number is stated because Spark would merge partitions by their size now, and features multiply that.
@@ -201,6 +205,9 @@ def split_leagues(matches: DataFrame, hot: HotSpots | None = None) -> list[Leagu
     is_hot = hot.in_hot_league()
     if is_hot is None:
         return [Leagues(hashed.repartition(partitions, LEAGUE_HASH), partitions)]
+    if is_costly:
+        hashed = stored(hashed.withColumn("_hot", is_hot.cast("int")), "leagues", folders_by="_hot")
+        is_hot = F.col("_hot") == 1
     return [
         Leagues(hashed.where(~is_hot).repartition(partitions, LEAGUE_HASH), partitions),
         Leagues(hashed.where(is_hot), partitions, is_hot=True, hot_timelines=hot.timelines),

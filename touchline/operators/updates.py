@@ -16,18 +16,11 @@ from touchline.schema import LEAGUE_SEASON, MATCH_COLUMNS, MATCH_TYPES, UPDATE_T
 _REMEMBERED = ("competition", "season", "match_date", "home_team", "away_team", "fthg", "ftag", "ftr")
 _PREVIOUS_TYPE = f"struct<{ddl({name: MATCH_TYPES[name] for name in _REMEMBERED})}>"
 
-SEASON_FOLDER = "season_folder"
-SEASON_FOLDERS = 128
-STORED_TYPES = {**UPDATE_TYPES, "change_kind": "string", "previous": _PREVIOUS_TYPE, SEASON_FOLDER: "int"}
-
-
-def season_folder() -> Column:
-    """The number of the folder that a match's season is stored in."""
-    return F.pmod(F.hash("season"), F.lit(SEASON_FOLDERS))
+STORED_TYPES = {**UPDATE_TYPES, "change_kind": "string", "previous": _PREVIOUS_TYPE}
 
 
 def _as_stored(versions: DataFrame) -> DataFrame:
-    return ensure_columns(versions.withColumn(SEASON_FOLDER, season_folder()), STORED_TYPES).selectExpr(*STORED_TYPES)
+    return ensure_columns(versions, STORED_TYPES).selectExpr(*STORED_TYPES)
 
 
 def current_versions(updates: DataFrame, *extra: Column) -> DataFrame:

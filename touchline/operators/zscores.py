@@ -1,7 +1,7 @@
 """Recent form in standard deviations from its competition season, so that leagues can be compared.
 
 An ordinary competition season already lies in one task, where a window gives its statistics without
-a shuffle. Those of a hot one are aggregated and joined back.
+a shuffle. The form of a hot one is stored once, and its statistics are aggregated from that and joined back.
 """
 
 from pyspark.sql import DataFrame
@@ -42,8 +42,10 @@ def against_whole_season(form: DataFrame, leagues: Leagues) -> DataFrame:
     """Add z-scores, 0 where nothing varies. They depend on later matches, so models must not use them."""
     if leagues.is_hot:
         aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _STATISTICS.items()]
+        form = stored(form, "hot-form")
+        statistics = stored(form.groupBy(*LEAGUE_SEASON).agg(*aggregates), "league-statistics")
         # One row per hot competition season, of which there are at most a few per shuffle partition.
-        rows = join_null_safe(form, F.broadcast(form.groupBy(*LEAGUE_SEASON).agg(*aggregates)), LEAGUE_SEASON, "left")
+        rows = join_null_safe(form, F.broadcast(statistics), LEAGUE_SEASON, "left")
     else:
         rows = _with_window_statistics(form, WHOLE_LEAGUE)
     return rows.selectExpr(*form.columns, *[f"{_zscore(name)} AS {name}_z" for name in STANDARDIZED])
@@ -68,6 +70,7 @@ def _statistics_by_day(form: DataFrame) -> DataFrame:
 
 def _against_season_to_date(form: DataFrame, leagues: Leagues) -> DataFrame:
     if leagues.is_hot:
+        form = stored(form, "hot-form")
         rows = join_null_safe(form, stored(_statistics_by_day(form), "league-days"), _LEAGUE_DAY, "left")
     else:
         rows = _with_window_statistics(form, _LEAGUE_TO_DATE)

@@ -1,4 +1,4 @@
-"""CSV exports for people and for tools that do not read Parquet."""
+"""Exports for people and for tools that do not read Parquet."""
 
 import re
 
@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 
 from touchline.frames.checkpoints import checkpointed
 from touchline.frames.ordering import nulls_last, sorted_for_writing
+from touchline.frames.sampling import sample_rows
+from touchline.operators.bookmakers import share_with_odds
 from touchline.operators.extracts import team_season
+from touchline.plans.reporting import report_location, write_report
 from touchline.schema import CHRONOLOGICAL
 from touchline.sources.snapshots import run_stamp, write_snapshot
 from touchline.sources.tables import is_csv, write_table
@@ -25,3 +28,10 @@ def export_team_season(matches: DataFrame, team: str, season: str, folder: str,
     dataset = re.sub(r"\W+", "_", f"{team} {season}".lower()).strip("_")
     write_snapshot(extract.orderBy("match_no"), folder, dataset, stamp or run_stamp(), suffix=".csv")
     return extract
+
+
+def export_spot_check(matches: DataFrame, target: str, id_column: str, count: int = 10, seed: int = 1) -> DataFrame:
+    """Replace the random sample at ``target``. The report ``odds_shares`` beside it says how much of it is priced."""
+    sample = write_table(sample_rows(matches, id_column, count, seed), target)
+    write_report(share_with_odds(sample), report_location(target, "odds_shares"), "Share of sampled matches with odds")
+    return sample

@@ -1,7 +1,5 @@
 """Queries that profile, check and clean the unified table."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +7,13 @@ from touchline.frames import profiling
 from touchline.frames.checkpoints import scratch_folder
 from touchline.frames.columns import ensure_columns
 from touchline.frames.hot_groups import spread
-from touchline.frames.sampling import sample_rows
 from touchline.operators import bookmakers, cleaning, quality
 from touchline.operators.extracts import recent_league
 from touchline.plans.clean import clean_table
-from touchline.plans.reporting import log_rows
+from touchline.plans.export import export_spot_check
 from touchline.queries.inputs import load, load_matches, load_unified, location
 from touchline.schema import CARDS, MATCH_TYPES, ODDS, UNIFIED_TYPES
 
-log = logging.getLogger(__name__)
-
 CLEANED_TYPES = {
     "row_id": "bigint",
     **{name: data_type for name, data_type in MATCH_TYPES.items() if name not in ("match_id", "home_xg", "away_xg")},
@@ -29,9 +24,6 @@ RECENT_COLUMNS = (
     *("home_team", "away_team", "fthg", "ftag", "ftr", *ODDS),
 )
 
-SPOT_CHECK_ROWS = 10
-SPOT_CHECK_SEED = 1
-
 
 def type_unified_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unified table with its declared types."""
@@ -46,6 +38,11 @@ def clean_unified_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensure_columns(cleaned.matches, CLEANED_TYPES).selectExpr(*CLEANED_TYPES)
 
 
+def removed_groups_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cleaning job and return its stored account of the division seasons that lost rows, and why."""
+    return clean_table(spark, location(data_dir, "unified_matches"), scratch_folder(spark, "cleaned")).losses
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each filter and each fill of the cleaning job does, in rows and nulls."""
     return cleaning.audit(load_unified(spark, data_dir))
@@ -131,7 +128,5 @@ def recent_league_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_recent_league(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten of those at random, for a spot check. The share that has each of the odds is logged."""
-    sample = sample_rows(recent_league_matches(spark, data_dir), "row_id", SPOT_CHECK_ROWS, SPOT_CHECK_SEED)
-    log_rows(log, "Share of sampled matches with odds", bookmakers.share_with_odds(sample))
-    return sample
+    """Ten of those at random, for a spot check. The share that has each of the odds is stored beside them."""
+    return export_spot_check(recent_league_matches(spark, data_dir), scratch_folder(spark, "spot-check"), "row_id")

@@ -217,3 +217,19 @@ SELECT row_id, season, {start_year("season")} AS start_year, match_date, competi
 FROM unified_matches
 WHERE start_year >= 2018 AND (regexp_matches(lower(competition), 'la[ _]?liga') OR upper(div_code) = 'SP1')
 """
+
+GROUP_LOSSES = f"""{cleaning_steps("unified_matches")},
+fates AS (
+    SELECT season, competition, group_division,
+        CASE WHEN row_id NOT IN (SELECT row_id FROM reliable) THEN 'incomplete'
+            WHEN row_id NOT IN (SELECT row_id FROM with_result) THEN 'invalid_result'
+            WHEN row_id NOT IN (SELECT row_id FROM kept) THEN 'excluded' END AS reason,
+        count(*) OVER league AS total,
+        count(*) FILTER (fthg IS NULL OR ftag IS NULL OR ftr IS NULL) OVER league AS uninformed_count
+    FROM (SELECT *, if((SELECT count(division) FROM dense) > 0, division, div_code) AS group_division FROM parsed)
+    WINDOW league AS (PARTITION BY competition, season, group_division)
+)
+SELECT reason, season, competition, group_division AS division, total, uninformed_count,
+    {half_even("uninformed_count", "total", 4)} AS uninformed_ratio, count(*) AS rows_removed
+FROM fates WHERE reason IS NOT NULL GROUP BY ALL
+"""

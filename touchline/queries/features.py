@@ -5,8 +5,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.frames.checkpoints import scratch_folder
+from touchline.frames.checkpoints import scratch_folder, stored
 from touchline.frames.columns import ensure_columns
+from touchline.frames.profiling import profile, without_noise
 from touchline.operators import features, head_to_head, team_form, zscores
 from touchline.operators.coherence import feature_coherence
 from touchline.operators.fixtures import fixture_features
@@ -153,3 +154,8 @@ def feature_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_coherence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many matches of the full table break each law that ties its features together."""
     return feature_coherence(features.full_features(load_matches(spark, data_dir), keep=["match_id"]))
+
+
+def profile_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, nulls and distinct values of every column of the full table, before any gap is filled."""
+    return profile(without_noise(stored(features.full_features(load_matches(spark, data_dir)), "features")))

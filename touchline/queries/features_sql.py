@@ -3,8 +3,8 @@
 Histories are spelled out here as self-joins and lists, on purpose unlike the library's windows.
 """
 
-from touchline.operators.coherence import LAWS
-from touchline.queries.cells_sql import listed, trim
+from touchline.queries.cells_sql import half_even, listed, trim
+from touchline.schema import MATCH_COLUMNS
 
 _MEASURES = ("goals_for", "goals_against", "goal_diff", "points", "is_draw", "red_cards", "yellow_cards")
 _SUMS = {"gf": "goals_for", "ga": "goals_against", "pts": "points"}
@@ -294,10 +294,47 @@ FROM (SELECT unnest({list(FEATURE_NAMES)}) AS feature) LEFT JOIN (
 GROUP BY feature
 """
 
+_LAWS_PER_SIDE = {
+    "form_sum_is_mean_times_matches": "round(@points_ma_5 * @matches_played_5, 6) = @pts_last5",
+    "form_window_fills_with_the_season": (
+        "if(@matches_played_overall_season_td > 5, 5, @matches_played_overall_season_td) = @matches_played_5"
+    ),
+    "form_lies_within_the_season": "@pts_season_td - @pts_last5 >= 0",
+    "venue_points_add_up": "@pts_season_td - @pts_home_season_todate = @pts_away_season_todate",
+    "venue_matches_add_up": (
+        "@matches_played_overall_season_td - @matches_played_home_season_td = @matches_played_away_season_td"
+    ),
+    "points_per_game_fit": "round(@ppg_season_td * @matches_played_overall_season_td, 6) = @pts_season_td",
+    "rest_is_not_negative": "NOT @rest_days < 0",
+    "venue_form_adds_up_to_form": "@pts_last5 - @pts_last5_homeonly = @pts_last5_awayonly",
+}
+_LAWS = {
+    **{f"{side}_{name}": law.replace("@", f"{side}_") for name, law in _LAWS_PER_SIDE.items() for side in _VENUES},
+    "probabilities_add_up": "round(prob_h + prob_d + prob_a, 8) = 1",
+    "head_to_head_goals_mirror": "abs(h2h_home_gf_5y - h2h_away_ga_5y) + abs(h2h_away_gf_5y - h2h_home_ga_5y) = 0",
+    "head_to_head_points_add_up": (
+        "3 * (h2h_meetings_5y - h2h_draws_5y) + 2 * h2h_draws_5y = h2h_home_pts_5y + h2h_away_pts_5y"
+    ),
+}
+
 FEATURE_COHERENCE = f"WITH features AS MATERIALIZED ({FULL_FEATURES})" + " UNION ALL ".join(
     f"""
     SELECT '{name}' AS law, count({law}) AS checked, count(*) FILTER (NOT ({law})) AS broken,
         min(match_id) FILTER (NOT ({law})) AS first_match_id
     FROM features"""
-    for name, law in LAWS.items()
+    for name, law in _LAWS.items()
 )
+
+
+def _column_profile(name: str) -> str:
+    value = f"if(typeof({name}) = 'DOUBLE', (round(try_cast({name}::TEXT AS DOUBLE) + 1e-12, 9) + 0)::TEXT, {name}::TEXT)"
+    return f"""SELECT '{name}' AS column_name, typeof(any_value({name})) AS kind, count({name}) AS non_null,
+        count(*) AS total, count(DISTINCT {value}) AS distinct_values FROM features"""
+
+
+FEATURE_PROFILE = f"""
+WITH features AS MATERIALIZED ({FULL_FEATURES})
+SELECT column_name, CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(kind) END AS data_type,
+    non_null, total - non_null AS nulls, {half_even("100 * nulls", "total", 2)} AS null_pct, distinct_values
+FROM ({" UNION ALL ".join(map(_column_profile, (*MATCH_COLUMNS, *FEATURE_NAMES)))})
+"""

@@ -9,12 +9,17 @@ from touchline.operators.unified import with_standard_names
 from touchline.plans.unify import unify_files
 from touchline.queries.inputs import load, location
 from touchline.schema import BOOKMAKER_COLUMNS, CARDS, IDENTIFYING_HEADERS
+from touchline.sources.season_files import read_season_files
 from touchline.streaming.feeds import replay
 from touchline.streaming.season_files import keep_unified_table
 
 CORE_COLUMNS = (*IDENTIFYING_HEADERS, "fthg", "ftag", "ftr", "hthg", "htag", "htr", *CARDS, *BOOKMAKER_COLUMNS)
 
 
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_season_files(spark, location(data_dir, "season_files"))
+
+
 def _core_columns(unified: DataFrame, *extra: str) -> DataFrame:
     named = ensure_columns(with_standard_names(unified), dict.fromkeys(CORE_COLUMNS, "string"))
     return named.selectExpr("file_path", "row_no", *CORE_COLUMNS, *extra)
@@ -33,27 +38,27 @@ def decode_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-null cell under its own file's header name."""
-    return raw_files.long_cells(load(spark, data_dir, "season_files"))
+    return raw_files.long_cells(_files(spark, data_dir))
 
 
 def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, the lines kept, padded and dropped, and the expected columns that it lacks."""
-    return raw_files.ingest_audit(load(spark, data_dir, "season_files"))
+    return raw_files.ingest_audit(_files(spark, data_dir))
 
 
 def raw_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source column, its place in the unified table and how widely it is supplied."""
-    return raw_files.column_catalog(load(spark, data_dir, "season_files"))
+    return raw_files.column_catalog(_files(spark, data_dir))
 
 
 def resolve_xg_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's expected goals, however its file spells them."""
-    return raw_files.expected_goals(load(spark, data_dir, "season_files"))
+    return raw_files.expected_goals(_files(spark, data_dir))
 
 
 def assign_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless, repeatable id for every record."""
-    return raw_files.match_ids(load(spark, data_dir, "season_files"))
+    return raw_files.match_ids(_files(spark, data_dir))
 
 
 def unify_season_files(spark: SparkSession, data_dir: str) -> DataFrame:

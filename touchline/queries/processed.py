@@ -8,10 +8,10 @@ from touchline.operators import exports, features, imputation, team_form
 from touchline.operators.imputation import ODDS_COMPLETE
 from touchline.plans.end_to_end import run_stages
 from touchline.plans.export import export_matches
-from touchline.plans.impute import impute_table
+from touchline.plans.impute import ALL_ROWS, COMPLETE_ODDS, impute_table
 from touchline.plans.publish import publish_exports, publish_lite_variants, publish_processed
 from touchline.queries.inputs import load, load_matches, location
-from touchline.schema import ODDS, SIDES
+from touchline.schema import ODDS, SIDES, SOURCE_HEADERS
 from touchline.sources.tables import with_file_position, write_table
 
 _PPG = ("ppg_season_td", "ppg_home_season_td", "ppg_away_season_td")
@@ -34,6 +34,14 @@ PROCESSED_OVERVIEW = (
     *("pts_last5_diff", "rest_days_diff", "ppg_diff_season_td", "ppg_homeaway_ctx_diff_season_td"),
 )
 
+# The columns that are shown of the exported tables.
+EXPORT_OVERVIEW = (
+    *("match_id", "season", "division", "competition", "div_code", "match_date", "home_team", "away_team"),
+    *("fthg", "ftag", "ftr", "htr", "hy", *ODDS),
+    *[f"{side}_{name}" for side in SIDES for name in ("pts_last5", "ppg_season_td", "rest_days", "pts_last5_z")],
+    *("h2h_meetings_5y", "h2h_draw_rate_5y", "prob_d", "bookmaker_margin", "ppg_diff_season_td"),
+)
+
 
 def impute_odds_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odds filled with medians, and the probabilities that follow from them."""
@@ -69,6 +77,18 @@ def publish_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return processed.complete_odds.selectExpr(*PROCESSED_OVERVIEW)
 
 
+def export_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both processed tables as CSV under the source's headers, and read back each row with its place."""
+    cleaned, folder = location(data_dir, "match_results"), scratch_folder(spark, "exported")
+    exported = publish_processed(spark, cleaned, f"{folder}/features", f"{folder}/processed", ".csv", source_names=True)
+
+    def read_back(dataset: str, table: DataFrame) -> DataFrame:
+        shown = table.selectExpr(*[f"{SOURCE_HEADERS.get(name, name)} AS {name}" for name in EXPORT_OVERVIEW])
+        return with_file_position(shown, "export_position").select(F.lit(dataset).alias("dataset"), "*")
+
+    return read_back(ALL_ROWS, exported.all_rows).union(read_back(COMPLETE_ODDS, exported.complete_odds))
+
+
 def lite_table_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both lite tables and return them one below the other."""
     variants = publish_lite_variants(spark, location(data_dir, "match_results"), scratch_folder(spark, "lite-variants"))

@@ -105,6 +105,24 @@ SELECT row_number() OVER (
 FROM match_results
 """
 
+_EXPORTED_TEXT = ("season", "division", "competition", "div_code", "home_team", "away_team", "ftr", "htr")
+_EXPORTED_PER_SIDE = "{0}_pts_last5, {0}_ppg_season_td, {0}_rest_days, {0}_pts_last5_z"
+
+PROCESSED_EXPORTS = f"""
+SELECT * REPLACE ({listed(f"nullif({name}, '') AS {name}" for name in _EXPORTED_TEXT)})
+FROM (
+    SELECT dataset,
+        row_number() OVER (
+            PARTITION BY dataset
+            ORDER BY match_date NULLS LAST, competition NULLS LAST, season NULLS LAST, div_code NULLS LAST, match_id
+        ) AS export_position,
+        match_id, season, division, competition, div_code, match_date, home_team, away_team, fthg, ftag, ftr, htr, hy,
+        odds_h, odds_d, odds_a, {_EXPORTED_PER_SIDE.format("home")}, {_EXPORTED_PER_SIDE.format("away")},
+        h2h_meetings_5y, h2h_draw_rate_5y, prob_d, bookmaker_margin, ppg_diff_season_td
+    FROM (SELECT unnest(if(odds_complete, ['all', 'complete_odds'], ['all'])) AS dataset, * FROM ({IMPUTED_FEATURES}))
+)
+"""
+
 _EXPORTED = (
     *("match_id", "season", "competition", "match_date", "home_team", "away_team"),
     *("fthg", "ftag", "ftr", "odds_h", "odds_d", "odds_a"),

@@ -1,35 +1,60 @@
-"""A Parquet table in which the rows of some keys can be replaced without rewriting the rest.
+"""A Parquet table in which the rows of some keys can be replaced and looked up without touching the rest.
 
-Each write goes to a new numbered folder and counts only once Spark has marked it complete, so a
-reader never sees half of a change and a stopped job can simply be run again. Nothing is deleted;
-folders older than the newest full copy may be expired by the storage's own retention rules.
+The table lives in generations. Each is a folder with a bucketed base and a few changes, and only the
+newest is listed. A base is a full copy, or else all changes since the last full copy folded into one.
+A write counts only once Spark has marked it complete, so a reader never sees half of a change and a
+stopped job can simply be run again. Nothing is deleted; generations older than the newest full copy
+may be expired by the storage's own retention rules.
 """
 
+import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.errors import MissingInputError
-from touchline.frames.joins import join_null_safe
-from touchline.session import input_bytes
-from touchline.sources.storage import complete_children
+from touchline.frames.hot_groups import group_hash
+from touchline.frames.joins import join_null_safe, union_all
+from touchline.session import input_bytes, shuffle_partitions
+from touchline.sources.storage import child_names, complete_children
 
-# A new full copy keeps reads short. It is written once the changes are this many and this large a share of
-# the table, so a large table is not rewritten for the sake of a few small ones.
-CHANGES_PER_COPY = 20
+CHANGES_PER_GENERATION = 20
+
+# A full copy is written once the changes are this large a share of the last one.
 CHANGED_SHARE_PER_COPY = 0.1
 
-_FULL, _CHANGE = "full", "change"
-_VERSION, _REMOVED = "_version", "_removed"
+# A base has a bucket for every so many stored bytes, up to the number of shuffle partitions.
+BUCKET_BYTES = 16 << 20
+
+_CHANGE = "change"
+_VERSION, _REMOVED, _BUCKET = "_version", "_removed", "_bucket"
+
+
+def id_ranges(column: str) -> str:
+    """A layout that keeps neighbouring ids together, so that a batch of recent ones touches few buckets."""
+    return f"shiftright({column}, 12)"
+
+
+@dataclass(frozen=True, order=True)
+class _Generation:
+    """It begins at version ``start``, and rests on the full copy of version ``copy``."""
+
+    start: int
+    copy: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.start:010d}-{self.copy:010d}"
 
 
 class KeyedTable:
     """The table at ``location``. ``keys`` need not be unique: all rows of a key are replaced together.
 
-    Full copies get a folder per value of the ``partitions`` columns, so that a filter on these skips the
-    others. Such columns need a declared ``schema`` in which they come last.
+    A base is stored once for each of the ``layouts``: SQL expressions for a whole number, by whose remainder
+    rows are bucketed. The first must depend on the keys alone, and is their hash by default.
     """
 
     def __init__(
@@ -37,95 +62,152 @@ class KeyedTable:
         spark: SparkSession,
         location: str,
         keys: Sequence[str],
-        schema: str | None = None,
-        partitions: Sequence[str] = (),
-        changes_per_copy: int = CHANGES_PER_COPY,
+        layouts: Sequence[str] = (),
+        changes_per_generation: int = CHANGES_PER_GENERATION,
     ):
         self._spark = spark
         self._location = location
         self._keys = list(keys)
-        self._changes_per_copy = changes_per_copy
-        self._schema = StructType.fromDDL(schema) if schema else None
-        self._partitions = list(partitions)
-        self._copy: dict[int, DataFrame] = {}
+        self._layouts = list(layouts) or [group_hash(keys)]
+        self._changes_per_generation = changes_per_generation
+        self._newest: _Generation | None = None
+        self._schema: StructType | None = None
+        self._bases: dict[tuple[_Generation, int], tuple[DataFrame, int]] = {}
 
     def version(self) -> int | None:
         """The number of the latest complete write, or None if the table does not exist."""
-        return max((number for _, number in self._writes()), default=None)
+        if self._newest is None:
+            self._newest = next(filter(self._is_complete, reversed(self._generations())), None)
+        if self._newest is None:
+            return None
+        generation, changes = self._state()
+        return max(changes, default=generation.start)
 
     def create(self, rows: DataFrame, version: int = 0) -> None:
         """Write a full copy."""
-        grouped = rows.hint("rebalance", *self._partitions) if self._partitions else rows
-        grouped.write.parquet(self._folder(_FULL, version), mode="overwrite", partitionBy=self._partitions)
-        self._schema, self._copy = rows.schema, {}
+        self._begin(_Generation(version, version), self._stamped(rows, version))
 
     def replace(self, rows: DataFrame, version: int, cleared: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``rows`` or ``cleared``. A key only in the latter is left with none."""
-        change = rows.withColumn(_REMOVED, F.lit(False))
+        if len(self._state()[1]) >= self._changes_per_generation:
+            self._fold_changes()
+        change = self._stamped(rows, version)
         if cleared is not None:
-            markers = cleared.select(*self._keys, F.lit(True).alias(_REMOVED))
-            change = change.unionByName(markers, allowMissingColumns=True)
-        change.withColumn(_VERSION, F.lit(version)).write.parquet(self._folder(_CHANGE, version), mode="overwrite")
-        if self._is_due_for_a_copy():
-            self.create(self.read(), version)
+            change = union_all([change, self._stamped(cleared.select(self._keys), version, removed=True)])
+        change.write.parquet(self._folder(self._newest, _CHANGE, version), mode="overwrite")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose keys are in ``only``."""
-        keys = None if only is None else only.select(self._keys).distinct()
+        """The current rows, or just those whose keys are in ``only``, from the buckets of those keys."""
+        return self._current(0, only, None if only is None else only.select(self._keys).distinct())
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else join_null_safe(rows, keys, self._keys, "left_semi")
-
-        copy, later = self._newest_copy_and_changes()
-        base = wanted(self._read_copy(copy))
-        if not later:
-            return base
-        changes = wanted(self._read_changes(later))
-        newest = changes.groupBy(self._keys).agg(F.max(_VERSION).alias(_VERSION))
-        if len(later) > 1:
-            changes = join_null_safe(changes, newest, [*self._keys, _VERSION], "left_semi")
-        return join_null_safe(base, newest, self._keys, "left_anti").unionByName(self._rows_of(changes))
+    def read_around(self, rows: DataFrame, layout: int) -> DataFrame:
+        """Some current rows, among them all that share a bucket of the numbered layout with any of ``rows``."""
+        return self._current(layout, rows, None)
 
     def written_between(self, after: int, until: int) -> DataFrame:
         """Every row that the changes after one version, up to another, wrote."""
-        numbers = [number for kind, number in self._writes() if kind == _CHANGE and after < number <= until]
-        return self._rows_of(self._read_changes(numbers))
-
-    def _is_due_for_a_copy(self) -> bool:
-        copy, later = self._newest_copy_and_changes()
-        if len(later) < self._changes_per_copy:
-            return False
-        return input_bytes(self._read_changes(later)) >= CHANGED_SHARE_PER_COPY * input_bytes(self._read_copy(copy))
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self._location}/{kind}-{version:010d}"
-
-    def _writes(self) -> list[tuple[str, int]]:
-        names = (name.partition("-") for name in complete_children(self._spark, self._location))
-        return [(kind, int(number)) for kind, _, number in names if kind in (_FULL, _CHANGE)]
-
-    def _newest_copy_and_changes(self) -> tuple[int, list[int]]:
-        writes = self._writes()
-        copy = max((number for kind, number in writes if kind == _FULL), default=None)
-        if copy is None:
+        newest = self._state()[0]
+        generations = [newest] if newest.start <= after else self._generations()
+        folders = [
+            self._folder(generation, _CHANGE, version)
+            for generation in generations
+            for version in self._numbers(generation, _CHANGE)
+            if after < version <= until
+        ]
+        return self._rows_of(self._read_folders(folders))
+
+    def _folder(self, generation: _Generation, kind: str, number: int) -> str:
+        return f"{self._location}/{generation.name}/{kind}-{number:010d}"
+
+    def _numbers(self, generation: _Generation, kind: str) -> list[int]:
+        names = complete_children(self._spark, f"{self._location}/{generation.name}", f"{kind}-*")
+        return sorted(int(name.partition("-")[2]) for name in names)
+
+    def _generations(self) -> list[_Generation]:
+        names = child_names(self._spark, self._location, "[0-9]*-[0-9]*")
+        return sorted(_Generation(*map(int, name.split("-"))) for name in names)
+
+    def _is_complete(self, generation: _Generation) -> bool:
+        return bool(self._numbers(generation, "buckets"))
+
+    def _state(self) -> tuple[_Generation, list[int]]:
+        """The newest generation and the versions of its changes."""
+        if self._newest is None and self.version() is None:
             raise MissingInputError(f"There is no complete table at {self._location}")
-        return copy, [number for kind, number in writes if kind == _CHANGE and number > copy]
-
-    def _row_schema(self) -> StructType:
+        generation = self._newest
+        changes = self._numbers(generation, _CHANGE)
+        # Another writer's next generation would begin at the last of these.
+        for successor in [_Generation(last, copy) for last in changes[-1:] for copy in (last, generation.copy)]:
+            if self._is_complete(successor):
+                self._newest = successor
+                return self._state()
+        return generation, changes
+
+    def _begin(self, generation: _Generation, base: DataFrame) -> None:
+        buckets = max(1, min(math.ceil(input_bytes(base) / BUCKET_BYTES), shuffle_partitions(self._spark)))
+        for number, layout in enumerate(self._layouts):
+            placed = base.withColumn(_BUCKET, F.expr(f"pmod({layout}, {buckets})"))
+            grouped = placed.hint("rebalance", _BUCKET) if buckets > 1 else placed
+            grouped.write.parquet(self._folder(generation, "layout", number), mode="overwrite", partitionBy=_BUCKET)
+        # This empty table completes the generation, and records the columns and the number of buckets.
+        base.limit(0).write.parquet(self._folder(generation, "buckets", buckets), mode="overwrite")
+        self._newest, self._schema = generation, base.schema
+        self._bases = {key: base for key, base in self._bases.items() if key[0].start == generation.copy}
+
+    def _fold_changes(self) -> None:
+        generation, versions = self._state()
+        changes, copy = union_all(self._changes(0, None)), self._base(_Generation(generation.copy, generation.copy), 0)
+        if input_bytes(changes) >= CHANGED_SHARE_PER_COPY * input_bytes(copy):
+            self.create(self.read(), versions[-1])
+        else:
+            self._begin(_Generation(versions[-1], generation.copy), self._latest(changes).drop(_BUCKET))
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         if self._schema is None:
-            self._schema = self._spark.read.parquet(self._folder(_FULL, self._newest_copy_and_changes()[0])).schema
-        return self._schema
+            buckets = self._numbers(self._newest, "buckets")[0]
+            self._schema = self._spark.read.parquet(self._folder(self._newest, "buckets", buckets)).schema
+        return self._spark.read.schema(StructType([*self._schema]).add(_BUCKET, "integer")).parquet(*folders)
+
+    def _base(self, generation: _Generation, layout: int, around: DataFrame | None = None) -> DataFrame:
+        # A complete base never changes, so its files are listed only once.
+        if (generation, layout) not in self._bases:
+            rows = self._read_folders([self._folder(generation, "layout", layout)])
+            self._bases[generation, layout] = rows, self._numbers(generation, "buckets")[0]
+        rows, buckets = self._bases[generation, layout]
+        if around is None or buckets == 1:
+            return rows
+        touched = around.selectExpr(f"int(pmod({self._layouts[layout]}, {buckets}))").distinct().collect()
+        return rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched]))
+
+    def _changes(self, layout: int, around: DataFrame | None) -> list[DataFrame]:
+        """What has been written since the full copy: the folded changes, if any, and the newer ones, if any."""
+        generation, versions = self._state()
+        folded = [self._base(generation, layout, around)] if generation.start > generation.copy else []
+        folders = [self._folder(generation, _CHANGE, version) for version in versions]
+        return folded + ([self._read_folders(folders)] if folders else [])
+
+    def _last_versions(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(self._keys).agg(F.max(_VERSION).alias(_VERSION))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return join_null_safe(changes, self._last_versions(changes), [*self._keys, _VERSION], "left_semi")
+
+    def _current(self, layout: int, around: DataFrame | None, keys: DataFrame | None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else join_null_safe(rows, keys, self._keys, "left_semi")
 
-    def _read_copy(self, version: int) -> DataFrame:
-        # A complete copy never changes, so its files are listed only once.
-        if version not in self._copy:
-            self._copy = {version: self._spark.read.schema(self._row_schema()).parquet(self._folder(_FULL, version))}
-        return self._copy[version]
+        written = self._changes(layout, around)
+        copy = wanted(self._base(_Generation(self._newest.copy, self._newest.copy), layout, around))
+        if not written:
+            return self._rows_of(copy)
+        changes = wanted(union_all(written))
+        untouched = join_null_safe(copy, self._last_versions(changes), self._keys, "left_anti")
+        return self._rows_of(untouched.unionByName(self._latest(changes)))
 
-    def _read_changes(self, versions: Iterable[int]) -> DataFrame:
-        schema = StructType([*self._row_schema()]).add(_REMOVED, "boolean").add(_VERSION, "integer")
-        return self._spark.read.schema(schema).parquet(*[self._folder(_CHANGE, number) for number in versions])
+    @staticmethod
+    def _stamped(rows: DataFrame, version: int, removed: bool = False) -> DataFrame:
+        return rows.withColumns({_REMOVED: F.lit(removed), _VERSION: F.lit(version)})
 
     @staticmethod
-    def _rows_of(changes: DataFrame) -> DataFrame:
-        return changes.where(f"NOT {_REMOVED}").drop(_REMOVED, _VERSION)
+    def _rows_of(written: DataFrame) -> DataFrame:
+        return written.where(f"NOT {_REMOVED}").drop(_REMOVED, _VERSION, _BUCKET)

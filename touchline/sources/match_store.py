@@ -3,12 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.frames.columns import small_table
+from touchline.frames.hot_groups import group_hash
 from touchline.operators import updates
-from touchline.schema import MATCH_COLUMNS, MATCH_TYPES, ddl
-from touchline.sources.keyed_table import KeyedTable
+from touchline.schema import LEAGUE_SEASON, MATCH_COLUMNS, MATCH_TYPES, ddl
+from touchline.sources.keyed_table import KeyedTable, id_ranges
 
 # From a changelog to the new rows of a derived table and the keys that they replace.
 Refresh = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
@@ -17,13 +17,14 @@ Refresh = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 class MatchStore:
     """Each match's current version. Annulled ones stay on record, so no older message can revive them.
 
-    ``by_season`` costs a shuffle when the store is created, and lets :meth:`matches_around` skip files.
+    Matches are bucketed by ranges of ids, so a merge reads only the buckets of its messages. ``by_league``
+    keeps a second copy, bucketed by competition season, for :meth:`matches_around`.
     """
 
-    def __init__(self, spark: SparkSession, location: str, by_season: bool = False):
+    def __init__(self, spark: SparkSession, location: str, by_league: bool = False):
         self._spark = spark
-        partitions = [updates.SEASON_FOLDER] if by_season else []
-        self._table = KeyedTable(spark, location, ["match_id"], ddl(updates.STORED_TYPES), partitions)
+        layouts = [id_ranges("match_id"), *([group_hash(LEAGUE_SEASON)] if by_league else [])]
+        self._table = KeyedTable(spark, location, ["match_id"], layouts)
 
     def version(self) -> int | None:
         """How many merges the store has taken, or None if it does not exist."""
@@ -50,9 +51,8 @@ class MatchStore:
         return self.versions().where("NOT annulled").selectExpr(*MATCH_COLUMNS, *extra_columns)
 
     def matches_around(self, rows: DataFrame) -> DataFrame:
-        """The matches that stand, but only from the folders that hold the seasons of these rows."""
-        folders = [number for (number,) in rows.select(updates.season_folder()).distinct().collect()]
-        return self.matches(updates.SEASON_FOLDER).where(F.col(updates.SEASON_FOLDER).isin(folders))
+        """The matches that stand, but only from the buckets that hold the competition seasons of these rows."""
+        return self._table.read_around(rows, layout=1).where("NOT annulled").select(*MATCH_COLUMNS)
 
     def bring_up_to_date(self, derived: KeyedTable, refresh: Refresh) -> None:
         """Apply to a derived table the merges that it has not seen.

@@ -47,9 +47,14 @@ def is_complete(spark: SparkSession, location: str) -> bool:
     return finished_at(spark, location) is not None
 
 
-def complete_children(spark: SparkSession, folder: str) -> dict[str, int]:
+def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in the folder that match a glob pattern."""
+    return [child.getPath().getName() for child in _glob(spark, folder, pattern)]
+
+
+def complete_children(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str, int]:
     """The folder's completely written subfolders by name, with the time in milliseconds when each finished."""
-    markers = _glob(spark, folder, f"*/{SUCCESS_MARKER}")
+    markers = _glob(spark, folder, f"{pattern}/{SUCCESS_MARKER}")
     return {marker.getPath().getParent().getName(): marker.getModificationTime() for marker in markers}
 
 

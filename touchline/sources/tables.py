@@ -1,9 +1,9 @@
 """Stage tables. A location that ends in ``.csv`` holds UTF-8 CSV with a header, any other Parquet."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import MissingInputError
@@ -24,7 +24,6 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_CSV_READING = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
 _CSV_LINE_END = "\n"
 
 
@@ -33,19 +32,25 @@ def is_csv(location: str) -> bool:
     return location.rstrip("/").endswith(".csv")
 
 
+def _csv_reader(spark: SparkSession, location: str) -> DataFrameReader:
+    """Files are split over tasks unless a field holds a line break, which leaves a line with an unpaired quote."""
+    unpaired = spark.read.text(location).where("""(length(value) - length(replace(value, '"'))) % 2 = 1""")
+    return spark.read.options(**_CSV_DIALECT, enforceSchema=False, multiLine=not unpaired.isEmpty())
+
+
 def read_table(spark: SparkSession, location: str, what: str = "input table") -> DataFrame:
     """A stored table, or an error that names it. CSV columns are all text; nothing is guessed."""
     if not exists(spark, location):
         raise MissingInputError(f"There is no {what} at {location}")
     if exists(spark, f"{location}/{WRITING_MARKER}"):
         raise MissingInputError(f"The {what} at {location} is only half written")
-    return spark.read.options(**_CSV_READING).csv(location) if is_csv(location) else spark.read.parquet(location)
+    return _csv_reader(spark, location).csv(location) if is_csv(location) else spark.read.parquet(location)
 
 
 def read_own_csv(spark: SparkSession, location: str, types: Mapping[str, str]) -> DataFrame:
     """CSV that :func:`write_table` wrote, read by header name with the declared types."""
     # Stating the line end keeps carriage returns inside fields from being taken for one.
-    reader = spark.read.options(**_CSV_READING, lineSep=_CSV_LINE_END, mode="FAILFAST")
+    reader = _csv_reader(spark, location).options(lineSep=_CSV_LINE_END, mode="FAILFAST")
     header = reader.csv(location).columns
     return reader.schema(ddl({quoted(name): types.get(name, "string") for name in header})).csv(location)
 
@@ -64,30 +69,31 @@ def write_table(table: DataFrame, location: str, mode: str = "overwrite") -> Dat
     return written
 
 
-def write_verified(table: DataFrame, location: str) -> DataFrame:
+def write_verified(table: DataFrame, location: str, arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """:func:`write_table`, failing unless what is read back has the same columns, rows and content.
 
-    ``table`` is read twice.
+    ``table`` is read twice, but put in order by ``arrange`` only for writing.
     """
+    written = write_table(arrange(table) if arrange else table, location)
     if is_csv(location):
-        table = table.replace("", None)
-    written = write_table(table, location)
-    found = written if is_csv(location) else read_table(table.sparkSession, location)
-    require_same_content(table, {f"The table at {location}": found})
+        expected, found = table.replace("", None), written
+    else:
+        expected, found = table, read_table(table.sparkSession, location)
+    require_same_content(expected, {f"The table at {location}": found})
     return written
 
 
 def with_file_position(csv_table: DataFrame, name: str) -> DataFrame:
     """Put first the place of each row of a CSV table, from 1, counting through its files in name order.
 
-    A task reads a file whole and in order, so only the files' sizes have to be sorted.
+    A task reads each piece of a file in order, so only the pieces' sizes have to be sorted.
     """
-    marks = {"_file": F.input_file_name(), "_serial": F.monotonically_increasing_id()}
+    piece = {"_file": F.input_file_name(), "_first_byte": F.input_file_block_start()}
     # The serials depend on how files are dealt out to tasks, so they are fixed before being used twice.
-    marked = stored(csv_table.withColumns(marks), "csv-rows")
-    files = marked.groupBy("_file").agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
-    offsets = with_running_totals(files, [], ["_file"], ["size"]).selectExpr(
-        "_file", "size_so_far - size - first_serial + 1 AS _offset"
+    marked = stored(csv_table.withColumns({**piece, "_serial": F.monotonically_increasing_id()}), "csv-rows")
+    pieces = marked.groupBy(*piece).agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
+    offsets = with_running_totals(pieces, [], list(piece), ["size"]).selectExpr(
+        *piece, "size_so_far - size - first_serial + 1 AS _offset"
     )
-    placed = marked.join(stored(offsets, "file-offsets"), "_file", "left")
+    placed = marked.join(stored(offsets, "file-offsets"), list(piece), "left")
     return placed.selectExpr(f"_serial + _offset AS {name}", *map(quoted, csv_table.columns))

@@ -3,26 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.frames.checkpoints import checkpointed
 from touchline.frames.columns import small_table
 from touchline.operators.updates import current_versions
-from touchline.schema import MATCH_COLUMNS, ddl
-from touchline.sources.keyed_table import KeyedTable
+from touchline.schema import MATCH_COLUMNS, UPDATE_TYPES, ddl
+from touchline.sources.keyed_table import KeyedTable, id_ranges
 from touchline.streaming.feeds import RunningJob, run_batches
 
+_COLUMNS = ("match_id", "update_id", "issued_at", "annulled", "versions", *MATCH_COLUMNS[1:])
+
 
 def keep_current_results(feed: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Start keeping in ``folder`` each match's current version and its number of ``versions``.
 
-    Spark's state holds what has been seen, so a batch costs only as much as its own messages. There
-    is no watermark, because a message counts however late it is.
+    A message counts however late it is, so what has been seen can never be forgotten. It is therefore kept
+    in a table of ids and not in Spark's state, and a batch reads only the buckets of its own ids.
     """
-    current = current_versions(feed.dropDuplicates(["update_id"]), F.count("*").alias("versions"))
-    current = current.select("match_id", "update_id", "issued_at", "annulled", "versions", *MATCH_COLUMNS[1:])
-    table = KeyedTable(feed.sparkSession, f"{folder}/current_results", ["match_id"])
-    if table.version() is None:
-        table.create(small_table(feed.sparkSession, [], ddl(dict(current.dtypes))))
+    spark = feed.sparkSession
+    results = KeyedTable(spark, f"{folder}/current_results", ["match_id"], [id_ranges("match_id")])
+    seen = KeyedTable(spark, f"{folder}/seen_messages", ["update_id"], [id_ranges("update_id")])
+    nothing = small_table(spark, [], ddl({**UPDATE_TYPES, "versions": "bigint"}))
+    for table, columns in ((results, _COLUMNS), (seen, ["update_id"])):
+        if table.version() is None:
+            table.create(nothing.select(*columns))
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        table.replace(changed, table.version() + 1)
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
+        fresh = checkpointed(batch.join(seen.read(only=batch), "update_id", "left_anti").dropDuplicates(["update_id"]))
+        version = seen.version() + 1
+        # If the results are already ahead, this batch was stopped between its two writes.
+        if results.version() < version:
+            contenders = results.read(only=fresh).unionByName(fresh.withColumn("versions", F.lit(1)))
+            results.replace(current_versions(contenders, F.sum("versions").alias("versions")).select(*_COLUMNS), version)
+        seen.replace(fresh.select("update_id"), version)
 
-    return RunningJob(run_batches(current, folder, upsert, every, output_mode="update"), table.read)
+    return RunningJob(run_batches(feed, folder, upsert, every), results.read)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.frames.checkpoints import scratch_folder
+from touchline.frames.checkpoints import written_for_this_run
 from touchline.schema import UPDATE_TYPES, ddl
 
 REPLAY_BATCHES = 3
@@ -34,18 +34,14 @@ def read_result_feed(spark: SparkSession, folder: str, files_per_batch: int) ->
 def replay(recorded: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A recorded table as a stream of about so many batches, to backfill a streaming job from an archive."""
     spark = recorded.sparkSession
-    folder = scratch_folder(spark, "replay")
-    recorded.write.option("maxRecordsPerFile", math.ceil(recorded.count() / batches)).parquet(folder)
+    writer = recorded.write.option("maxRecordsPerFile", math.ceil(recorded.count() / batches))
+    folder = written_for_this_run(spark, "replay", writer.parquet)
     files_per_batch = math.ceil(len(spark.read.schema(recorded.schema).parquet(folder).inputFiles()) / batches)
     return spark.readStream.schema(recorded.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def run_batches(
-    stream: DataFrame,
-    folder: str,
-    apply: Callable[[DataFrame, int], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
     """Start applying a stream's batches, resuming from the progress kept in ``folder``.
 
@@ -53,5 +49,5 @@ def run_batches(
     caught up. After a stop Spark delivers the unfinished batch again, so ``apply`` must be idempotent.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
     return writer.trigger(**trigger).foreachBatch(apply).start()

@@ -4,17 +4,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.frames.checkpoints import checkpointed
 from touchline.frames.columns import small_table
+from touchline.frames.hot_groups import spread
 from touchline.operators.unified import Layout, file_headers, skipped_files, unify
-from touchline.plans.reporting import log_rows
+from touchline.plans.reporting import write_report
 from touchline.schema import SEASON_FILE_TYPES, ddl
-from touchline.sources.season_files import listed_paths, read_season_files
 from touchline.sources.storage import complete_children
 from touchline.sources.tables import write_table
 from touchline.streaming.feeds import RunningJob, run_batches
 
-log = logging.getLogger(__name__)
-
 
 def _batch_folder(table: str, batch_id: int) -> str:
     return f"{table}/batch-{batch_id:010d}"
@@ -32,11 +31,10 @@ def read_unified(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(spark.read.parquet(batches[-1]).schema).parquet(*batches)
 
 
-def unread_files(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    """The input files that have added nothing so far. Once the stream has caught up, these are empty or unreadable."""
-    batches = _stored_batches(spark, f"{folder}/headers")
-    headers = spark.read.schema("file_path string, header array<string>").parquet(*batches)
-    return skipped_files(listed_paths(read_season_files(spark, source), source), headers)
+def unread_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The input files that have arrived empty or unreadable, and have added no records since."""
+    skipped = spark.read.schema("file_path string").parquet(*_stored_batches(spark, f"{folder}/skipped_files"))
+    return skipped.distinct().join(read_unified(spark, folder), "file_path", "left_anti")
 
 
 def keep_unified_table(files: DataFrame, folder: str, every: str | None = None) -> RunningJob:
@@ -48,11 +46,16 @@ def keep_unified_table(files: DataFrame, folder: str, every: str | None = None)
     spark = files.sparkSession
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        # A tree may change meanwhile, so both passes must read one fixed copy of the batch.
+        arrived = checkpointed(batch)
+        if arrived.isEmpty():
+            return
         target = _batch_folder(f"{folder}/unified", batch_id)
         earlier = [location for location in _stored_batches(spark, f"{folder}/unified") if location < target]
         layout = Layout.of(spark.read.parquet(earlier[-1]).schema) if earlier else Layout()
-        headers = write_table(file_headers(batch), _batch_folder(f"{folder}/headers", batch_id))
-        log_rows(log, "Skipped empty files", headers.where("size(header) = 0").select("file_path"), logging.WARNING)
-        write_table(unify(batch, layout.extended(headers)), target)
+        headers = checkpointed(file_headers(spread(arrived)))
+        report = _batch_folder(f"{folder}/skipped_files", batch_id)
+        write_report(skipped_files(headers), report, "Skipped empty or unreadable files", logging.WARNING)
+        write_table(unify(spread(arrived), layout.extended(headers)), target)
 
     return RunningJob(run_batches(files, folder, append, every), lambda: read_unified(spark, folder))

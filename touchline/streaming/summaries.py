@@ -55,7 +55,7 @@ def latest_form(rows: DataFrame) -> DataFrame:
 
 def keep_team_form(feed: DataFrame, history: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Start keeping each team's totals and last-five form, beginning from the matches in ``history``."""
-    store = MatchStore(feed.sparkSession, f"{folder}/matches", by_season=True).start_from(history)
+    store = MatchStore(feed.sparkSession, f"{folder}/matches", by_league=True).start_from(history)
     form = KeyedTable(feed.sparkSession, f"{folder}/form", TIMELINE)
 
     def build() -> DataFrame:
@@ -83,7 +83,7 @@ def _weekly_rates(counts: DataFrame) -> DataFrame:
 def keep_weekly_draw_rates(feed: DataFrame, folder: str, every: str | None = None) -> RunningJob:
     """Start keeping each competition's weekly draw rate and its number of matches without a score."""
     store = MatchStore(feed.sparkSession, f"{folder}/matches").start_from()
-    rates = KeyedTable(feed.sparkSession, f"{folder}/weekly_rates", _LEAGUE_WEEK)
+    rates = KeyedTable(feed.sparkSession, f"{folder}/weekly_rates", _LEAGUE_WEEK, ["unix_date(week_start) DIV 7"])
 
     def build() -> DataFrame:
         return _weekly_rates(_weekly_counts(store.matches("1 AS sign")))
@@ -123,6 +123,7 @@ def keep_scoreboard(feed: DataFrame, fixtures: DataFrame, folder: str, every: st
 
     def refresh(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         weeks = picks.join(changes, "match_id", "left_semi").select("week_start")
-        return scoreboard(picks.join(weeks, "week_start", "left_semi"), store.versions()), weeks
+        affected = picks.join(weeks, "week_start", "left_semi")
+        return scoreboard(affected, store.versions(only=affected)), weeks
 
     return _follow(feed.join(picks, "match_id", "left_semi"), folder, every, store, board, build, refresh)
