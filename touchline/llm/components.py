@@ -1,6 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-Each step is a minimum that tasks pre-aggregate and a join that adaptive execution can split, so a node
+Each step is a minimum that tasks pre-aggregate and a join that is broadcast or can be split, so a node
 with very many links is never gathered. The number of steps is polylogarithmic in a component's size.
 """
 
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames.checkpoints import stored
+from touchline.llm.tables import to_join_back
 
 
 def _lowest_roots(links: DataFrame, key: str) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", key)
+    return to_join_back(links.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("lowest")), "lowest-roots")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

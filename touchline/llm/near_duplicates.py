@@ -26,7 +26,7 @@ from touchline.frames.joins import NEVER_BROADCAST
 from touchline.llm.components import component_roots
 from touchline.llm.dart_minhash import band_keys, shingle_counts, signatures
 from touchline.llm.ragged import owners_of
-from touchline.llm.tables import by_size, unused_name
+from touchline.llm.tables import by_size, to_join_back, unused_name
 from touchline.llm.texts import Characters, chunks, is_visible, per_text, readable
 
 _SKETCH = pa.struct({"digest": pa.binary(), "load": pa.int64(), "bands": pa.list_(pa.int64())})
@@ -101,9 +101,10 @@ def _neighbourhoods(originals: DataFrame, tile_words: int) -> DataFrame:
     """Every candidate once under each ``leader`` of its buckets, with the ``tiles`` that this neighbourhood needs."""
     members = originals.select("doc_id", "load", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
-    led = members.join(buckets.where("members > 1"), "band").select("leader", "doc_id", "load")
-    led = stored(led.distinct(), "neighbourhoods")
-    return led.join(led.groupBy("leader").agg(F.ceil(F.sum("load") / tile_words).alias("tiles")), "leader")
+    led = members.join(to_join_back(buckets.where("members > 1").drop("members"), "buckets"), "band")
+    led = stored(led.select("leader", "doc_id", "load").distinct(), "neighbourhoods")
+    sizes = led.groupBy("leader").agg(F.ceil(F.sum("load") / tile_words).alias("tiles"))
+    return led.join(to_join_back(sizes, "tile-counts"), "leader")
 
 
 def _seats_around_leaders(neighbourhoods: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def _seats_for_strays(crowds: DataFrame, roots: DataFrame, tile_words: int) -> D
         F.ceil(F.max("load") / tile_words).alias("settled"),
         F.ceil((F.sum("load") - F.max("load")) / tile_words).alias("strays"),
     )
-    paired = members.join(layouts.where("strays > 0"), "leader").selectExpr(
+    paired = members.join(to_join_back(layouts.where("strays > 0"), "layouts"), "leader").selectExpr(
         "leader",
         "doc_id",
         "node",
@@ -144,7 +145,7 @@ def _duplicates(docs: DataFrame, likeness: Likeness) -> DataFrame:
     copied = originals.where("copies > 1").selectExpr("digest", "doc_id AS root")
     copies = sketches.join(copied, "digest").selectExpr("doc_id AS node", "root")
 
-    neighbourhoods = stored(_neighbourhoods(originals, likeness.tile_words), "tiled")
+    neighbourhoods = _neighbourhoods(originals, likeness.tile_words)
     candidates = known.join(by_size(neighbourhoods.select("doc_id")), "doc_id", "left_semi")
     texts = stored(candidates.select("doc_id", readable().alias("text")).distinct(), "candidates")
     roots = component_roots(copies.union(_links_in_tiles(_seats_around_leaders(neighbourhoods), texts, likeness)))
