@@ -95,19 +95,31 @@ class ByteModel:
         )
         return cls(stored(trie, "trie"), order)
 
-    def log_probabilities(self, grams: DataFrame) -> DataFrame:
-        """For each different ``key``, a packed context and symbol, the log10 of its probability as ``value``."""
+    def _seen_grams(self) -> DataFrame:
+        """The ``key``, ``uses`` and ``value`` of the grams that the longest contexts code without an escape."""
+        deepest = self.trie.where(F.col("order") == self.order)
+        seen = deepest.selectExpr("context", "uses + symbols AS chances", "explode(counts) AS (symbol, uses)")
+        key = f"shiftleft(context - {1 << _BITS * self.order}L, {_BITS}) + symbol AS key"
+        return seen.selectExpr(key, "uses", "log10(uses / chances) AS value")
+
+    def _with_escapes(self, grams: DataFrame) -> DataFrame:
         visits, shallow = _in_every_order(grams, self.order), F.col("order") <= _BROADCAST_ORDER
         near_root = visits.where(shallow).join(F.broadcast(self.trie.where(shallow)), ["order", "context"], "left")
         met = near_root.union(visits.where(~shallow).join(self.trie, ["order", "context"]))
-        node = "IF(uses IS NULL, NULL, struct(order, try_element_at(counts, symbol) AS hits, symbols, uses, uses_in_suffix))"
-        paths = met.groupBy("key").agg(F.expr(f"sort_array(collect_list({node}), false) AS path"))
-        return stored(paths.selectExpr("key", f"{_CODE_LENGTH} AS value"), "code-lengths")
+        node = "struct(order, try_element_at(counts, symbol) AS hits, symbols, uses, uses_in_suffix)"
+        paths = met.groupBy("key").agg(F.expr(f"sort_array(collect_list(nvl2(uses, {node}, NULL)), false) AS path"))
+        return paths.selectExpr("key", f"{_CODE_LENGTH} AS value")
+
+    def log_probabilities(self, grams: DataFrame) -> DataFrame:
+        """For each different ``key``, a packed context and symbol, the log10 of its probability as ``value``.
+
+        Only grams that training has not seen are taken through the shorter contexts.
+        """
+        direct = stored(grams.join(self._seen_grams().drop("uses"), "key", "left"), "seen-grams")
+        escaping = stored(self._with_escapes(direct.where("value IS NULL").select("key")), "unseen-grams")
+        return direct.where("value IS NOT NULL").union(escaping)
 
     def lookup(self, max_frequent: int = MAX_FREQUENT_KEYS) -> Lookup:
-        """Sums to the log10 probability of a text and its end. Frequent grams are coded without an escape."""
-        deepest = self.trie.where(F.col("order") == self.order)
-        seen = deepest.selectExpr("context", "uses + symbols AS chances", "explode(counts) AS (symbol, uses)")
-        key = f"shiftleft(context - {1 << _BITS * self.order}L, {_BITS}) + symbol AS key"
-        frequent = most_frequent(seen.selectExpr(key, "uses", "log10(uses / chances) AS value"), max_frequent)
+        """Sums to the log10 probability of a text and its end."""
+        frequent = most_frequent(self._seen_grams(), max_frequent)
         return Lookup(partial(_grams, order=self.order), frequent, self.log_probabilities)
