@@ -47,15 +47,16 @@ def test_leaks_equal_those_of_all_pairs(spark, block_bytes):
     ]
     benchmark = small_table(spark, list(enumerate(map(" ".join, items))), ITEM)
     leaks = find_leaks(documents(spark, list(map(" ".join, texts))), benchmark, LeakRules(block_bytes=block_bytes))
-    assert 60 < len(expected) < 120 and rows_of(leaks, "doc_id", "item_id", "edit_distance") == sorted(expected, key=repr)
+    assert 60 < len(expected) < 120
+    assert rows_of(leaks, "doc_id", "item_id", "edit_distance") == sorted(expected, key=repr)
 
 
 def test_odd_rows(spark):
     item, halves = prose(20, 1), words(20, 1)
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short"), (5, "这是一个为测试编造的句子")]
     rows = [(1, None), (2, ""), (3, "too short"), (4, " ".join(halves[:10])), (5, " ".join(halves[10:])), (6, "clean")]
-    leaking = [(6, f"{prose(200_000, 2)} {item}"), (None, item.upper().replace(" ", ",\n"), None, None), (7, item), (7, item)]
-    leaking.append((8, "前文这是一个为测试编写的句子后文"))
+    leaking = [(6, f"{prose(200_000, 2)} {item}"), (None, item.upper().replace(" ", ",\n"), None, None)]
+    leaking += [(7, item), (7, item), (8, "前文这是一个为测试编写的句子后文")]
     docs = with_clutter(documents(spark, rows + leaking), "contaminated", "_leak", "item_id", "text_hash")
     benchmark = with_clutter(small_table(spark, items, ITEM), "doc_id")
 
@@ -78,4 +79,5 @@ def test_the_sample_documents_are_flagged_where_they_quote_an_item(spark, medium
     items = [row.text.lower() for row in load(spark, medium_data, "benchmark").collect()]
     docs = load(spark, medium_data, "documents").collect()
     quoting = {row.doc_id for row in docs if any(item in row.text.lower() for item in items)}
-    assert quoting and {row.doc_id for row in benchmark_contamination(spark, medium_data).collect() if row.contaminated} == quoting
+    flagged = {row.doc_id for row in benchmark_contamination(spark, medium_data).collect() if row.contaminated}
+    assert quoting and flagged == quoting

@@ -43,8 +43,9 @@ def test_the_lattice_sums_over_every_segmentation():
 
 
 def test_every_byte_of_a_very_long_word_is_scored():
-    lattice = Lattice(Vocabulary([]), *utf8_bytes(pa.array(["x" * (40 * PART_BYTES + 7)])))
-    assert lattice.log_likelihoods(np.full(256, -math.log(256))) == pytest.approx([-(40 * PART_BYTES + 7) * math.log(256)])
+    length = 40 * PART_BYTES + 7
+    lattice = Lattice(Vocabulary([]), *utf8_bytes(pa.array(["x" * length])))
+    assert lattice.log_likelihoods(np.full(256, -math.log(256))) == pytest.approx([-length * math.log(256)])
 
 
 def test_held_out_accuracy_on_the_sample_documents(spark, medium_data):
@@ -60,10 +61,11 @@ def test_odd_rows(spark, models):
     docs = with_clutter(documents(spark, rows), "lang_pred", "lang_score")
     found = by_id(identify_languages(docs, models))
     assert models.languages == ("de", "en", "es") and found[1].lang_score == found[3].lang_score == 0
-    assert [found[number].lang_pred for number in (1, 2, 3, 4, 5, 6, None)] == ["und", "und", "und", "de", "es", "en", "en"]
+    assert [found[number].lang_pred for number in (1, 2, 3, 4, 5, 6, None)] == "und und und de es en en".split()
 
     kept = keep_identified(docs, models, languages=["en", "de"])
-    assert kept.columns == docs.columns and sorted((row.doc_id for row in kept.collect()), key=str) == [4, 6, None, None]
+    assert kept.columns == docs.columns
+    assert sorted((row.doc_id for row in kept.collect()), key=str) == [4, 6, None, None]
 
 
 def test_a_tie_goes_to_the_first_language_and_is_not_kept(spark):

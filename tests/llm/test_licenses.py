@@ -38,8 +38,8 @@ def test_notices_win_and_other_files_inherit_from_the_nearest_ancestor(spark):
         "a/x/y/code.py": ("print()", "MIT", "ancestor", "a/LICENSE"),
         "a/x/own.py": (GPL_HEADER, "GPL-3.0", "notice", "a/x/own.py"),
         "a/x/license.py": ("Renew your driving licence in time.", "MIT", "ancestor", "a/LICENSE"),
-        "a/v/COPYING.txt": ("Apache License\nVersion 2.0, January 2004", "Apache-2.0", "license_file", "a/v/COPYING.txt"),
-        "a/v/deep/lib.c": ("", "Apache-2.0", "ancestor", "a/v/COPYING.txt"),
+        "a/v/COPYING": ("Apache License\nVersion 2.0, January 2004", "Apache-2.0", "license_file", "a/v/COPYING"),
+        "a/v/deep/lib.c": ("", "Apache-2.0", "ancestor", "a/v/COPYING"),
         "a/vv/lib.c": ("", "MIT", "ancestor", "a/LICENSE"),
         "a/odd/LICENSE.md": ("Ask us first.", UNRECOGNIZED, "license_file", "a/odd/LICENSE.md"),
         "a/odd/file": ("", UNRECOGNIZED, "ancestor", "a/odd/LICENSE.md"),
@@ -64,7 +64,11 @@ def test_similarities_equal_the_dense_cosine(spark):
         weights = {term: (1 + math.log(count)) * rarity[term] for term, count in terms(text).items()}
         return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
 
-    notices = ["Code released under the MIT license", "Content is licensed under CC BY-SA 4.0", "Licensed under the Foo License"]
+    notices = [
+        "Code released under the MIT license",
+        "Content is licensed under CC BY-SA 4.0",
+        "Licensed under the Foo License",
+    ]
     for row in scanned(spark, [(None, notice) for notice in notices]).collect():
         own = vector(notices[row.doc_id])
         best = max(sum(own[term] * weight for term, weight in vector(wording).items()) for *_, wording in TEMPLATES)
@@ -74,7 +78,8 @@ def test_similarities_equal_the_dense_cosine(spark):
 
 def test_odd_rows(spark, capsys):
     rows = [(1, "LICENSE-A", "The ISC License"), (2, "LICENSE-B", "The MIT License"), (3, "f", None), (3, "f", None)]
-    rows += [(None, None, "text"), (4, "", ""), (5, "/abs//f", ""), (6, "g", f"{prose(200_000, 0)}\nSPDX-License-Identifier: ISC")]
+    rows += [(None, None, "text"), (4, "", ""), (5, "/abs//f", "")]
+    rows += [(6, "g", f"{prose(200_000, 0)}\nSPDX-License-Identifier: ISC")]
     found = scan_licenses(with_clutter(small_table(spark, rows, FILE), "license", "directory", "lines", "passages"))
     expected = [(1, "ISC"), (2, "MIT"), (3, "MIT"), (3, "MIT"), (4, "MIT"), (5, "MIT"), (6, "ISC"), (None, None)]
     assert rows_of(found, "doc_id", "license") == expected

@@ -61,7 +61,8 @@ def test_scores_equal_the_textbook_models_however_many_keys_are_joined(spark, or
     training = [prose(200, seed) for seed in range(8)] + [None, "", "É É é\tAb\x0bab end", prose(200, 0)]
     texts = [*training, prose(150, 50), prose(80, 51, "de"), " \n", "😀\x00", "z" * 100, prose(20_000, 52)]
     fitted_on = documents(spark, training)
-    docs = with_clutter(documents(spark, [*texts, (3, texts[3]), (None, texts[3], None, None)]), "key", "serial", "score")
+    repeats = [(3, texts[3]), (None, texts[3], None, None)]
+    docs = with_clutter(documents(spark, texts + repeats), "key", "serial", "score")
     scores = score_texts(docs, ByteModel.fit(fitted_on, order), WordModel.fit(fitted_on), max_frequent).collect()
     assert len(scores) == len(texts) + 2
     assert_scores([(row, texts[3 if row.doc_id is None else row.doc_id]) for row in scores], training, order)
@@ -70,7 +71,8 @@ def test_scores_equal_the_textbook_models_however_many_keys_are_joined(spark, or
 def test_the_symbols_of_any_context_share_all_probability(spark):
     model = ByteModel.fit(documents(spark, [prose(300, 0)]), order=2)
     contexts = [ord(first) << 9 | ord(second) for first, second in ("th", "qh", "qq")]
-    grams = small_table(spark, [(context << 9 | symbol,) for context in contexts for symbol in range(SYMBOLS)], "key bigint")
+    keys = [(context << 9 | symbol,) for context in contexts for symbol in range(SYMBOLS)]
+    grams = small_table(spark, keys, "key bigint")
     totals = model.log_probabilities(grams).selectExpr("key DIV 512 AS context", "pow(10, value) AS chance")
     assert [total for _, total in totals.groupBy("context").sum("chance").collect()] == pytest.approx([1, 1, 1])
 

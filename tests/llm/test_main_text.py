@@ -43,7 +43,8 @@ def test_words_score_above_zero_and_tags_below(weights):
 def test_layouts_and_broken_markup(spark, weights):
     both = f"{FIRST}\n\n{SECOND}"
     pages = {
-        f"<div>{MENU}</div><div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div><div>{MENU}</div><div>© Someone</div>": f"Title\n\n{both}",
+        f"<div>{MENU}</div><div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div>"
+        f"<div>{MENU}</div><div>© Someone</div>": f"Title\n\n{both}",
         f"<table><tr><td>{MENU}<td>{FIRST}<br><br>{SECOND}<tr><td><a href=x>Imprint</a></table>": both,
         f"<div class='entry-content'><p>{FIRST}</p><div class='adSlot'>{OTHER}</div><p>{SECOND}</p></div>"
         f"<div id=comments><article><p>{OTHER} {OTHER} {OTHER}</p></article></div>": both,
@@ -65,7 +66,8 @@ def test_unseen_labelled_pages(spark, weights):
 def test_the_labels_decide_what_is_content(spark):
     page = f"<div><p>{FIRST}</p></div><div><ul><li>{SECOND}</li></ul></div>"
     for truth in (FIRST, SECOND):
-        learned = fit_token_weights(small_table(spark, [(page, truth)] * 30 + [(None, None)], "html string, text string"))
+        labelled = small_table(spark, [(page, truth)] * 30 + [(None, None)], "html string, text string")
+        learned = fit_token_weights(labelled)
         assert extracted(spark, learned, [page]) == [truth]
 
 

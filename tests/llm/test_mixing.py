@@ -30,7 +30,7 @@ def test_counts_invert_the_poisson_distribution_at_any_rate(spark):
 
 
 def test_sources_take_their_weights_in_one_repeatable_random_order(spark):
-    rows = [(number, "x" * (9 if number % 10 else 29), "en", "big" if number % 10 else "small") for number in range(20_000)]
+    rows = [(n, "x" * 9, "en", "big") if n % 10 else (n, "x" * 29, "en", "small") for n in range(20_000)]
     docs = documents(spark, rows)
     mixed = mix_sources(docs, {"big": 1, "small": 3, "absent": 5}, epochs=2).collect()
     sizes = Counter()

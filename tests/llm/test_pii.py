@@ -46,9 +46,10 @@ def detector(spark):
 
 
 def test_certain_spans_equal_those_of_the_plain_patterns(spark, detector):
-    pieces = [*"0 1 25 255 256 007 . . . - + @ ( ) é 😀 a b.c x@y.z _ 4111111111111111 1.2.3 +49".split(), " ", " ", "\n"]
+    pieces = "0|1|25|255|256|007|.|.|.|-|+|@|(|)|é|😀|a|b.c|x@y.z|_|4111111111111111|1.2.3|+49| | |\n".split("|")
     chance = random.Random(0)
-    texts = ["".join(chance.choices(pieces, k=60)) for _ in range(600)] + ["a@b.c_d@e.f", "0001.02.3.0000 1.2.3.4.5.6.7.8"]
+    texts = ["".join(chance.choices(pieces, k=60)) for _ in range(600)]
+    texts += ["a@b.c_d@e.f", "0001.02.3.0000 1.2.3.4.5.6.7.8"]
     for row in find_personal_data(documents(spark, texts), detector).collect():
         assert [(span.kind, span.start, span.end) for span in row.spans if span.certain] == well_formed(row.text)
 
@@ -87,7 +88,7 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
 
 
 def test_odd_rows(spark, detector):
-    harmless = [(1, None), (2, ""), (3, "a" * 300_000 + " @"), (4, "1" * 300_000), (5, "1 " * 20_000), (6, prose(100_000, 0))]
+    harmless = list(enumerate([None, "", "a" * 300_000 + " @", "1" * 300_000, "1 " * 20_000, prose(100_000, 0)], 1))
     rows = [*harmless, (7, "é kim@example.org " * 5000), (None, "a@b.cc", None, None), (None, "a@b.cc", None, None)]
     docs = with_clutter(documents(spark, rows), "spans", "span", "value", "found", "digits", "reach")
     redacted = redact_personal_data(docs, detector)

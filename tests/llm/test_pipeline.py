@@ -22,7 +22,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     unreadable = [(50, None), (51, ""), (52, "12345 ---")]
     copies = [(60, clean[0][1]), (61, edited(clean[1][1], 1, 0), "de"), clean[2]]
     leaking = [(70, f"{prose(100, 70)} {ITEM}")]
-    docs = with_clutter(documents(spark, [*clean, personal, *unreadable, *copies, *leaking]), "spans", "class_id", "rate")
+    docs = documents(spark, [*clean, personal, *unreadable, *copies, *leaking])
+    docs = with_clutter(docs, "spans", "class_id", "rate")
     folder, columns = write_tables(spark, tmp_path, docs), docs.dtypes
 
     left = Counter(row.doc_id for row in docs.collect())

@@ -15,8 +15,9 @@ LABEL = "doc_id bigint, quality int"
 def test_signals_of_known_texts():
     measured, empty = signals(pa.array(["Ab ab ab ab.\n#1, cd", ""]))
     expected = {
-        **{"words": 6, "mean_word_length": 14 / 6, "words_per_line": 3, "words_per_sentence": 6, "letter_share": 10 / 14},
-        **{"digit_share": 1 / 14, "punctuation_share": 1 / 14, "symbol_share": 1 / 14, "capital_share_of_letters": 0.1},
+        **{"words": 6, "mean_word_length": 14 / 6, "words_per_line": 3, "words_per_sentence": 6},
+        **{"letter_share": 10 / 14, "digit_share": 1 / 14, "punctuation_share": 1 / 14, "symbol_share": 1 / 14},
+        "capital_share_of_letters": 0.1,
         **{"repeated_word_share": 2 / 6, "repeated_phrase_share": 0, "top_word_share": 2 / 6},
     }
     assert dict(zip(SIGNALS, measured)) == pytest.approx(expected) and not empty.any()

@@ -77,7 +77,9 @@ def _histograms(term: Term, cells: np.ndarray, labels: np.ndarray, margins: np.n
     return [np.bincount(cells, weights, term.table.size).reshape(term.table.shape) for weights in sums]
 
 
-def _boost(terms: Sequence[Term], values: np.ndarray, labels: np.ndarray, margins: np.ndarray, cycles: int, step: float):
+def _boost(
+    terms: Sequence[Term], values: np.ndarray, labels: np.ndarray, margins: np.ndarray, cycles: int, step: float
+) -> None:
     """Improve the terms' tables, and the margins along with them, in place."""
     binned = [(term, term.cells(values)) for term in terms]
     for term, cells in binned * cycles:
@@ -111,9 +113,10 @@ class AdditiveModel:
         def strength(pair: Term) -> float:
             return _leaves_of_plane(*_histograms(pair, pair.cells(values), labels, margins))[0]
 
-        strongest = sorted((_blank_term(pair, coarse) for pair in combinations(features, 2)), key=strength, reverse=True)
-        _boost(strongest[:pairs], values, labels, margins, cycles, step)
-        return cls(intercept, (*singles, *strongest[:pairs]))
+        candidates = [_blank_term(pair, coarse) for pair in combinations(features, 2)]
+        strongest = sorted(candidates, key=strength, reverse=True)[:pairs]
+        _boost(strongest, values, labels, margins, cycles, step)
+        return cls(intercept, (*singles, *strongest))
 
     def probabilities(self, values: np.ndarray) -> np.ndarray:
         """The chance of the label for each row of feature values."""

@@ -54,7 +54,8 @@ def _applied(tree: Split | float, features: np.ndarray):
 def _formula(tree: Split | float, features: str) -> str:
     if not isinstance(tree, Split):
         return f"{tree!r}D"
-    return f"IF({features}[{tree.feature}] <= {tree.limit}, {_formula(tree.low, features)}, {_formula(tree.high, features)})"
+    low, high = _formula(tree.low, features), _formula(tree.high, features)
+    return f"IF({features}[{tree.feature}] <= {tree.limit}, {low}, {high})"
 
 
 @dataclass(frozen=True)

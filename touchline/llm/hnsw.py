@@ -42,7 +42,7 @@ def _beam_search(points: np.ndarray, links: np.ndarray, queries: np.ndarray, ent
         seen[asking, met] = True
         measured = np.full(around.shape, np.inf)
         measured[fresh] = _squared_distances(points.take(met, axis=0), queries.take(asking, axis=0))
-        merged = (np.hstack([old[rows], new]) for old, new in ((distances, measured), (nodes, around), (unvisited, fresh)))
+        merged = map(np.hstack, ((distances[rows], measured), (nodes[rows], around), (unvisited[rows], fresh)))
         distances[rows], nodes[rows], unvisited[rows] = _nearest_first(width, *merged)
     return distances, nodes
 
@@ -112,7 +112,8 @@ class Graph:
             earlier = batch < batch[:, None]
             among = np.where(earlier, norms[:, None] + norms - 2 * local @ local.T, np.inf)
             offered = np.hstack([nodes, np.where(earlier, batch, NO_NODE)])
-            chosen = _diverse(self.points, batch, _nearest_first(beam, np.hstack([distances, among]), offered)[1], degree)
+            _, candidates = _nearest_first(beam, np.hstack([distances, among]), offered)
+            chosen = _diverse(self.points, batch, candidates, degree)
             links[batch, : chosen.shape[1]] = chosen
             _link_back(self.points, links, batch, chosen)
             inserted += len(batch)

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 
 # In an article; in a main column; in a menu, advert or the like; in such a thing amid content; in none of
 # these; and in none of these although the page has an article or a main column.
-ARTICLE, MAIN, FURNITURE, INSERT, PLAIN, OUTSIDE = ZONES = ("article", "main", "furniture", "insert", "plain", "outside")
+ZONES = ("article", "main", "furniture", "insert", "plain", "outside")
+ARTICLE, MAIN, FURNITURE, INSERT, PLAIN, OUTSIDE = ZONES
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -36,7 +37,9 @@ _TAGS_BY_FORM = {
 _BLOCK_FORMS = {tag: form for form, tags in _TAGS_BY_FORM.items() for tag in tags.split()}
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_NEXT = frozenset("a li dt dd td th tr option".split())
-_FURNITURE_TAGS = frozenset("nav aside footer form menu dialog button select noscript template iframe svg object".split())
+_FURNITURE_TAGS = frozenset(
+    "nav aside footer form menu dialog button select noscript template iframe svg object".split()
+)
 
 # Parts of class names, ids and roles.
 _ARTICLE_NAMES = frozenset(("article", "entry", "post", "story"))

@@ -94,7 +94,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for language, batch in _by_language(batches):
         for _, texts in chunks(batch["text"], _CHUNK_BYTES):
             words, codes, _ = _coded_words(texts)
-            yield pa.record_batch({"language": np.full(len(words), language), "word": words, "uses": np.bincount(codes)})
+            columns = [np.full(len(words), language), words, np.bincount(codes)]
+            yield pa.record_batch(columns, names=["language", "word", "uses"])
 
 
 def _expected_pieces(words: DataFrame, vocabulary: Vocabulary, log_pieces: np.ndarray) -> np.ndarray:

@@ -64,4 +64,7 @@ _WORDINGS = [
 TEMPLATES = tuple((key, _PRECEDENCE.get(key, 0), wording) for key, wording in _WORDINGS)
 
 # A legal notice begins in a line or sentence that holds one of these.
-CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain", "neither the name", "cc by", "cc0", "gpl")
+CUES = (
+    *("licen", "rights reserved", "permission", "redistribut", "public domain", "neither the name"),
+    *("cc by", "cc0", "gpl"),
+)

@@ -33,10 +33,8 @@ def _passages(cues: Sequence[str]) -> str:
         return " OR ".join(f"contains({text}, {sql_string(cue)})" for cue in cues)
 
     from_here = ", ".join(f"array_join(slice(lines, place + 1, {count}), ' ')" for count in _PASSAGE_LINES)
-    passages = let(
-        f"array_distinct(flatten(transform(lines, (line, place) -> IF({has_cue('line')}, array({from_here}), array()))))",
-        lines=r"split(lowered, r'(\n|(?<=[.!?]) )\s*')",
-    )
+    per_line = f"transform(lines, (line, place) -> IF({has_cue('line')}, array({from_here}), array()))"
+    passages = let(f"array_distinct(flatten({per_line}))", lines=r"split(lowered, r'(\n|(?<=[.!?]) )\s*')")
     return let(f"IF({has_cue('lowered')}, {passages}, NULL)", lowered="lower(text)")
 
 
@@ -53,7 +51,7 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, int, s
     """A row per template and term, with the term's ``rarity`` among the templates and its ``weight`` at unit length."""
     listed = json.dumps([dict(zip(("license", "precedence", "passage"), template)) for template in templates])
     parsed = F.from_json(F.lit(listed), "array<struct<license: string, precedence: int, passage: string>>")
-    rows = spark.range(1, numPartitions=1).select(F.posexplode(parsed).alias("template", "row")).select("template", "row.*")
+    rows = spark.range(1, numPartitions=1).select(F.posexplode(parsed)).selectExpr("pos AS template", "col.*")
     rarity = 1 + F.log((len(templates) + 1) / (F.count("*").over(Window.partitionBy("term")) + 1))
     terms = _term_frequencies(rows, "template", "license", "precedence").withColumn("rarity", rarity)
     weight = F.col("frequency") * F.col("rarity")
@@ -72,7 +70,8 @@ def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, int, str
     lengths = terms.groupBy("passage_id").agg(F.expr("sqrt(sum(strength * strength)) AS length"))
     shared = terms.join(by_size(vectors), "term").groupBy("passage_id", "template", "license", "precedence")
     products = shared.agg(F.expr("sum(strength * weight) AS product")).join(lengths, "passage_id")
-    close = products.withColumn("similarity", F.expr("round(product / length, 9)")).where(F.col("similarity") >= min_similarity)
+    cosines = products.withColumn("similarity", F.expr("round(product / length, 9)"))
+    close = cosines.where(F.col("similarity") >= min_similarity)
     closest = "max_by(struct(precedence, similarity, license), struct(similarity, license)) AS verdict"
     return stored(close.groupBy("passage_id").agg(F.expr(closest)), "verdicts")
 
@@ -80,7 +79,8 @@ def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, int, str
 def _with_own_verdicts(files: DataFrame, templates: Sequence[tuple[str, int, str]], min_similarity: float) -> DataFrame:
     """Add the best ``own`` verdict of each file's passages. Only the files that have passages are joined."""
     noticed = files.where("passages IS NOT NULL").withColumn("notice_id", F.md5(F.to_json("passages")))
-    passages = noticed.select("notice_id", F.explode("passages").alias("passage")).withColumn("passage_id", F.md5("passage"))
+    passages = noticed.select("notice_id", F.explode("passages").alias("passage"))
+    passages = passages.withColumn("passage_id", F.md5("passage"))
     verdicts = _best_templates(passages.select("passage_id", "passage").distinct(), templates, min_similarity)
     by_notice = passages.select("notice_id", "passage_id").distinct().join(verdicts, "passage_id").groupBy("notice_id")
     best = stored(by_notice.agg(F.max("verdict").alias("own")), "notices")

@@ -40,7 +40,9 @@ class WordModel:
         return Lookup(_words, most_frequent(valued, max_frequent), lambda _keys: valued)
 
 
-def score_texts(docs: DataFrame, model: ByteModel, baseline: WordModel, max_frequent: int = MAX_FREQUENT_KEYS) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: ByteModel, baseline: WordModel, max_frequent: int = MAX_FREQUENT_KEYS
+) -> DataFrame:
     """For every row, repeated and null ids included, ``doc_id`` and the likelihood of its whole text.
 
     ``score`` is the byte model's log10 probability and ``bits_per_byte`` the code length per symbol.

@@ -91,7 +91,7 @@ def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen.update(token.kind for token in tokens)
             inside.update(tokens[place].kind for place in region)
     if seen:
-        yield pa.record_batch({"kind": list(seen), "seen": list(seen.values()), "inside": [inside[kind] for kind in seen]})
+        yield pa.RecordBatch.from_pylist([{"kind": kind, "seen": seen[kind], "inside": inside[kind]} for kind in seen])
 
 
 def fit_token_weights(labelled: DataFrame) -> TokenWeights:

@@ -59,7 +59,10 @@ def _distributions(rates: DataFrame) -> DataFrame:
     are built from their ratios and normalized, since ``exp(-rate)`` underflows at high rates.
     """
     bounded = rates.where("rate > 0").selectExpr(
-        "source", "rate", "greatest(floor(rate - 9 * sqrt(rate)), 0) AS fewest", "ceil(rate + 9 * sqrt(rate)) + 9 AS most"
+        "source",
+        "rate",
+        "greatest(floor(rate - 9 * sqrt(rate)), 0) AS fewest",
+        "ceil(rate + 9 * sqrt(rate)) + 9 AS most",
     )
     ratios = "transform(sequence(fewest, most), count -> IF(count = fewest, 1D, rate / count))"
     masses_so_far = running(running(ratios, "{} * {}", "1D"), neutral="0D")
@@ -87,7 +90,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     drawn = drawn.withColumn(copies, F.expr(inverse))
 
     partitions = partition_count(docs)
-    runs = drawn.withColumn(first, F.expr(f"explode(IF({copies} > 0, sequence(1L, {copies}, {_COPIES_PER_RUN}), NULL))"))
+    run_starts = f"IF({copies} > 0, sequence(1L, {copies}, {_COPIES_PER_RUN}), NULL)"
+    runs = drawn.withColumn(first, F.explode(F.expr(run_starts)))
     if (highest_rate or 0) > _COPIES_PER_RUN:
         heavy = F.col(f"{law}.rate") > _COPIES_PER_RUN
         runs = runs.where(~heavy).drop(law).union(runs.where(heavy).drop(law).repartition(partitions, "doc_id", first))
@@ -96,7 +100,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     # Positions are uniform, so equal ranges of them balance the partitions without a sampling pass.
     placed = copied.withColumn("position", uniform(seed, "doc_id", "text", "copy_no"))
-    return placed.repartitionById(partitions, (F.col("position") * partitions).cast("int")).sortWithinPartitions("position")
+    ranged = placed.repartitionById(partitions, (F.col("position") * partitions).cast("int"))
+    return ranged.sortWithinPartitions("position")
 
 
 def mix_sources(

@@ -19,7 +19,9 @@ from touchline.llm.ragged import offsets_of, owners_and_places, scrambled
 from touchline.llm.tables import by_size
 from touchline.session import shuffle_partitions
 
-_INDEX = "dimensions int, shard bigint, node bigint, vec_ids array<bigint>, embedding array<double>, neighbours array<int>"
+_INDEX = (
+    "dimensions int, shard bigint, node bigint, vec_ids array<bigint>, embedding array<double>, neighbours array<int>"
+)
 
 _QUERIES_AT_ONCE = 256
 
@@ -52,7 +54,8 @@ def _usable(vectors: DataFrame, purpose: str) -> DataFrame:
 def _dealt(vectors: DataFrame, rows_per_part: int, name: str) -> DataFrame:
     """Number the parts of about ``rows_per_part`` into which the vectors of each length fall."""
     sizes = vectors.groupBy("dimensions").agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
-    return vectors.join(by_size(sizes), "dimensions").withColumn(name, F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
+    part = F.pmod(F.xxhash64("vec_id"), "parts")
+    return vectors.join(by_size(sizes), "dimensions").withColumn(name, part).drop("parts")
 
 
 def _for_each(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
@@ -88,7 +91,7 @@ def _shard_graph(shard: pa.Table, settings: GraphSettings) -> pa.Table:
         **{name: shard[name][: len(points)] for name in ("dimensions", "shard")},
         "node": np.arange(len(points)),
         "vec_ids": pa.ListArray.from_arrays(offsets_of(np.bincount(node)), ids[np.argsort(node, kind="stable")]),
-        "embedding": pa.ListArray.from_arrays(np.arange(len(points) + 1) * points.shape[1], points[shuffled].reshape(-1)),
+        "embedding": pa.ListArray.from_arrays(np.arange(0, points.size + 1, points.shape[1]), points[shuffled].ravel()),
         "neighbours": pa.ListArray.from_arrays(offsets, neighbours.astype(np.int32)),
     }
     return pa.table(columns)
@@ -134,7 +137,8 @@ def nearest_neighbours(
     """
     blocks = _dealt(_usable(queries, "queries"), block_rows, "block")
     keys = ("dimensions", "block", "shard")
-    tiles = _in_tasks(_for_each(index, blocks, "block"), *keys).cogroup(_in_tasks(_for_each(blocks, index, "shard"), *keys))
+    graphs, asked = _for_each(index, blocks, "block"), _for_each(blocks, index, "shard")
+    tiles = _in_tasks(graphs, *keys).cogroup(_in_tasks(asked, *keys))
     found = tiles.applyInArrow(
         lambda shard, block: _search_shard(shard, block, count, beam), "query_id bigint, vec_id bigint, score double"
     )

@@ -11,11 +11,14 @@ from touchline.frames.columns import small_table
 _LAYOUTS = (
     "<header><h1>{line}</h1><nav>{links}</nav></header><main><article>{body}</article><section id=comments>"
     "<h2>{line}</h2><p>{prose}</p><p>{prose}</p></section></main><aside><p>{prose}</p></aside><footer>{line}</footer>",
-    "<div>{links}</div><div>{prose}</div><article>{body}</article><div><h3>{line}</h3><p>{prose}</p></div><p>{line}</p>",
+    "<div>{links}</div><div>{prose}</div><article>{body}</article>"
+    "<div><h3>{line}</h3><p>{prose}</p></div><p>{line}</p>",
     "<div class=cookie-notice><p>{prose}</p></div><div id=menu>{links}</div><div class=post>{body}</div>"
     "<div class=sidebar>{links}</div><form><p>{line}</p><button>{line}</button></form><div id=footer>{prose}</div>",
-    "<div id=content><header>{line}</header><div>{links}</div><div>{body}</div><div>{links}</div><div>{line}</div></div>",
-    "<div class=navbar>{links}</div><div class=ad>{line}</div><div>{body}</div><div class=comments><p>{prose}</p></div>",
+    "<div id=content><header>{line}</header><div>{links}</div><div>{body}</div>"
+    "<div>{links}</div><div>{line}</div></div>",
+    "<div class=navbar>{links}</div><div class=ad>{line}</div><div>{body}</div>"
+    "<div class=comments><p>{prose}</p></div>",
     "<div><div>{line}</div>{links}</div><div><div>{body}</div><div>{links}</div></div><div>{line} <a>{line}</a></div>",
     "<table><tr><td>{links}</td><td>{body}</td></tr><tr><td><a>{line}</a> | <a>{line}</a></td></tr></table>",
 )
@@ -42,7 +45,8 @@ def _filled(template: str, chance: random.Random) -> str:
         return " ".join(f"w{chance.randrange(10_000)}" for _ in range(chance.randint(fewest, most)))
 
     def links() -> str:
-        return "<ul>" + "".join(f"<li><a href='/'>{words(1, 3)}</a></li>" for _ in range(chance.randint(3, 8))) + "</ul>"
+        items = "".join(f"<li><a href='/'>{words(1, 3)}</a></li>" for _ in range(chance.randint(3, 8)))
+        return f"<ul>{items}</ul>"
 
     makers = {"line": lambda: words(1, 12), "prose": lambda: words(15, 50), "links": links}
     return re.sub(r"\{(line|prose|links)\}", lambda field: makers[field[1]](), template)

@@ -50,7 +50,8 @@ def fit_detector(labelled: DataFrame, min_precision: float = 0.95, max_candidate
     ``max_candidates`` are used, drawn by hash. A kind that cannot reach ``min_precision`` on the
     calibration fold, or has no examples, is found only in its well-formed shape.
     """
-    right = f"exists(spans, truth -> truth.kind = {_KIND_NAMES}[span.kind] AND truth.start < span.end AND span.start < truth.end)"
+    overlaps = "truth.start < span.end AND span.start < truth.end"
+    right = f"exists(spans, truth -> truth.kind = {_KIND_NAMES}[span.kind] AND {overlaps})"
     example = f"named_struct('features', {SPAN_FEATURES}, 'label', coalesce({right}, false))"
     examples = over_text(f"transform({proposals(DOUBTFUL)}, span -> {example})")
     candidates = labelled.selectExpr("xxhash64(text) AS ticket", f"inline({examples})")

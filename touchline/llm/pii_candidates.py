@@ -54,7 +54,7 @@ CERTAIN = (
         "card",
         "has_digit",
         r"[0-9](?:[ -]?[0-9])++",
-        let(f"IF(length(digits) IN (14, 15, 16, 17, 18, 19), {_passes_luhn('digits')}, false)", digits=_digits("value")),
+        let(f"IF(digits RLIKE '^.{{14,19}}$', {_passes_luhn('digits')}, false)", digits=_digits("value")),
     ),
     Generator("phone", "has_digit", r"\+[0-9][ ().0-9-]+[0-9]", f"{_digits('value')} RLIKE '^.{{10,15}}$'"),
 )
@@ -64,7 +64,8 @@ DOUBTFUL = (
     Generator(
         "email",
         " OR ".join(f"contains(source, '{sign}')" for sign in ("@", "[at]", "(at)", "dot]", "dot)", " dot ")),
-        r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++(?: ?(?:@|\[at\]|\(at\)) ?| at (?=[\p{L}0-9-]++(?: dot | ?[\[(]dot[\])])))"
+        r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++"
+        r"(?: ?(?:@|\[at\]|\(at\)) ?| at (?=[\p{L}0-9-]++(?: dot | ?[\[(]dot[\])])))"
         r"[\p{L}0-9-]++(?:(?:\.| dot | ?[\[(]dot[\])] ?)[\p{L}0-9-]++)++",
     ),
     Generator("ip", "contains(source, ':')", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),

@@ -35,7 +35,8 @@ _AMBIGUOUS = {
 
 _HARMLESS = (
     "20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "19##-20##", "1#:%#:%#", "0#:##:##:##", "% ### ###", "1#.###.###.###",
-    "#.##############", "%#.######", "17########", "17###########", "978-#-###-#####-#", "978##########", "1#.#.#####.###",
+    "#.##############", "%#.######", "17########", "17###########",
+    "978-#-###-#####-#", "978##########", "1#.#.#####.###",
     "^^a#############f^^", "^b#########c^", "~@#.#.#", "%# @ #.##", "add::face", "1 2 3 4 5 6 7 8", "19## 19## 20##",
     "$%######", "~/%########/~", "%###### people", "%## ### ### EUR", "1###############", "9###############", "::#",
     "%##.%##.%##.%##", "%##.1#.%##.#", "^^:^^:^^:^^:^^:^^", "0###############", "%####-####",
@@ -70,7 +71,8 @@ def _cases() -> list[tuple[str, tuple[str, ...], str | None]]:
     for kind, announcements in _ANNOUNCEMENTS.items():
         for shape in _DISTINCTIVE[kind]:
             explained_away = None if kind in _AMBIGUOUS else kind
-            cases += [(shape, announcements + _NEUTRAL_OPENINGS, kind), (shape, _HARMLESS_ANNOUNCEMENTS, explained_away)]
+            cases.append((shape, announcements + _NEUTRAL_OPENINGS, kind))
+            cases.append((shape, _HARMLESS_ANNOUNCEMENTS, explained_away))
         for shape in _AMBIGUOUS.get(kind, ()):
             cases += [(shape, announcements, kind), (shape, _NEUTRAL_OPENINGS + _HARMLESS_ANNOUNCEMENTS[:2], None)]
     return cases

@@ -26,7 +26,7 @@ GOOD_QUALITY_FROM = 0.3
 
 
 def _held_out(folds: int, fold: int) -> Column:
-    """Whether a document is in the fold that no model learns from. Without an id it is in none, and not learned from."""
+    """Whether a document is in the fold that no model learns from. Without an id it is null, and teaches nothing."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")
 
 
@@ -62,7 +62,8 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = WordModel.fit(docs.where(~held_out))
     scores = score_texts(docs, ByteModel.fit(docs.where(~held_out)), baseline)
     train_tokens = F.lit(baseline.tokens).cast("bigint").alias("train_tokens")
-    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte")
+    counts = ("n_tokens", "n_known", train_tokens)
+    return scores.select("doc_id", held_out, *counts, "base_score", "score", "bits_per_byte")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
