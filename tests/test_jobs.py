@@ -186,12 +186,14 @@ def test_only_stages_whose_rules_or_options_differ_run_again(spark, tmp_path, ca
 
 def test_a_spot_check_stores_its_shares_of_odds(spark, tmp_path):
     sample = export_spot_check(matches(spark, match(**PRICED), match(odds_d=3.0)), f"{tmp_path}/sample", "match_id")
-    assert sample.count() == 2 and tuples(read_table(spark, f"{tmp_path}/sample_reports/odds_shares")) == [(0.5, 1, 0.5)]
+    assert sample.count() == 2
+    assert tuples(read_table(spark, f"{tmp_path}/sample_reports/odds_shares")) == [(0.5, 1, 0.5)]
 
 
 def test_one_large_csv_file_is_split_over_tasks_unless_a_field_has_a_line_break(spark, tmp_path):
     lines = "".join(f'{number},"a,""b"""\n' for number in range(1, 5001))
-    write_tree(tmp_path, {"plain.csv": f"n,text\n{lines}".encode(), "broken.csv": f'n,text\n{lines}5001,"a\nb"'.encode()})
+    (tmp_path / "plain.csv").write_text(f"n,text\n{lines}")
+    (tmp_path / "broken.csv").write_text(f'n,text\n{lines}5001,"a\nb"')
     with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         for name, rows, is_split in (("plain.csv", 5000, True), ("broken.csv", 5001, False)):
             csv = read_table(spark, f"{tmp_path}/{name}")

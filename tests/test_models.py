@@ -212,7 +212,8 @@ def test_ablation_equals_fits_by_plain_gradient_descent(spark, small_data):
         slopes, intercept, training = np.zeros(design.shape[1]), 0.0, design[is_train]
         for _ in range(4000):
             errors = 1 / (1 + np.exp(-training @ slopes - intercept)) - labels[is_train]
-            slopes, intercept = slopes - 0.5 * (errors @ training / len(errors) + 0.01 * slopes), intercept - errors.mean()
+            slopes -= 0.5 * (errors @ training / len(errors) + 0.01 * slopes)
+            intercept -= errors.mean()
         losses = np.logaddexp(0, (1 - 2 * labels) * (design @ slopes + intercept))
         test_loss = losses[~is_train].mean()
         expected = (len(slopes), losses[is_train].mean(), test_loss, test_loss - report["none"].test_log_loss)

@@ -33,7 +33,8 @@ def plan(rows: DataFrame, mode: str = "simple") -> str:
 def one_pair(spark, count: int, days: int, host: str = "'Ash'") -> DataFrame:
     """A stored season of matches, made up for the tests, that the same two teams play unless ``host`` varies."""
     copies = spark.range(count).selectExpr(
-        *("id AS match_id", "'north' AS competition", "'20-21' AS season", f"{host} AS home_team", "'Elm' AS away_team"),
+        *("id AS match_id", "'north' AS competition", "'20-21' AS season"),
+        *(f"{host} AS home_team", "'Elm' AS away_team"),
         *(f"date_add(DATE '2020-09-12', int(id % {days})) AS match_date", "int(id % 3) AS fthg", "'D' AS ftr"),
     )
     return stored(ensure_columns(copies, MATCH_TYPES), "copies")

@@ -94,10 +94,11 @@ def ablate_families(
         return small_table(table.sparkSession, [], _REPORT)
 
     # Centring changes only the unpenalized intercept, and keeps the Hessian well conditioned.
-    scaled = [f"({name} - {mean!r}D) / {spread!r}D" if spread else "0D" for name, (mean, spread) in zip(features, scales)]
+    scaled = [f"({name} - {mean!r}D) / {sd!r}D" if sd else "0D" for name, (mean, sd) in zip(features, scales)]
     columns = ("is_draw", f"array(1D, {', '.join(scaled)}) AS design")
     left_out = {NO_FAMILY: (), **families}
-    used = np.array([[True, *[not any(part in name for part in parts) for name in features]] for parts in left_out.values()])
+    remaining = [[not any(part in name for part in parts) for name in features] for parts in left_out.values()]
+    used = np.insert(remaining, 0, True, axis=1)
     coefficients, train_losses = _fit(training.selectExpr(*columns), used, draw_share)
     test_losses = _loss_and_derivatives(test.selectExpr(*columns), coefficients)[0]
     figures = (used.sum(axis=1) - 1, train_losses, test_losses, test_losses - test_losses[0])

@@ -127,7 +127,8 @@ def _list_by_tiles(rows: DataFrame, days: int) -> DataFrame:
     blocks = stored(numbered.groupBy(*_PAIR_DAY, "_block").agg(F.collect_list("_match").alias("_matches")), "blocks")
 
     every_block = F.expr("explode(sequence(0, _blocks - 1)) AS _block")
-    linked = sizes.withColumn("_earlier", F.expr(f"collect_list(struct(_day, _blocks)) OVER {_days_back(PAIR, days, 1)}"))
+    earlier_days = F.expr(f"collect_list(struct(_day, _blocks)) OVER {_days_back(PAIR, days, 1)}")
+    linked = sizes.withColumn("_earlier", earlier_days)
     partitions = shuffle_partitions(rows.sparkSession)
     later = linked.select("*", every_block).join(blocks, [*_PAIR_DAY, "_block"]).repartition(partitions)
     wanted = later.selectExpr(*PAIR, "_matches AS _later", "inline(_earlier)").select("*", every_block)

@@ -327,7 +327,8 @@ FEATURE_COHERENCE = f"WITH features AS MATERIALIZED ({FULL_FEATURES})" + " UNION
 
 
 def _column_profile(name: str) -> str:
-    value = f"if(typeof({name}) = 'DOUBLE', (round(try_cast({name}::TEXT AS DOUBLE) + 1e-12, 9) + 0)::TEXT, {name}::TEXT)"
+    rounded = f"round(try_cast({name}::TEXT AS DOUBLE) + 1e-12, 9) + 0"
+    value = f"if(typeof({name}) = 'DOUBLE', ({rounded})::TEXT, {name}::TEXT)"
     return f"""SELECT '{name}' AS column_name, typeof(any_value({name})) AS kind, count({name}) AS non_null,
         count(*) AS total, count(DISTINCT {value}) AS distinct_values FROM features"""
 

@@ -69,7 +69,9 @@ def write_table(table: DataFrame, location: str, mode: str = "overwrite") -> Dat
     return written
 
 
-def write_verified(table: DataFrame, location: str, arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def write_verified(
+    table: DataFrame, location: str, arrange: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """:func:`write_table`, failing unless what is read back has the same columns, rows and content.
 
     ``table`` is read twice, but put in order by ``arrange`` only for writing.

@@ -33,7 +33,8 @@ def keep_current_results(feed: DataFrame, folder: str, every: str | None = None)
         # If the results are already ahead, this batch was stopped between its two writes.
         if results.version() < version:
             contenders = results.read(only=fresh).unionByName(fresh.withColumn("versions", F.lit(1)))
-            results.replace(current_versions(contenders, F.sum("versions").alias("versions")).select(*_COLUMNS), version)
+            winners = current_versions(contenders, F.sum("versions").alias("versions"))
+            results.replace(winners.select(*_COLUMNS), version)
         seen.replace(fresh.select("update_id"), version)
 
     return RunningJob(run_batches(feed, folder, upsert, every), results.read)
