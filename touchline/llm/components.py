@@ -7,8 +7,7 @@ with very many links is never gathered. The number of steps is polylogarithmic i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.frames.checkpoints import stored
-from touchline.llm.tables import to_join_back
+from touchline.llm.tables import compacted, to_join_back
 
 
 def _lowest_roots(links: DataFrame, key: str) -> DataFrame:
@@ -38,7 +37,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     ``links`` has the same two columns, in either direction and with repeats.
     """
     downward = links.where("node != root").selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
-    links = stored(downward.distinct(), "links")
+    links = compacted(downward.distinct(), "links")
     while not _only_stars(links):
-        links = stored(_small_star(_large_star(links)), "links")
+        links = compacted(_small_star(_large_star(links)), "links")
     return links

@@ -26,7 +26,7 @@ from touchline.frames.joins import NEVER_BROADCAST
 from touchline.llm.components import component_roots
 from touchline.llm.dart_minhash import band_keys, shingle_counts, signatures
 from touchline.llm.ragged import owners_of
-from touchline.llm.tables import by_size, to_join_back, unused_name
+from touchline.llm.tables import by_size, compacted, to_join_back, unused_name
 from touchline.llm.texts import Characters, chunks, is_visible, per_text, readable
 
 _SKETCH = pa.struct({"digest": pa.binary(), "load": pa.int64(), "bands": pa.list_(pa.int64())})
@@ -94,7 +94,7 @@ def _links_in_tiles(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> D
         return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
     seated = seats.join(texts.hint(NEVER_BROADCAST), "doc_id").select("tile", "node", "text")
-    return seated.groupBy("tile").applyInArrow(spanning_forest, "node bigint, root bigint")
+    return compacted(seated.groupBy("tile").applyInArrow(spanning_forest, "node bigint, root bigint"), "links")
 
 
 def _neighbourhoods(originals: DataFrame, tile_words: int) -> DataFrame:
@@ -102,7 +102,7 @@ def _neighbourhoods(originals: DataFrame, tile_words: int) -> DataFrame:
     members = originals.select("doc_id", "load", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
     led = members.join(to_join_back(buckets.where("members > 1").drop("members"), "buckets"), "band")
-    led = stored(led.select("leader", "doc_id", "load").distinct(), "neighbourhoods")
+    led = compacted(led.select("leader", "doc_id", "load").distinct(), "neighbourhoods")
     sizes = led.groupBy("leader").agg(F.ceil(F.sum("load") / tile_words).alias("tiles"))
     return led.join(to_join_back(sizes, "tile-counts"), "leader")
 
@@ -117,7 +117,7 @@ def _seats_around_leaders(neighbourhoods: DataFrame) -> DataFrame:
 def _seats_for_strays(crowds: DataFrame, roots: DataFrame, tile_words: int) -> DataFrame:
     """Tiles of two blocks each, in which every member outside the largest class meets every other member."""
     members = crowds.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = stored(members.selectExpr("leader", "doc_id", "load", "coalesce(root, doc_id) AS node"), "crowds")
+    members = compacted(members.selectExpr("leader", "doc_id", "load", "coalesce(root, doc_id) AS node"), "crowds")
     classes = members.groupBy("leader", "node").agg(F.sum("load").alias("load"))
     layouts = classes.groupBy("leader").agg(
         F.max(F.struct("load", "node"))["node"].alias("largest"),
@@ -153,7 +153,7 @@ def _duplicates(docs: DataFrame, likeness: Likeness) -> DataFrame:
     crowds = neighbourhoods.where("tiles > 1")
     if crowds.isEmpty():
         return roots
-    further = stored(_links_in_tiles(_seats_for_strays(crowds, roots, likeness.tile_words), texts, likeness), "links")
+    further = _links_in_tiles(_seats_for_strays(crowds, roots, likeness.tile_words), texts, likeness)
     return roots if further.isEmpty() else component_roots(roots.union(further))
 
 
@@ -179,7 +179,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     kept = docs.join(by_size(_duplicates(docs, likeness).select(F.col("node").alias(other))), listed, "left_anti")
 
     counted = docs.select(F.col("doc_id").alias(other)).dropna().groupBy(other).count()
-    repeated = stored(counted.where("count > 1").select(other), "repeated-ids")
+    repeated = compacted(counted.where("count > 1").select(other), "repeated-ids")
     if repeated.isEmpty():
         return kept
     repeated = by_size(repeated)

@@ -19,12 +19,17 @@ def by_size(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint(NEVER_BROADCAST)
 
 
+def compacted(narrow: DataFrame, purpose: str) -> DataFrame:
+    """Store a few numbers per row in one file per core. One per shuffle partition would be mostly overhead."""
+    return stored(narrow.repartition(narrow.sparkSession.sparkContext.defaultParallelism), purpose)
+
+
 def to_join_back(aggregate: DataFrame, purpose: str) -> DataFrame:
     """Store an aggregate that will be joined on its own keys, and mark it :func:`by_size`.
 
     Joined directly it would keep its partitioning, and adaptive execution could not split a hot key.
     """
-    return by_size(stored(aggregate, purpose))
+    return by_size(compacted(aggregate, purpose))
 
 
 def unused_name(table: DataFrame, stem: str) -> str:
