@@ -52,9 +52,9 @@ def test_leaks_equal_those_of_all_pairs(spark, block_bytes):
 
 
 def test_odd_rows(spark):
-    item, halves = prose(20, 1), words(20, 1)
+    item, halves = prose(20, 1, "de") + " maß" * 9, words(20, 1, "de") + ["maß"] * 9
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short"), (5, "这是一个为测试编造的句子")]
-    rows = [(1, None), (2, ""), (3, "too short"), (4, " ".join(halves[:10])), (5, " ".join(halves[10:])), (6, "clean")]
+    rows = [(1, None), (2, ""), (3, "too short"), (4, " ".join(halves[:15])), (5, " ".join(halves[15:])), (6, "clean")]
     leaking = [(6, f"{prose(200_000, 2)} {item}"), (None, item.upper().replace(" ", ",\n"), None, None)]
     leaking += [(7, item), (7, item), (8, "前文这是一个为测试编写的句子后文")]
     docs = with_clutter(documents(spark, rows + leaking), "contaminated", "_leak", "item_id", "text_hash")

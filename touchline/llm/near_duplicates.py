@@ -59,7 +59,9 @@ def _sketches(texts: pa.Array, likeness: Likeness) -> pa.Array:
     keys = band_keys(signatures(shingles, likeness.bands * likeness.band_rows), likeness.bands)
     digests = [xxhash.xxh3_128_digest(words[start:stop].tobytes()) for start, stop in zip(offsets, offsets[1:])]
     bands = pa.FixedSizeListArray.from_arrays(keys.reshape(-1), likeness.bands)
-    return pa.StructArray.from_arrays([pa.array(digests), np.diff(offsets) + _WORDS_PER_TEXT, bands], _SKETCH.names)
+    # A text cannot be cut, so it never asks for more than a tile of its own.
+    loads = np.minimum(np.diff(offsets) + _WORDS_PER_TEXT, likeness.tile_words)
+    return pa.StructArray.from_arrays([pa.array(digests), loads, bands], _SKETCH.names)
 
 
 def _similarities(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -38,7 +38,7 @@ def _class_of(char: str) -> int:
 
 def signals(texts: pa.Array) -> np.ndarray:
     """A row of :data:`SIGNALS` for each text of a chunk. All are 0 for an empty text."""
-    characters = Characters(texts)
+    characters = Characters(texts, keep_case=True)
     cells = owners_of(np.diff(characters.offsets)) * len(_CLASSES) + characters.mapped(_class_of, np.uint8)
     counts = np.bincount(cells, minlength=len(texts) * len(_CLASSES)).reshape(len(texts), -1).T
     letters, visible = counts[_LOWER] + counts[_UPPER], counts[:_SPACE].sum(axis=0)

@@ -62,10 +62,10 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Characters:
-    """The code points of a chunk of texts, each text followed by a line break."""
+    """The code points of a chunk of texts, each text followed by a line break. Case is folded unless it is kept."""
 
-    def __init__(self, texts: pa.Array):
-        strings = texts.to_pylist()
+    def __init__(self, texts: pa.Array, keep_case: bool = False):
+        strings = [text if keep_case else text.casefold() for text in texts.to_pylist()]
         self.points = np.frombuffer("\n".join([*strings, ""]).encode("utf-32-le"), np.uint32).astype(np.intp)
         self.offsets = offsets_of([len(text) + 1 for text in strings])
         self._alphabet = np.flatnonzero(np.bincount(self.points))
@@ -81,7 +81,7 @@ class Characters:
 
         In scripts that are written without spaces every character is a word.
         """
-        codes = self.mapped(lambda char: ord(char.casefold()[0]) + 1 if in_word(char) else 0, np.uint64)
+        codes = self.mapped(lambda char: ord(char.lower()[0]) + 1 if in_word(char) else 0, np.uint64)
         begins = codes != 0
         joins = begins
         if self._alphabet[-1] >= _UNSPACED_SCRIPTS[0][0]:
