@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.frames.checkpoints import stored
 from touchline.frames.hot_groups import spread
-from touchline.llm.ragged import sums
+from touchline.llm.ragged import GOLDEN, sums
 from touchline.llm.texts import chunks, per_text, readable
 
 # From a chunk of texts to all their keys, and the offsets of each text's.
@@ -29,11 +29,19 @@ MAX_FREQUENT_KEYS = 500_000
 _MAX_FREQUENT_BYTES = 40
 
 _CHUNK_BYTES = 2 << 20
+_SLOT_BITS = 20
 
 # A task merges its counts when it holds this many, and hands them on if half remain.
 _MAX_HELD_COUNTS = 1 << 20
 
 
+def _counted(keys: pa.Array) -> tuple[pa.Array, pa.Array]:
+    # Numbers are sorted three times as fast as they are hashed.
+    if pa.types.is_integer(keys.type):
+        return tuple(map(pa.array, np.unique(keys.to_numpy(), return_counts=True)))
+    return tuple(pc.value_counts(keys).flatten())
+
+
 def _merged(counts: list[tuple[pa.Array, pa.Array]]) -> tuple[pa.Array, pa.Array]:
     keys, uses = map(pa.concat_arrays, zip(*counts))
     coded = pc.dictionary_encode(keys)
@@ -46,7 +54,7 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for texts in (texts for batch in batches for _, texts in chunks(batch["text"], _CHUNK_BYTES)):
-            held.append(pc.value_counts(keys_of(texts)[0]).flatten())
+            held.append(_counted(keys_of(texts)[0]))
             if sum(len(keys) for keys, _ in held) > _MAX_HELD_COUNTS:
                 held = [_merged(held)]
                 if 2 * len(held[0][0]) > _MAX_HELD_COUNTS:
@@ -59,12 +67,16 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
 
 
 def most_frequent(table: DataFrame, max_keys: int) -> pa.Table:
-    """The ``key`` and ``value`` of at most ``max_keys`` rows: those whose ``uses`` reach some power of two."""
-    short = table.where(F.octet_length(F.col("key").cast("string")) <= _MAX_FREQUENT_BYTES)
+    """The ``key`` and ``value`` of at most ``max_keys`` rows: those whose ``uses`` reach some power of two.
+
+    The most used come first. A key that is used once is cheaper to join than to send to every task.
+    """
+    short = table.where("uses > 1").where(F.octet_length(F.col("key").cast("string")) <= _MAX_FREQUENT_BYTES)
     graded = short.withColumn("grade", F.floor(F.log2("uses")))
     grades = sorted(graded.groupBy("grade").count().collect(), reverse=True)
     fitting = [row.grade for row, keys in zip(grades, np.cumsum([row["count"] for row in grades])) if keys <= max_keys]
-    return graded.where(F.col("grade").isin(fitting)).select("key", "value").toArrow()
+    frequent = graded.where(F.col("grade").isin(fitting)).select("key", "value", "uses").toArrow()
+    return frequent.sort_by([("uses", "descending")]).drop_columns("uses")
 
 
 @dataclass(frozen=True)
@@ -80,23 +92,54 @@ class Lookup:
     values_of: Callable[[DataFrame], DataFrame]
 
 
+def _word_finder(known: pa.Array) -> Callable[[pa.Array], np.ndarray]:
+    """A function from words to their places among the known ones, or -1."""
+    index = pd.Index(known.to_numpy(zero_copy_only=False))
+
+    def places(words: pa.Array) -> np.ndarray:
+        coded = pc.dictionary_encode(words)
+        return index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices.to_numpy())
+
+    return places
+
+
+def _number_finder(known: pa.Array) -> Callable[[pa.Array], np.ndarray]:
+    """The same for numbers. Nearly all are settled by a table that holds the most used one of each slot."""
+    index, numbers = pd.Index(known.to_numpy()), np.append(known.to_numpy(), -1)
+
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * GOLDEN >> (64 - _SLOT_BITS)).view(np.int64)
+
+    likeliest = np.full(1 << _SLOT_BITS, -1)
+    taken, first = np.unique(slots(numbers[:-1]), return_index=True)
+    likeliest[taken] = first
+
+    def places(keys: pa.Array) -> np.ndarray:
+        wanted = keys.to_numpy()
+        found = likeliest.take(slots(wanted))
+        wrong = np.flatnonzero(numbers.take(found) != wanted)
+        found[wrong] = index.get_indexer(wanted[wrong])
+        return found
+
+    return places
+
+
 class _FrequentSums:
     """Sums the values of a text's frequent keys inside a task, and lists its other keys."""
 
     def __init__(self, lookup: Lookup):
-        self._keys_of, self._keys, self._index = lookup.keys_of, lookup.frequent["key"].combine_chunks(), None
+        self._keys_of, self._keys, self._places = lookup.keys_of, lookup.frequent["key"].combine_chunks(), None
         self._values = np.append(lookup.frequent["value"].to_numpy(), 0.0)
         self.type = pa.struct({"keys": pa.int64(), "total": pa.float64(), "rare": pa.list_(self._keys.type)})
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._index is None:
-            self._index = pd.Index(self._keys.to_numpy(zero_copy_only=False))
+        if self._places is None:
+            self._places = (_number_finder if pa.types.is_integer(self._keys.type) else _word_finder)(self._keys)
         keys, offsets = self._keys_of(texts)
-        coded = pc.dictionary_encode(keys)
-        places, codes = self._index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False)), coded.indices.to_numpy()
-        missing = np.flatnonzero((places < 0).take(codes))
+        places = self._places(keys)
+        missing = np.flatnonzero(places < 0)
         rare = pa.ListArray.from_arrays(np.searchsorted(missing, offsets), keys.take(missing))
-        totals = sums(self._values[places].take(codes), offsets)
+        totals = sums(self._values.take(places), offsets)
         return pa.StructArray.from_arrays([np.diff(offsets), totals, rare], self.type.names)
 
 
