@@ -19,9 +19,7 @@ from touchline.llm.ragged import offsets_of, owners_and_places, scrambled
 from touchline.llm.tables import by_size
 from touchline.session import shuffle_partitions
 
-_INDEX = (
-    "dimensions int, shard bigint, node bigint, vec_ids array<bigint>, embedding array<double>, neighbours array<int>"
-)
+_INDEX = "dimensions int, shard bigint, node bigint, vec_ids array<bigint>, embedding {}, neighbours array<int>"
 
 _QUERIES_AT_ONCE = 256
 
@@ -42,8 +40,13 @@ class GraphSettings:
             raise ValueError("A graph needs a degree of at least 2")
 
 
+def _stored_type(vectors: DataFrame) -> str:
+    """Single-precision vectors are stored and moved as they are. Tasks compute in double precision."""
+    return "array<float>" if ("embedding", "array<float>") in vectors.dtypes else "array<double>"
+
+
 def _usable(vectors: DataFrame, purpose: str) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding").dropna()
+    typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(_stored_type(vectors))).dropna()
     sound = typed.where(
         "forall(embedding, part -> coalesce(abs(part) < double('inf'), false)) AND exists(embedding, part -> part != 0)"
     )
@@ -76,7 +79,7 @@ def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
-    return _flat(table["embedding"])[0].reshape(len(table), -1)
+    return _flat(table["embedding"])[0].reshape(len(table), -1).astype(np.float64)
 
 
 def _shard_graph(shard: pa.Table, settings: GraphSettings) -> pa.Table:
@@ -87,11 +90,12 @@ def _shard_graph(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     shuffled = np.argsort(scrambled(ids[first].view(np.uint64)))
     node = np.argsort(shuffled)[point.reshape(-1)]
     neighbours, offsets = Graph.build(points[shuffled], settings.degree, settings.build_beam).flattened()
+    vectors = pa.FixedSizeListArray.from_arrays(points[shuffled].ravel(), points.shape[1])
     columns = {
         **{name: shard[name][: len(points)] for name in ("dimensions", "shard")},
         "node": np.arange(len(points)),
         "vec_ids": pa.ListArray.from_arrays(offsets_of(np.bincount(node)), ids[np.argsort(node, kind="stable")]),
-        "embedding": pa.ListArray.from_arrays(np.arange(0, points.size + 1, points.shape[1]), points[shuffled].ravel()),
+        "embedding": vectors.cast(shard["embedding"].type),
         "neighbours": pa.ListArray.from_arrays(offsets, neighbours.astype(np.int32)),
     }
     return pa.table(columns)
@@ -105,7 +109,8 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
     different lengths get separate shards. Other columns are ignored.
     """
     shards = _in_tasks(_dealt(_usable(vectors, "vectors"), settings.shard_rows, "shard"), "dimensions", "shard")
-    return stored(shards.applyInArrow(lambda shard: _shard_graph(shard, settings), _INDEX), "graphs")
+    graphs = shards.applyInArrow(lambda shard: _shard_graph(shard, settings), _INDEX.format(_stored_type(vectors)))
+    return stored(graphs, "graphs")
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, count: int, beam: int) -> pa.Table:
