@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from touchline.frames.checkpoints import stored
 from touchline.frames.columns import small_table
-from touchline.frames.hot_groups import spread
 from touchline.frames.joins import union_all
 from touchline.llm.edit_matching import PieceIndex
 from touchline.llm.tables import by_size, unused_name
-from touchline.llm.texts import chunks, readable
+from touchline.llm.texts import chunks, for_python, readable
 
 _LEAKS = "doc_id bigint, text_hash bigint, item_id bigint, item_words bigint, edit_distance bigint"
 
@@ -74,7 +73,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     items = benchmark.select(F.col("item_id").cast("bigint"), readable().alias("text")).distinct()
     items = stored(items, "benchmark")
     blocks = math.ceil((items.select(F.sum(F.octet_length("text") + 16)).first()[0] or 0) / rules.block_bytes)
-    texts = spread(docs).select(*_identity(), readable().alias("text"))
+    texts = for_python(docs).select(*_identity(), readable().alias("text"))
 
     leaks = [small_table(docs.sparkSession, [], _LEAKS)]
     for number in range(blocks):

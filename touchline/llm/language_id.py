@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from touchline.errors import TouchlineError
 from touchline.frames.checkpoints import stored
-from touchline.frames.hot_groups import spread
 from touchline.llm.ragged import runs_of_size, sums
 from touchline.llm.segmentation import Lattice, Vocabulary
-from touchline.llm.texts import chunks, per_text, readable, split_words, utf8_bytes
+from touchline.llm.texts import chunks, for_python, per_text, readable, split_words, utf8_bytes
 
 UNDETERMINED = "und"
 
@@ -134,7 +133,7 @@ def fit_languages(docs: DataFrame, vocabulary: Vocabulary, iterations: int = 3)
     log_pieces = np.full((vocabulary.size, len(sizes)), -np.log(vocabulary.size), np.float32)
     if sizes:
         number = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
-        texts = spread(labelled).select(number.alias("language"), readable().alias("text"))
+        texts = for_python(labelled).select(number.alias("language"), readable().alias("text"))
         counted = texts.mapInArrow(_count_words, "language bigint, word string, uses bigint")
         words = stored(counted.groupBy("language", "word").agg(F.sum("uses").alias("uses")), "words")
         for _ in range(iterations):
@@ -155,7 +154,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0. Ties go to the first language by name.
     """
     prediction = _prediction(models)
-    return spread(docs).withColumns({name: prediction[name] for name in _PREDICTION.names})
+    return for_python(docs).withColumns({name: prediction[name] for name in _PREDICTION.names})
 
 
 def keep_identified(
@@ -164,4 +163,4 @@ def keep_identified(
     """The rows, unchanged, that are identified with at least ``min_score`` as one of ``languages``, by default any."""
     prediction = _prediction(models)
     wanted = sorted(set(models.languages if languages is None else languages) - {UNDETERMINED})
-    return spread(docs).where(prediction["lang_pred"].isin(wanted) & (prediction["lang_score"] >= min_score))
+    return for_python(docs).where(prediction["lang_pred"].isin(wanted) & (prediction["lang_score"] >= min_score))

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames.checkpoints import stored
-from touchline.frames.hot_groups import spread
 from touchline.llm.ragged import GOLDEN, sums
-from touchline.llm.texts import chunks, per_text, readable
+from touchline.llm.texts import chunks, for_python, per_text, readable
 
 # From a chunk of texts to all their keys, and the offsets of each text's.
 KeysOf = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
@@ -62,7 +61,7 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
         if held:
             yield pa.record_batch(list(_merged(held)), names=["key", "uses"])
 
-    partial = spread(docs).select(readable().alias("text")).mapInArrow(count, f"key {key_type}, uses bigint")
+    partial = for_python(docs).select(readable().alias("text")).mapInArrow(count, f"key {key_type}, uses bigint")
     return stored(partial.groupBy("key").agg(F.sum("uses").alias("uses")), "counts")
 
 
@@ -154,7 +153,7 @@ def sum_values(docs: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
         return pa.StructArray.from_arrays([summing(texts) for summing in in_task.values()], list(in_task))
 
     result = pa.struct({name: summing.type for name, summing in in_task.items()})
-    begun = spread(docs).select("doc_id", per_text(frequent_sums, result, chunk_bytes=_CHUNK_BYTES).alias("sums"))
+    begun = for_python(docs).select("doc_id", per_text(frequent_sums, result, chunk_bytes=_CHUNK_BYTES).alias("sums"))
     # Ids may be null or repeated. The serials are stored before anything is joined on them.
     rows = begun = stored(begun.select("doc_id", "sums.*", F.monotonically_increasing_id().alias("serial")), "sums")
 

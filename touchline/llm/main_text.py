@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.frames.hot_groups import spread
 from touchline.llm.html_tokens import ARTICLE, FURNITURE, INSERT, ZONES, Token, tokenize
-from touchline.llm.texts import per_text, readable
+from touchline.llm.texts import for_python, per_text, readable
 
 # A tag that never lies in content outweighs this many words that always do.
 _TAG_COST = 4.0
@@ -121,4 +120,4 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     def main_texts(chunk: pa.Array) -> pa.Array:
         return pa.array([_main_text(page, weights) for page in chunk.to_pylist()])
 
-    return spread(pages).withColumn("text", per_text(main_texts, pa.string(), "html"))
+    return for_python(pages).withColumn("text", per_text(main_texts, pa.string(), "html"))

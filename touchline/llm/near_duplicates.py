@@ -21,13 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames.checkpoints import stored
-from touchline.frames.hot_groups import spread
 from touchline.frames.joins import NEVER_BROADCAST
 from touchline.llm.components import component_roots
 from touchline.llm.dart_minhash import band_keys, shingle_counts, signatures
 from touchline.llm.ragged import owners_of
 from touchline.llm.tables import by_size, compacted, to_join_back, unused_name
-from touchline.llm.texts import Characters, chunks, is_visible, per_text, readable
+from touchline.llm.texts import Characters, chunks, for_python, is_visible, per_text, readable
 
 _SKETCH = pa.struct({"digest": pa.binary(), "load": pa.int64(), "bands": pa.list_(pa.int64())})
 
@@ -140,8 +139,8 @@ def _seats_for_strays(crowds: DataFrame, roots: DataFrame, tile_words: int) -> D
 def _duplicates(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Every document but the first of its class as ``node``, with that first one as ``root``."""
     known = docs.select("doc_id", "text").dropna()
-    sketch = per_text(lambda texts: _sketches(texts, likeness), _SKETCH)
-    sketches = stored(spread(known).select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*"), "sketches")
+    sketch = per_text(lambda texts: _sketches(texts, likeness), _SKETCH).alias("sketch")
+    sketches = stored(for_python(known).select("doc_id", sketch).select("doc_id", "sketch.*"), "sketches")
     originals = sketches.groupBy(*_SKETCH.names).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     originals = stored(originals, "originals")
     copied = originals.where("copies > 1").selectExpr("digest", "doc_id AS root")

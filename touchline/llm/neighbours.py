@@ -1,7 +1,7 @@
 """Approximate nearest neighbours: a small-world graph per shard, searched for blocks of queries and merged.
 
 Vectors are rows of ``vec_id`` and ``embedding``. Shards are drawn by a hash of the id, so they are equally
-large however the vectors cluster. A task holds one shard and one block of queries, and the driver none.
+large however the vectors cluster. A task holds one shard and one block of queries, and nothing is collected.
 """
 
 from dataclasses import dataclass

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames.checkpoints import stored
-from touchline.frames.hot_groups import spread
 from touchline.llm.additive_model import AdditiveModel
 from touchline.llm.dart_minhash import shingle_counts
 from touchline.llm.ragged import owners_of
 from touchline.llm.tables import training_sample
-from touchline.llm.texts import Characters, is_visible, per_text
+from touchline.llm.texts import Characters, for_python, is_visible, per_text
 
 _LOWER, _UPPER, _DIGIT, _SENTENCE_END, _PUNCTUATION, _SYMBOL, _SPACE, _LINE_BREAK = _CLASSES = range(8)
 
@@ -70,7 +69,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 10
     def signal_lists(texts: pa.Array) -> pa.Array:
         return pa.FixedSizeListArray.from_arrays(signals(texts).reshape(-1), len(SIGNALS))
 
-    labelled = spread(docs.select("doc_id", "text")).join(F.broadcast(drawn), "doc_id")
+    labelled = for_python(docs.select("doc_id", "text")).join(F.broadcast(drawn), "doc_id")
     measured = labelled.select("doc_id", "label", per_text(signal_lists, pa.list_(pa.float64())).alias("signals"))
     examples = training_sample(stored(measured.distinct(), "examples"), ["doc_id", "signals"], max_examples)
     values = pc.list_flatten(examples["signals"]).to_numpy().reshape(-1, len(SIGNALS))
@@ -80,4 +79,4 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 10
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``quality_score`` to every row: the chance of label 1, by the whole text alone. Null is read as empty."""
     score = per_text(lambda texts: pa.array(model.probabilities(signals(texts))), pa.float64())
-    return spread(docs).withColumn("quality_score", score)
+    return for_python(docs).withColumn("quality_score", score)

@@ -5,12 +5,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from touchline.frames.hot_groups import spread
 from touchline.llm.ragged import GOLDEN, offsets_of, runs_of_size, scrambled
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 << 20
+
 # Small enough for the working arrays to stay in the processor's cache.
 CHUNK_BYTES = 256 << 10
 
@@ -23,6 +26,16 @@ _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 _UNSPACED_SCRIPTS = ((0x0E00, 0x0EFF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x323AF))
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """The rows, spread over the cores. Also bounds the session's Arrow batches, unless it sets a bound itself.
+
+    Spark's default suits narrow rows. With texts, the JVM and each worker would hold several copies of 64 MB.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return spread(rows)
+
+
 def readable(name: str = "text") -> Column:
     """The column as valid UTF-8, with null read as empty."""
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
@@ -41,6 +54,8 @@ def per_text(
 
     def over_batch(texts: pa.Array) -> pa.Array:
         parts = [compute(chunk).cast(result) for _, chunk in chunks(texts, chunk_bytes)]
+        # Workers are reused, and would carry one operator's scratch memory through all later ones.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, result).combine_chunks()
 
     return F.arrow_udf(over_batch, from_arrow_type(result))(readable(name))
