@@ -58,6 +58,45 @@ def test_layouts_and_broken_markup(spark, weights):
     assert extracted(spark, weights, list(pages)) == list(pages.values())
 
 
+STORY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
+STORY_TEXT = f"Title\n\n{FIRST}\n\n{SECOND}\n\nEnd."
+
+
+def test_a_wrapper_that_is_named_like_furniture_hides_no_article(spark, weights):
+    pages = [
+        f"<div class=content-sidebar-wrap><div class=content>{STORY}</div><div class=sidebar>{OTHER}</div></div>",
+        f"<div class='page sidebar-right'><nav>{MENU}</nav><article>{STORY}</article><aside>{OTHER}</aside></div>",
+        f"<article class='post comments-open'>{STORY}</article><div id=respond>{OTHER}</div>",
+        f"<div class='post category-social tag-menu'>{STORY.replace('h1', 'h2')}</div>",
+        f"<form><div>{MENU}</div><div>{STORY}</div><div>{MENU}</div></form>",
+    ]
+    assert extracted(spark, weights, pages) == [STORY_TEXT] * len(pages)
+
+
+def test_a_story_is_parted_from_unmarked_text_around_it(spark, weights):
+    sections = STORY.replace("<p>", "<section><div><p>").replace("</p>", "</p></div></section>")
+    pages = [
+        f"<div class=a>{MENU}</div><div class=b><p>Offer</p></div><div class=c>{STORY}</div><div>{OTHER}</div>",
+        f"<table><tr><td>Site name<tr><td>{MENU}<td>{STORY}</td></tr><tr><td>All rights reserved</table>",
+        f"<main><div>{STORY}<h3>2 Comments</h3><p>{OTHER} {OTHER}</p><p>{OTHER}</p></div></main>",
+        f"<main><article>{STORY}</article><article><h3><a href=x>Next</a></h3><p>{OTHER}</p></article></main>",
+        f"<aside><h1>About</h1><p>{OTHER} {OTHER} {OTHER}</p></aside><div>{sections}</div>",
+        f"<div><section><h1>Title</h1><p>{FIRST}</section><section><p>{SECOND}<p>End.</section></div>",
+        f"<div><h1>Site</h1><nav>{MENU}</nav><article>{STORY.replace('h1', 'h2')}</article><div>Imprint</div></div>",
+    ]
+    assert extracted(spark, weights, pages) == [STORY_TEXT] * len(pages)
+
+
+TAGS = "div article main form nav h1 h2 h3 p a li br".split()
+FRAGMENTS = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), "<div class=ad>", " Comments ", f" {FIRST} "]
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40))
+def test_every_word_of_any_tag_soup_becomes_part_of_a_token(fragments):
+    written = [word for fragment in fragments if fragment[0] != "<" for word in fragment.split()]
+    assert [word for token in tokenize("".join(fragments)) for word in token.text.split()] == written
+
+
 def test_unseen_labelled_pages(spark, weights):
     pages = labelled_pages(spark, seed=1).withColumnRenamed("text", "truth")
     assert extract_main_text(pages, weights).selectExpr("avg(int(text = truth))").first()[0] > 0.9

@@ -1,18 +1,13 @@
 """A page as a sequence of tags and runs of words, each with the kind by which it is weighted.
 
-A kind names the token's zone and its form. The zone is what the enclosing elements say about
-themselves. Broken markup is read the way browsers roughly do, in linear time.
+A kind names the token's form and the zone that :mod:`page_outline` gives its element.
 """
 
 import html
 import re
-from collections import Counter
 from dataclasses import dataclass
 
-# In an article; in a main column; in a menu, advert or the like; in such a thing amid content; in none of
-# these; and in none of these although the page has an article or a main column.
-ZONES = ("article", "main", "furniture", "insert", "plain", "outside")
-ARTICLE, MAIN, FURNITURE, INSERT, PLAIN, OUTSIDE = ZONES
+from touchline.llm.page_outline import ARTICLE, BLOCK_FORMS, FURNITURE, INSERT, LONG_TEXT, MAIN, OUTSIDE, PLAIN, Outline
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -21,37 +16,8 @@ _MARKUP = re.compile(
       | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_HIDDEN = re.compile(r"""\shidden(?:\s*=|\s*$|\s+[\w-]+=)|display\s*:\s*none""", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
-_TAGS_BY_FORM = {
-    "paragraph": "p blockquote pre figcaption",
-    "heading": "h1 h2 h3 h4 h5 h6",
-    "list": "ul ol li dl dt dd",
-    "table": "table thead tbody tfoot tr td th caption",
-    "box": "html head body div section article main nav aside header footer form fieldset figure center hr address "
-    "details summary dialog menu hgroup",
-}
-_BLOCK_FORMS = {tag: form for form, tags in _TAGS_BY_FORM.items() for tag in tags.split()}
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ENDED_BY_NEXT = frozenset("a li dt dd td th tr option".split())
-_FURNITURE_TAGS = frozenset(
-    "nav aside footer form menu dialog button select noscript template iframe svg object".split()
-)
-
-# Parts of class names, ids and roles.
-_ARTICLE_NAMES = frozenset(("article", "entry", "post", "story"))
-_CONTENT_NAMES = _ARTICLE_NAMES | {"content", "main"}
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb
-    breadcrumbs pagination masthead topbar footer foot contentinfo copyright sidebar side aside complementary widget
-    related share social newsletter subscribe cookie cookies consent notice popup modal comment comments replies
-    reply""".split()
-)
-_LAYOUT_NAMES = frozenset(("has", "with", "no"))
-
 
 @dataclass(slots=True)
 class Token:
@@ -69,57 +35,6 @@ class Token:
         return f"{self.zone} {self.form}"
 
 
-def _zone_of(tag: str, attributes: str, around: str) -> str:
-    names = set()
-    if attributes and tag not in ("html", "body"):
-        names = {part.lower() for value in _NAMING.findall(attributes) for part in _NAME_PARTS.findall(value)}
-    if around in (FURNITURE, INSERT):
-        return MAIN if tag == "main" else around
-    is_page_header = around == PLAIN and (tag == "header" or "header" in names) and not names & _CONTENT_NAMES
-    is_named_so = names & _FURNITURE_NAMES and not names & _LAYOUT_NAMES
-    if tag in _FURNITURE_TAGS or is_page_header or is_named_so or (attributes and _HIDDEN.search(attributes)):
-        return FURNITURE if around == PLAIN else INSERT
-    if tag == "article" or names & _ARTICLE_NAMES:
-        return ARTICLE
-    return MAIN if around == PLAIN and (tag == "main" or names & _CONTENT_NAMES) else around
-
-
-class _OpenElements:
-    """The elements around the current place, innermost last, each with its zone and the form of its block."""
-
-    def __init__(self):
-        self._stack, self.depths = [("", PLAIN, "box")], Counter()
-
-    @property
-    def innermost(self) -> tuple[str, str, str]:
-        return self._stack[-1]
-
-    def close(self, tag: str) -> str:
-        """End the element and any left open inside it, and return its zone."""
-        closed, zone = None, self.innermost[1]
-        while self.depths[tag] and closed != tag:
-            closed, zone, _ = self._stack.pop()
-            self.depths[closed] -= 1
-        return zone
-
-    def open(self, tag: str, attributes: str) -> str:
-        """Begin an element, after ending those that it cannot lie in, and return its zone."""
-        if tag in _BLOCK_FORMS:
-            self.close("p")
-        if tag in _ENDED_BY_NEXT and self.innermost[0] == tag:
-            self.close(tag)
-        if tag == "article":
-            # Some sites wrap the whole page in a form, and some never end their menu.
-            self.close("form")
-            self.close("nav")
-        _, around, form = self.innermost
-        zone = _zone_of(tag, attributes, around)
-        if tag not in _VOID_TAGS and not attributes.endswith("/"):
-            self._stack.append((tag, zone, _BLOCK_FORMS.get(tag, form)))
-            self.depths[tag] += 1
-        return zone
-
-
 def _in_context(tokens: list[Token]) -> list[Token]:
     """Refine the kinds by their neighbours: tags around links, furniture that follows text, and unmarked parts."""
     for side, ordered in (("end", tokens), ("start", reversed(tokens))):
@@ -142,22 +57,24 @@ def _in_context(tokens: list[Token]) -> list[Token]:
 
 def tokenize(page: str) -> list[Token]:
     """The tags and decoded texts of a page, without its comments, scripts, styles and title."""
-    tokens, elements, block, after_break = [], _OpenElements(), 0, False
+    found, outline, block, after_break = [], Outline(), 0, False
     parts = [*_MARKUP.split(page), *[None] * _MARKUP.groups]
     for text, _, slash, tag, attributes in zip(*[iter(parts)] * (_MARKUP.groups + 1)):
         if text:
             text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
-            words, (_, zone, form) = len(text.split()), elements.innermost
-            form = "linked" if elements.depths["a"] else f"{'long' if words >= 15 else 'short'} {form}"
-            tokens.append(Token(zone, f"{form} words", block, text, words))
+            words = len(text.split())
+            element = outline.add_text(text, words)
+            form = "linked" if outline.in_link else f"{'long' if words >= LONG_TEXT else 'short'} {element.form}"
+            found.append((element, f"{form} words", block, text, words))
             after_break = after_break and not words
         if tag:
             tag = tag.lower()
-            zone = elements.close(tag) if slash else elements.open(tag, attributes)
+            element = outline.close(tag) if slash else outline.open(tag, attributes)
             # One line break is white space, and two in a row end the block.
-            block += tag in _BLOCK_FORMS or (tag == "br" and after_break)
-            form = _BLOCK_FORMS.get(tag, "link" if tag == "a" else "inline")
-            tokens.append(Token(zone, f"{form} {'end' if slash else 'start'}", block))
+            block += tag in BLOCK_FORMS or (tag == "br" and after_break)
+            form = BLOCK_FORMS.get(tag, "link" if tag == "a" else "inline")
+            found.append((element, f"{form} {'end' if slash else 'start'}", block))
             if after_break := tag == "br":
-                tokens.append(Token(zone, "break", block, " "))
-    return _in_context(tokens)
+                found.append((element, "break", block, " "))
+    outline.assign_zones()
+    return _in_context([Token(element.zone, *fields) for element, *fields in found])

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.html_tokens import ARTICLE, FURNITURE, INSERT, ZONES, Token, tokenize
+from touchline.llm.html_tokens import Token, tokenize
+from touchline.llm.page_outline import ARTICLE, FURNITURE, INSERT, ZONES
 from touchline.llm.texts import for_python, per_text, readable
 
 # A tag that never lies in content outweighs this many words that always do.

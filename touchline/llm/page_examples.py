@@ -21,9 +21,13 @@ _LAYOUTS = (
     "<div class=comments><p>{prose}</p></div>",
     "<div><div>{line}</div>{links}</div><div><div>{body}</div><div>{links}</div></div><div>{line} <a>{line}</a></div>",
     "<table><tr><td>{links}</td><td>{body}</td></tr><tr><td><a>{line}</a> | <a>{line}</a></td></tr></table>",
+    "<div><h1>{line}</h1></div><nav>{links}</nav><main>{body}</main><div><p>{prose}</p></div>",
+    "<nav>{links}</nav>{body}<footer><p>{prose}</p></footer>",
+    "<div>{links}</div>{body}<div>{line} <a>{line}</a></div>",
 )
 
-# The blocks of a main text, and what may interrupt them.
+# How a main text begins, its further blocks, and what may interrupt them.
+_OPENINGS = (*["<h1>{line}</h1>"] * 2, "<p>{prose}</p>")
 _BLOCKS = (
     *["<p>{prose}</p>"] * 4,
     "<p>{line}</p>",
@@ -56,7 +60,7 @@ def labelled_pages(spark: SparkSession, seed: int = 0) -> DataFrame:
     """A few hundred rows of ``html`` and its true main ``text``."""
     chance, rows = random.Random(seed), []
     for layout in _LAYOUTS * _PAGES_PER_LAYOUT:
-        templates = ("<h1>{line}</h1>", *chance.choices(_BLOCKS, k=chance.randint(3, 12)))
+        templates = (chance.choice(_OPENINGS), *chance.choices(_BLOCKS, k=chance.randint(3, 12)))
         blocks = [_filled(template, chance) for template in templates]
         body = "".join(block + _filled(chance.choice(_INSERTS), chance) for block in blocks[:-1]) + blocks[-1]
         text = re.sub("<[^>]*>", "", "\n".join(blocks).replace("<br>", " ")).replace("\n", "\n\n")
