@@ -68,6 +68,17 @@ def test_odd_rows(spark, models):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [4, 6, None, None]
 
 
+def test_texts_in_no_learned_language_are_rejected_and_quotations_are_not(spark, models):
+    # Sentences made up for the test.
+    foreign = ["Вчера вечером мы долго гуляли по старому городу", "今天的天气很好我们一起去公园散步"]
+    foreign += ["Σήμερα ο καιρός είναι πολύ καλός για μια βόλτα"]
+    quoting = [f"{prose(60, seed)} {sentence}" for seed, sentence in enumerate(foreign, 70)]
+    docs = documents(spark, foreign + quoting)
+    found = by_id(identify_languages(docs, models))
+    assert all(found[number].lang_pred in models.languages and found[number].lang_score < 0.01 for number in range(3))
+    assert sorted(row.doc_id for row in keep_identified(docs, models).collect()) == [3, 4, 5]
+
+
 def test_a_tie_goes_to_the_first_language_and_is_not_kept(spark):
     docs = documents(spark, [(1, "same words", "b"), (2, "same words", "a")])
     twins = fit_languages(docs, Vocabulary([]), iterations=1)

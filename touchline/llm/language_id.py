@@ -3,7 +3,7 @@
 A text's likelihood in a language is the sum, over all ways to cut it into pieces, of the product of
 that language's piece probabilities. Words are read in lower case, without the punctuation around them
 and with one space before each. No piece spans two words, so the sum factorizes, and each different word
-of a chunk is solved only once.
+of a chunk is solved only once. A flat model competes with the learned ones and stands for all other languages.
 """
 
 import string
@@ -35,6 +35,10 @@ _LANGUAGES_AT_FULL_SIZE = 8
 # Shares of a piece's probability that come from its language, from all languages and from a uniform floor.
 _OWN_SHARE, _POOLED_SHARE, _UNIFORM_SHARE = 0.99, 0.009, 0.001
 
+# In the flat model every piece has this share of a uniform probability. That is above the floor and far below
+# any familiar piece, so the flat model wins only where most pieces are new to every language.
+_UNKNOWN_SHARE = 0.03
+
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "lang_score": pa.float64()})
 
 
@@ -52,18 +56,21 @@ class LanguageModels:
         return size * _LANGUAGES_AT_FULL_SIZE // max(len(self.languages), _LANGUAGES_AT_FULL_SIZE)
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The natural log of each text's probability in each language."""
+        """The natural log of each text's probability in each language, and last in the flat model."""
         words, codes, offsets = _coded_words(texts)
-        by_word = np.zeros((len(self.languages), len(words)))
+        flat = np.full(self.vocabulary.size, np.log(_UNKNOWN_SHARE / self.vocabulary.size), self.log_pieces.dtype)
+        log_pieces = np.column_stack([self.log_pieces, flat])
+        by_word = np.zeros((log_pieces.shape[1], len(words)))
         for rows, lattice in _lattices(self.vocabulary, words, self.scaled(_LATTICE_BYTES)):
-            by_word[:, rows] = lattice.log_likelihoods(self.log_pieces).T
+            by_word[:, rows] = lattice.log_likelihoods(log_pieces).T
         return np.column_stack([sums(language.take(codes), offsets) for language in by_word])
 
     def predictions(self, texts: pa.Array) -> pa.Array:
-        """Each text's likeliest language and its posterior probability."""
-        joint = self.log_likelihoods(texts) + self.log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        best = pa.array(self.languages).take(joint.argmax(axis=1))
+        """Each text's likeliest learned language and its posterior. The flat model has the rarest one's prior."""
+        joint = self.log_likelihoods(texts) + np.append(self.log_priors, self.log_priors.min())
+        odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+        posterior = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
+        best = pa.array(self.languages).take(joint[:, :-1].argmax(axis=1))
         lettered = pc.match_substring_regex(texts, r"\pL")
         columns = [pc.if_else(lettered, best, UNDETERMINED), pc.if_else(lettered, posterior, 0.0)]
         return pa.StructArray.from_arrays(columns, _PREDICTION.names)
@@ -151,7 +158,8 @@ def _prediction(models: LanguageModels) -> Column:
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability ``lang_score`` to every row, judged by the whole text alone.
 
-    A text that is null or has no letter is ``und`` with score 0. Ties go to the first language by name.
+    A text that is null or has no letter is ``und`` with score 0. One made of unfamiliar pieces, as in another
+    script, gets the least unlikely language and a score near 0. Ties go to the first language by name.
     """
     prediction = _prediction(models)
     return for_python(docs).withColumns({name: prediction[name] for name in _PREDICTION.names})
