@@ -2,7 +2,9 @@
 
 import math
 import re
+import textwrap
 from collections import Counter
+from importlib import resources
 
 import pytest
 
@@ -27,6 +29,30 @@ GPL_HEADER = """# This program is free software: you can redistribute it and/or
 # (at your option) any later version.
 import os"""
 
+ASF_HEADER = """Licensed to the Apache Software Foundation (ASF) under one or more
+contributor license agreements.  See the NOTICE file distributed with
+this work for additional information regarding copyright ownership.
+The ASF licenses this file to You under the Apache License, Version 2.0
+(the "License"); you may not use this file except in compliance with
+the License.  You may obtain a copy of the License at
+
+   http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+
+
+def full_text(key):
+    return (resources.files("touchline.llm") / "license_texts" / f"{key}.txt").read_text("utf-8")
+
+
+def commented(text, mark):
+    return textwrap.indent(text, mark, lambda line: True)
+
 
 def scanned(spark, files):
     return scan_licenses(small_table(spark, [(number, *file) for number, file in enumerate(files)], FILE))
@@ -52,6 +78,47 @@ def test_notices_win_and_other_files_inherit_from_the_nearest_ancestor(spark):
     assert verdicts == {path: expected[1:] for path, expected in files.items()}
 
 
+def test_a_whole_header_wins_over_the_ancestor_in_any_style_of_comment(spark):
+    code = prose(400, 0)
+    texts = [
+        f"{commented(ASF_HEADER, '# ')}{code}",
+        f"{code}\n{commented(ASF_HEADER, '// ')}{code}".replace("\n", "\r\n"),
+        f"/*\n{commented(ASF_HEADER, ' * ')} */\n{code}",
+        f"<!--\n{ASF_HEADER}-->\n{code}",
+        f'"""{ASF_HEADER}"""\n{code}',
+        f"Ask for permission.\n\n{code}\n\n{ASF_HEADER}\n{code}",
+        "#\n" * 50_000 + commented(ASF_HEADER, "# "),
+    ]
+    files = [("LICENSE", MIT), *((f"src/{number}", text) for number, text in enumerate(texts))]
+    found = scanned(spark, files).where("doc_id > 0")
+    assert rows_of(found, "license", "found_in", "similarity") == [("Apache-2.0", "notice", 1.0)] * len(texts)
+
+
+def test_full_texts_are_told_apart_with_and_without_their_appendix(spark):
+    keys = ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "Apache-2.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause")
+    files = []
+    for key in keys:
+        terms = full_text(key).partition("END OF TERMS AND CONDITIONS")[0]
+        files += [(f"{key}/LICENSE", full_text(key)), (f"{key}/COPYING", terms), (f"{key}/terms.txt", terms)]
+        files += [(f"{key}/LICENSE.md", f"Copyright 2020 Example Ltd.\n{textwrap.fill(terms, 50)}")]
+    found = scanned(spark, files).collect()
+    assert {row.path: row.license for row in found} == {path: path.split("/")[0] for path, _ in files}
+    assert all(row.license_path == row.path and row.similarity > 0.9 for row in found)
+
+
+def test_the_name_and_version_decide_between_gnu_headers(spark):
+    header = re.search(r"This program is free software.*?licenses/>", full_text("GPL-3.0"), re.DOTALL)[0]
+    headers = {
+        "GPL-3.0": header,
+        "GPL-2.0": header.replace("version 3", "version 2"),
+        "LGPL-2.1": header.replace("version 3", "version 2.1").replace("GNU", "GNU Lesser"),
+        "LGPL-3.0": header.replace("GNU", "GNU Lesser"),
+        "AGPL-3.0": header.replace("GNU", "GNU Affero"),
+    }
+    found = scanned(spark, [(key, commented(text, "# ")) for key, text in headers.items()]).collect()
+    assert {row.path: row.license for row in found} == {key: key for key in headers}
+
+
 def test_similarities_equal_the_dense_cosine(spark):
     def terms(text):
         words = re.findall(r"[^\W_]+", text.lower())

@@ -1,8 +1,9 @@
 """Which licence each file of a tree is under, with DataFrame functions alone.
 
-Legal notices, wherever they stand in a text, are compared with templates by the cosine of sparse TF-IDF
-vectors over words and word pairs. A file without a recognized notice inherits from the licence file of its
-nearest ancestor directory. Texts are read once and never shuffled, and equal notices are scored once.
+Whole licence files and whole headers, wherever they stand in a text, are compared with the licences' full texts
+and standard headers by the cosine of sparse TF-IDF vectors over words and word pairs. Short notices are compared
+with names and single sentences. A file without a recognized notice inherits from the licence file of its nearest
+ancestor directory. Texts are read once, only their legal passages are shuffled, and equal ones are scored once.
 """
 
 import json
@@ -17,6 +18,7 @@ from touchline.frames.joins import union_all
 from touchline.functions.text import sql_string
 from touchline.llm.array_sql import let
 from touchline.llm.license_templates import CUES, TEMPLATES
+from touchline.llm.license_wordings import WHOLE_TEMPLATES
 from touchline.llm.tables import by_size
 
 # What a licence file states if it matches no template.
@@ -24,18 +26,56 @@ UNRECOGNIZED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.[0-9]+)*)?(\.(txt|md|rst|lesser))?$"
 
-# A notice may be wrapped, so passages of these many lines or sentences are tried from each cue on.
+# A short notice may be wrapped, so passages of these many lines or sentences are tried from each cue on.
 _PASSAGE_LINES = (1, 2, 4)
 
+# How much of a file a passage covers. A match in a wider scope wins over any in a narrower one.
+_WINDOW, _BLOCK, _FILE = range(3)
 
-def _passages(cues: Sequence[str]) -> str:
-    def has_cue(text: str) -> str:
-        return " OR ".join(f"contains({text}, {sql_string(cue)})" for cue in cues)
+# A run of line comments, or a delimited comment or docstring. Possessive repeats need no stack on long runs.
+_COMMENT = (
+    r"(?ms)(?:^[ \t]*+(?:#|//|--|;|%|!|\.\\\"|dnl\b|@?rem\b)[^\n]*+\n?)++"
+    r"|/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|(\"{3}|'{3}).*?(?:\1|\z)"
+)
+_PARAGRAPH_BREAK = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
+
+# Conditions and disclaimers need not repeat a cue, but belong to the notice beside them.
+_LEGAL_WORDS = ("copyright", "warrant", "liab", "distribut")
+
+
+def _holds(text: str, words: Sequence[str]) -> str:
+    return " OR ".join(f"contains({text}, {sql_string(word)})" for word in words)
 
+
+def _windows(cues: Sequence[str]) -> str:
     from_here = ", ".join(f"array_join(slice(lines, place + 1, {count}), ' ')" for count in _PASSAGE_LINES)
-    per_line = f"transform(lines, (line, place) -> IF({has_cue('line')}, array({from_here}), array()))"
-    passages = let(f"array_distinct(flatten({per_line}))", lines=r"split(lowered, r'(\n|(?<=[.!?]) )\s*')")
-    return let(f"IF({has_cue('lowered')}, {passages}, NULL)", lowered="lower(text)")
+    per_line = f"transform(lines, (line, place) -> IF({_holds('line', cues)}, array({from_here}), array()))"
+    return let(f"flatten({per_line})", lines=r"split(lowered, r'(\n|(?<=[.!?]) )\s*')")
+
+
+def _blocks(cues: Sequence[str]) -> str:
+    """Each comment and each run of legal paragraphs, and all from the first such paragraph to the last, with a cue."""
+    runs = r"split(array_join(zip_with(paragraphs, legal, (part, kept) -> IF(kept, part, '')), '\n'), '\n\n+')"
+    span = r"array_join(slice(paragraphs, opening, greatest(closing - opening + 1, 0)), '\n')"
+    unmarked = let(
+        rf"transform(array_append({runs}, {span}), block -> btrim(block, '\n'))",
+        paragraphs=f"split(lowered, {sql_string(_PARAGRAPH_BREAK)})",
+        legal=f"transform(paragraphs, paragraph -> {_holds('paragraph', (*cues, *_LEGAL_WORDS))})",
+        opening="greatest(int(array_position(legal, true)), 1)",
+        closing="size(legal) + 1 - int(array_position(reverse(legal), true))",
+    )
+    comments = f"regexp_extract_all(lowered, {sql_string(_COMMENT)}, 0)"
+    return f"filter(concat({comments}, {unmarked}), block -> {_holds('block', cues)})"
+
+
+def _passages(cues: Sequence[str]) -> str:
+    by_scope = {_WINDOW: _windows(cues), _BLOCK: _blocks(cues), _FILE: "IF(is_license_file, array(lowered), array())"}
+    scoped = ", ".join(
+        f"transform(array_distinct({passages}), passage -> named_struct('scope', {scope}, 'passage', passage))"
+        for scope, passages in by_scope.items()
+    )
+    is_legal = f"(is_license_file AND lowered != '') OR {_holds('lowered', cues)}"
+    return let(f"IF({is_legal}, concat({scoped}), NULL)", lowered="lower(text)")
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
@@ -76,14 +116,25 @@ def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, int, str
     return stored(close.groupBy("passage_id").agg(F.expr(closest)), "verdicts")
 
 
-def _with_own_verdicts(files: DataFrame, templates: Sequence[tuple[str, int, str]], min_similarity: float) -> DataFrame:
+def _with_own_verdicts(
+    files: DataFrame,
+    templates: Sequence[tuple[str, int, str]],
+    whole_templates: Sequence[tuple[str, int, str]],
+    min_similarity: float,
+) -> DataFrame:
     """Add the best ``own`` verdict of each file's passages. Only the files that have passages are joined."""
     noticed = files.where("passages IS NOT NULL").withColumn("notice_id", F.md5(F.to_json("passages")))
-    passages = noticed.select("notice_id", F.explode("passages").alias("passage"))
-    passages = passages.withColumn("passage_id", F.md5("passage"))
-    verdicts = _best_templates(passages.select("passage_id", "passage").distinct(), templates, min_similarity)
-    by_notice = passages.select("notice_id", "passage_id").distinct().join(verdicts, "passage_id").groupBy("notice_id")
-    best = stored(by_notice.agg(F.max("verdict").alias("own")), "notices")
+    passages = noticed.select("notice_id", F.inline("passages")).withColumn("passage_id", F.md5("passage"))
+
+    def matched(chosen: DataFrame, wordings: Sequence[tuple[str, int, str]]) -> DataFrame:
+        different = chosen.select("passage_id", "passage").dropDuplicates(["passage_id"])
+        verdicts = _best_templates(different, wordings, min_similarity)
+        return chosen.select("notice_id", "scope", "passage_id").distinct().join(verdicts, "passage_id")
+
+    is_short = F.col("scope") == _WINDOW
+    matches = [matched(passages.where(is_short), templates), matched(passages.where(~is_short), whole_templates)]
+    widest = F.max(F.struct("scope", "verdict.*")).alias("own")
+    best = stored(union_all(matches).groupBy("notice_id").agg(widest), "notices")
     judged = noticed.join(best, "notice_id", "left").drop("notice_id")
     return union_all([judged, files.where("passages IS NULL")]).drop("passages")
 
@@ -108,6 +159,7 @@ def scan_licenses(
     templates: Sequence[tuple[str, int, str]] = TEMPLATES,
     cues: Sequence[str] = CUES,
     min_similarity: float = 0.6,
+    whole_templates: Sequence[tuple[str, int, str]] = WHOLE_TEMPLATES,
 ) -> DataFrame:
     """For every row of ``doc_id``, ``path`` and ``text``: the first two, its ``license`` and where that was found.
 
@@ -115,15 +167,19 @@ def scan_licenses(
     and ``similarity`` is its cosine. All four are null where nothing applies. An unrecognized licence
     file gives ``NOASSERTION`` and still hides those above it. A null or empty text can only inherit, and
     a null path cannot. Ties go to the licence, then the path, that sorts last. Other columns are ignored.
+
+    A licence file's whole text decides if it matches one of the ``whole_templates``, and otherwise, as in any
+    file, the best whole comment or run of legal paragraphs. Only then do short notices and ``templates`` count.
     """
     scanned = spread(files).select(
         "doc_id",
         "path",
         F.regexp_extract("path", r"(?s)^(.*)/", 1).alias("directory"),
         F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
-        F.expr(_passages(cues)).alias("passages"),
+        "text",
     )
-    judged = _with_own_verdicts(stored(scanned, "files"), templates, min_similarity)
+    scanned = scanned.withColumn("passages", F.expr(_passages(cues))).drop("text")
+    judged = _with_own_verdicts(stored(scanned, "files"), templates, whole_templates, min_similarity)
     decided = judged.join(_inherited_by_directory(judged), "directory", "left").selectExpr(
         "doc_id",
         "path",
