@@ -51,20 +51,33 @@ def test_leaks_equal_those_of_all_pairs(spark, block_bytes):
     assert rows_of(leaks, "doc_id", "item_id", "edit_distance") == sorted(expected, key=repr)
 
 
+def test_short_items_are_found_anywhere_but_only_unedited(spark):
+    # The benchmark items are made up for the test.
+    item = "Which river runs through the old town?"
+    benchmark = small_table(spark, [(1, item), (2, "Zugzwang"), (3, "?!")], ITEM)
+    leaking = [item, f"{prose(30, 0)}\n{item}\n{prose(30, 1)}", f"so {item.upper()} they asked", "a zugzwang again"]
+    clean = [item.replace("old", "new"), "Which river runs", "through the old town?", "zugzwangs?!"]
+    docs = documents(spark, leaking + clean)
+
+    leaks = rows_of(find_leaks(docs, benchmark), "doc_id", "item_id", "item_words", "edit_distance")
+    assert leaks == [(0, 1, 7, 0), (1, 1, 7, 0), (2, 1, 7, 0), (3, 2, 1, 0)]
+    assert {row.text for row in drop_contaminated(docs, benchmark).collect()} == set(clean)
+
+
 def test_odd_rows(spark):
     item, halves = prose(20, 1, "de") + " maß" * 9, words(20, 1, "de") + ["maß"] * 9
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short"), (5, "这是一个为测试编造的句子")]
-    rows = [(1, None), (2, ""), (3, "too short"), (4, " ".join(halves[:15])), (5, " ".join(halves[15:])), (6, "clean")]
+    rows = [(1, None), (2, ""), (3, "too long"), (4, " ".join(halves[:15])), (5, " ".join(halves[15:])), (6, "clean")]
     leaking = [(6, f"{prose(200_000, 2)} {item}"), (None, item.upper().replace(" ", ",\n"), None, None)]
-    leaking += [(7, item), (7, item), (8, "前文这是一个为测试编写的句子后文")]
+    leaking += [(7, item), (7, item), (8, "前文这是一个为测试编写的句子后文"), (3, "too short")]
     docs = with_clutter(documents(spark, rows + leaking), "contaminated", "_leak", "item_id", "text_hash")
     benchmark = with_clutter(small_table(spark, items, ITEM), "doc_id")
 
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == rows
     flagged = flag_contaminated(docs, benchmark)
-    assert flagged.count() == 11
-    expected = [(6, 2, 0), (7, 2, 0), (7, 2, 0), (8, 1, 1), (None, 2, 0)]
+    assert flagged.count() == 12
+    expected = [(3, 1, 0), (6, 2, 0), (7, 2, 0), (7, 2, 0), (8, 1, 1), (None, 2, 0)]
     assert rows_of(flagged.where("contaminated"), "doc_id", "leaked_items", "edit_distance") == expected
 
 

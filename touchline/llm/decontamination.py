@@ -27,8 +27,9 @@ _LEAKS = "doc_id bigint, text_hash bigint, item_id bigint, item_words bigint, ed
 class LeakRules:
     """A document leaks an item if it holds it with at most ``error_rate`` edits per word, rounded down.
 
-    An item of fewer than ``min_words`` words occurs in innocent text too, and is no evidence. A benchmark
-    of more than ``block_bytes`` is matched block by block, with one scan of the documents for each.
+    An item of fewer than ``min_words`` words must occur without any edit. Even so a common word or phrase is found
+    in innocent text too; ``item_words`` in :func:`find_leaks` tells such hits apart. A benchmark of more than
+    ``block_bytes`` is matched block by block, with one scan of the documents for each.
     """
 
     error_rate: float = 0.2

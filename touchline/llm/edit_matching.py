@@ -49,15 +49,16 @@ def _merged(windows: list[tuple[int, int]]) -> list[list[int]]:
 
 
 class PieceIndex:
-    """The words of some items, and their pieces sorted by hash."""
+    """The words of some items, and their pieces sorted by hash. An item below ``min_words`` is one exact piece."""
 
     def __init__(self, items: pa.Array, error_rate: float, min_words: int):
         words, offsets = zip(*(_words(chunk) for _, chunk in chunks(items)))
         self._words, self.lengths = np.concatenate(words), np.concatenate([np.diff(bounds) for bounds in offsets])
         self._offsets = offsets_of(self.lengths)
         self._budgets = np.floor(self.lengths * error_rate + 1e-9).astype(np.int64)
+        self._budgets[self.lengths < min_words] = 0
 
-        pieces = np.where(self.lengths >= max(min_words, 1), self._budgets + 1, 0)
+        pieces = np.where(self.lengths > 0, self._budgets + 1, 0)
         item, number = owners_and_places(pieces)
         start, stop = ((number + edge) * self.lengths[item] // pieces[item] for edge in (0, 1))
         self._piece_lengths = np.unique(stop - start).tolist()
