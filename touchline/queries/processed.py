@@ -78,9 +78,10 @@ def publish_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both processed tables as CSV under the source's headers, and read back each row with its place."""
+    """Publish both processed tables as gzipped CSV under the source's headers, and read back each row and its place."""
     cleaned, folder = location(data_dir, "match_results"), scratch_folder(spark, "exported")
-    exported = publish_processed(spark, cleaned, f"{folder}/features", f"{folder}/processed", ".csv", source_names=True)
+    output = f"{folder}/processed"
+    exported = publish_processed(spark, cleaned, f"{folder}/features", output, ".csv.gz", source_names=True)
 
     def read_back(dataset: str, table: DataFrame) -> DataFrame:
         shown = table.selectExpr(*[f"{SOURCE_HEADERS.get(name, name)} AS {name}" for name in EXPORT_OVERVIEW])
