@@ -72,7 +72,8 @@ def walk_forward(features: DataFrame, first_year: int = TEST_FROM.year, kind: st
             scored = score_draws(fit_draw_model(kind, filled.where(is_earlier)), scored)
         return scored
 
-    parts = concurrently(features.sparkSession, *[partial(forecast, fold) for fold in folds]) or [rows.limit(0)]
+    # A fit caches nearly the whole table, so folds side by side would push each other's rows out of memory.
+    parts = [forecast(fold) for fold in folds] or [rows.limit(0)]
     return union_all(ensure_columns(part, _FORECAST_TYPES).select(*_FORECAST_TYPES) for part in parts)
 
 
