@@ -36,11 +36,6 @@ def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
-def by_column(name: str) -> Route:
-    """The route that an integer column without nulls gives."""
-    return lambda batch: batch[name].to_numpy()
-
-
 def by_range(cuts: pa.Table) -> Route:
     """The route that counts the cuts before each row, in ascending order of their columns with nulls last."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.frames.columns import ensure_columns
-from touchline.frames.joins import join_null_safe
+from touchline.frames.joins import join_null_safe, with_keys_in
 from touchline.operators.head_to_head import LOOK_BACK_DAYS, PAIR, PAIRED, with_pair
 from touchline.schema import LEAGUE_SEASON, MATCH_COLUMNS, MATCH_TYPES, UPDATE_TYPES, ddl
 
@@ -77,5 +77,5 @@ def with_meetings(matches: DataFrame, seasons: DataFrame, flag: str) -> DataFram
     selected = join_null_safe(matches, seasons, LEAGUE_SEASON, "left_semi")
     pairs = with_pair(selected.where(PAIRED)).select(*PAIR).distinct()
     outside = with_pair(join_null_safe(matches.where(PAIRED), seasons, LEAGUE_SEASON, "left_anti"))
-    meetings = join_null_safe(outside, pairs, PAIR, "left_semi").select(*matches.columns)
+    meetings = with_keys_in(outside, pairs, PAIR).select(*matches.columns)
     return selected.withColumn(flag, F.lit(True)).union(meetings.withColumn(flag, F.lit(False)))

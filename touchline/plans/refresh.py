@@ -26,7 +26,8 @@ def refresh_lite_table(spark: SparkSession, store: MatchStore, location: str) ->
         lite.create(lite_features(store.matches()), store.version())
 
     def recompute(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        matches = store.matches()
+        # Stored, because the merged matches are read several times and each read would merge them anew.
+        matches = stored(store.matches(), "merged-matches")
         seasons = stored(affected_seasons(changes, matches), "affected-seasons")
         relevant = stored(with_meetings(matches, seasons, "_affected"), "affected-matches")
         hot = HotSpots.of(relevant)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from touchline.errors import MissingInputError
 from touchline.frames.hot_groups import group_hash
-from touchline.frames.joins import join_null_safe, union_all
+from touchline.frames.joins import join_null_safe, union_all, with_keys_in, without_keys_in
 from touchline.session import input_bytes, shuffle_partitions
 from touchline.sources.storage import child_names, complete_children
 
@@ -194,14 +194,14 @@ class KeyedTable:
 
     def _current(self, layout: int, around: DataFrame | None, keys: DataFrame | None) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else join_null_safe(rows, keys, self._keys, "left_semi")
+            return rows if keys is None else with_keys_in(rows, keys, self._keys)
 
         written = self._changes(layout, around)
         copy = wanted(self._base(_Generation(self._newest.copy, self._newest.copy), layout, around))
         if not written:
             return self._rows_of(copy)
         changes = wanted(union_all(written))
-        untouched = join_null_safe(copy, self._last_versions(changes), self._keys, "left_anti")
+        untouched = without_keys_in(copy, self._last_versions(changes), self._keys)
         return self._rows_of(untouched.unionByName(self._latest(changes)))
 
     @staticmethod
