@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.frames.checkpoints import checkpointed
+from touchline.frames.checkpoints import stored
+from touchline.frames.joins import with_keys_in
 from touchline.frames.ordering import top_per_group
 from touchline.operators.picks import by_week, market_scores, weekly_picks
 from touchline.operators.team_form import SUMMED
@@ -20,6 +21,7 @@ from touchline.sources.storage import is_complete
 from touchline.sources.tables import read_table, write_table
 from touchline.streaming.feeds import RunningJob, run_batches
 
+_FORM_INPUT = (*TIMELINE, "match_id", "match_date", "is_home", *SUMMED.values(), "is_draw")
 _LEAGUE_WEEK = ("week_start", "competition")
 _WEEKLY_COUNTS = {"matches": "true", "draws": "ftr = 'D'", "without_goals": "fthg IS NULL OR ftag IS NULL"}
 
@@ -63,9 +65,9 @@ def keep_team_form(feed: DataFrame, history: DataFrame, folder: str, every: str
 
     def refresh(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         teams = changes.selectExpr("competition", "season", "explode(array(home_team, away_team)) AS team")
-        teams = teams.where(ON_TIMELINE).distinct()
-        affected = appearances(store.matches_around(changes)).join(teams, list(TIMELINE), "left_semi")
-        return latest_form(checkpointed(affected)), teams
+        teams = stored(teams.where(ON_TIMELINE).distinct(), "affected-teams")
+        affected = with_keys_in(appearances(store.matches_around(changes)).select(*_FORM_INPUT), teams, TIMELINE)
+        return latest_form(stored(affected, "affected-appearances")), teams
 
     return _follow(feed, folder, every, store, form, build, refresh)
 
