@@ -31,11 +31,13 @@ _CELLS_PER_STEP = 1 << 20
 
 
 def _as_doubles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return table.selectExpr(*[f"double({quoted(name)}) AS c{place}" for place, name in enumerate(columns)])
+    # Spark hands one array to Arrow in much less time than as many columns.
+    return table.selectExpr(f"array({', '.join(f'double({quoted(name)})' for name in columns)}) AS cells")
 
 
 def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (np.asarray(batch.to_tensor(null_to_nan=True)) for batch in batches if batch.num_rows)
+    for batch in filter(len, batches):
+        yield batch["cells"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
 
 
 def _moments_of(values: np.ndarray) -> Moments:
