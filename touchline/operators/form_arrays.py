@@ -5,7 +5,7 @@ a feature takes a few operations on the columns of a batch of seasons, and the m
 are those that :mod:`team_form` and :mod:`zscores` define, whose windows serve the seasons too large for a task.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -23,7 +23,7 @@ from touchline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_ALWAYS_READ = (LEAGUE_HASH, *LEAGUE_SEASON, "match_id", "home_team", "away_team", "fthg", "ftag", "ftr")
+ALWAYS_READ = (LEAGUE_HASH, *LEAGUE_SEASON, "match_id", "home_team", "away_team", "fthg", "ftag", "ftr")
 _DERIVED = ("unix_date(match_date) AS day", "try_add(fthg, ftag) AS goals")
 
 # The host's and the visitor's value of the measures that are read only for the features named after them.
@@ -35,11 +35,17 @@ _READ_IF_NAMED = {
 }
 
 
-def _codes(values: pa.Array) -> np.ndarray:
+def value_codes(values: pa.Array) -> np.ndarray:
     """A number from 1 for each distinct value, and 0 for null."""
     return values.dictionary_encode().indices.fill_null(-1).to_numpy().astype(np.int64) + 1
 
 
+def _with_nulls(values: np.ndarray, nulls: np.ndarray) -> pa.Array:
+    # Arrow would go through a mask value by value.
+    buffers = [pa.py_buffer(np.packbits(~nulls, bitorder="little")), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.from_numpy_dtype(values.dtype), len(values), buffers)
+
+
 def _ratio(totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return totals / np.where(counts > 0, counts, np.nan)
 
@@ -57,9 +63,9 @@ class Timelines:
 
     def __init__(self, matches: pa.RecordBatch):
         self._matches, count = matches, len(matches)
-        competitions, seasons = (_codes(matches[name]) for name in LEAGUE_SEASON)
+        competitions, seasons = (value_codes(matches[name]) for name in LEAGUE_SEASON)
         leagues = np.tile(np.unique(competitions * (count + 1) + seasons, return_inverse=True)[1], 2)
-        teams = _codes(pa.concat_arrays([matches["home_team"], matches["away_team"]]))
+        teams = value_codes(pa.concat_arrays([matches["home_team"], matches["away_team"]]))
         self._rows = np.arange(2 * count)
         # A row with a null key is a timeline to itself, and so has no history.
         has_keys = np.tile((competitions > 0) & (seasons > 0), 2) & (teams > 0)
@@ -226,40 +232,52 @@ def _whole_leagues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from joined(held)
 
 
-def both_sides(
-    matches: DataFrame,
-    keep: Sequence[str],
-    features: Mapping[str, Feature],
-    types: Mapping[str, DataType],
-    standardized: Sequence[str] = (),
-) -> DataFrame:
-    """The columns in ``keep``, then per side the features in ``types`` and the z-scores of the ``standardized``.
+def inputs(names: Collection[str]) -> list[str]:
+    """The SQL expressions, besides ``ALWAYS_READ``, from which the features of these names are computed."""
+    measures = [
+        f"{formula} AS {side}_{measure}"
+        for measure, formulas in _READ_IF_NAMED.items()
+        for side, formula in zip(SIDES, formulas)
+        if any(measure in name for name in names)
+    ]
+    return [*_DERIVED, *measures]
 
-    ``matches`` must be partitioned by their ``LEAGUE_HASH``.
-    """
+
+def form_adder(
+    keep: Sequence[str], features: Mapping[str, Feature], types: Mapping[str, DataType], standardized: Sequence[str]
+) -> tuple[Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], list[StructField]]:
+    """A function from batches sorted by ``LEAGUE_HASH`` to ``keep`` and both sides' form, and the fields it adds."""
     names, types = list(types), {**types, **{f"{name}_z": DoubleType() for name in standardized}}
     numbers = {name: to_arrow_type(data_type).to_pandas_dtype() for name, data_type in types.items()}
 
     def add_form(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_leagues(batches):
-            timelines, columns = Timelines(batch), {"_match": batch["_match"]}
+            timelines, columns = Timelines(batch), {name: batch[name] for name in keep}
             form = {name: features[name](timelines) for name in names}
             form |= {f"{name}_z": timelines.zscores(form[name]) for name in standardized}
             for side, places in timelines.places.items():
                 for name, number in numbers.items():
                     values = form[name][places]
                     nulls = values.mask if np.ma.isMaskedArray(values) else np.isnan(values)
-                    columns[f"{side}_{name}"] = pa.array(np.where(nulls, 0, values).astype(number), mask=nulls)
+                    columns[f"{side}_{name}"] = _with_nulls(np.where(nulls, 0, values).astype(number), nulls)
             yield pa.record_batch(columns)
 
-    measures = [
-        f"{formula} AS {side}_{measure}"
-        for measure, formulas in _READ_IF_NAMED.items()
-        for side, formula in zip(SIDES, formulas)
-        if any(measure in name for name in names)
-    ]
+    return add_form, [StructField(f"{side}_{name}", data_type) for side in SIDES for name, data_type in types.items()]
+
+
+def both_sides(
+    matches: DataFrame,
+    keep: Sequence[str],
+    features: Mapping[str, Feature],
+    types: Mapping[str, DataType],
+    standardized: Sequence[str] = (),
+) -> DataFrame:
+    """The columns in ``keep``, then per side the features in ``types`` and the z-scores of the ``standardized``.
+
+    ``matches`` must be partitioned by their ``LEAGUE_HASH``.
+    """
+    add_form, added = form_adder(["_match"], features, types, standardized)
     carried = f"struct({', '.join(map(quoted, dict.fromkeys(keep)))}) AS _match"
-    rows = matches.sortWithinPartitions(LEAGUE_HASH).selectExpr(carried, *_ALWAYS_READ, *_DERIVED, *measures)
-    added = [StructField(f"{side}_{name}", data_type) for side in SIDES for name, data_type in types.items()]
+    rows = matches.sortWithinPartitions(LEAGUE_HASH).selectExpr(carried, *ALWAYS_READ, *inputs(types))
     wide = rows.mapInArrow(add_form, StructType([rows.schema["_match"], *added]))
     return wide.selectExpr("_match.*", *[field.name for field in added])
