@@ -13,7 +13,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from touchline.frames.checkpoints import stored
 from touchline.functions.text import quoted
 from touchline.session import ship_with_tasks, shuffle_partitions
 
@@ -30,9 +33,9 @@ Moments = dict[str, np.ndarray]
 _CELLS_PER_STEP = 1 << 20
 
 
-def _as_doubles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _as_doubles(table: DataFrame, columns: Sequence[str], *extra: str) -> DataFrame:
     # Spark hands one array to Arrow in much less time than as many columns.
-    return table.selectExpr(f"array({', '.join(f'double({quoted(name)})' for name in columns)}) AS cells")
+    return table.selectExpr(f"array({', '.join(f'double({quoted(name)})' for name in columns)}) AS cells", *extra)
 
 
 def _matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -77,7 +80,36 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> pd.DataFrame
     per_task = _as_doubles(table, columns).mapInArrow(
         lambda batches: _packed(map(_moments_of, _matrices(batches))), _MOMENTS_SCHEMA
     )
-    mergers = math.isqrt(shuffle_partitions(table.sparkSession))
+    return _correlations(per_task, columns)
+
+
+def correlations_and_rows(
+    table: DataFrame, columns: Sequence[str], keep: Sequence[str]
+) -> tuple[pd.DataFrame, DataFrame]:
+    """:func:`correlation_matrix` and, stored in the same pass, every row's columns in ``keep``."""
+    kept = f"struct({', '.join(map(quoted, keep))}) AS kept"
+    given = _as_doubles(table, columns, kept)
+    schema = StructType([given.schema["kept"], *StructType.fromDDL(_MOMENTS_SCHEMA)]).toNullable()
+    fields = to_arrow_schema(schema)
+
+    def padded(batch: pa.RecordBatch) -> pa.RecordBatch:
+        present = {name: batch[name].cast(fields.field(name).type) for name in batch.schema.names}
+        return pa.record_batch({field.name: pa.nulls(len(batch), field.type) for field in fields} | present)
+
+    def pass_on_and_sum_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moments = []
+        for batch in filter(len, batches):
+            moments = [reduce(_merged, [*moments, *map(_moments_of, _matrices([batch]))])]
+            yield padded(batch.select(["kept"]))
+        yield from map(padded, _packed(iter(moments)))
+
+    both = stored(given.mapInArrow(pass_on_and_sum_up, schema), "moments")
+    per_task = both.where("kept IS NULL").drop("kept")
+    return _correlations(per_task, columns), both.where("kept IS NOT NULL").select("kept.*")
+
+
+def _correlations(per_task: DataFrame, columns: Sequence[str]) -> pd.DataFrame:
+    mergers = math.isqrt(shuffle_partitions(per_task.sparkSession))
     merged = per_task.repartition(mergers).mapInArrow(lambda batches: _packed(_unpacked(batches)), _MOMENTS_SCHEMA)
     parts = list(_unpacked(merged.toArrow().to_batches()))
     if not parts:

@@ -14,20 +14,24 @@ from touchline.sources.tables import write_table
 
 
 def analyse_draws(processed: DataFrame, folder: str, suffix: str = "") -> dict[str, DataFrame]:
-    """Write the draw-rate and correlation reports on a stored processed table, and return them by name."""
+    """Write the draw-rate and correlation reports on a processed table, and return them by name.
+
+    The table is computed once, so it need not be stored.
+    """
     require_columns(processed, ["ftr", *draw_rates.REPORT_KEYS], "The processed table")
     table = fill_for_analysis(processed)
     text_columns = [name for name, data_type in table.dtypes if data_type == "string"]
     require_no_nulls(table, "The filled table", [*numeric_columns(table), *text_columns])
 
-    correlations = FeatureCorrelations(table)
+    correlations = FeatureCorrelations(table, keep=["ftr", *draw_rates.REPORT_KEYS])
+    results = correlations.kept
     reports = {
-        "overview": lambda: draw_rates.results_overview(table),
-        "result_distribution": lambda: draw_rates.result_distribution(table),
-        "draw_rate_by_div": lambda: draw_rates.highest_draw_rates(table, "div_code"),
-        "draw_rate_by_competition": lambda: draw_rates.highest_draw_rates(table, "competition"),
-        "draw_rate_by_season": lambda: draw_rates.draw_rates_by_season(table),
-        "draw_rate_trend": lambda: draw_rates.draw_rates_by_season(table, ["competition"]),
+        "overview": lambda: draw_rates.results_overview(results),
+        "result_distribution": lambda: draw_rates.result_distribution(results),
+        "draw_rate_by_div": lambda: draw_rates.highest_draw_rates(results, "div_code"),
+        "draw_rate_by_competition": lambda: draw_rates.highest_draw_rates(results, "competition"),
+        "draw_rate_by_season": lambda: draw_rates.draw_rates_by_season(results),
+        "draw_rate_trend": lambda: draw_rates.draw_rates_by_season(results, ["competition"]),
         "draw_correlations": lambda: correlations.strongest(["D"], TOP_DRAW_FEATURES),
         "win_correlations": lambda: correlations.strongest(["H", "A"], TOP_WIN_FEATURES),
         "top_feature_correlations": correlations.among_draw_features,
