@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.errors import VerificationError
 from touchline.frames.columns import with_formulas
+from touchline.frames.distinct_values import COUNTED_AS, distinct_counts
 from touchline.functions.ratios import percent
 from touchline.functions.text import quoted, sql_string
 
@@ -106,13 +107,14 @@ def _distinct_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 def profile(table: DataFrame) -> DataFrame:
     """Per column: its type, its nulls and its exact number of distinct values.
 
-    Columns of one type are stacked and counted by value, so each is read once, keeps its type, and
-    a value that fills a column is reduced before the shuffle.
+    All columns of the usual types are counted in one pass. Those of each other type are stacked and counted
+    by value. Either way a value that fills a column is reduced before the shuffle.
     """
-    by_type = defaultdict(list)
+    usual, by_type = [], defaultdict(list)
     for name, data_type in table.dtypes:
-        by_type[data_type].append(name)
-    counts = reduce(DataFrame.unionByName, [_distinct_counts(table, names) for names in by_type.values()])
+        (usual if data_type in COUNTED_AS else by_type[data_type]).append(name)
+    parts = [distinct_counts(table, usual)] if usual else []
+    counts = reduce(DataFrame.unionByName, [*parts, *[_distinct_counts(table, names) for names in by_type.values()]])
     declared = ", ".join(f"({sql_string(name)}, {sql_string(data_type)})" for name, data_type in table.dtypes)
     columns = table.sparkSession.sql(f"VALUES {declared} AS declared(column_name, data_type)")
     return (

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.frames.checkpoints import scratch_folder, stored
+from touchline.frames.checkpoints import scratch_folder
 from touchline.frames.columns import ensure_columns
 from touchline.frames.profiling import profile, without_noise
 from touchline.operators import features, head_to_head, team_form, zscores
@@ -158,4 +158,4 @@ def feature_coherence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, nulls and distinct values of every column of the full table, before any gap is filled."""
-    return profile(without_noise(stored(features.full_features(load_matches(spark, data_dir)), "features")))
+    return profile(without_noise(features.full_features(load_matches(spark, data_dir))))
