@@ -125,19 +125,21 @@ def _correlations(per_task: DataFrame, columns: Sequence[str]) -> pd.DataFrame:
 
 def _agreeing_pairs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The pairs of columns, each column with itself included, that agree on all of a task's rows."""
-    first, second = np.triu_indices(width)
+    first, second = np.triu_indices(width, 1)
     low, high = np.full(width, np.inf), np.full(width, -np.inf)
     rows = 0
     for values in _matrices(batches):
         rows += len(values)
         low, high = np.minimum(low, values.min(axis=0)), np.maximum(high, values.max(axis=0))
         # Nearly all pairs fall in the first rows, after which the steps grow long.
-        while len(values):
+        while len(values) and len(first):
             step = max(1, _CELLS_PER_STEP // len(first))
             head, values = values[:step], values[step:]
             agree = np.isclose(head[:, first], head[:, second], rtol=0, atol=TOLERANCE, equal_nan=True).all(axis=0)
             first, second = first[agree], second[agree]
     if rows:
+        # A column agrees with itself without being compared.
+        first, second = (np.concatenate([places, np.arange(width)]) for places in (first, second))
         figures = {"rows": np.full(len(first), rows), "low": low[first], "high": high[first]}
         yield pa.record_batch({"first": first, "second": second, **figures})
 
