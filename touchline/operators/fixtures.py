@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.frames.checkpoints import stored
 from touchline.frames.columns import ensure_columns, with_formulas
-from touchline.frames.joins import NEVER_BROADCAST, join_null_safe, union_all
+from touchline.frames.joins import NEVER_BROADCAST, join_null_safe, maybe_with_keys_in, union_all, with_keys_in
 from touchline.operators import team_form
 from touchline.operators.features import LITE_FEATURES, LITE_FORM, with_comparisons, with_odds_features
 from touchline.operators.head_to_head import LOOK_BACK_DAYS, PAIR, PAIRED, with_head_to_head, with_pair
@@ -47,7 +47,7 @@ def fixture_features(fixtures: DataFrame, results: DataFrame, more_form: Sequenc
     names = (*LITE_FORM, *more_form)
     sides = appearances(fixtures)
     seasons = stored(fixtures.select(*LEAGUE_SEASON).distinct(), "current-seasons")
-    current = join_null_safe(results, seasons, LEAGUE_SEASON, "left_semi")
+    current = with_keys_in(results, seasons, LEAGUE_SEASON)
     both_sides = (
         join_null_safe(sides, _form_before(sides.select(*_TEAM_DAY), current, names), _TEAM_DAY)
         .groupBy("match_id")
@@ -57,7 +57,8 @@ def fixture_features(fixtures: DataFrame, results: DataFrame, more_form: Sequenc
     form |= {f"{side}_rest_days": f"datediff(match_date, _{side}.last_played)" for side in SIDES}
 
     horizons = with_pair(fixtures.where(PAIRED)).groupBy(*PAIR).agg(F.min("match_date").alias("_first_day"))
-    rematched = with_pair(results.where(PAIRED)).join(stored(horizons, "fixture-pairs"), list(PAIR))
+    horizons = stored(horizons, "fixture-pairs")
+    rematched = maybe_with_keys_in(with_pair(results.where(PAIRED)), horizons, PAIR).join(horizons, list(PAIR))
     recent = rematched.where(f"datediff(_first_day, match_date) <= {LOOK_BACK_DAYS}").select(*MATCH_COLUMNS)
     meetings = stored(union_all([fixtures.withColumn("_is_fixture", F.lit(True)), recent]), "meetings")
     with_history = with_head_to_head(meetings).where("_is_fixture")
