@@ -1,8 +1,8 @@
-"""Head-to-head history and both sides' form for matches without hot spots, in buckets of a bounded size.
+"""Head-to-head history and both sides' form for matches without hot pairs or teams, in buckets of a bounded size.
 
 The matches travel as compressed bundles, first to their pair of teams and then to their competition season.
 The number of buckets grows with the matches, so a task's share does not, and nothing is sorted on disk.
-The values are those that :mod:`head_to_head` and :mod:`form_arrays` define.
+Hot seasons go on to :mod:`team_buckets`. The values are those that :mod:`head_to_head` and :mod:`form_arrays` define.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,9 +18,10 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StructField, Struc
 from touchline.frames.bundles import Step, bucket_count, in_buckets
 from touchline.frames.hot_groups import group_hash, in_groups
 from touchline.functions.text import quoted
-from touchline.operators.form_arrays import ALWAYS_READ, Feature, form_adder, inputs, value_codes
+from touchline.operators.form_arrays import ALWAYS_READ, Feature, form_adder, in_parts, inputs, value_codes
 from touchline.operators.head_to_head import HEAD_TO_HEAD_FEATURES, LOOK_BACK_DAYS, PAIRED
 from touchline.operators.hot_spots import PAIR_FORMULAS
+from touchline.operators.team_buckets import form_by_team
 from touchline.operators.timeline import LEAGUE_HASH
 from touchline.schema import LEAGUE_SEASON, RESULTS, SIDES
 from touchline.session import hot_group_rows, ship_with_tasks
@@ -29,9 +30,6 @@ ship_with_tasks(__name__)
 
 _DRAW_RATE = "h2h_draw_rate_5y"
 
-# The arrays of so many matches stay in the processor's cache.
-_MATCHES_AT_ONCE = 10_000
-
 
 @dataclass(frozen=True)
 class Competitions:
@@ -95,8 +93,12 @@ def history_and_form(
     features: Mapping[str, Feature],
     types: Mapping[str, DataType],
     standardized: Sequence[str] = (),
+    hot_leagues: Sequence[int] = (),
 ) -> DataFrame:
-    """:func:`form_arrays.both_sides` for matches in any partitions. ``keep`` may name head-to-head features."""
+    """:func:`form_arrays.both_sides` for matches in any partitions. ``keep`` may name head-to-head features.
+
+    The seasons of large competitions whose hashes are in ``hot_leagues`` are dealt out by team.
+    """
     history = [name for name in HEAD_TO_HEAD_FEATURES if name in keep]
     known = (*ALWAYS_READ, *history)
     aliases = {name: name if name in known else f"_kept{place}" for place, name in enumerate(dict.fromkeys(keep))}
@@ -104,11 +106,11 @@ def history_and_form(
 
     def add_history(bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         figures = _head_to_head(bucket)
-        yield pa.record_batch([*bucket.columns, *map(figures.get, history)], [*bucket.schema.names, *history])
+        rows = pa.record_batch([*bucket.columns, *map(figures.get, history)], [*bucket.schema.names, *history])
+        yield rows.filter(rows["_wanted"]) if hot_leagues else rows
 
     def add_form_by_league(bucket: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(bucket[LEAGUE_HASH].to_numpy(), kind="stable")
-        return add_form(map(bucket.take, np.array_split(order, 1 + len(order) // _MATCHES_AT_ONCE)))
+        return add_form(in_parts(bucket, np.argsort(bucket[LEAGUE_HASH].to_numpy(), kind="stable")))
 
     # The pairs of a small competition travel together, because its repeated names then compress.
     by_pair = F.expr(f"IF({PAIRED}, {group_hash(PAIR_FORMULAS)}, xxhash64(match_id))")
@@ -119,10 +121,18 @@ def history_and_form(
     carried = [f"{quoted(name)} AS {alias}" for name, alias in aliases.items() if name not in known]
     read = ("_pair", f"hash({LEAGUE_HASH}) AS _season", *ALWAYS_READ, *inputs(types), *carried)
     rows = matches.withColumns(routes).selectExpr(*read)
+    if hot_leagues:
+        # Meetings reach across seasons, so hot and ordinary ones part only once they have their history.
+        is_hot = competitions.is_large() & in_groups(LEAGUE_SEASON, hot_leagues)
+        rows = rows.withColumn("_wanted", ~is_hot)
 
     looked_up = [StructField(name, DoubleType() if name == _DRAW_RATE else LongType()) for name in history]
     with_history = StructType([*rows.schema, *looked_up])
     with_form = StructType([*[with_history[alias] for alias in aliases.values()], *added])
     steps = [Step("_pair", add_history, with_history), Step("_season", add_form_by_league, with_form)]
     wide = in_buckets(rows, bucket_count(matches, competitions.matches * len(with_history)), steps)
+    if hot_leagues:
+        large, count = rows.where(competitions.is_large()).withColumn("_wanted", is_hot), competitions.in_large
+        in_hot_leagues = in_buckets(large, bucket_count(matches, count * len(with_history)), steps[:1])
+        wide = wide.unionByName(form_by_team(in_hot_leagues, count, list(aliases.values()), features, types))
     return wide.toDF(*aliases, *[field.name for field in added])

@@ -24,7 +24,10 @@ from touchline.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 ALWAYS_READ = (LEAGUE_HASH, *LEAGUE_SEASON, "match_id", "home_team", "away_team", "fthg", "ftag", "ftr")
-_DERIVED = ("unix_date(match_date) AS day", "try_add(fthg, ftag) AS goals")
+_DERIVED = {"day": "unix_date(match_date)", "goals": "try_add(fthg, ftag)"}
+
+# The arrays of so many matches stay in the processor's cache.
+_MATCHES_AT_ONCE = 10_000
 
 # The host's and the visitor's value of the measures that are read only for the features named after them.
 _READ_IF_NAMED = {
@@ -232,15 +235,25 @@ def _whole_leagues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from joined(held)
 
 
-def inputs(names: Collection[str]) -> list[str]:
-    """The SQL expressions, besides ``ALWAYS_READ``, from which the features of these names are computed."""
-    measures = [
-        f"{formula} AS {side}_{measure}"
+def in_parts(matches: pa.RecordBatch, order: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The matches at these places, in batches of a size that is quick to work on."""
+    return map(matches.take, np.array_split(order, 1 + len(order) // _MATCHES_AT_ONCE))
+
+
+def input_formulas(names: Collection[str]) -> dict[str, str]:
+    """The columns, besides ``ALWAYS_READ``, from which the features of these names are computed."""
+    measures = {
+        f"{side}_{measure}": formula
         for measure, formulas in _READ_IF_NAMED.items()
         for side, formula in zip(SIDES, formulas)
         if any(measure in name for name in names)
-    ]
-    return [*_DERIVED, *measures]
+    }
+    return _DERIVED | measures
+
+
+def inputs(names: Collection[str]) -> list[str]:
+    """:func:`input_formulas` as named SQL expressions."""
+    return [f"{formula} AS {name}" for name, formula in input_formulas(names).items()]
 
 
 def form_adder(
