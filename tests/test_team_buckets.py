@@ -1,5 +1,7 @@
 """Seasons that are too large for a task, dealt out by team. All rows are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,3 +55,15 @@ def test_seasons_dealt_out_by_team_get_the_lite_features_of_whole_ones(spark):
     by_team = lite(rows, seasons(rows, "NOT season <=> '21-22'"))
     assert "Window" not in plan(by_team)
     assert_same_rows(by_team.toArrow(), lite(rows, HotSpots()).toArrow())
+
+
+def test_hot_seasons_get_the_full_features_and_zscores_without_a_window_or_sort(spark):
+    never_varying = [match(at, f"Host {at % 9}", f"Guest {at % 9}", 0, 0, season="19-20") for at in range(18)]
+    rows = stored(matches(spark, *odd_matches(600), *never_varying, match(competition="east")), "odd")
+
+    def full(hot: HotSpots) -> DataFrame:
+        return features.full_features(rows, (2, 5), hot=hot).replace(float("nan"), -99.0, list(features.XG_COLUMNS))
+
+    by_team, whole = full(seasons(rows, "NOT season <=> '21-22'")), full(HotSpots())
+    assert not re.search("Window|Sort", plan(by_team)) and by_team.dtypes == whole.dtypes
+    assert_same_rows(by_team.toArrow(), whole.toArrow())

@@ -21,8 +21,9 @@ from touchline.functions.text import quoted
 from touchline.operators.form_arrays import ALWAYS_READ, Feature, form_adder, in_parts, inputs, value_codes
 from touchline.operators.head_to_head import HEAD_TO_HEAD_FEATURES, LOOK_BACK_DAYS, PAIRED
 from touchline.operators.hot_spots import PAIR_FORMULAS
-from touchline.operators.team_buckets import form_by_team
+from touchline.operators.team_buckets import appearance_form, form_by_team
 from touchline.operators.timeline import LEAGUE_HASH
+from touchline.operators.zscores import sides_against_hot_seasons
 from touchline.schema import LEAGUE_SEASON, RESULTS, SIDES
 from touchline.session import hot_group_rows, ship_with_tasks
 
@@ -134,5 +135,10 @@ def history_and_form(
     if hot_leagues:
         large, count = rows.where(competitions.is_large()).withColumn("_wanted", is_hot), competitions.in_large
         in_hot_leagues = in_buckets(large, bucket_count(matches, count * len(with_history)), steps[:1])
-        wide = wide.unionByName(form_by_team(in_hot_leagues, count, list(aliases.values()), features, types))
+        by_team = form_by_team(in_hot_leagues, count, [*aliases.values(), *LEAGUE_SEASON], features, types)
+        if standardized:
+            # Computing these few features twice costs far less than storing all of them.
+            form = appearance_form(rows.where(is_hot), count, features, {name: types[name] for name in standardized})
+            by_team = sides_against_hot_seasons(by_team, form)
+        wide = wide.union(by_team.select(with_form.names))
     return wide.toDF(*aliases, *[field.name for field in added])

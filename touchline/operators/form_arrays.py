@@ -53,12 +53,20 @@ def _ratio(totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return totals / np.where(counts > 0, counts, np.nan)
 
 
+def _range_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(values) + 1, values.dtype)
+    np.cumsum(values, out=sums[1:])
+    return sums.take(ends) - sums.take(starts)
+
+
 def _sums_and_counts(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Over each range of whole numbers, the sum of the known ones, if any, and how many these are."""
     known = ~np.isnan(values)
-    sums, counts = (np.concatenate([[0], np.cumsum(part)]) for part in (np.where(known, values, 0), known))
-    found = counts[ends] - counts[starts]
-    return np.where(found > 0, sums[ends] - sums[starts], np.nan), found
+    if known.all():
+        found = ends - starts
+    else:
+        values, found = np.where(known, values, 0), _range_sums(known.astype(np.int64), starts, ends)
+    return np.where(found > 0, _range_sums(values, starts, ends), np.nan), found
 
 
 class Timelines:
@@ -81,7 +89,9 @@ class Timelines:
         self._leagues, self._has_keys = leagues[self._order], has_keys[self._order]
         self._at = {"home": self._order < count, "away": self._order >= count, None: True}
         # For each side, where in the timelines the matches are.
-        self.places = dict(zip(SIDES, np.split(np.argsort(self._order), 2)))
+        places = np.empty_like(self._order)
+        places[self._order] = self._rows
+        self.places, self._totals = dict(zip(SIDES, np.split(places, 2))), {}
 
         won = self._sides(pc.equal(matches["ftr"], "H"), pc.equal(matches["ftr"], "A")) == 1
         drew = self._sides(*[pc.equal(matches["ftr"], "D")] * 2) == 1
@@ -145,7 +155,10 @@ class Timelines:
 
     def total(self, measure: str, venue: str | None = None) -> np.ndarray:
         """The season's sum so far, at one venue or at both."""
-        return _sums_and_counts(np.where(self._at[venue], self._measures[measure], 0), self._starts, self._rows)[0]
+        if (measure, venue) not in self._totals:
+            tallies = np.where(self._at[venue], self._measures[measure], 0)
+            self._totals[measure, venue], _ = _sums_and_counts(tallies, self._starts, self._rows)
+        return self._totals[measure, venue]
 
     def points_per_game(self, venue: str | None = None) -> np.ndarray:
         """The season's mean points so far."""

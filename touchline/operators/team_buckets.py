@@ -17,7 +17,7 @@ from touchline.frames.bundles import Step, bucket_count, in_buckets
 from touchline.frames.hot_groups import group_hash
 from touchline.operators.form_arrays import ALWAYS_READ, Feature, form_adder, in_parts, input_formulas
 from touchline.operators.timeline import LEAGUE_HASH, ON_TIMELINE, TIMELINE
-from touchline.schema import SIDES
+from touchline.schema import LEAGUE_SEASON, SIDES
 from touchline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -52,6 +52,15 @@ def _own_form(carried: StructType, features: Mapping[str, Feature], types: Mappi
     return Step(LEAGUE_HASH, add_own_form, StructType([*carried, *map(StructField, types, types.values())]))
 
 
+def appearance_form(
+    matches: DataFrame, count: int, features: Mapping[str, Feature], types: Mapping[str, DataType]
+) -> DataFrame:
+    """Per appearance, its competition, season and the features in ``types``. See :func:`form_by_team`."""
+    rows = _appearances(matches, types)
+    step = _own_form(rows.select(*LEAGUE_SEASON).schema, features, types)
+    return in_buckets(rows, bucket_count(matches, 2 * count * len(rows.columns)), [step])
+
+
 def form_by_team(
     matches: DataFrame,
     count: int,

@@ -12,7 +12,7 @@ from touchline.frames.columns import with_formulas
 from touchline.frames.joins import join_null_safe
 from touchline.operators import team_form
 from touchline.operators.timeline import LEAGUE_HASH, WHOLE_LEAGUE, Leagues, rejoined, split_leagues
-from touchline.schema import LEAGUE_SEASON
+from touchline.schema import LEAGUE_SEASON, SIDES
 
 STANDARDIZED = ("pts_last5", "gf_last5", "ga_last5", "goals_total_median_5")
 ZSCORES = tuple(f"{name}_z" for name in STANDARDIZED)
@@ -30,22 +30,32 @@ _STATISTICS = {
 }
 
 
-def _zscore(name: str) -> str:
-    return f"IF(_{name}_sd > 0, try_divide({name} - _{name}_mean, _{name}_sd), 0D)"
+def _zscore(name: str, prefix: str = "") -> str:
+    return f"IF(_{name}_sd > 0, try_divide({prefix}{name} - _{name}_mean, _{name}_sd), 0D)"
 
 
 def _with_window_statistics(form: DataFrame, window: str) -> DataFrame:
     return with_formulas(form, {name: f"{aggregate} OVER ({window})" for name, aggregate in _STATISTICS.items()})
 
 
+def _with_joined_statistics(rows: DataFrame, form: DataFrame) -> DataFrame:
+    aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _STATISTICS.items()]
+    statistics = stored(form.groupBy(*LEAGUE_SEASON).agg(*aggregates), "league-statistics")
+    # One row per hot competition season, of which there are at most a few per shuffle partition.
+    return join_null_safe(rows, F.broadcast(statistics), LEAGUE_SEASON, "left")
+
+
+def sides_against_hot_seasons(matches: DataFrame, form: DataFrame) -> DataFrame:
+    """Add both sides' z-scores to the matches of hot seasons. ``form`` holds all appearances of these seasons."""
+    scores = [f"{_zscore(name, f'{side}_')} AS {side}_{name}_z" for side in SIDES for name in STANDARDIZED]
+    return _with_joined_statistics(matches, form).selectExpr(*matches.columns, *scores)
+
+
 def against_whole_season(form: DataFrame, leagues: Leagues) -> DataFrame:
     """Add z-scores, 0 where nothing varies. They depend on later matches, so models must not use them."""
     if leagues.is_hot:
-        aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _STATISTICS.items()]
         form = stored(form, "hot-form")
-        statistics = stored(form.groupBy(*LEAGUE_SEASON).agg(*aggregates), "league-statistics")
-        # One row per hot competition season, of which there are at most a few per shuffle partition.
-        rows = join_null_safe(form, F.broadcast(statistics), LEAGUE_SEASON, "left")
+        rows = _with_joined_statistics(form, form)
     else:
         rows = _with_window_statistics(form, WHOLE_LEAGUE)
     return rows.selectExpr(*form.columns, *[f"{_zscore(name)} AS {name}_z" for name in STANDARDIZED])
