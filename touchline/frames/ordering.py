@@ -23,6 +23,9 @@ _MAX_FILES = 100_000
 # A task sorts so many cells in about 300 MB.
 _CELLS_PER_FILE = 32_000_000
 
+# A task ranks so many narrow rows in about 100 MB.
+_ROWS_PER_SEGMENT = 1_000_000
+
 _SAMPLED_KEYS_PER_FILE = 100
 _MAX_SAMPLED_KEYS = 1_000_000
 
@@ -88,8 +91,10 @@ def _window_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures:
     )
 
 
-def _segment_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str]) -> DataFrame:
-    count = partition_count(rows)
+def _segment_totals(
+    rows: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str], row_count: int = 0
+) -> DataFrame:
+    count = max(partition_count(rows), math.ceil(row_count / _ROWS_PER_SEGMENT))
     segments = cut_into_segments(rows, [*keys, *order], count)
     segment_keys = [*keys, SEGMENT]
     subtotals = segments.groupBy(*segment_keys).agg(*[F.sum(name).alias(name) for name in measures])
@@ -100,7 +105,7 @@ def _segment_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures
     )
     placed = segments.repartitionById(count, SEGMENT)
     within = _window_totals(placed, segment_keys, order, measures).drop(*[f"{name}_total" for name in measures])
-    # Hot groups and cuts each number at most a few per shuffle partition, which bounds the broadcast.
+    # The broadcast has a row per cut and one per hot group, and those number at most a few per shuffle partition.
     return (
         join_null_safe(within, F.broadcast(carried), segment_keys)
         .withColumns({f"{name}_so_far": F.expr(f"{name}_so_far + _{name}_before") for name in measures})
@@ -128,9 +133,12 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, d
     return counted.withColumn(name, F.col("_row_so_far").cast(data_type)).drop("_row", "_row_so_far", "_row_total")
 
 
-def with_places(rows: DataFrame, order: Order, place: str, total: str) -> DataFrame:
-    """Add each row's ``place`` in a whole large table, from 1, and the ``total`` number of rows."""
-    counted = _segment_totals(rows.withColumn("_row", F.lit(1)), [], order, ["_row"])
+def with_places(rows: DataFrame, order: Order, place: str, total: str, row_count: int = 0) -> DataFrame:
+    """Add each row's ``place`` in a whole large table, from 1, and the ``total`` number of rows.
+
+    Given the ``row_count``, a task ranks a bounded number of rows however few partitions the session has.
+    """
+    counted = _segment_totals(rows.withColumn("_row", F.lit(1)), [], order, ["_row"], row_count)
     return counted.drop("_row").withColumnsRenamed({"_row_so_far": place, "_row_total": total})
 
 

@@ -46,7 +46,7 @@ def weekly_picks(scored: DataFrame, score: str, count: int = WEEKLY_PICKS, keys:
 
 def pick_top_share(scored: DataFrame, score: str, per_100: int = GOAL_PICKS_PER_100) -> DataFrame:
     """Add ``picked``: true for the given share of rows, rounded up, with the highest scores."""
-    ranked = with_places(scored, [F.desc(score), "match_id"], "_place", "_rows")
+    ranked = with_places(scored, [F.desc(score), "match_id"], "_place", "_rows", scored.count())
     return ranked.withColumn("picked", F.expr(f"100 * (_place - 1) < {per_100} * _rows")).drop("_place", "_rows")
 
 
